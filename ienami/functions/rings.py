@@ -4,25 +4,28 @@ Inside and outside follow the even-odd rule over all rings, so holes need no mar
 matter. Edges are straight in degrees.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ienami.functions import hexgrid
-from ienami.functions.arrays import let, neighbours, positions, total
+from ienami.functions.arrays import let, positions, total
 from ienami.functions.hexgrid import METRES_PER_DEGREE_EAST
 from ienami.functions.sphere import METRES_PER_DEGREE, in_japan
 
 _RINGS_TRIED_FOR_INNER_POINT = 4
+_ROW_SLACK = 1e-9
 
 
 def well_formed(rings: Column) -> Column:
     """At least one ring, and every ring closed, of four or more vertices and wholly in Japan. Never null."""
-
-    def ring_ok(ring: Column) -> Column:
-        closed = F.get(ring, 0) == F.get(ring, F.size(ring) - 1)
-        return (F.size(ring) >= 4) & closed & F.forall(ring, lambda vertex: in_japan(vertex["lat"], vertex["lng"]))
-
-    return F.coalesce((F.size(rings) > 0) & F.forall(rings, ring_ok), F.lit(False))
+    lats, lngs = (F.flatten(rings)[axis] for axis in ("lat", "lng"))
+    # array_contains is null rather than false if the array has a null, and unlike a lambda it is compiled.
+    complete = ~F.array_contains(F.concat(lats, lngs), 0.0)
+    placed = in_japan(F.array_min(lats), F.array_min(lngs)) & in_japan(F.array_max(lats), F.array_max(lngs))
+    closed = F.forall(rings, lambda ring: (F.size(ring) >= 4) & (F.get(ring, 0) == F.get(ring, F.size(ring) - 1)))
+    return F.coalesce(complete & placed & closed, F.lit(False))
 
 
 def vertex_count(rings: Column) -> Column:
@@ -40,10 +43,16 @@ def bounds(rings: Column, east: str = "lng", north: str = "lat") -> dict[str, Co
     }
 
 
+def _sum_over_edges(ring: Column, term: Callable[[Column, Column], Column]) -> Column:
+    return total(F.zip_with(ring, F.slice(ring, 2, F.size(ring)), lambda a, b: F.coalesce(term(a, b), F.lit(0.0))))
+
+
 def _signed_area_m2(ring: Column) -> Column:
-    base = ring[0]["lat"]
-    trapezoids = neighbours(ring, lambda a, b: (a["lng"] - b["lng"]) * ((a["lat"] - base) + (b["lat"] - base)))
-    return total(trapezoids) * (METRES_PER_DEGREE_EAST * METRES_PER_DEGREE / 2)
+    trapezoids = let(
+        2 * ring[0]["lat"],
+        lambda base: _sum_over_edges(ring, lambda a, b: (a["lng"] - b["lng"]) * ((a["lat"] - base) + b["lat"])),
+    )
+    return trapezoids * (METRES_PER_DEGREE_EAST * METRES_PER_DEGREE / 2)
 
 
 def area_m2(rings: Column) -> Column:
@@ -55,77 +64,22 @@ def perimeter_m(rings: Column) -> Column:
     """The length of all rings in the grid's plane."""
 
     def length(a: Column, b: Column) -> Column:
-        return F.hypot((b["lng"] - a["lng"]) * METRES_PER_DEGREE_EAST, (b["lat"] - a["lat"]) * METRES_PER_DEGREE)
-
-    return total(F.transform(rings, lambda ring: total(neighbours(ring, length))))
-
+        east, north = (b["lng"] - a["lng"]) * METRES_PER_DEGREE_EAST, (b["lat"] - a["lat"]) * METRES_PER_DEGREE
+        return F.sqrt(F.pow(east, 2) + F.pow(north, 2))
 
-def edges(rings: Column) -> Column:
-    """All edges as `struct<x1, y1, x2, y2>`, each from its southern (then western) end to the other."""
+    return total(F.transform(rings, lambda ring: _sum_over_edges(ring, length)))
 
-    def edge(a: Column, b: Column) -> Column:
-        return F.struct(a["lng"].alias("x1"), a["lat"].alias("y1"), b["lng"].alias("x2"), b["lat"].alias("y2"))
 
-    def northward(a: Column, b: Column) -> Column:
-        in_order = (a["lat"] < b["lat"]) | ((a["lat"] == b["lat"]) & (a["lng"] <= b["lng"]))
-        return F.when(in_order, edge(a, b)).otherwise(edge(b, a))
+def stretches_inside(rings: Column, lat: Column) -> Column:
+    """The parts of a parallel that lie inside, from west to east, as `struct<west, east>`; `west` is included."""
 
-    return F.flatten(F.transform(rings, lambda ring: neighbours(ring, northward)))
+    def crossing(a: Column, b: Column) -> Column:
+        lng = a["lng"] + (b["lng"] - a["lng"]) * ((lat - a["lat"]) / (b["lat"] - a["lat"]))
+        return F.when((a["lat"] <= lat) != (b["lat"] <= lat), lng)
 
-
-def _side(edge: Column, x: Column, y: Column) -> Column:
-    """Positive west of a northward edge, negative east of it, zero on its line."""
-    return (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
-
-
-def _spans(edge: Column, lat: Column) -> Column:
-    return (edge["y1"] <= lat) & (lat < edge["y2"])
-
-
-def encloses(outline: Column, lat: Column, lng: Column) -> Column:
-    """Whether a ray due east from the position crosses an odd number of the `edges` in `outline`.
-
-    An edge includes its southern end only, and one through the position is not crossed. A position on a border
-    therefore belongs to exactly one of two adjoining polygons.
-    """
-    return F.size(F.filter(outline, lambda edge: _spans(edge, lat) & (_side(edge, lng, lat) > 0))) % 2 == 1
-
-
-def edges_in_box(outline: Column, min_lng: Column, min_lat: Column, max_lng: Column, max_lat: Column) -> Column:
-    """The edges whose own bounding box touches the given one."""
-    return F.filter(outline, lambda edge: _touches_box(edge, min_lng, min_lat, max_lng, max_lat))
-
-
-def _touches_box(edge: Column, min_lng: Column, min_lat: Column, max_lng: Column, max_lat: Column) -> Column:
-    return (
-        (edge["y1"] <= max_lat)
-        & (edge["y2"] >= min_lat)
-        & (F.least(edge["x1"], edge["x2"]) <= max_lng)
-        & (F.greatest(edge["x1"], edge["x2"]) >= min_lng)
-    )
-
-
-def outlines_meet(first: Column, second: Column) -> Column:
-    """Whether any edge of one outline crosses, touches or overlaps any edge of the other."""
-
-    def straddles(line: Column, edge: Column) -> Column:
-        return F.signum(_side(line, edge["x1"], edge["y1"])) * F.signum(_side(line, edge["x2"], edge["y2"])) <= 0
-
-    def meet(a: Column, b: Column) -> Column:
-        near = _touches_box(b, F.least(a["x1"], a["x2"]), a["y1"], F.greatest(a["x1"], a["x2"]), a["y2"])
-        return near & straddles(a, b) & straddles(b, a)
-
-    return let(second, lambda others: F.exists(first, lambda a: F.exists(others, lambda b: meet(a, b))))
-
-
-def stretches_inside(outline: Column, lat: Column) -> Column:
-    """The parts of a parallel that lie inside, from west to east, as `struct<west, east>`."""
-    crossings = F.transform(
-        F.filter(outline, lambda edge: _spans(edge, lat)),
-        lambda edge: edge["x1"] + (edge["x2"] - edge["x1"]) * (lat - edge["y1"]) / (edge["y2"] - edge["y1"]),
-    )
+    per_edge = F.flatten(F.transform(rings, lambda ring: F.zip_with(ring, F.slice(ring, 2, F.size(ring)), crossing)))
     return let(
-        F.sort_array(crossings),
+        F.sort_array(F.array_compact(per_edge)),
         lambda xs: F.transform(
             positions(F.size(xs) / 2), lambda i: F.struct(xs[2 * i].alias("west"), xs[2 * i + 1].alias("east"))
         ),
@@ -138,9 +92,9 @@ def cell_runs(rings: Column, level: int) -> Column:
     Runs grow with a polygon's height rather than its area, so even a vast polygon fits in its row.
     """
 
-    def runs_in_row(outline: Column, r: Column) -> Column:
+    def runs_in_row(r: Column) -> Column:
         return F.transform(
-            let(hexgrid.centre_lat(r, level), lambda lat: stretches_inside(outline, lat)),
+            let(hexgrid.centre_lat(r, level), lambda lat: stretches_inside(rings, lat)),
             lambda stretch: F.struct(
                 r.alias("cell_r"),
                 F.ceil(hexgrid.column_at(stretch["west"], r, level)).alias("first_q"),
@@ -148,12 +102,11 @@ def cell_runs(rings: Column, level: int) -> Column:
             ),
         )
 
-    def all_runs(outline: Column) -> Column:
-        first_row = F.floor(hexgrid.row_at(F.array_min(outline["y1"]), level))
-        last_row = F.floor(hexgrid.row_at(F.array_max(outline["y2"]), level))
-        return F.flatten(F.transform(F.sequence(first_row, last_row), lambda r: runs_in_row(outline, r)))
-
-    return F.filter(let(edges(rings), all_runs), lambda run: run["first_q"] <= run["last_q"])
+    box = bounds(rings)
+    first_row = F.ceil(hexgrid.row_at(box["min_lat"], level) - _ROW_SLACK)
+    last_row = F.floor(hexgrid.row_at(box["max_lat"], level) + _ROW_SLACK)
+    grid_rows = F.slice(F.sequence(first_row - 1, last_row), 2, (last_row - first_row + 1).cast("int"))
+    return F.filter(F.flatten(F.transform(grid_rows, runs_in_row)), lambda run: run["first_q"] <= run["last_q"])
 
 
 def inner_point(rings: Column) -> Column:
@@ -174,7 +127,7 @@ def inner_point(rings: Column) -> Column:
 
     def middles(lat: Column) -> Column:
         return F.transform(
-            stretches_inside(edges(rings), lat),
+            stretches_inside(rings, lat),
             lambda stretch: F.struct(
                 (stretch["east"] - stretch["west"]).alias("width"),
                 lat.alias("lat"),

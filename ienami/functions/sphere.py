@@ -27,27 +27,17 @@ def distance_m(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
-def cartesian(lat: Column, lng: Column) -> tuple[Column, Column, Column]:
-    """Metres from the centre of the globe.
-
-    Straight lines between such points rank like great-circle distances and cost no trigonometry per pair.
-    """
-    parallel = EARTH_RADIUS_M * F.cos(F.radians(lat))
-    return parallel * F.cos(F.radians(lng)), parallel * F.sin(F.radians(lng)), EARTH_RADIUS_M * F.sin(F.radians(lat))
-
-
 def chord_m(arc_m: float) -> float:
     """The straight line under a great-circle distance."""
     return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / (2 * EARTH_RADIUS_M), math.pi / 2))
 
 
-def box_around(lat: Column, lng: Column, chord: Column) -> dict[str, Column]:
-    """Bounds in degrees of everything within a straight-line distance. Boxes stop at the date line."""
-    angle = 2 * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
-    half_height = F.degrees(angle)
-    half_width = F.when(
-        F.abs(lat) + half_height < 89, F.degrees(F.asin(F.sin(angle) / F.cos(F.radians(lat))))
-    ).otherwise(360.0)
+def box_around(lat: Column, lng: Column, metres: float) -> dict[str, Column]:
+    """Bounds in degrees of everything within a distance. Near a pole or the date line they take in all longitudes."""
+    angle = metres / EARTH_RADIUS_M
+    half_height = math.degrees(angle)
+    spread = F.degrees(F.asin(F.try_divide(F.lit(math.sin(angle)), F.cos(F.radians(lat)))))
+    half_width = F.when((F.abs(lat) + half_height < 89) & (F.abs(lng) + spread < 180), spread).otherwise(360.0)
     return {
         "min_lng": F.greatest(lng - half_width, F.lit(-180.0)),
         "min_lat": F.greatest(lat - half_height, F.lit(-90.0)),

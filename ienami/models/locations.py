@@ -1,6 +1,6 @@
 """What the map says about each property: zones, municipality, station, land price and population."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ienami.config import AS_OF, FLOOD_ZONE, GREATEST_FLOOD, NO_HAZARD, RED_ZONE, YELLOW_ZONE
@@ -10,7 +10,7 @@ from ienami.models.maps import ZONE_ATTRIBUTES
 from ienami.operators.joins import balanced_join
 from ienami.operators.polygon_joins import PolygonIndex
 from ienami.operators.proximity import nearest
-from ienami.operators.ranking import top_per_group
+from ienami.operators.ranking import leaders_per_group
 from ienami.session import concurrently
 from ienami.sources.folders import materialize
 
@@ -34,13 +34,15 @@ LAND_PRICE_RADIUS_M = 2000.0
 LAND_PRICE_RINGS = 10
 LAND_PRICE_POINTS = 3
 
+_HOME = ["property_id", "lat", "lng"]
+_POINT_ORDER = ["survey", "landprice_id"]
 # Anywhere in Japan, two points in fine cells this many rings apart are less than 1,700 m from each other.
 _RINGS_SURELY_IN_RADIUS = 3
 
 
 def zone_matches(properties: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per property and zone that contains it."""
-    return PolygonIndex(zones, "polygon_id", ZONE_ATTRIBUTES).containing(properties, "property_id")
+    return PolygonIndex(zones, "polygon_id", ZONE_ATTRIBUTES).containing(properties, ["property_id"])
 
 
 def hazards(properties: DataFrame, zones: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def hazards(properties: DataFrame, zones: DataFrame) -> DataFrame:
 
 def with_admin_code(properties: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add the `admin_code` of the municipality that each property really lies in; null in a lake or at sea."""
-    inside = PolygonIndex(pieces, "shape_id", ["admin_code"]).containing(properties, "property_id")
+    inside = PolygonIndex(pieces, "shape_id", ["admin_code"]).containing(properties, ["property_id"])
     return properties.join(inside.groupBy("property_id").agg(F.min("admin_code").alias("admin_code")), "property_id", "left")
 
 
@@ -95,18 +97,18 @@ def coarse_positions(properties: DataFrame, pieces: DataFrame, admin_areas: Data
 def nearest_stations(properties: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per property with its nearest station, however far, and the minutes it takes to walk there."""
     sites = stations.select("station_id", "station_name", "line_name", "lat", "lng")
-    found = nearest(properties, sites, ["property_id"], ties=["station_id"])
-    return properties.join(found, "property_id", "left").select(
+    return nearest(properties.select(*_HOME), sites, ["property_id"], ties=["station_id"]).select(
         *("property_id", "station_id", "station_name", "line_name"),
         F.col("distance_m").alias("station_distance_m"),
         F.ceil(F.col("distance_m") / WALK_M_PER_MINUTE).cast("int").alias("station_walk_minutes"),
     )
 
 
-def nearest_land_prices(properties: DataFrame, land_prices: DataFrame, k: int) -> DataFrame:
-    """The `k` truly nearest current land price points within the radius of each property."""
-    sites = _current(land_prices).drop(*CELL)
-    return nearest(properties, sites, ["property_id"], ["survey", "landprice_id"], k, LAND_PRICE_RADIUS_M)
+def nearest_land_prices(properties: DataFrame, land_prices: DataFrame, k: int, *carried: str) -> DataFrame:
+    """The `k` truly nearest current land price points within the radius, with `carried` columns of the property."""
+    homes, sites = properties.select(*_HOME, *carried), _current(land_prices).drop(*CELL)
+    found = nearest(homes, sites, ["property_id"], _POINT_ORDER, k, LAND_PRICE_RADIUS_M)
+    return found.where(F.col("nearness").isNotNull())
 
 
 def assessment_over(price_per_m2: str) -> Column:
@@ -121,31 +123,35 @@ def land_price_estimates(properties: DataFrame, land_prices: DataFrame) -> DataF
     Up to three points of that ring are weighted by inverse distance. The rings that can matter are worked out
     once per occupied cell, so the search needs no loop over rings.
     """
-    homes = materialize(with_cell(properties.select("property_id", "lat", "lng", "assessment_price", "floor_area"), FINE))
+    homes = with_cell(properties.select(*_HOME, "assessment_price", "floor_area"), FINE)
     points = _current(land_prices)
     reachable = materialize(_rings_to_search(homes.select(*CELL).distinct(), points.select(*CELL).distinct()))
 
     scope = [*CELL, "ring"]
-    seekers = balanced_join(homes, reachable.select(*scope).distinct(), CELL, spread_by=["property_id"])
+    seekers = balanced_join(homes, reachable.select(*scope).distinct(), CELL, "left", spread_by=["property_id"])
     offered = points.withColumnsRenamed({"cell_q": "from_q", "cell_r": "from_r"})
-    sites = balanced_join(offered, reachable, ["from_q", "from_r"], spread_by=["landprice_id"])
+    sites = balanced_join(offered, reachable, ["from_q", "from_r"], spread_by=_POINT_ORDER).drop("from_q", "from_r")
     found = nearest(
-        seekers, sites, ["property_id", "ring"], ["survey", "landprice_id"], LAND_PRICE_POINTS, LAND_PRICE_RADIUS_M, scope
-    )
+        seekers.fillna({"ring": 0}),
+        sites,
+        ["property_id", "ring"],
+        _POINT_ORDER,
+        LAND_PRICE_POINTS,
+        LAND_PRICE_RADIUS_M,
+        scope,
+    ).withColumn("ring", F.when(F.col("nearness").isNotNull(), F.col("ring")))
 
     weight, price = 1 / (F.col("distance_m") + 1), F.col("price_per_m2")
-    per_ring = found.groupBy("property_id", "ring").agg(
-        F.count("*").cast("int").alias("n_points"),
+    used = leaders_per_group(found, ["property_id"], F.asc_nulls_last("ring"))
+    estimates = used.groupBy("property_id", "ring", "assessment_price", "floor_area").agg(
+        F.count(price).cast("int").alias("n_points"),
         F.min("distance_m").alias("nearest_m"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
         F.least(F.greatest(F.sum(weight * price) / F.sum(weight), F.min(price)), F.max(price)).alias("estimated_price"),
     )
-    return homes.join(top_per_group(per_ring, ["property_id"], ["ring"], 1), "property_id", "left").select(
-        "property_id",
-        "ring",
-        F.coalesce("n_points", F.lit(0)).alias("n_points"),
-        *("nearest_m", "min_price", "max_price", "estimated_price"),
+    return estimates.select(
+        *("property_id", "ring", "n_points", "nearest_m", "min_price", "max_price", "estimated_price"),
         assessment_over("estimated_price").alias("gap_ratio"),
         F.when(F.col("ring").isNull(), "no_landprice_within_2km").alias("null_reason"),
     )
@@ -162,10 +168,8 @@ def _rings_to_search(home_cells: DataFrame, point_cells: DataFrame) -> DataFrame
     A near first ring settles it. In a far one the points may all be beyond the radius for some home, so the
     rings behind it stay in play.
     """
-    pairs = spread_to_disk(point_cells, LAND_PRICE_RINGS).join(home_cells, CELL, "left_semi")
-    first = F.col("_first_ring")
-    ranked = pairs.withColumn("_first_ring", F.min("ring").over(Window.partitionBy(*CELL)))
-    return ranked.where((F.col("ring") == first) | (first > _RINGS_SURELY_IN_RADIUS)).drop("_first_ring")
+    pairs = spread_to_disk(point_cells, LAND_PRICE_RINGS).join(materialize(home_cells), CELL, "left_semi")
+    return leaders_per_group(pairs, CELL, F.least("ring", F.lit(_RINGS_SURELY_IN_RADIUS + 1)))
 
 
 def geo_enriched(

@@ -158,11 +158,12 @@ def admin_outlines(pieces: DataFrame) -> DataFrame:
 
     A border between two pieces occurs twice and cancels out. Lakes, islands and exclaves remain.
     """
-    edge = ["x1", "y1", "x2", "y2"]
+    ends = [F.col("ring")[F.col("place") + step] for step in (0, 1)]
     return (
-        pieces.select("admin_code", F.inline(rings.edges(F.col("rings"))))
-        .where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
-        .groupBy("admin_code", *edge)
+        pieces.withColumn("ring", F.explode("rings"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("ring") - 2)))
+        .where(ends[0] != ends[1])
+        .groupBy("admin_code", F.least(*ends).alias("from_vertex"), F.greatest(*ends).alias("to_vertex"))
         .count()
         .where(F.col("count") % 2 == 1)
         .drop("count")
@@ -202,7 +203,9 @@ def _yearly_population(forecasts: Column) -> Column:
         population = let(figures, lambda known: F.when(F.size(known) > 0, total(known, "bigint")))
         return F.struct(year.alias("forecast_year"), population.alias("population"))
 
-    return F.transform(F.array_distinct(F.array_compact(forecasts["forecast_year"])), of_year)
+    years = F.array_distinct(forecasts["forecast_year"])
+    as_delivered = forecasts.cast("array<struct<forecast_year: int, population: bigint>>")
+    return F.when(F.size(years) == F.size(forecasts), as_delivered).otherwise(F.transform(years, of_year))
 
 
 def mesh_cells(area_polygons: DataFrame) -> DataFrame:

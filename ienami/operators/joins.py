@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 5_000
 MAX_SALTS = 2_048
+# Frequencies are estimated from one row in this many. They only steer the salting; all rows are joined.
+ROWS_PER_OBSERVATION = 100
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -26,7 +28,9 @@ def is_small(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work. A large one already has enough splits."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by) if is_small(rows) else rows
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*by))
 
 
 def balanced_join(
@@ -42,7 +46,7 @@ def balanced_join(
     """Join `facts`, in which a key may be very frequent, to `lookup`, in which it is not.
 
     If either side is small this is a plain join, which Spark may broadcast. Otherwise the frequent keys are
-    counted first; their facts are salted by a hash of the `spread_by` columns and their lookup rows repeated once
+    found first; their facts are salted by a hash of the `spread_by` columns and their lookup rows repeated once
     per salt. Counts and salts depend on the data alone, so a task that is run again repeats itself exactly.
 
     `how` is inner, left, left_semi or left_anti, and `where` is a further condition on a pair of rows.
@@ -51,8 +55,9 @@ def balanced_join(
         return _join(facts, lookup, on, how, where, nulls_match)
 
     hot_keys = (
-        facts.groupBy(*on)
-        .agg(F.count("*").alias("_rows"))
+        facts.where(F.pmod(F.hash(*spread_by, F.lit("observed")), F.lit(ROWS_PER_OBSERVATION)) == 0)
+        .groupBy(*on)
+        .agg((F.count("*") * ROWS_PER_OBSERVATION).alias("_rows"))
         .where(F.col("_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("_rows"), *on)
         .limit(MAX_HOT_KEYS)

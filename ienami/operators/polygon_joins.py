@@ -1,147 +1,153 @@
-"""Exact point-in-polygon and polygon-polygon joins as equi-joins on tiles.
+"""Exact point-in-polygon and polygon-polygon joins as equi-joins on tiles, wholly in generated code.
 
 A lookup by hexagon centres misses polygons thinner than a cell, and any single cell size is too coarse downtown
-or too fine for a municipality. Here each polygon is registered in every tile that its bounding box touches, at a
-level that suits its own size, so nothing is missed and candidates stay proportional to matches at any density.
-Polygons with many vertices are first cut into east-west bands. The ray of the inside test runs east, so a band
-needs only its own few edges.
+or too fine for a municipality. Here rings are cut into short chains of edges, and each chain is registered in all
+tiles that its box touches, at a level that suits its own size. Nothing is missed, candidates stay proportional to
+matches at any density, and a river of thousands of vertices costs a point only the few chains beside it.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ienami.functions import rings, tiles
-from ienami.functions.arrays import total
+from ienami.functions import tiles
 from ienami.functions.tiles import BOX
-from ienami.operators.frames import prefixed
-from ienami.operators.joins import balanced_join, spread
+from ienami.operators.frames import prefixed, union_all
+from ienami.operators.joins import balanced_join
 from ienami.sources.folders import materialize
 
-EDGES_PER_BAND = 48
-_BANDS_PER_CUT = 16
-_CUTS = 3
+EDGES_PER_CHAIN = 48
 _MAX_TILES_ALONG = 8
 
 
+class _Edge(NamedTuple):
+    """The columns that hold both ends of an edge."""
+
+    x1: Column
+    y1: Column
+    x2: Column
+    y2: Column
+
+    def side(self, x: Column, y: Column) -> Column:
+        """1 to the left of the edge's line, -1 to the right and 0 on it."""
+        return F.signum((self.x2 - self.x1) * (y - self.y1) - (self.y2 - self.y1) * (x - self.x1))
+
+    def box(self) -> list[Column]:
+        """West, south, east and north."""
+        return [extreme(*ends) for extreme in (F.least, F.greatest) for ends in (self[0::2], self[1::2])]
+
+    def passes_east_of(self, x: Column, y: Column) -> Column:
+        """Judged from the southern end, so that two polygons agree on a shared border whichever way they run."""
+        backwards = _Edge(self.x2, self.y2, self.x1, self.y1)
+        northward = self.y1 <= y
+        return (northward != (self.y2 <= y)) & (F.when(northward, self.side(x, y)).otherwise(backwards.side(x, y)) > 0)
+
+    def separates(self, other: "_Edge") -> Column:
+        """Whether the other edge reaches or crosses this one's line."""
+        return self.side(other.x1, other.y1) * self.side(other.x2, other.y2) <= 0
+
+
+def _edges(chains: DataFrame, prefix: str = "") -> tuple[DataFrame, _Edge]:
+    """One row per edge of each row's chain."""
+    xs, ys, place = (F.col(prefix + name) for name in ("xs", "ys", "place"))
+    rows = chains.withColumn(prefix + "place", F.explode(F.sequence(F.lit(0), F.size(xs) - 2)))
+    return rows, _Edge(xs[place], ys[place], xs[place + 1], ys[place + 1])
+
+
+def _boxes_touch(first: Sequence[Column], second: Sequence[Column]) -> Column:
+    return (first[0] <= second[2]) & (second[0] <= first[2]) & (first[1] <= second[3]) & (second[1] <= first[3])
+
+
 class PolygonIndex:
-    """Polygons prepared for joining. They need well-formed `rings` and a unique `id_column`."""
+    """Polygons prepared for joining. They need well-formed `rings` and must differ in id or attributes."""
 
     def __init__(self, polygons: DataFrame, id_column: str, attributes: Sequence[str] = ()):
         self.id_column = id_column
         self.columns = [id_column, *attributes]
-        self._bands = materialize(_bands(spread(polygons.select(*self.columns, "rings"), [id_column])))
-        self._levels = sorted(self._bands.agg(F.collect_set("level")).first()[0])
+        self._chains = materialize(_chains(polygons, self.columns))
+        self._levels = sorted(self._chains.agg(F.collect_set("level")).first()[0])
+
+    def containing(self, points: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """The `carried` columns, which identify a point (`lat`, `lng`), with those of each polygon around it.
 
-    def containing(self, points: DataFrame, point_id: str) -> DataFrame:
-        """One row per point (`lat`, `lng`) and polygon around it, with the point's id and the polygon's columns."""
+        A point is inside if a ray due east crosses an odd number of edges over all rings. An edge includes only its
+        southern end, and one through the point is not crossed, so a border belongs to one of two neighbours.
+        """
         lat, lng = F.col("lat"), F.col("lng")
-        probes = tiles.with_tiles_at(points.select(point_id, lat, lng), self._levels).drop("level")
-        in_band = (lat >= F.col("min_lat")) & (lat < F.col("max_lat")) & lng.between(F.col("min_lng"), F.col("max_lng"))
-        inside = in_band & rings.encloses(F.col("edges"), lat, lng)
-        registered = tiles.with_covering_tiles(self._bands)
-        matches = balanced_join(probes, registered, ["tile"], spread_by=[point_id], where=inside)
-        return matches.select(point_id, *self.columns)
+        probes = tiles.with_tiles_at(points.select(*carried, lat, lng), self._levels).drop("level")
+        # Rays reach a chain from as far west as its ring extends. From beyond, they cross the ring an even number.
+        shadows = tiles.with_covering_tiles(self._chains.withColumn("min_lng", F.col("ring_west")))
+        in_shadow = _boxes_touch([lng, lat, lng, lat], [F.col(side) for side in BOX])
+        candidates, edge = _edges(balanced_join(probes, shadows, ["tile"], spread_by=carried, where=in_shadow))
+        return (
+            candidates.where(edge.passes_east_of(lng, lat))
+            .groupBy(*carried, *self.columns)
+            .count()
+            .where(F.col("count") % 2 == 1)
+            .drop("count")
+        )
 
     def intersecting(self, other: "PolygonIndex") -> DataFrame:
         """One row per pair of polygons that share a point, with `left_` columns from here and `right_` from there."""
-        finer_here = self._meeting(other, "left_", "right_", F.lit(True))
-        finer_there = other._meeting(self, "right_", "left_", F.col("right_level") > F.col("level"))
-        return finer_here.unionByName(finer_there).distinct()
+        ways = [
+            self._meeting(other, "left_", "right_", F.lit(True)),
+            other._meeting(self, "right_", "left_", F.col("right_level") > F.col("level")),
+            self._lying_in(other, "left_", "right_"),
+            other._lying_in(self, "right_", "left_"),
+        ]
+        return union_all(ways).distinct()
 
     def touching(self) -> DataFrame:
         """The pairs `left_`, `right_` of these polygons that share a point, each in at least one order."""
         left, right = F.col(f"left_{self.id_column}"), F.col(f"right_{self.id_column}")
         once = F.when(F.col("left_level") == F.col("level"), left < right).otherwise(left != right)
-        return self._meeting(self, "left_", "right_", once).distinct()
+        ways = [self._meeting(self, "left_", "right_", once), self._lying_in(self, "left_", "right_")]
+        return union_all(ways).where(left != right).distinct()
+
+    def _lying_in(self, hosts: "PolygonIndex", mine: str, theirs: str) -> DataFrame:
+        """A ring that meets no edge of a polygon lies wholly inside or outside it, so one vertex decides."""
+        carried = [*(mine + name for name in self.columns), mine + "ring_no"]
+        first_chains = prefixed(self._chains.where(F.col("start") == 0), mine)
+        vertices = first_chains.withColumns({"lat": F.col(mine + "ys")[0], "lng": F.col(mine + "xs")[0]})
+        return prefixed(hosts.containing(vertices, carried), theirs, keep=carried).drop(mine + "ring_no")
 
     def _meeting(self, hosts: "PolygonIndex", mine: str, theirs: str, wanted: Column) -> DataFrame:
-        """Pairs found by letting each band here visit the tiles of the `hosts` bands that are at least as coarse."""
+        """Pairs whose edges meet. Each chain here visits the tiles of those of `hosts` that are at least as coarse."""
         visitors = (
-            self._bands.select(*BOX, *(F.col(name).alias(mine + name) for name in self._bands.columns))
+            self._chains.select(*BOX, *(F.col(name).alias(mine + name) for name in self._chains.columns))
             .withColumn("level", F.explode(F.lit(hosts._levels).cast("array<int>")))
             .where(F.col("level") <= F.col(mine + "level"))
         )
-        residents = prefixed(tiles.with_covering_tiles(hosts._bands), theirs, keep=["tile"])
-
-        west, south = (F.greatest(mine + side, theirs + side) for side in ("min_lng", "min_lat"))
-        east, north = (F.least(mine + side, theirs + side) for side in ("max_lng", "max_lat"))
-        # Two bands can share several tiles; only the tile with the corner of their common box tests them.
-        tested_here = (west <= east) & (south <= north) & (tiles.tile_of(south, west, F.col("level")) == F.col("tile"))
-
-        def nearby_edges(side: str) -> Column:
-            return rings.edges_in_box(F.col(side + "edges"), west, south, east, north)
-
-        share_a_point = (
-            _has_ring_inside(mine, theirs)
-            | _has_ring_inside(theirs, mine)
-            | rings.outlines_meet(nearby_edges(mine), nearby_edges(theirs))
-        )
+        residents = prefixed(tiles.with_covering_tiles(hosts._chains), theirs, keep=["tile"])
+        my_box, their_box = ([F.col(prefix + side) for side in BOX] for prefix in (mine, theirs))
+        # Two chains can share several tiles; only the tile with the corner of their common box tests them.
+        corner = tiles.tile_of(F.greatest(my_box[1], their_box[1]), F.greatest(my_box[0], their_box[0]), F.col("level"))
         pairs = balanced_join(
             tiles.with_covering_tiles(visitors).drop(*BOX),
             residents,
             ["tile"],
-            spread_by=[mine + self.id_column],
-            where=wanted & tested_here & share_a_point,
+            spread_by=[mine + self.id_column, mine + "start"],
+            where=wanted & _boxes_touch(my_box, their_box) & (corner == F.col("tile")),
         )
-        return pairs.select(*(mine + name for name in self.columns), *(theirs + name for name in hosts.columns))
-
-
-def _has_ring_inside(inner: str, outer: str) -> Column:
-    """Rings that do not meet lie wholly inside or outside each other, so one vertex per ring decides."""
+        pairs, a = _edges(pairs, mine)
+        pairs, b = _edges(pairs.where(_boxes_touch(a.box(), their_box)), theirs)
+        met = pairs.where(_boxes_touch(a.box(), b.box()) & a.separates(b) & b.separates(a))
+        return met.select(*(mine + name for name in self.columns), *(theirs + name for name in hosts.columns))
 
-    def inside(vertex: Column) -> Column:
-        in_band = (vertex["lat"] >= F.col(outer + "min_lat")) & (vertex["lat"] < F.col(outer + "max_lat"))
-        return in_band & rings.encloses(F.col(outer + "edges"), vertex["lat"], vertex["lng"])
 
-    return F.exists(inner + "ring_starts", inside)
-
-
-def _bands(polygons: DataFrame) -> DataFrame:
-    edges = F.col("edges")
-    bands = (
-        polygons.withColumns(
-            {"edges": rings.edges(F.col("rings")), "ring_starts": F.transform("rings", lambda ring: ring[0])}
-        )
-        .withColumns({"min_lat": F.array_min(edges["y1"]), "max_lat": F.array_max(edges["y2"])})
-        .drop("rings")
-    )
-    for _ in range(_CUTS):
-        bands = _cut(bands)
-
-    xs = F.concat(edges["x1"], edges["x2"])
-    width, height = F.col("max_lng") - F.col("min_lng"), F.col("max_lat") - F.col("min_lat")
+def _chains(polygons: DataFrame, columns: Sequence[str]) -> DataFrame:
+    start = F.col("start")
+    width, height = F.col("max_lng") - F.col("ring_west"), F.col("max_lat") - F.col("min_lat")
     side = F.greatest(F.sqrt(width * height), F.greatest(width, height) / _MAX_TILES_ALONG)
-    # Only even levels are used, since every level in use costs each point one more probe.
-    even_level = tiles.level_for(side / 2).bitwiseAND(-2)
-    return bands.withColumns({"min_lng": F.array_min(xs), "max_lng": F.array_max(xs)}).withColumn(
-        "level", F.when(width.isNotNull(), even_level)
-    )
-
-
-def _cut(bands: DataFrame) -> DataFrame:
-    """Cut bands with too many edges into thinner ones, but never so thin that repeated edges would dominate."""
-    south, north, ways, part = F.col("min_lat"), F.col("max_lat"), F.col("_ways"), F.col("_part")
-    climb = total(F.transform("edges", lambda edge: F.least(edge["y2"], north) - F.greatest(edge["y1"], south)))
-    repeated_per_cut = F.try_divide(climb, north - south)
-    worthwhile = F.ceil(F.size("edges") / F.greatest(repeated_per_cut, F.lit(EDGES_PER_BAND / 2)))
-    too_big = (F.size("edges") > EDGES_PER_BAND) & (north > south)
-
-    def border(number: Column) -> Column:
-        return F.when(number < ways, F.least(south + (north - south) * number / ways, north)).otherwise(north)
-
     return (
-        bands.withColumn("_ways", F.when(too_big, F.least(worthwhile, F.lit(_BANDS_PER_CUT))).otherwise(1))
-        .withColumn("_part", F.explode(F.sequence(F.lit(0), ways - 1)))
-        .withColumns({"min_lat": border(part), "max_lat": border(part + 1)})
-        .withColumns(
-            {
-                "edges": F.when(ways == 1, F.col("edges")).otherwise(
-                    F.filter("edges", lambda edge: (edge["y1"] <= north) & (edge["y2"] >= south))
-                ),
-                "ring_starts": F.filter("ring_starts", lambda vertex: vertex["lat"].between(south, north)),
-            }
-        )
-        .drop("_ways", "_part")
+        polygons.select(*columns, F.posexplode("rings").alias("ring_no", "ring"))
+        .withColumn("ring_west", F.array_min("ring.lng"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("ring") - 2, F.lit(EDGES_PER_CHAIN))))
+        .withColumn("chain", F.slice("ring", start + 1, EDGES_PER_CHAIN + 1))
+        .select(*columns, "ring_no", "ring_west", start, F.col("chain.lng").alias("xs"), F.col("chain.lat").alias("ys"))
+        .withColumns(dict(zip(BOX, (end(axis) for end in (F.array_min, F.array_max) for axis in ("xs", "ys")))))
+        # Only even levels are used, since every level in use costs each point one more probe.
+        .withColumn("level", tiles.level_for(side).bitwiseAND(-2))
     )

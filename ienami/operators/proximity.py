@@ -1,36 +1,44 @@
-"""Exact nearest-neighbour and within-distance joins between points and sites, as equi-joins on tiles.
+"""Exact nearest-neighbour and within-distance joins between points and sites. Both need valid `lat` and `lng`.
 
-Where sites are sparse, each point simply meets the sites of the few tiles around it. Where they are dense that
-would pair every downtown home with every downtown site, so the sites are first summarised in a pyramid of tiles,
-each with a count and a bounding ball. A point then discards, accepts or subdivides whole tiles and meets single
-sites only in small tiles that can still change its answer.
+Few sites are broadcast, and the points stay where they are. Otherwise both sides are shuffled into regions, each
+with the sites that can matter to its points. A region with too many of both is subdivided, and each part keeps
+only the sites that can still matter to it, so a dense downtown never has all its points meet all its sites.
 
-Both inputs need valid `lat` and `lng`. Bounds are straight lines through the globe, which need no trigonometry
-per pair; the distances returned are great-circle metres.
+Within a task the same idea continues on arrays: halve the points, drop the sites that cannot matter to each half,
+and compare directly once little is left. Bounds there are straight lines through the globe, which rank like
+great-circle distances; the distances returned are great-circle metres.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ienami.functions import sphere, tiles
-from ienami.functions.tiles import BOX, FINEST_LEVEL, ROOT_DEGREES
+from ienami.functions.sphere import EARTH_RADIUS_M
+from ienami.operators.blocks import ROWS_PER_BLOCK, apply_to_blocks, block_counts
 from ienami.operators.frames import union_all
-from ienami.operators.joins import balanced_join, spread
+from ienami.operators.joins import balanced_join
 from ienami.operators.ranking import top_per_group
+from ienami.session import ship_with_tasks
 from ienami.sources.folders import materialize
 
-# A tile with more sites than this is subdivided before a point is paired with them.
-CROWDED = 256
-# Subdividing stops once opening all crowded tiles would cost no more distance checks than this in total.
-CHECKS_NOT_WORTH_A_PASS = 4_000_000
+ship_with_tasks(__name__)
 
-_FEW_SITES = 8
+# Sites are a position and a few short columns, so this many are some tens of megabytes.
+MAX_BROADCAST_SITES = 500_000
+
+_ANYWHERE_M = math.pi * EARTH_RADIUS_M
 _SLACK_M = 1e-6
-_POINT, _SITE, _CENTRE = (tuple(f"_{name}_{axis}" for axis in "xyz") for name in ("point", "site", "centre"))
+_PAIRS_AT_ONCE = 30_000
+_MIN_REGION_M = 10_000
+_LEVELS_PER_PASS = 2
+
+_Solver = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def nearest(
@@ -39,176 +47,212 @@ def nearest(
     point_id: Sequence[str],
     ties: Sequence[str],
     k: int = 1,
-    within_m: float | None = None,
+    within_m: float = _ANYWHERE_M,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """The `k` nearest sites of each point, at most `within_m` away, with equal distances ordered by `ties`.
+    """Left-join each point to its `k` nearest sites at most `within_m` away; equal distances are ordered by `ties`.
 
-    Returns `point_id`, the site's other columns, `distance_m` and `nearness` from 1. A point without a site gives
-    no row. With `scope` columns, a point sees only the sites that have the same values in them.
+    Adds the site's columns other than its position, `distance_m` and `nearness` from 1, all null for a point
+    without a site. With integer `scope` columns, a point sees only the sites that have the same values in them.
     """
-    site_columns = [name for name in sites.columns if name not in ("lat", "lng", *point_id)]
+    own, added = points.columns, [name for name in sites.columns if name not in ("lat", "lng", *scope)]
+    region = [*scope, "tile"]
+    schema = _schema(points.dtypes, sites.select(*added).dtypes, [("distance_m", "double"), ("nearness", "int")])
+    limit = sphere.chord_m(within_m)
+
+    def solve(here: pa.Table, there: pa.Table) -> pa.Table:
+        there = there.sort_by([(name, "ascending") for name in ties])
+        point, site = _nearest_pairs(*_coordinates(here, there, scope), k, limit)
+        metres = _haversine_m(here.select(["lat", "lng"]).take(point), there.select(["lat", "lng"]).take(site))
+        order = np.lexsort((site, metres, point))
+        point, site, metres = point[order], site[order], metres[order]
+        nearness = np.arange(len(point)) - np.searchsorted(point, point) + 1
+        wanted = np.flatnonzero((nearness <= k) & (metres <= within_m))
+        alone = np.setdiff1d(np.arange(here.num_rows), point[wanted])
+        found = pa.concat_arrays([pa.array(wanted), pa.nulls(len(alone), pa.int64())])
+        left = here.select(own).take(np.concatenate([point[wanted], alone]))
+        right = [*there.select(added).take(site).columns, pa.array(metres), pa.array(nearness, pa.int32())]
+        return pa.table([*left.columns, *(column.take(found) for column in right)], schema.names)
+
+    def thin(offered: DataFrame) -> DataFrame:
+        closest = top_per_group(offered, region, ["_to_centre"], k)
+        enough = closest.groupBy(*region).agg(F.max(F.col("_to_centre") + 2 * F.col("_radius")).alias("_enough"))
+        may_matter = F.col("_to_centre") <= F.col("_enough")
+        return balanced_join(offered, enough, region, spread_by=["lat", "lng"], where=may_matter)
+
     # However many sites share a spot, only the first k of them can be anyone's answer.
-    search = _Search(points, top_per_group(sites, [*scope, "lat", "lng"], ties, k), point_id, within_m, scope)
-    if search.is_sparse:
-        pairs = search.pairs_nearby()
-    else:
-        sure_of_k = F.when(F.col("_sites") >= k, F.col("_farthest") + _SLACK_M)
-
-        def tighten(visits: DataFrame) -> DataFrame:
-            return visits.withColumn("_reach", F.least("_reach", F.min(sure_of_k).over(Window.partitionBy(*point_id))))
-
-        bounded = (
-            search.visit(tiles.with_tiles_at(search.points, search.levels), "left")
-            .groupBy(*(name for name in search.points.columns if name != "_reach"))
-            .agg(F.min(F.least("_reach", sure_of_k)).alias("_reach"))
-        )
-        pairs = search.pairs_in(search.descend(bounded, tighten=tighten))
+    sites = top_per_group(sites, [*scope, "lat", "lng"], ties, k)
+    if (everywhere := _with_broadcast(points, sites, solve, schema)) is not None:
+        return everywhere
+    per_block = apply_to_blocks(*_in_regions(points, sites, within_m, region, thin), region, solve, schema)
+    best = top_per_group(per_block, point_id, [F.asc_nulls_last("distance_m"), *ties], k, "nearness")
+    is_match, place = F.col("distance_m").isNotNull(), F.col("nearness")
+    return best.where(is_match | (place == 1)).withColumn("nearness", F.when(is_match, place))
+
+
+def sum_within(points: DataFrame, sites: DataFrame, amounts: Sequence[str], within_m: float) -> DataFrame:
+    """Add to each of the distinct points the sums of the integer `amounts` of the sites at most `within_m` away."""
+    own, limit = points.columns, sphere.chord_m(within_m)
+    schema = _schema(points.dtypes, [(amount, "bigint") for amount in amounts])
+    sums = [F.sum(amount).alias(amount) for amount in amounts]
 
-    measured = search.measure(pairs).select(*point_id, *site_columns, "distance_m")
-    return top_per_group(measured, point_id, ["distance_m", *ties], k, "nearness")
+    def solve(here: pa.Table, there: pa.Table) -> pa.Table:
+        values = np.column_stack([there[amount].to_numpy() for amount in amounts])
+        totals = _sums(*_coordinates(here, there, ()), values, limit)
+        return pa.table([*here.select(own).columns, *map(pa.array, totals.T)], schema.names)
 
+    def thin(offered: DataFrame) -> DataFrame:
+        """Sites that count for every point of a region are merged into one at its centre."""
+        counts_for_all = F.col("_to_centre") + F.col("_radius") < within_m
+        spot = (F.when(counts_for_all, F.col(f"_{axis}")).otherwise(F.col(axis)).alias(axis) for axis in ("lat", "lng"))
+        return offered.groupBy("tile", *spot).agg(*sums)
+
+    sites = sites.groupBy("lat", "lng").agg(*sums)
+    if (everywhere := _with_broadcast(points, sites, solve, schema)) is not None:
+        return everywhere
+    per_block = apply_to_blocks(*_in_regions(points, sites, within_m, ["tile"], thin), ["tile"], solve, schema)
+    return per_block.groupBy(*own).agg(*sums)
 
-def sum_within(
-    points: DataFrame, sites: DataFrame, point_id: Sequence[str], amounts: Sequence[str], within_m: float
-) -> DataFrame:
-    """Per point, the sums of the `amounts` columns over the sites at most `within_m` away; no row without any."""
-    sums = [F.sum(amount).alias(amount) for amount in amounts]
-    search = _Search(points, sites.groupBy("lat", "lng").agg(*sums), point_id, within_m, amounts=amounts)
-    if search.is_sparse:
-        parts = [search.measure(search.pairs_nearby())]
-    else:
-        wholly_inside = F.col("_farthest") < F.col("_reach") - 2 * _SLACK_M
-        visits = search.descend(search.points, settled=wholly_inside)
-        parts = [visits.where(wholly_inside), search.measure(search.pairs_in(visits.where(~wholly_inside)))]
-    return union_all(part.select(*point_id, *amounts) for part in parts).groupBy(*point_id).agg(*sums)
-
-
-def _placed(rows: DataFrame, names: Sequence[str], lat: Column, lng: Column) -> DataFrame:
-    return rows.withColumns(dict(zip(names, sphere.cartesian(lat, lng), strict=True)))
-
-
-def _gap(first: Sequence[Column | str], second: Sequence[str]) -> Column:
-    steps = [(F.col(a) if isinstance(a, str) else a) - F.col(b) for a, b in zip(first, second, strict=True)]
-    return F.sqrt(steps[0] * steps[0] + steps[1] * steps[1] + steps[2] * steps[2])
-
-
-class _Search:
-    """The steps that both joins share. `_reach` is how far from a point a site can still matter."""
-
-    def __init__(
-        self,
-        points: DataFrame,
-        sites: DataFrame,
-        point_id: Sequence[str],
-        within_m: float | None,
-        scope: Sequence[str] = (),
-        amounts: Sequence[str] = (),
-    ):
-        self._point_id, self._scope, self._amounts = list(point_id), list(scope), list(amounts)
-        self._on = [*scope, "tile"]
-        self._within_m = math.pi * sphere.EARTH_RADIUS_M if within_m is None else within_m
-        tiles_across = ROOT_DEGREES * sphere.METRES_PER_DEGREE / max(self._within_m, 1.0)
-        self._top_level = 0 if within_m is None else max(int(math.log2(tiles_across)), 0)
-        self._direct_level = 0 if scope else self._top_level
-
-        lat, lng = F.col("lat"), F.col("lng")
-        self._sites = materialize(_placed(sites, _SITE, lat, lng))
-        own = spread(points.select(*dict.fromkeys([*point_id, *scope, "lat", "lng"])), point_id)
-        self.points = _placed(own, _POINT, lat, lng).withColumn(
-            "_reach", F.lit(sphere.chord_m(self._within_m) + _SLACK_M)
-        )
 
-    @property
-    def is_sparse(self) -> bool:
-        """Whether no tile as wide as the search distance is crowded."""
-        counts = tiles.with_tiles_at(self._sites, [self._direct_level]).groupBy(*self._on).count()
-        return counts.where(F.col("count") > CROWDED).isEmpty()
-
-    def pairs_nearby(self) -> DataFrame:
-        """Every point with the sites within its reach, without the pyramid."""
-        return self._pair(self._around(self.points, F.lit(self._direct_level)), self._members([self._direct_level]))
-
-    def measure(self, pairs: DataFrame) -> DataFrame:
-        """Add `distance_m` and apply the exact limit."""
-        distance = sphere.distance_m(F.col("lat"), F.col("lng"), F.col("_site_lat"), F.col("_site_lng"))
-        clearly_within = _gap(_POINT, _SITE) < sphere.chord_m(self._within_m) - _SLACK_M
-        return pairs.where(clearly_within | (distance <= self._within_m)).withColumn("distance_m", distance)
-
-    @cached_property
-    def _pyramid(self) -> DataFrame:
-        boxes = (
-            tiles.with_tiles_at(self._sites, range(self._top_level, FINEST_LEVEL + 1))
-            .groupBy(*self._on, "level")
-            .agg(
-                F.count("*").alias("_sites"),
-                *(F.sum(amount).alias(amount) for amount in self._amounts),
-                *(F.min(axis).alias(f"min_{axis}") for axis in ("lng", "lat")),
-                *(F.max(axis).alias(f"max_{axis}") for axis in ("lng", "lat")),
-            )
+def _schema(*columns: Sequence[tuple[str, str]]) -> StructType:
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for part in columns for name, kind in part))
+
+
+def _with_broadcast(points: DataFrame, sites: DataFrame, solve: _Solver, schema: StructType) -> DataFrame | None:
+    """Solve without moving the points; None if there are too many sites for that."""
+    few = sites.limit(MAX_BROADCAST_SITES + 1).toArrow()
+    if few.num_rows > MAX_BROADCAST_SITES:
+        return None
+    shared = points.sparkSession.sparkContext.broadcast(few)
+
+    def solve_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= ROWS_PER_BLOCK:
+                yield from solve(pa.Table.from_batches(block), shared.value).to_batches()
+                block = []
+        if block:
+            yield from solve(pa.Table.from_batches(block), shared.value).to_batches()
+
+    return points.mapInArrow(solve_in_blocks, schema)
+
+
+def _in_regions(
+    points: DataFrame, sites: DataFrame, within_m: float, region: list[str], thin: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Give every point one `tile`, and every site the tiles whose points it may matter to.
+
+    `thin` reduces the sites offered to the parts of a subdivided region. It sees the circle around each part's
+    points (`_lat`, `_lng`, `_radius`) and each site's distance `_to_centre`.
+    """
+    lat, lng = F.col("lat"), F.col("lng")
+    tiles_across = tiles.ROOT_DEGREES * sphere.METRES_PER_DEGREE / max(8 * within_m, _MIN_REGION_M)
+    level = max(int(math.log2(tiles_across)), 0)
+    points = materialize(points.withColumn("tile", tiles.tile_of(lat, lng, F.lit(level))))
+    reach = sites.withColumns({**sphere.box_around(lat, lng, within_m + _SLACK_M), "level": F.lit(level)})
+    sites = materialize(tiles.with_covering_tiles(reach).select(*sites.columns, "tile"))
+
+    settled_points, settled_sites = [], []
+    while level + _LEVELS_PER_PASS <= tiles.FINEST_LEVEL:
+        crowded = block_counts(points, sites, region).where(F.least("left_blocks", "right_blocks") > 1)
+        if crowded.isEmpty():
+            break
+        settled_points.append(balanced_join(points, crowded, region, "left_anti", spread_by=points.columns))
+        settled_sites.append(balanced_join(sites, crowded, region, "left_anti", spread_by=["lat", "lng"]))
+
+        level += _LEVELS_PER_PASS
+        inside = balanced_join(points, crowded, region, "left_semi", spread_by=points.columns)
+        parted = materialize(inside.withColumn("_part", tiles.tile_of(lat, lng, F.lit(level))))
+        offered = (
+            balanced_join(sites, materialize(_circles(parted, [*region, "_part"])), region, spread_by=["lat", "lng"])
+            .withColumn("_to_centre", sphere.distance_m(lat, lng, F.col("_lat"), F.col("_lng")))
+            .where(F.col("_to_centre") <= within_m + F.col("_radius"))
+            .withColumn("tile", F.col("_part"))
         )
-        west, south, east, north = map(F.col, BOX)
-        to_corners = (_gap(sphere.cartesian(lat, west), _CENTRE) for lat in (south, north))
-        radius = F.when(east - west <= 180, F.greatest(*to_corners)).otherwise(2 * sphere.EARTH_RADIUS_M)
-        return materialize(_placed(boxes, _CENTRE, (south + north) / 2, (west + east) / 2).withColumn("_radius", radius))
-
-    @cached_property
-    def levels(self) -> range:
-        """The levels worth using: down to the first at which every tile holds only a few sites."""
-        last_busy = self._pyramid.where(F.col("_sites") > _FEW_SITES).agg(F.max("level")).first()[0]
-        return range(self._top_level, min((last_busy or self._top_level) + 1, FINEST_LEVEL) + 1)
-
-    def visit(self, probes: DataFrame, how: str = "inner") -> DataFrame:
-        """Join probes to their tiles, with the distances to the `_closest` and `_farthest` site possible there."""
-        summaries = self._pyramid.where(F.col("level") <= self.levels[-1]).drop("level")
-        visits = balanced_join(probes, summaries, self._on, how, spread_by=self._point_id)
-        to_centre, radius = _gap(_POINT, _CENTRE), F.col("_radius")
-        return visits.withColumns({"_closest": to_centre - radius, "_farthest": to_centre + radius})
-
-    def descend(
-        self,
-        points: DataFrame,
-        settled: Column | None = None,
-        tighten: Callable[[DataFrame], DataFrame] = lambda visits: visits,
-    ) -> DataFrame:
-        """Each point with disjoint tiles that hold all sites within its reach.
-
-        Crowded tiles are subdivided pass by pass unless they are `settled`; `tighten` may shorten the reach in the
-        light of the smaller tiles. Each pass goes down at least two levels and reads only the open visits.
-        """
-        finest = self.levels[-1]
-        is_open = (F.col("_sites") > CROWDED) & (F.col("level") < finest)
-        if settled is not None:
-            is_open &= ~settled
-        by_reach = tiles.level_for(F.col("_reach") / sphere.METRES_PER_DEGREE)
-        visits = self.visit(self._around(points, F.greatest(F.least(by_reach, F.lit(finest)), F.lit(self._top_level))))
-        done = []
-        while True:
-            in_reach = visits.where(F.col("_closest") <= F.col("_reach")).drop(*_CENTRE, "_radius", "_closest")
-            visits = materialize(in_reach.withColumns({side: F.when(is_open, F.col(side)) for side in BOX}))
-            if (visits.where(is_open).agg(F.sum("_sites")).first()[0] or 0) <= CHECKS_NOT_WORTH_A_PASS:
-                return union_all([*done, visits])
-            done.append(visits.where(~is_open))
-
-            extent = F.greatest(F.col("max_lng") - F.col("min_lng"), F.col("max_lat") - F.col("min_lat"))
-            deeper = F.least(F.greatest(F.col("level"), tiles.level_for(extent)) + 2, F.lit(finest))
-            parts = tiles.with_covering_tiles(visits.where(is_open).withColumn("level", deeper))
-            visits = tighten(self.visit(parts.select(*self.points.columns, "level", "tile")))
-
-    def pairs_in(self, visits: DataFrame) -> DataFrame:
-        """The visiting points with those sites of the visited tiles that are within their reach."""
-        opened = visits.select(*self._on).distinct()
-        members = balanced_join(self._members(self.levels), opened, self._on, "left_semi", spread_by=_SITE)
-        return self._pair(visits.select(*self.points.columns, "tile"), members)
-
-    def _around(self, points: DataFrame, level: Column) -> DataFrame:
-        boxes = points.withColumns({**sphere.box_around(F.col("lat"), F.col("lng"), F.col("_reach")), "level": level})
-        return tiles.with_covering_tiles(boxes).drop(*BOX)
-
-    def _members(self, levels: Sequence[int]) -> DataFrame:
-        members = tiles.with_tiles_at(self._sites, levels).drop("level")
-        return members.withColumnsRenamed({"lat": "_site_lat", "lng": "_site_lng"})
-
-    def _pair(self, probes: DataFrame, members: DataFrame) -> DataFrame:
-        in_reach = _gap(_POINT, _SITE) <= F.col("_reach")
-        return balanced_join(probes, members, self._on, spread_by=self._point_id, where=in_reach)
+        points = parted.withColumn("tile", F.col("_part")).drop("_part")
+        sites = materialize(thin(offered).select(*sites.columns))
+    return union_all([*settled_points, points]), union_all([*settled_sites, sites])
+
+
+def _circles(points: DataFrame, group: Sequence[str]) -> DataFrame:
+    south, north, west, east = F.min("lat"), F.max("lat"), F.min("lng"), F.max("lng")
+    lat, lng = (south + north) / 2, (west + east) / 2
+    to_corner = F.greatest(*(sphere.distance_m(lat, lng, edge, west) for edge in (south, north)))
+    radius = F.when(east - west <= 180, to_corner + _SLACK_M).otherwise(_ANYWHERE_M)
+    return points.groupBy(*group).agg(lat.alias("_lat"), lng.alias("_lng"), radius.alias("_radius"))
+
+
+def _haversine_m(first: pa.Table, second: pa.Table) -> np.ndarray:
+    lat1, lng1, lat2, lng2 = (rows[axis].to_numpy() for rows in (first, second) for axis in ("lat", "lng"))
+    north, east = np.sin(np.radians(lat2 - lat1) / 2) ** 2, np.sin(np.radians(lng2 - lng1) / 2) ** 2
+    haversine = north + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * east
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+
+
+def _coordinates(points: pa.Table, sites: pa.Table, scope: Sequence[str]) -> list[np.ndarray]:
+    """Both sides in metres from the centre of the globe, one row per axis. Scopes lie far apart on a fourth axis."""
+    lat, lng, *scopes = (
+        np.concatenate([points[name].to_numpy(), sites[name].to_numpy()]) for name in ("lat", "lng", *scope)
+    )
+    lat, lng = np.radians(lat), np.radians(lng)
+    axes = [np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)]
+    if scopes:
+        order = np.lexsort(scopes)
+        starts_anew = np.diff(np.stack(scopes)[:, order], prepend=0).any(axis=0)
+        axes.append(3.0 * np.cumsum(starts_anew)[np.argsort(order)])
+    return [EARTH_RADIUS_M * side for side in np.hsplit(np.stack(axes), [points.num_rows])]
+
+
+def _gaps(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum(np.subtract.outer(a, b) ** 2 for a, b in zip(first, second, strict=True)))
+
+
+def _small_groups(
+    points: np.ndarray, sites: np.ndarray, may_matter: Callable[[np.ndarray, np.ndarray, np.ndarray, float], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Numbers of nearby points, numbers of the sites left for them, and the gaps between the two."""
+    pending = [(np.arange(points.shape[1]), np.arange(sites.shape[1]))] if points.size and sites.size else []
+    while pending:
+        mine, theirs = pending.pop()
+        group = points.take(mine, axis=1)
+        low, high = group.min(axis=1), group.max(axis=1)
+        radius = math.dist(low, high) / 2 * (1 + 1e-9) + _SLACK_M
+        theirs = theirs[may_matter(mine, theirs, _gaps((low + high) / 2, sites.take(theirs, axis=1)), radius)]
+        if len(mine) > 1 and len(mine) * len(theirs) > _PAIRS_AT_ONCE:
+            half = len(mine) // 2
+            along = mine[np.argpartition(group[np.argmax(high - low)], half)]
+            pending += [(along[:half], theirs), (along[half:], theirs)]
+        elif len(theirs):
+            yield mine, theirs, _gaps(group, sites.take(theirs, axis=1))
+
+
+def _nearest_pairs(points: np.ndarray, sites: np.ndarray, k: int, limit: float) -> np.ndarray:
+    """Numbers of points and sites: each point's `k` nearest within the limit, and any that all but tie with them."""
+
+    def kth(gaps: np.ndarray) -> np.ndarray:
+        place = min(k, gaps.shape[-1]) - 1
+        return np.partition(gaps, place)[..., [place]]
+
+    def may_matter(mine: np.ndarray, theirs: np.ndarray, to_centre: np.ndarray, radius: float) -> np.ndarray:
+        return to_centre <= np.minimum(kth(to_centre) + radius, limit) + radius
+
+    pairs = [np.empty((2, 0), dtype=np.int64)]
+    for mine, theirs, gaps in _small_groups(points, sites, may_matter):
+        point, site = np.nonzero(gaps <= np.minimum(kth(gaps), limit) + _SLACK_M)
+        pairs.append(np.stack([mine[point], theirs[site]]))
+    return np.hstack(pairs)
+
+
+def _sums(points: np.ndarray, sites: np.ndarray, values: np.ndarray, limit: float) -> np.ndarray:
+    totals = np.zeros((points.shape[1], values.shape[1]), dtype=np.int64)
+
+    def may_matter(mine: np.ndarray, theirs: np.ndarray, to_centre: np.ndarray, radius: float) -> np.ndarray:
+        counts_for_all = to_centre + radius < limit
+        if counts_for_all.any():
+            totals[mine] += values[theirs[counts_for_all]].sum(axis=0)
+        return ~counts_for_all & (to_centre <= limit + radius)
+
+    for mine, theirs, gaps in _small_groups(points, sites, may_matter):
+        totals[mine] += (gaps <= limit) @ values[theirs]
+    return totals

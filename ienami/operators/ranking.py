@@ -21,6 +21,12 @@ def top_per_group(
     return numbered.where(F.col(place) <= limit).drop("_place")
 
 
+def leaders_per_group(rows: DataFrame, group: Sequence[str], order: Column) -> DataFrame:
+    """All rows that tie for first place in their group. This limit too is applied before the shuffle."""
+    ranked = rows.withColumn("_place", F.rank().over(Window.partitionBy(*group).orderBy(order)))
+    return ranked.where(F.col("_place") == 1).drop("_place")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per key: that with the greatest `version` columns, in which a null is oldest."""
     return top_per_group(rows, key, [F.desc(column) for column in version], 1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ienami.functions.arrays import total
+from ienami.operators.blocks import apply_to_blocks
 from ienami.operators.frames import literal_rows
 from ienami.operators.joins import balanced_join, spread
 from ienami.operators.ranking import top_per_group
@@ -26,7 +27,6 @@ ship_with_tasks(__name__)
 
 # Up to this many queries are broadcast to the vectors. Larger batches meet them in shuffled blocks.
 MAX_BROADCAST_QUERIES = 8_192
-ROWS_PER_BLOCK = 50_000
 MAX_LISTS = 32_768
 
 _LISTS_PER_VECTOR = 4
@@ -148,24 +148,8 @@ def _probes_needed(members: DataFrame, pivots: np.ndarray, k: int, recall: float
 
 def _best_in_lists(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Each query's best `k` within every block of its `list_no`. Long lists are cut into blocks on both sides."""
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("list_no").agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias(name))
-
-    # One row per list, of which there are at most MAX_LISTS.
-    sizes = F.broadcast(blocks(queries, "_query_blocks").join(blocks(members, "_member_blocks"), "list_no"))
-
-    def in_blocks(rows: DataFrame, id_column: str, own: str, other: str):
-        block = {
-            own: F.pmod(F.xxhash64(id_column), F.col(f"_{own}_blocks")),
-            other: F.explode(F.sequence(F.lit(0), F.col(f"_{other}_blocks") - 1)),
-        }
-        key = {f"{own}_list": F.col("list_no"), f"{own}_row": block["query"], f"{own}_column": block["member"]}
-        placed = rows.join(sizes, "list_no").select(id_column, "vector", *(key[name].alias(name) for name in key))
-        return placed.groupBy(*key)
-
-    pairs_of_blocks = in_blocks(queries, "query_id", "query", "member").cogroup(in_blocks(members, "vec_id", "member", "query"))
-    return pairs_of_blocks.applyInArrow(lambda asking, held: _best(asking, held, k), _hit_schema(queries, members))
+    schema = _hit_schema(queries, members)
+    return apply_to_blocks(queries, members, ["list_no"], lambda asking, held: _best(asking, held, k), schema)
 
 
 def _hit_schema(queries: DataFrame, vectors: DataFrame) -> StructType:

@@ -8,11 +8,9 @@ from ienami.functions import hexgrid
 from ienami.functions.hexgrid import CELL, EDGE_M, FINE
 from ienami.models import catalog, locations, maps
 from ienami.operators import keys
-from ienami.operators.frames import union_all
 from ienami.operators.joins import balanced_join
 from ienami.operators.proximity import nearest, sum_within
 from ienami.operators.ranking import top_per_group
-from ienami.session import concurrently
 from ienami.sources.folders import materialize
 from ienami.sources.warehouse import Warehouse
 
@@ -135,21 +133,12 @@ def poi_nearby_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the convenience stores, supermarkets and schools within 500 metres of each property."""
     data, tag = Datasets(spark, data_dir), F.col("tag")
     homes = data.properties.select("property_id", "lat", "lng")
-    counted = data.facilities.where(tag.isin(*COUNTED_TAGS.values())).select("poi_id", "lat", "lng", tag)
+    counted = data.facilities.where(tag.isin(*COUNTED_TAGS.values()))
     tallies = counted.withColumns({name: (tag == value).cast("bigint") for name, value in COUNTED_TAGS.items()})
-    found = concurrently(
-        spark,
-        {
-            "counts": lambda: sum_within(homes, tallies, ["property_id"], list(COUNTED_TAGS), NEIGHBOURHOOD_M),
-            "nearest": lambda: nearest(homes, counted, ["property_id"], ["poi_id"], within_m=NEIGHBOURHOOD_M),
-        },
-    )
-    return (
-        homes.join(found["counts"], "property_id", "left")
-        .join(found["nearest"], "property_id", "left")
-        .fillna(0, subset=list(COUNTED_TAGS))
-        .select("property_id", *COUNTED_TAGS, F.col("distance_m").alias("nearest_m"))
-    )
+    with_counts = sum_within(homes, tallies, list(COUNTED_TAGS), NEIGHBOURHOOD_M)
+    sites = counted.select("poi_id", "lat", "lng")
+    closest = nearest(with_counts, sites, ["property_id"], ["poi_id"], within_m=NEIGHBOURHOOD_M)
+    return closest.select("property_id", *COUNTED_TAGS, F.col("distance_m").alias("nearest_m"))
 
 
 def poi_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,13 +152,9 @@ def poi_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     def only_in(side: str, schools: DataFrame, others: DataFrame) -> DataFrame:
         counterparts = others.select(F.col("ref").alias("other_ref"), "lat", "lng")
         matched = nearest(schools, counterparts, ["ref"], ["other_ref"], within_m=SAME_SCHOOL_M)
-        return schools.join(matched, "ref", "left_anti").select(F.lit(side).alias("side"), *columns)
+        return matched.where(F.col("other_ref").isNull()).select(F.lit(side).alias("side"), *columns)
 
-    sides = {
-        "crowd": lambda: only_in("crowd", crowd, official),
-        "official": lambda: only_in("official", official, crowd),
-    }
-    return union_all(concurrently(spark, sides).values())
+    return only_in("crowd", crowd, official).union(only_in("official", official, crowd))
 
 
 def geocode_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

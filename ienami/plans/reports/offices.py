@@ -81,15 +81,11 @@ def red_zone_slowest_offices(spark: SparkSession, data_dir: str, as_of: date = A
 
 def _unserved_cells(data: Datasets) -> DataFrame:
     asked = data.inquiries.groupBy("property_id").count()
-    demand = materialize(
-        with_cell(data.properties, MEDIUM).join(asked, "property_id").groupBy(*CELL).agg(F.sum("count").alias("n_inquiries"))
-    )
+    located = with_cell(data.properties, MEDIUM).join(asked, "property_id")
+    demand = with_centre(located.groupBy(*CELL).agg(F.sum("count").alias("n_inquiries")), MEDIUM, "lat", "lng")
     offices = data.offices.select(F.col("office_id").alias("nearest_office_id"), "lat", "lng").dropna()
-    closest = nearest(with_centre(demand, MEDIUM, "lat", "lng"), offices, CELL, ties=["nearest_office_id"])
-    distance = F.col("distance_m")
-    return materialize(
-        demand.join(closest.drop("nearness"), CELL, "left").where(distance.isNull() | (distance > SERVED_WITHIN_M))
-    )
+    closest, distance = nearest(demand, offices, CELL, ties=["nearest_office_id"]), F.col("distance_m")
+    return materialize(closest.where(distance.isNull() | (distance > SERVED_WITHIN_M)))
 
 
 def office_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,8 +115,9 @@ def age_price_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published_price_gaps(data: Datasets) -> DataFrame:
     """Assessed properties with the nearest point of the published series and their `gap_ratio` to its price."""
     assessed = data.properties.where(is_positive("assessment_price") & is_positive("floor_area"))
-    closest = locations.nearest_land_prices(assessed, data.land_prices.where(F.col("survey") == "L01"), 1)
-    return assessed.join(closest, "property_id").withColumn("gap_ratio", locations.assessment_over("price_per_m2"))
+    published = data.land_prices.where(F.col("survey") == "L01")
+    closest = locations.nearest_land_prices(assessed, published, 1, "area_code", "assessment_price", "floor_area")
+    return closest.withColumn("gap_ratio", locations.assessment_over("price_per_m2"))
 
 
 def top_land_price_gaps(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

@@ -44,8 +44,8 @@ class HazardMap:
         upsert(self._zones, usable, ["polygon_id"], DELIVERY_ORDER)
 
         version = self._zones.version
-        came_or_went = PolygonIndex(self._zones.changes(self._ratings.progress["zones"], version), "polygon_id")
-        touched = came_or_went.containing(self._homes, "property_id")
+        came_or_went = PolygonIndex(self._zones.changes(self._ratings.progress["zones"], version), "polygon_id", [SIGN, *DELIVERY_ORDER])
+        touched = came_or_went.containing(self._homes, ["property_id"])
         affected = materialize(self._homes.join(touched, "property_id", "left_semi"))
         before = self._ratings.read().join(affected, "property_id", "left_semi")
         after = locations.hazards(affected, self._zones.read())
