@@ -101,9 +101,12 @@ class Datasets:
         return self._stored_or("sl_geo_poi", decode)
 
     @cached_property
-    def hazards(self) -> DataFrame:
-        rows = self._stored_or("sl_property_geo_enriched", lambda: locations.hazards(self.properties, self.zones))
-        return rows.select("property_id", *locations.HAZARD_COLUMNS)
+    def ratings(self) -> DataFrame:
+        return self._stored_or("sl_property_geo_enriched", lambda: locations.ratings(self.properties, self.zones))
+
+    @cached_property
+    def rated_properties(self) -> DataFrame:
+        return locations.with_ratings(self.properties, self.ratings)
 
     @cached_property
     def coarse_positions(self) -> DataFrame:
@@ -134,9 +137,8 @@ class Datasets:
 
     def sales(self, *property_columns: str) -> DataFrame:
         """The contracts of known properties, with the named columns of the property or of its hazards."""
-        properties = self.properties
-        if set(property_columns) & set(locations.HAZARD_COLUMNS):
-            properties = properties.join(self.hazards, "property_id", "left")
+        needs_ratings = set(property_columns) & set(locations.HAZARD_COLUMNS)
+        properties = self.rated_properties if needs_ratings else self.properties
         return gold.with_property(self.contracts, properties, *property_columns)
 
     def geo_enriched(self) -> DataFrame:

@@ -14,19 +14,20 @@ ship_with_tasks(__name__)
 _SPACE = r"\p{IsWhite_Space}"
 
 
-def _nfkc_batch(texts: pa.Array) -> pa.Array:
+def nfkc_batch(texts: pa.Array) -> pa.Array:
+    """`nfkc` for use inside other Arrow functions."""
     return pa.array([text and unicodedata.normalize("NFKC", text) for text in texts.to_pylist()], texts.type)
 
 
 def nfkc(text: Column) -> Column:
     """Unicode NFKC form, which folds full- and half-width variants together. Spark has no built-in for it."""
-    return F.arrow_udf(_nfkc_batch, StringType())(text)
+    return F.arrow_udf(nfkc_batch, StringType())(text)
 
 
 def _nfkc_each_batch(lists: pa.Array) -> pa.Array:
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     offsets = pa.array([0, *lengths.cumsum()], pa.int32())
-    return pa.ListArray.from_arrays(offsets, _nfkc_batch(lists.flatten()), mask=lists.is_null())
+    return pa.ListArray.from_arrays(offsets, nfkc_batch(lists.flatten()), mask=lists.is_null())
 
 
 def nfkc_each(texts: Column) -> Column:

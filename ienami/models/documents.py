@@ -4,7 +4,7 @@ A document stays one row until it is taken apart, so parsing and chunking need n
 in the length of the text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ienami.functions.arrays import let, neighbours
@@ -21,8 +21,11 @@ CHUNK_SIZE = 500
 CHUNK_STEP = 450
 CHUNK_COLUMNS = ["chunk_id", "file_path", "doc_kind", "property_id", "heading", "chunk_to_embed"]
 
-FOOTER = r"\A- [0-9]+ -\z"
+_FOOTER = r"\A- [0-9]+ -\z"
 _HEADING = r"\A(?:■|第[0-9]+条)"
+_FIGURE_CAPTION = r"\A■.*(?:図|図面|写真)\z"
+# A short label and a value, with a colon or a space between them unless the value is a number.
+_TABLE_ROW = r"\A([^ :、。0-9]{1,20})(?:[: ]+([^ 、。]{1,20})|([0-9]+))\z"
 _SECTIONS = "array<array<struct<element_no: int, page_no: int, element_type: string, content: string>>>"
 _DOCUMENT = ["file_path", "doc_kind", "property_id", "updated_at"]
 
@@ -65,7 +68,7 @@ def _elements(pages: Column) -> Column:
         )
 
     lines = F.flatten(F.transform(pages, lines_of))
-    return F.transform(F.filter(lines, lambda line: (line["content"] != "") & ~line["content"].rlike(FOOTER)), element)
+    return F.transform(F.filter(lines, lambda line: (line["content"] != "") & ~line["content"].rlike(_FOOTER)), element)
 
 
 def _sections(elements: Column) -> Column:
@@ -117,3 +120,57 @@ def chunks(documents: DataFrame) -> DataFrame:
         )
         .select(*CHUNK_COLUMNS, "updated_at")
     )
+
+
+def layout_blocks(editions: DataFrame) -> DataFrame:
+    """The blocks on each page in reading order, with the lines that they span and their width in characters.
+
+    Adjacent lines of text flow together into a paragraph, and adjacent labelled values into a table with `cells`.
+    """
+    text, kind, line_no = F.col("text"), F.col("block_type"), F.col("line_no")
+    reading_order = Window.partitionBy("file_path").orderBy("page_no", "line_no")
+    is_footer = text.rlike(_FOOTER)
+    # The wrapped end of a sentence can look like a labelled value, but it follows a line that is left unfinished.
+    previous = F.lag(text).over(reading_order)
+    continues_sentence = F.coalesce(previous.rlike("[、。]") & ~previous.endswith("。"), F.lit(False))
+    line_kind = (
+        F.when(is_footer, "footer")
+        .when(F.count_if(~is_footer).over(reading_order) == 1, "title")
+        .when(text.rlike(_FIGURE_CAPTION), "figure")
+        .when(text.rlike(_HEADING), "heading")
+        .when(text.startswith("・"), "list_item")
+        .when(text.rlike(_TABLE_ROW) & ~continues_sentence, "table")
+        .otherwise("paragraph")
+    )
+    place_before = F.struct("page_no", (line_no - 1).alias("line_no"), kind)
+    flows_on = kind.isin("paragraph", "table") & F.lag(F.struct("page_no", line_no, kind)).over(reading_order).eqNullSafe(
+        place_before
+    )
+    lines = F.col("lines")["text"]
+
+    def cell(row: Column) -> Column:
+        return F.struct(F.regexp_extract(row, _TABLE_ROW, 1).alias("label"), F.regexp_replace(row, _TABLE_ROW, "$2$3").alias("value"))
+
+    return (
+        editions.select("file_path", "property_id", F.posexplode(nfkc_each(F.col("page_texts"))).alias("page_no", "page"))
+        .select("file_path", "property_id", "page_no", F.posexplode(F.split("page", "\n")).alias("line_no", "text"))
+        .withColumns({"page_no": F.col("page_no") + 1, "line_no": line_no + 1, "text": strip(text)})
+        .where(text != "")
+        .withColumn("block_type", line_kind)
+        .withColumn("starts_block", ~flows_on)
+        .withColumn("block_no", (F.count_if("starts_block").over(reading_order) - 1).cast("int"))
+        .groupBy("file_path", "block_no", "property_id", "page_no", kind)
+        .agg(
+            F.min(line_no).alias("first_line"),
+            F.max(line_no).alias("last_line"),
+            F.max(F.length(text)).alias("width"),
+            F.sort_array(F.collect_list(F.struct(line_no, text))).alias("lines"),
+        )
+        .withColumns(
+            {
+                "content": F.when(kind == "table", F.array_join(lines, "\n")).otherwise(F.array_join(lines, "")),
+                "cells": F.when(kind == "table", F.transform(lines, cell)),
+            }
+        )
+        .drop("lines")
+    )

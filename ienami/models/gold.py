@@ -69,9 +69,7 @@ def market_linked_margin(contracts: DataFrame, properties: DataFrame, market_ind
     )
 
 
-def property_hazard_summary(
-    properties: DataFrame, hazards: DataFrame, contracts: DataFrame, as_of: date = AS_OF
-) -> DataFrame:
+def property_hazard_summary(rated_properties: DataFrame, contracts: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Time on the market and discounts per municipality and hazard type.
 
     Contracts are totalled per property first, so a property weighs once in the days however often it sold.
@@ -82,8 +80,7 @@ def property_hazard_summary(
         F.sum(discount_rate()).alias("sum_of_rates"),
     )
     return (
-        properties.where(F.col("area_code").isNotNull())
-        .join(hazards.select("property_id", "hazard_type"), "property_id")
+        rated_properties.where(F.col("area_code").isNotNull())
         .join(sales, "property_id", "left")
         .groupBy("area_code", "hazard_type")
         .agg(

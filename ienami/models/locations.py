@@ -45,8 +45,8 @@ def zone_matches(properties: DataFrame, zones: DataFrame) -> DataFrame:
     return PolygonIndex(zones, "polygon_id", ZONE_ATTRIBUTES).containing(properties, ["property_id"])
 
 
-def hazards(properties: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per property with its zoning district, deepest flood class, gravest landslide grade and hazard type."""
+def ratings(properties: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per property inside any zone: its zoning district, deepest flood class, gravest landslide grade, hazard type."""
     layer, code, name = F.col("layer"), F.col("class_code"), F.col("class_name")
     graded = code.isNotNull() & name.isNotNull()
     rated = graded & ((layer == "landslide") | ((layer == "flood") & (F.col("scenario") == GREATEST_FLOOD)))
@@ -67,7 +67,7 @@ def hazards(properties: DataFrame, zones: DataFrame) -> DataFrame:
         .when(depth.isNotNull(), FLOOD_ZONE)
         .otherwise(NO_HAZARD)
     )
-    return properties.join(winners, "property_id", "left").select(
+    return winners.select(
         "property_id",
         F.col("zoning.class_code").alias("zoning_code"),
         F.col("zoning.class_name").alias("zoning_name"),
@@ -78,6 +78,12 @@ def hazards(properties: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def with_ratings(properties: DataFrame, rated: DataFrame) -> DataFrame:
+    """Add the `HAZARD_COLUMNS` to every property. One without a rating is free of hazards."""
+    joined = properties.join(rated.select("property_id", *HAZARD_COLUMNS), "property_id", "left")
+    return joined.fillna({"hazard_type": NO_HAZARD})
+
+
 def with_admin_code(properties: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add the `admin_code` of the municipality that each property really lies in; null in a lake or at sea."""
     inside = PolygonIndex(pieces, "shape_id", ["admin_code"]).containing(properties, ["property_id"])
@@ -198,14 +204,13 @@ def geo_enriched(
         properties.sparkSession,
         {
             "positions": positions,
-            "hazards": lambda: hazards(homes, zones),
+            "hazards": lambda: ratings(homes, zones),
             "station": lambda: nearest_stations(homes, stations),
             "land": lambda: land_price_estimates(homes, land_prices),
         },
     )
     return (
-        facts["positions"]
-        .join(facts["hazards"], "property_id", "left")
+        with_ratings(facts["positions"], facts["hazards"])
         .join(facts["station"].select("property_id", "station_id", "station_distance_m"), "property_id", "left")
         .join(facts["land"].select("property_id", "estimated_price", "gap_ratio", "null_reason"), "property_id", "left")
     )

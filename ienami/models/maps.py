@@ -33,7 +33,8 @@ def polygon_rules() -> Rules:
 def zones(zone_polygons: DataFrame) -> DataFrame:
     """One row per usable zoning or hazard polygon, with its `rings`."""
     usable = passing(zone_polygons, polygon_rules()).select("polygon_id", *ZONE_ATTRIBUTES, "rings")
-    return usable.dropDuplicates(["polygon_id"])
+    # Copies are equal throughout. Naming the attributes as keys lets filters on them reach the scan.
+    return usable.dropDuplicates(["polygon_id", *ZONE_ATTRIBUTES])
 
 
 def with_measures(polygons: DataFrame) -> DataFrame:

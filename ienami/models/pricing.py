@@ -33,7 +33,7 @@ _RIDGE_PENALTY = 0.003
 _EXTRAPOLATION = 1.0
 
 
-def examples(properties: DataFrame, hazards: DataFrame, stations: DataFrame, land: DataFrame) -> DataFrame:
+def examples(rated_properties: DataFrame, stations: DataFrame, land: DataFrame) -> DataFrame:
     """One row per property with a floor area: its inputs, its price and whether it is `held_out`."""
 
     def logarithm(name: str) -> Column:
@@ -52,8 +52,7 @@ def examples(properties: DataFrame, hazards: DataFrame, stations: DataFrame, lan
         **{name: within(F.col(name), 0, 10) for name in NUMBERS if name.endswith(("_rank", "_grade"))},
     }
     return (
-        properties.where(is_positive("floor_area"))
-        .join(hazards, "property_id")
+        rated_properties.where(is_positive("floor_area"))
         .join(stations, "property_id")
         .join(land.select("property_id", "estimated_price"), "property_id")
         .select(

@@ -1,42 +1,66 @@
 """Memo topics, learned from the memos that staff have labelled by hand.
 
-Naive Bayes over runs of characters needs no Japanese word splitter, trains in a single pass and shrugs off the
-occasional wrong label.
+Naive Bayes over runs of characters needs no Japanese word splitter and shrugs off the occasional wrong label.
+Training is one aggregation, and the model's size depends on the number of topics alone.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from ienami.functions.business import is_held_out
-from ienami.functions.text import character_grams, has_content, nfkc
+from ienami.functions.grams import gram_buckets, hashed_grams
+from ienami.functions.text import has_content
+from ienami.operators.joins import spread
 from ienami.sources.folders import materialize
 
-_GRAM_LENGTHS = (3, 6)
-_HASH_BUCKETS = 2**17
-_SMOOTHING = 0.1
+# The model takes half a megabyte per topic. More labels than this mean that the column holds something else.
+MAX_TOPICS = 1_000
+
+_GRAM_LENGTHS = (2, 4, 6)
+_HASH_BITS = 17
+_SMOOTHING = 0.5
 
 
 def with_topic(inquiries: DataFrame) -> DataFrame:
     """Add `held_out` and the predicted `topic`, which is null for a blank memo or if there is nothing to learn from."""
-    text = F.col("_text")
-    memos = inquiries.withColumns({"held_out": is_held_out("inquiry_id"), "_text": nfkc(F.col("memo"))})
-    grams = F.concat(*(character_grams(F.coalesce(text, F.lit("")), length) for length in _GRAM_LENGTHS))
-
-    labelled = memos.where(~F.col("held_out") & F.col("topic_label").isNotNull() & has_content(F.col("memo")))
-    training = materialize(labelled.select("topic_label", text))
-    if training.isEmpty():
-        return memos.select(*inquiries.columns, "held_out", F.lit(None).cast("string").alias("topic"))
-
-    labels = StringIndexer(inputCol="topic_label", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    hashing = HashingTF(inputCol="_grams", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
-    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=_SMOOTHING)]).fit(
-        labels.transform(training).withColumn("_grams", grams)
-    )
-    topic = F.when(has_content(text), F.lit(labels.labels)[F.col("prediction").cast("int")])
-    return model.transform(memos.withColumn("_grams", grams)).select(*inquiries.columns, "held_out", topic.alias("topic"))
+    memo = F.col("memo")
+    inquiries = inquiries.withColumn("held_out", is_held_out("inquiry_id"))
+    labelled = inquiries.where(~F.col("held_out") & F.col("topic_label").isNotNull() & has_content(memo))
+    topic = _learned_topic(materialize(labelled.select("topic_label", memo)), memo)
+    return inquiries.withColumn("topic", F.when(has_content(memo), topic))
+
+
+def _learned_topic(training: DataFrame, memo: Column) -> Column:
+    memos_per_topic = dict(sorted(training.groupBy("topic_label").count().take(MAX_TOPICS + 1)))
+    if len(memos_per_topic) > MAX_TOPICS:
+        raise ValueError(f"topic_label has more than {MAX_TOPICS} values")
+    if not memos_per_topic:
+        return F.lit(None).cast("string")
+
+    topics = list(memos_per_topic)
+    bucket = F.explode(hashed_grams(memo, _GRAM_LENGTHS, _HASH_BITS)).alias("bucket")
+    seen = spread(training, ["memo"]).select("topic_label", bucket).groupBy("topic_label", "bucket").count().toArrow()
+    counts = np.zeros((len(topics), 2**_HASH_BITS), dtype=np.float32)
+    counts[pc.index_in(seen["topic_label"], pa.array(topics)).to_numpy(), seen["bucket"].to_numpy()] = seen["count"]
+
+    # Runs that no training memo holds say nothing, so they get no weight and no share of the smoothing.
+    known = counts.any(axis=0)
+    smoothed = counts[:, known] + _SMOOTHING
+    weights = np.zeros_like(counts)
+    weights[:, known] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    model = training.sparkSession.sparkContext.broadcast((np.log(list(memos_per_topic.values())), weights))
+
+    def likeliest(memos: pa.Array) -> pa.Array:
+        grams = gram_buckets(memos, _GRAM_LENGTHS, _HASH_BITS)
+        memo_no, buckets = grams.value_parent_indices().to_numpy(), grams.flatten().to_numpy()
+        scores = [prior + np.bincount(memo_no, row[buckets], len(memos)) for prior, row in zip(*model.value)]
+        return pa.array(np.argmax(scores, axis=0), pa.int32())
+
+    return F.lit(topics)[F.arrow_udf(likeliest, IntegerType())(memo)]
 
 
 def held_out_accuracy(classified: DataFrame) -> DataFrame:

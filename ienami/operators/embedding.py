@@ -13,15 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ienami.functions.text import character_grams
+from ienami.functions.grams import gram_buckets, hashed_grams
 from ienami.session import ship_with_tasks
 from ienami.sources.folders import materialize
 
 ship_with_tasks(__name__)
 
 DIMENSIONS = 64
-TERM_BUCKETS = 4_096
+_TERM_BITS = 12
+TERM_BUCKETS = 2**_TERM_BITS
 
+_PAIRS = (2,)
 _SPARE_DIMENSIONS = 16
 _PASSES = 2
 _TEXTS_AT_ONCE = 1_024
@@ -36,9 +38,9 @@ class TextEmbedder:
 
     @classmethod
     def fit(cls, texts: DataFrame, column: str) -> "TextEmbedder":
-        """Learn the term vectors from a column of NFKC texts."""
+        """Learn the term vectors from a column of texts."""
         spark = texts.sparkSession
-        bags = materialize(texts.select(_terms(F.col(column)).alias("terms")))
+        bags = materialize(texts.select(F.array_distinct(hashed_grams(F.col(column), _PAIRS, _TERM_BITS)).alias("terms")))
         seen = bags.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
         rarity = np.zeros(TERM_BUCKETS)
         rarity[seen["term"].to_numpy()] = np.log1p(bags.count() / seen["count"].to_numpy())
@@ -61,19 +63,14 @@ class TextEmbedder:
         return self._spark.createDataFrame(pa.table(_numbered(self._term_vectors))).coalesce(1)
 
     def embed(self, text: Column) -> Column:
-        """The unit vector of an NFKC text; all zeros if the model knows none of its terms."""
+        """The unit vector of a text; all zeros if the model knows none of its terms."""
         shared = self._spark.sparkContext.broadcast(self._term_vectors)
 
-        def vectors(bags: pa.Array) -> pa.Array:
-            sums = [block @ shared.value for block in _incidence(bags)]
+        def vectors(texts: pa.Array) -> pa.Array:
+            sums = [block @ shared.value for block in _incidence(gram_buckets(texts, _PAIRS, _TERM_BITS))]
             return _numbered(_normalised(np.vstack([np.empty((0, DIMENSIONS), np.float32), *sums])))["vector"]
 
-        return F.arrow_udf(vectors, "array<float>")(_terms(text))
-
-
-def _terms(text: Column) -> Column:
-    pairs = character_grams(F.coalesce(text, F.lit("")), 2)
-    return F.array_distinct(F.transform(pairs, lambda pair: F.pmod(F.hash(pair), F.lit(TERM_BUCKETS))))
+        return F.arrow_udf(vectors, "array<float>")(text)
 
 
 def _covariance_times(bags: DataFrame, rarity: np.ndarray, directions: np.ndarray) -> np.ndarray:

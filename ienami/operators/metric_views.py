@@ -26,6 +26,7 @@ A definition is a TOML document:
     type_share = { of = "n", across = ["property_type"] }
 """
 
+import re
 import tomllib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -96,22 +97,16 @@ class MetricView:
     """A definition bound to tables. `parameters` become columns that its expressions may use."""
 
     def __init__(self, definition: MetricDefinition, table: Callable[[str], DataFrame], **parameters: object):
-        source = table(definition.table)
-        for join in definition.joins:
-            lookup = table(join.table).select(join.on, *join.columns)
-            if join.on == definition.row_id:
-                source = source.join(lookup, join.on, join.how)
-            else:
-                source = balanced_join(source, lookup, [join.on], join.how, spread_by=[definition.row_id])
         self.definition = definition
-        self.source = source.withColumns({name: F.lit(value) for name, value in parameters.items()})
+        self._table = table
+        self._parameters = parameters
 
     def query(
-        self, dimensions: Sequence[str] = (), measures: Sequence[str] | None = None, where: Column | str | None = None
+        self, dimensions: Sequence[str] = (), measures: Sequence[str] | None = None, where: str | None = None
     ) -> DataFrame:
         """The measures (all by default) per combination of the dimensions; without dimensions, one row.
 
-        `where` filters source rows before they are aggregated and may use source columns and dimensions.
+        `where` is SQL over source columns and dimensions that filters rows before they are aggregated.
         """
         return self.query_grains({"": dimensions}, measures, where).select(*dimensions, *self._chosen(measures))
 
@@ -119,7 +114,7 @@ class MetricView:
         self,
         grains: Mapping[str, Sequence[str]],
         measures: Sequence[str] | None = None,
-        where: Column | str | None = None,
+        where: str | None = None,
     ) -> DataFrame:
         """Several named groupings in one result, told apart by `grain`; unused dimensions are null.
 
@@ -130,11 +125,8 @@ class MetricView:
         _require_known(asked, definition.dimensions, "dimension")
         dimensions = [name for name in definition.dimensions if name in asked]
 
-        rows = self.source.withColumns({name: F.expr(sql) for name, sql in definition.dimensions.items()})
-        if where is not None:
-            rows = rows.where(where)
         summary = Summary({name: name for name in dimensions}, definition.measures)
-        result = summary.finish(_roll_up(summary.partials(rows), summary, grains))
+        result = summary.finish(_roll_up(summary.partials(self._source(dimensions, where)), summary, grains))
 
         for name, formula in definition.composed.items():
             result = result.withColumn(name, F.expr(formula))
@@ -143,11 +135,34 @@ class MetricView:
             result = result.withColumn(name, F.try_divide(share.of, F.sum(share.of).over(whole)))
         return result.select("grain", *dimensions, *self._chosen(measures))
 
+    def _source(self, dimensions: Sequence[str], where: str | None) -> DataFrame:
+        """The filtered source rows. A left join that no expression mentions cannot change them and is left out."""
+        definition = self.definition
+        needed = {name: sql for name, sql in definition.dimensions.items() if name in {*dimensions, *_words(where)}}
+        measured = (sql for measure in definition.measures.values() for sql in (measure.of, measure.where))
+        mentioned = _words(where, *needed.values(), *measured)
+
+        rows = self._table(definition.table)
+        for join in definition.joins:
+            if join.how == "left" and mentioned.isdisjoint(join.columns):
+                continue
+            lookup = self._table(join.table).select(join.on, *join.columns)
+            if join.on == definition.row_id:
+                rows = rows.join(lookup, join.on, join.how)
+            else:
+                rows = balanced_join(rows, lookup, [join.on], join.how, spread_by=[definition.row_id])
+        rows = rows.withColumns({name: F.lit(value) for name, value in self._parameters.items()})
+        return rows.withColumns({name: F.expr(sql) for name, sql in needed.items()}).where(where or "true")
+
     def _chosen(self, measures: Sequence[str] | None) -> Sequence[str]:
         _require_known(measures or (), self.definition.measure_names, "measure")
         return self.definition.measure_names if measures is None else measures
 
 
+def _words(*expressions: str | None) -> set[str]:
+    return set(re.findall(r"\w+", " ".join(filter(None, expressions)).lower()))
+
+
 def _require_known(names: Iterable[str], known: Iterable[str], kind: str) -> None:
     if unknown := set(names) - set(known):
         raise ValueError(f"unknown {kind} {sorted(unknown)}; choose from {list(known)}")

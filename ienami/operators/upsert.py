@@ -25,7 +25,7 @@ def upsert(
     """
     newest = latest_per_key(rows, key, version)
     if not table.version:
-        table.amend(newest.withColumn(SIGN, F.lit(1)), key)
+        table.append(newest)
         return
 
     values = [field for field in rows.schema if field.name not in key]
@@ -46,4 +46,7 @@ def difference(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def synchronize(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Make the table hold exactly `rows`, one per key, by writing only what differs."""
-    table.amend(difference(table.read(), rows) if table.version else rows.withColumn(SIGN, F.lit(1)), key)
+    if table.version:
+        table.amend(difference(table.read(), rows), key)
+    else:
+        table.append(rows)

@@ -9,6 +9,7 @@ from ienami.functions.hexgrid import CELL, WIDE
 from ienami.models import maps
 from ienami.models.locations import CURRENT_YEAR
 from ienami.operators.components import connected_components
+from ienami.operators.frames import union_all
 from ienami.operators.joins import balanced_join, spread
 from ienami.operators.polygon_joins import PolygonIndex
 from ienami.operators.quality import failing
@@ -46,9 +47,11 @@ def silver_stations(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def polygon_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand each zone into the hexagons whose centres it holds, keeping and flagging those too small for that."""
-    cells = maps.zone_cells(_zones(spark, data_dir))
-    stored = Warehouse(spark, output_dir)["sl_geo_zone_cells"].replace(cells, partition_by=["layer"])
-    return stored.select("polygon_id", *CELL, "layer", "n_cells", "fallback")
+    cells, layer = maps.zone_cells(_zones(spark, data_dir)), F.col("layer")
+    tables = {f"sl_geo_{name}": cells.where(layer == name) for name in maps.ZONE_LAYERS}
+    tables["sl_geo_other_zones"] = cells.where(~layer.isin(*maps.ZONE_LAYERS))
+    stored = Warehouse(spark, output_dir).replace_all(tables)
+    return union_all(stored.values()).select("polygon_id", *CELL, "layer", "n_cells", "fallback")
 
 
 def simplify_polygons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

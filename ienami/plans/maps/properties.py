@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ienami.datasets import Datasets
-from ienami.functions import hexgrid
+from ienami.functions import hexgrid, rings
+from ienami.functions.h3 import h3_cell
 from ienami.functions.hexgrid import CELL, EDGE_M, FINE
 from ienami.models import catalog, locations, maps
 from ienami.operators import keys
-from ienami.operators.joins import balanced_join
+from ienami.operators.joins import balanced_join, spread
 from ienami.operators.proximity import nearest, sum_within
 from ienami.operators.ranking import top_per_group
 from ienami.sources.folders import materialize
@@ -34,6 +35,16 @@ def property_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select("property_id", F.inline(F.array(*rows)))
 
 
+def global_hex_cell_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard H3 ids at resolutions 6, 8 and 9 for every property, and for a point inside every zone."""
+    data = Datasets(spark, data_dir)
+    homes = data.properties.select(F.lit("property"), "property_id", "lat", "lng")
+    zones = spread(data.zones, ["polygon_id"]).withColumn("point", rings.inner_point(F.col("rings")))
+    features = homes.union(zones.select("layer", "polygon_id", "point.lat", "point.lng"))
+    ids = {f"h3_r{resolution}": h3_cell(F.col("lat"), F.col("lng"), resolution) for resolution in EDGE_M}
+    return features.toDF("feature_kind", "feature_id", "lat", "lng").withColumns(ids)
+
+
 def property_zone_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each property with every zoning, flood and landslide polygon that contains it, however thin."""
     data = Datasets(spark, data_dir)
@@ -85,7 +96,7 @@ def cell_candidate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's zoning district, deepest flood class, landslide grade and the hazard type that follows."""
-    return Datasets(spark, data_dir).hazards
+    return Datasets(spark, data_dir).rated_properties.select("property_id", *locations.HAZARD_COLUMNS)
 
 
 def property_admin_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def gold_property_hazard_summary(
 ) -> DataFrame:
     """Discounts and time on the market per municipality and hazard type."""
     data = Datasets(spark, data_dir)
-    mart = gold.property_hazard_summary(data.properties, data.hazards, data.contracts, as_of)
+    mart = gold.property_hazard_summary(data.rated_properties, data.contracts, as_of)
     return Warehouse(spark, output_dir)["gd_property_hazard_summary"].replace(mart)
 
 

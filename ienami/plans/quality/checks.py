@@ -10,7 +10,7 @@ from ienami.models import catalog, silver
 from ienami.operators import keys, quality
 from ienami.operators.frames import literal_rows, union_all
 from ienami.sources.raw import CONTRACTS, FEEDS, INQUIRIES, PROPERTIES, read_raw
-from ienami.sources.warehouse import SIGN, Warehouse
+from ienami.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -70,11 +70,10 @@ def expectation_fail_gate(spark: SparkSession, data_dir: str, output_dir: str |
     drops = sorted(quality.rule_counts(contracts, fatal, by=["drop_date"]).collect(), key=lambda drop: drop.drop_date)
     outcomes = dict.fromkeys((drop.drop_date for drop in drops), "blocked")
     for day in outcomes:
-        published_days = target.progress
         try:
-            if day.isoformat() not in published_days:
+            if day.toordinal() > target.progress.get("last_day", 0):
                 rows = quality.require(contracts.where(F.col("drop_date") == day), fatal)
-                target.amend(rows.withColumn(SIGN, F.lit(1)), ["drop_date"], {**published_days, day.isoformat(): 1})
+                target.append(rows, {"last_day": day.toordinal()})
         except quality.RuleViolation as violation:
             logger.error("load of %s aborted: %s", day, violation)
             outcomes[day] = "failed"

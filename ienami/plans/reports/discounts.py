@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ienami.config import AS_OF, FLAT, NO_HAZARD
 from ienami.datasets import Datasets
 from ienami.functions.business import days_on_market, discount_rate, month_before, month_number, month_of
+from ienami.models import locations
 from ienami.operators.ranking import with_standing
 
 # The flood rank from which the water stands a metre high or more.
@@ -86,14 +87,15 @@ def stale_listings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     """Properties on sale for longer than nine tenths of their peers, with the room for a price cut and recent interest."""
     data = Datasets(spark, data_dir)
     on_sale = data.properties.where((F.col("status") == ON_SALE) & F.col("listed_at").isNotNull())
-    ranked = with_standing(on_sale.withColumn("days_on_market", days_on_market(as_of)), _MARKET, "days_on_market", ["property_id"])
+    aged = on_sale.withColumn("days_on_market", days_on_market(as_of))
+    ranked = with_standing(aged, _MARKET, "days_on_market", ["property_id"])
+    stale = ranked.where(10 * F.col("n_below") >= 9 * F.col("n_peers"))
     interest = (
         data.inquiries.where(F.col("inquiry_date") >= month_before(as_of, RECENT_MONTHS)).groupBy("property_id").count()
     )
     above_assessment = F.col("listing_price") - F.col("assessment_price")
     return (
-        ranked.where(10 * F.col("n_below") >= 9 * F.col("n_peers"))
-        .join(data.hazards, "property_id", "left")
+        locations.with_ratings(stale, data.ratings)
         .join(interest, "property_id", "left")
         .select(
             *("property_id", "n_peers", "days_on_market", "hazard_type"),

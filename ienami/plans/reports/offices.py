@@ -64,8 +64,8 @@ def red_zone_slowest_offices(spark: SparkSession, data_dir: str, as_of: date = A
     data = Datasets(spark, data_dir)
     days = days_on_market(as_of)
     per_office = (
-        data.properties.dropna(subset=["office_id", "listed_at"])
-        .join(data.hazards.where(F.col("hazard_type") == RED_ZONE), "property_id", "left_semi")
+        data.rated_properties.where(F.col("hazard_type") == RED_ZONE)
+        .dropna(subset=["office_id", "listed_at"])
         .groupBy("office_id")
         .agg(
             F.count("*").alias("n_properties"),

@@ -145,12 +145,12 @@ def listing_price_model(spark: SparkSession, data_dir: str, output_dir: str | No
     facts = concurrently(
         spark,
         {
-            "hazards": lambda: data.hazards,
+            "rated_properties": lambda: data.rated_properties,
             "stations": lambda: locations.nearest_stations(properties, data.stations),
             "land": lambda: locations.land_price_estimates(properties, data.land_prices),
         },
     )
-    examples = materialize(pricing.examples(properties, **facts))
+    examples = materialize(pricing.examples(**facts))
     model = pricing.PriceModel(examples)
     predicted = model.predict(examples).select("property_id", "held_out", "listing_price", "predicted_price")
     tables = {

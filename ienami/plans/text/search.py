@@ -84,7 +84,7 @@ def search_chunks_by_meaning(
 
     usable = vectors.is_usable(F.col("vector"), DIMENSIONS)
     asked = literal_rows(spark, enumerate(questions, 1), "query_id int, question string")
-    queries = asked.withColumn("vector", embedder.embed(nfkc(F.col("question")))).where(usable)
+    queries = asked.withColumn("vector", embedder.embed(F.col("question"))).where(usable)
     searched = chunks.withColumnsRenamed({"chunk_id": "vec_id", "embedding": "vector"}).where(usable)
     return (
         vectors.exact_neighbours(queries, searched, top)
@@ -150,7 +150,8 @@ def answer_questions(data: Datasets, questions: DataFrame) -> DataFrame:
         F.max_by("settled_price", F.struct("contract_date", "contract_id")).alias("last_settled_price"),
         F.avg(discount_rate()).alias("avg_discount_rate"),
     )
-    facts = data.hazards.select("property_id", "hazard_type", "flood_depth_class").join(sales, "property_id", "left")
+    hazards = data.rated_properties.select("property_id", "hazard_type", "flood_depth_class")
+    facts = hazards.join(sales, "property_id", "left")
     answer = F.concat_ws(
         "\n",
         F.concat(F.lit("書類: "), F.coalesce(F.replace("passage", F.lit("\n"), F.lit(" / ")), F.lit("該当する記載なし"))),

@@ -4,7 +4,8 @@ Plain Parquet has no MERGE, and overwriting a folder destroys the old table befo
 every write goes to a folder of its own, and a small commit file then names the folders that make up the table:
 
     <table>/v000001-…/              a snapshot of all rows
-    <table>/v000002-…/              changes: rows added (sign 1) and rows taken back (sign -1)
+    <table>/v000002-…/_sign=1/      rows added since
+    <table>/v000002-…/_sign=-1/     rows taken back
     <table>/_commits/000002.json
 
 A failed write leaves the table as it was, an amendment costs only the rows it changes, and nothing is deleted.
@@ -14,9 +15,10 @@ Each table expects one writer at a time.
 import json
 import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +31,16 @@ SIGN = "_sign"
 _VERSION = "_version"
 
 # Amendments are folded into a fresh snapshot once a table is spread over more folders than this.
-MAX_PARTS = 16
+MAX_PARTS = 60
 
 
 @dataclass(frozen=True)
 class _Commit:
     schema: dict
+    progress: dict[str, int]
     parts: list[str]
     key: list[str] = field(default_factory=list)
-    changes: str | None = None
-    progress: dict[str, int] = field(default_factory=dict)
+    changed_parts: list[str] | None = None
 
 
 class Table:
@@ -63,41 +65,47 @@ class Table:
         """The current rows, or those of an earlier version."""
         return self._rows(self._commit(self.version if version is None else version))
 
-    def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Mapping[str, int] | None = None
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
         version = self.version + 1
-        part = self._write(rows, version, partition_by)
-        commit = _Commit(rows.schema.jsonValue(), [part], progress=dict(progress or {}))
+        commit = _Commit(rows.schema.jsonValue(), dict(progress or {}), [self._write(rows, version)])
         self._publish(commit, version)
         return self._rows(commit)
 
-    def amend(self, changes: DataFrame, key: Sequence[str], progress: Mapping[str, int] | None = None) -> None:
+    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+        """Add rows and take none back."""
+        self.amend(rows.withColumn(SIGN, F.lit(1)), progress=progress)
+
+    def amend(self, changes: DataFrame, key: Sequence[str] = (), progress: Mapping[str, int] | None = None) -> None:
         """Add the rows of sign 1; a row of sign -1 takes back everything stored earlier under its key.
 
         `progress` is committed together with the rows, which lets a consumer of other tables resume exactly.
         """
         version = self.version + 1
-        earlier = self._commit(version - 1).parts if version > 1 else []
-        part = self._write(changes.withColumn(_VERSION, F.lit(version)), version)
-        commit = _Commit(changes.drop(SIGN).schema.jsonValue(), [*earlier, part], list(key), part, dict(progress or {}))
+        before = self._commit(version - 1) if version > 1 else _Commit({}, {}, [])
+        written = self._write(changes.withColumn(_VERSION, F.lit(version)), version, SIGN)
+        changed = [f"{written}/{name}" for name in (self.folder / written).names() if name.startswith(SIGN)]
+        schema = changes.drop(SIGN).schema.jsonValue()
+        commit = _Commit(schema, dict(progress or {}), before.parts + changed, list(key) or before.key, changed)
         if len(commit.parts) > MAX_PARTS:
             commit = replace(commit, parts=[self._write(self._rows(commit), version)])
         self._publish(commit, version)
 
     def changes(self, since: int, until: int) -> DataFrame:
         """Signed rows that lead from version `since` to version `until`."""
-        parts = [self._commit(version).changes for version in range(since + 1, until + 1)]
-        if since and all(parts):
-            return self._scan(self._commit(until), parts).drop(_VERSION)
-        added = self.read(until).withColumn(SIGN, F.lit(1))
-        return added.unionByName(self.read(since).withColumn(SIGN, F.lit(-1))) if since else added
+        if not since:
+            return self.read(until).withColumn(SIGN, F.lit(1))
+        steps = [self._commit(version).changed_parts for version in range(since + 1, until + 1)]
+        if None in steps:
+            came, went = self.read(until), self.read(since)
+        else:
+            came, went = (self._scan(self._commit(until), parts) for parts in _by_sign(chain(*steps)))
+        return came.withColumn(SIGN, F.lit(1)).unionByName(went.withColumn(SIGN, F.lit(-1))).drop(_VERSION)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not need, for the storage's retention policy to expire."""
         commit = self._commit(self.version)
-        needed = {"_commits", commit.changes, *commit.parts}
+        needed = {part.partition("/")[0] for part in ("_commits", *commit.parts, *(commit.changed_parts or ()))}
         return [(self.folder / name).path for name in self.folder.names() if name not in needed]
 
     def _commit(self, version: int) -> _Commit:
@@ -108,24 +116,30 @@ class Table:
     def _publish(self, commit: _Commit, version: int) -> None:
         self._commits.write_text(f"{version:06}.json", json.dumps(asdict(commit)))
 
-    def _write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, version: int, *split_by: str) -> str:
         part = f"v{version:06}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet((self.folder / part).path)
+        rows.write.partitionBy(*split_by).parquet((self.folder / part).path)
         return part
 
-    def _scan(self, commit: _Commit, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(SIGN, "integer").add(_VERSION, "integer")
+    def _scan(self, commit: _Commit, parts: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add(_VERSION, "integer")
         return self.folder.spark.read.schema(schema).parquet(*((self.folder / part).path for part in parts))
 
     def _rows(self, commit: _Commit) -> DataFrame:
-        stored = self._scan(commit, commit.parts)
-        if len(commit.parts) == 1:
-            return stored.drop(SIGN, _VERSION)
-        taken_back = stored.where(F.col(SIGN) == -1).select(*commit.key, _VERSION).alias("gone")
-        added = stored.where(F.col(SIGN).isNull() | (F.col(SIGN) == 1)).alias("added")
-        same_key = [F.col(f"added.{column}").eqNullSafe(F.col(f"gone.{column}")) for column in commit.key]
-        later = F.col(f"gone.{_VERSION}") > F.coalesce(f"added.{_VERSION}", F.lit(0))
-        return added.join(taken_back, [*same_key, later], "left_anti").drop(SIGN, _VERSION)
+        added, taken_back = _by_sign(commit.parts)
+        rows = self._scan(commit, added)
+        if taken_back:
+            gone = self._scan(commit, taken_back)
+            later = gone[_VERSION] > F.coalesce(rows[_VERSION], F.lit(0))
+            rows = rows.join(gone, [*(rows[name].eqNullSafe(gone[name]) for name in commit.key), later], "left_anti")
+        return rows.drop(_VERSION)
+
+
+def _by_sign(parts: Iterable[str]) -> tuple[list[str], list[str]]:
+    added, taken_back = [], []
+    for part in parts:
+        (taken_back if part.endswith(f"{SIGN}=-1") else added).append(part)
+    return added, taken_back
 
 
 class Warehouse:

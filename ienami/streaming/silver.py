@@ -12,7 +12,7 @@ from ienami.operators.upsert import upsert
 from ienami.session import concurrently
 from ienami.sources.landing import UNPARSED
 from ienami.sources.raw import Feed
-from ienami.sources.warehouse import SIGN, Warehouse
+from ienami.sources.warehouse import Warehouse
 from ienami.streaming.totals import RunningTotals
 
 
@@ -45,8 +45,7 @@ def merge_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame, stream_batch:
             if progress.get("stream_batch") == stream_batch:
                 return
             progress["stream_batch"] = stream_batch
-        counts = rule_counts(rows, rules).select(F.lit(log.version + 1).alias("batch_no"), "*", F.lit(1).alias(SIGN))
-        log.amend(counts, ["batch_no"], progress)
+        log.append(rule_counts(rows, rules).withColumn("batch_no", F.lit(log.version + 1)), progress)
 
     concurrently(warehouse.spark, {"rows": store_rows, "counts": store_counts})
 

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ienami.config import NO_HAZARD
 from ienami.datasets import Datasets
 from ienami.functions.hexgrid import CELL, MEDIUM, with_cell
 from ienami.models import dashboards
@@ -54,10 +53,9 @@ class DashboardViews:
         )
         self._totals = {name: kind(warehouse, name, summary, feed.silver_table) for kind, name, summary, feed in views}
 
-    def describe_properties(self, properties: DataFrame, hazards: DataFrame) -> None:
+    def describe_properties(self, rated_properties: DataFrame) -> None:
         """Record the property attributes that the views group by. Only differences reach the next refresh."""
-        rated = properties.join(hazards, "property_id", "left").fillna({"hazard_type": NO_HAZARD})
-        attributes = with_cell(rated, MEDIUM).select("property_id", *_ATTRIBUTES)
+        attributes = with_cell(rated_properties, MEDIUM).select("property_id", *_ATTRIBUTES)
         synchronize(self._warehouse[_PROPERTIES], attributes, ["property_id"])
 
     def following(self, feed: Feed) -> list[RunningTotals]:
@@ -84,7 +82,7 @@ def dashboard_views_refresh(spark: SparkSession, data_dir: str, output_dir: str
         spark,
         {
             "drops": lambda: Replay(warehouse, data_dir, DAILY_FEEDS),
-            "properties": lambda: views.describe_properties(data.properties, data.hazards),
+            "properties": lambda: views.describe_properties(data.rated_properties),
         },
     )["drops"]
     loads = {

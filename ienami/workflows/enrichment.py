@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ienami.config import AS_OF
 from ienami.datasets import Datasets
-from ienami.models import catalog, documents, gold, talks, topics
+from ienami.models import catalog, documents, gold, locations, talks, topics
 from ienami.operators import keys
 from ienami.session import concurrently
 from ienami.sources.raw import CONTRACTS, CUSTOMERS, INQUIRIES, PROPERTIES
@@ -33,8 +33,8 @@ def enrich(data: Datasets, warehouse: Warehouse, as_of: date = AS_OF) -> DataFra
         store("gd_customer_rm_segment", gold.customer_rm_segment(data.customers, data.inquiries, data.contracts, as_of))
 
     def properties() -> None:
-        enriched = store("sl_property_geo_enriched", data.geo_enriched())
-        store("gd_property_hazard_summary", gold.property_hazard_summary(data.properties, enriched, data.contracts, as_of))
+        rated = locations.with_ratings(data.properties, store("sl_property_geo_enriched", data.geo_enriched()))
+        store("gd_property_hazard_summary", gold.property_hazard_summary(rated, data.contracts, as_of))
 
     def contracts() -> None:
         store("gd_contract_discount_score", gold.contract_discount_score(data.contracts, data.properties))

@@ -95,7 +95,7 @@ class Workflow:
 
     def _views(self) -> None:
         data, views = self.datasets(), DashboardViews(self.warehouse)
-        views.describe_properties(data.properties, data.hazards)
+        views.describe_properties(data.rated_properties)
         views.refresh()
 
 

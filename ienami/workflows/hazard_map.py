@@ -10,6 +10,7 @@ from ienami.operators.frames import prefixed
 from ienami.operators.polygon_joins import PolygonIndex
 from ienami.operators.quality import passing
 from ienami.operators.upsert import difference, upsert
+from ienami.session import concurrently
 from ienami.sources import gml, shapefiles
 from ienami.sources.folders import materialize
 from ienami.sources.warehouse import SIGN, Warehouse
@@ -30,25 +31,28 @@ class HazardMap:
     def start_from(self, zones: DataFrame) -> None:
         """Store the base map and rate all properties, unless that has been done. Any delivery outranks the base."""
         if not self._zones.version:
-            self._zones.replace(zones.withColumns({name: F.lit(None).cast(kind) for name, kind in _NOT_DELIVERED.items()}))
+            undelivered = {name: F.lit(None).cast(kind) for name, kind in _NOT_DELIVERED.items()}
+            self._zones.replace(zones.withColumns(undelivered))
         if not self._ratings.version:
-            ratings = locations.hazards(self._homes, self._zones.read())
-            self._ratings.replace(ratings, progress={"zones": self._zones.version})
+            self._ratings.replace(self._rated(self._homes), {"zones": self._zones.version})
 
     def apply(self, deliveries: DataFrame) -> DataFrame:
         """Merge delivered polygons by id and return the properties whose `RATING` changed, with old and new values.
 
-        Only properties inside a polygon that came or went are rated again, so a repeated delivery changes nothing.
+        Only properties that are new, have moved, or lie in a polygon that came or went are rated again, so a
+        repeated delivery changes nothing.
         """
         usable = passing(deliveries.where(F.col("polygon_id").isNotNull()), maps.polygon_rules()).drop("pref_code")
         upsert(self._zones, usable, ["polygon_id"], DELIVERY_ORDER)
 
         version = self._zones.version
         came_or_went = PolygonIndex(self._zones.changes(self._ratings.progress["zones"], version), "polygon_id", [SIGN, *DELIVERY_ORDER])
-        touched = came_or_went.containing(self._homes, ["property_id"])
-        affected = materialize(self._homes.join(touched, "property_id", "left_semi"))
-        before = self._ratings.read().join(affected, "property_id", "left_semi")
-        after = locations.hazards(affected, self._zones.read())
+        touched = came_or_went.containing(self._homes, ["property_id"]).select("property_id")
+        stored = self._ratings.read()
+        moved = difference(stored.select(*self._homes.columns), self._homes).select("property_id")
+        affected = materialize(touched.union(moved).distinct())
+        before = stored.join(affected, "property_id", "left_semi")
+        after = self._rated(self._homes.join(affected, "property_id", "left_semi"))
         self._ratings.amend(difference(before, after), ["property_id"], {"zones": version})
 
         changes = self._ratings.changes(self._ratings.version - 1, self._ratings.version)
@@ -60,12 +64,15 @@ class HazardMap:
         side_by_side = (prefix + name for name in RATING for prefix in ("old_", "new_"))
         return old.join(new, "property_id").where(differs).select("property_id", *side_by_side)
 
+    def _rated(self, homes: DataFrame) -> DataFrame:
+        return locations.with_ratings(homes, locations.ratings(homes, self._zones.read()))
+
 
 def hazard_map_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the Shapefile and GML deliveries to the map and list the properties whose rating changes."""
     data = Datasets(spark, data_dir)
     files = data.raw("source_files")
     hazard_map = HazardMap(Warehouse(spark, output_dir), data.properties)
-    hazard_map.start_from(data.zones)
     deliveries = maps.deliveries(shapefiles.shapes(shapefiles.decode(files)), gml.zones(gml.decode(files)))
-    return hazard_map.apply(materialize(deliveries))
+    steps = {"base": lambda: hazard_map.start_from(data.zones), "deliveries": lambda: materialize(deliveries)}
+    return hazard_map.apply(concurrently(spark, steps)["deliveries"])
