@@ -25,7 +25,9 @@ def kept_vertices(rings: Column, tolerance_m: float) -> Column:
         all_rings = polygons.flatten()
         lng, lat = (axis.to_numpy() for axis in all_rings.flatten().flatten())
         ring_starts = _offsets(all_rings.value_lengths().to_numpy())
-        kept = np.flatnonzero(_thin(lng * METRES_PER_DEGREE_EAST + 1j * lat * METRES_PER_DEGREE, ring_starts, tolerance_m))
+        kept = np.flatnonzero(
+            _thin(lng * METRES_PER_DEGREE_EAST + 1j * lat * METRES_PER_DEGREE, ring_starts, tolerance_m)
+        )
         kept_starts = np.searchsorted(kept, ring_starts).astype(np.int32)
         places = (kept - np.repeat(ring_starts[:-1], np.diff(kept_starts))).astype(np.int32)
         per_ring = pa.ListArray.from_arrays(kept_starts, places)

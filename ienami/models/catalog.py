@@ -34,7 +34,9 @@ TABLES = {
     "sl_customers": TableInfo("Current customers.", ("customer_id",), {"registered_office_id": "sl_offices"}),
     "sl_market_index": TableInfo("Latest market indicators.", ("index_month", "area_code", "property_type")),
     "sl_inquiries": TableInfo("Each inquiry in its current state.", ("inquiry_id",), _PARTIES),
-    "sl_contracts": TableInfo("Closed sales as corrected.", ("contract_id",), {"inquiry_id": "sl_inquiries", **_PARTIES}),
+    "sl_contracts": TableInfo(
+        "Closed sales as corrected.", ("contract_id",), {"inquiry_id": "sl_inquiries", **_PARTIES}
+    ),
     "bz_audio_transcripts": TableInfo("Recorded talks with their transcripts.", ("file_path",)),
     "bz_doc_parsed": TableInfo("Parsed documents, one VARIANT each.", ("file_path",)),
     "sl_doc_chunks": TableInfo("Searchable pieces of documents.", ("chunk_id",)),
@@ -43,7 +45,9 @@ TABLES = {
     "sl_property_geo_enriched": TableInfo("Properties with everything the map says.", ("property_id",), _PROPERTY),
     "gd_office_monthly_sales": TableInfo("Sales per office and month.", ("office_id", "sales_month"), _OFFICE),
     "gd_property_inventory": TableInfo("Stock per type and status.", ("property_type", "status")),
-    "gd_market_linked_margin": TableInfo("Discounts beside the market.", ("report_month", "area_code", "property_type")),
+    "gd_market_linked_margin": TableInfo(
+        "Discounts beside the market.", ("report_month", "area_code", "property_type")
+    ),
     "gd_property_hazard_summary": TableInfo("Discounts per area and hazard type.", ("area_code", "hazard_type")),
     "gd_contract_discount_score": TableInfo(
         "Each discount against its peers.", ("contract_id",), {"contract_id": "sl_contracts", **_PARTIES}

@@ -43,7 +43,9 @@ HAZARD_DISCOUNT = Summary(
 _STAGE_COUNTS = {stage: f"n_stage_{number}" for number, stage in enumerate(FUNNEL_STAGES)}
 FUNNEL = Summary(
     dimensions={"report_month": "trunc(inquiry_date, 'month')", "office_id": "office_id"},
-    measures={name: Measure("count", "inquiry_id", f"funnel_stage = '{stage}'") for stage, name in _STAGE_COUNTS.items()},
+    measures={
+        name: Measure("count", "inquiry_id", f"funnel_stage = '{stage}'") for stage, name in _STAGE_COUNTS.items()
+    },
 )
 
 # Won and lost inquiries lead nowhere.

@@ -44,7 +44,9 @@ def parse(editions: DataFrame) -> DataFrame:
     """One row per document with its `sections`: lists of elements that begin with the title or a heading."""
     name = file_name(F.col("file_path"))
     kind = F.coalesce(*(F.when(name.startswith(start), kind) for kind, start in KIND_PREFIXES.items()), F.lit("other"))
-    normalised = spread(editions, ["file_path"]).withColumns({"doc_kind": kind, "pages": nfkc_each(F.col("page_texts"))})
+    normalised = spread(editions, ["file_path"]).withColumns(
+        {"doc_kind": kind, "pages": nfkc_each(F.col("page_texts"))}
+    )
     return normalised.select(*_DOCUMENT, let(_elements(F.col("pages")), _sections).alias("sections"))
 
 
@@ -142,17 +144,20 @@ def layout_blocks(editions: DataFrame) -> DataFrame:
         .when(text.rlike(_TABLE_ROW) & ~continues_sentence, "table")
         .otherwise("paragraph")
     )
-    place_before = F.struct("page_no", (line_no - 1).alias("line_no"), kind)
-    flows_on = kind.isin("paragraph", "table") & F.lag(F.struct("page_no", line_no, kind)).over(reading_order).eqNullSafe(
-        place_before
-    )
+    line_before = F.lag(F.struct("page_no", (line_no + 1).alias("line_no"), kind)).over(reading_order)
+    flows_on = kind.isin("paragraph", "table") & line_before.eqNullSafe(F.struct("page_no", line_no, kind))
     lines = F.col("lines")["text"]
 
     def cell(row: Column) -> Column:
-        return F.struct(F.regexp_extract(row, _TABLE_ROW, 1).alias("label"), F.regexp_replace(row, _TABLE_ROW, "$2$3").alias("value"))
+        return F.struct(
+            F.regexp_extract(row, _TABLE_ROW, 1).alias("label"),
+            F.regexp_replace(row, _TABLE_ROW, "$2$3").alias("value"),
+        )
 
     return (
-        editions.select("file_path", "property_id", F.posexplode(nfkc_each(F.col("page_texts"))).alias("page_no", "page"))
+        editions.select(
+            "file_path", "property_id", F.posexplode(nfkc_each(F.col("page_texts"))).alias("page_no", "page")
+        )
         .select("file_path", "property_id", "page_no", F.posexplode(F.split("page", "\n")).alias("line_no", "text"))
         .withColumns({"page_no": F.col("page_no") + 1, "line_no": line_no + 1, "text": strip(text)})
         .where(text != "")

@@ -87,7 +87,9 @@ def with_ratings(properties: DataFrame, rated: DataFrame) -> DataFrame:
 def with_admin_code(properties: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add the `admin_code` of the municipality that each property really lies in; null in a lake or at sea."""
     inside = PolygonIndex(pieces, "shape_id", ["admin_code"]).containing(properties, ["property_id"])
-    return properties.join(inside.groupBy("property_id").agg(F.min("admin_code").alias("admin_code")), "property_id", "left")
+    return properties.join(
+        inside.groupBy("property_id").agg(F.min("admin_code").alias("admin_code")), "property_id", "left"
+    )
 
 
 def coarse_positions(properties: DataFrame, pieces: DataFrame, admin_areas: DataFrame) -> DataFrame:

@@ -173,7 +173,9 @@ def admin_outlines(pieces: DataFrame) -> DataFrame:
 
 def admin_areas(pieces: DataFrame) -> DataFrame:
     """One row per municipality, with a representative point inside its largest piece and that point's wide cell."""
-    measured = pieces.withColumns({"area_m2": rings.area_m2(F.col("rings")), "point": rings.inner_point(F.col("rings"))})
+    measured = pieces.withColumns(
+        {"area_m2": rings.area_m2(F.col("rings")), "point": rings.inner_point(F.col("rings"))}
+    )
     areas = measured.groupBy("admin_code").agg(
         F.min("municipality").alias("municipality"),
         F.count("*").alias("n_pieces"),

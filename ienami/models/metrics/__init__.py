@@ -19,7 +19,9 @@ def _shipped(name: str) -> str:
 def register(warehouse: Warehouse) -> None:
     """Store the definitions with the tables, so that every reader of the warehouse gets the same figures."""
     definitions = [(name, _shipped(name)) for name in NAMES]
-    warehouse[REGISTRY].replace(literal_rows(warehouse.spark, definitions, "name string, definition string").coalesce(1))
+    warehouse[REGISTRY].replace(
+        literal_rows(warehouse.spark, definitions, "name string, definition string").coalesce(1)
+    )
 
 
 def definition(name: str, warehouse: Warehouse) -> MetricDefinition:

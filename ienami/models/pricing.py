@@ -72,14 +72,18 @@ class PriceModel:
     def __init__(self, rows: DataFrame):
         self._training = rows.where(~F.col("held_out"))
         self._seen = self._training.agg(
-            F.min("label").alias("lowest"), F.max("label").alias("highest"), *(F.avg(name).alias(name) for name in NUMBERS)
+            F.min("label").alias("lowest"), F.max("label").alias("highest"), *(
+                F.avg(name).alias(name) for name in NUMBERS
+            )
         ).first()
         self._fitted = None
         if self._seen.lowest != self._seen.highest:
             numbered, flags = [f"{name}_no" for name in CATEGORIES], [f"{name}_flags" for name in CATEGORIES]
             inputs = [*NUMBERS, *(f"{name}_missing" for name in NUMBERS), *flags]
             stages = [
-                StringIndexer(inputCols=CATEGORIES, outputCols=numbered, handleInvalid="keep", stringOrderType="alphabetAsc"),
+                StringIndexer(
+                    inputCols=CATEGORIES, outputCols=numbered, handleInvalid="keep", stringOrderType="alphabetAsc"
+                ),
                 OneHotEncoder(inputCols=numbered, outputCols=flags),
                 VectorAssembler(inputCols=inputs, outputCol="features"),
                 LinearRegression(regParam=_RIDGE_PENALTY),

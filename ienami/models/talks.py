@@ -75,7 +75,9 @@ def enriched_customers(customers: DataFrame, inquiries: DataFrame) -> DataFrame:
 
 def enriched_inquiries(inquiries_with_topic: DataFrame, recorded: DataFrame) -> DataFrame:
     """Each inquiry with its topic and the transcripts of its recordings in file order."""
-    in_order = F.sort_array(F.collect_list(F.when(F.col("transcript").isNotNull(), F.struct("file_path", "transcript"))))
+    in_order = F.sort_array(
+        F.collect_list(F.when(F.col("transcript").isNotNull(), F.struct("file_path", "transcript")))
+    )
     talks = (
         recorded.where(F.col("inquiry_id").isNotNull())
         .groupBy("inquiry_id")

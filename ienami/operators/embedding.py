@@ -40,7 +40,9 @@ class TextEmbedder:
     def fit(cls, texts: DataFrame, column: str) -> "TextEmbedder":
         """Learn the term vectors from a column of texts."""
         spark = texts.sparkSession
-        bags = materialize(texts.select(F.array_distinct(hashed_grams(F.col(column), _PAIRS, _TERM_BITS)).alias("terms")))
+        bags = materialize(
+            texts.select(F.array_distinct(hashed_grams(F.col(column), _PAIRS, _TERM_BITS)).alias("terms"))
+        )
         seen = bags.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
         rarity = np.zeros(TERM_BUCKETS)
         rarity[seen["term"].to_numpy()] = np.log1p(bags.count() / seen["count"].to_numpy())
@@ -88,7 +90,8 @@ def _covariance_times(bags: DataFrame, rarity: np.ndarray, directions: np.ndarra
 
     width = directions.shape[1]
     shares = bags.mapInArrow(share_of_task, "term int, vector array<double>")
-    sums = shares.groupBy("term").agg(F.array(*(F.sum(F.col("vector")[i]) for i in range(width))).alias("vector")).toArrow()
+    componentwise = F.array(*(F.sum(F.col("vector")[i]) for i in range(width)))
+    sums = shares.groupBy("term").agg(componentwise.alias("vector")).toArrow()
     product = np.zeros(directions.shape)
     product[sums["term"].to_numpy()] = pc.list_flatten(sums["vector"]).to_numpy().reshape(-1, width)
     return product

@@ -11,7 +11,9 @@ from ienami.sources.warehouse import SIGN, Table
 
 def signed_rows(pairs: DataFrame, key: Sequence[str], new: Column, old: Column) -> DataFrame:
     """Turn two structs per key into changes: `new` is added and `old` taken back, each unless it is null."""
-    sides = F.array(F.struct(new.alias("_row"), F.lit(1).alias(SIGN)), F.struct(old.alias("_row"), F.lit(-1).alias(SIGN)))
+    sides = F.array(
+        F.struct(new.alias("_row"), F.lit(1).alias(SIGN)), F.struct(old.alias("_row"), F.lit(-1).alias(SIGN))
+    )
     return pairs.select(*key, F.inline(sides)).where(F.col("_row").isNotNull()).select(*key, "_row.*", SIGN)
 
 

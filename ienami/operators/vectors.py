@@ -46,7 +46,7 @@ def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int) -> DataFram
     queries, vectors = queries.select("query_id", "vector"), vectors.select("vec_id", "vector")
     batch = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if batch.num_rows > MAX_BROADCAST_QUERIES:
-        one_list = {"list_no": F.lit(0)}
+        one_list = {"list_no": F.size("vector")}
         return _ranked(_best_in_lists(queries.withColumns(one_list), vectors.withColumns(one_list), k), k)
 
     shared = vectors.sparkSession.sparkContext.broadcast(batch)
@@ -64,7 +64,9 @@ def filtered_neighbours(queries: DataFrame, vectors: DataFrame, on: Sequence[str
     def dot(a: str, b: str) -> Column:
         return total(F.zip_with(a, b, lambda x, y: x.cast("double") * y))
 
-    asked = queries.select("query_id", *on, F.col("vector").alias("_query"), F.sqrt(dot("vector", "vector")).alias("_norm"))
+    asked = queries.select(
+        "query_id", *on, F.col("vector").alias("_query"), F.sqrt(dot("vector", "vector")).alias("_norm")
+    )
     pairs = balanced_join(vectors.select("vec_id", *on, "vector"), asked, on, spread_by=["vec_id"])
     cosine = dot("_query", "vector") / (F.col("_norm") * F.sqrt(dot("vector", "vector")))
     return _ranked(pairs.select("query_id", "vec_id", cosine.alias("similarity")), k)
@@ -106,7 +108,9 @@ class VectorIndex:
         def per_list(rows: DataFrame, id_column: str) -> DataFrame:
             return spread(rows, [id_column]).select(id_column, "vector", F.explode("lists").alias("list_no"))
 
-        found = _best_in_lists(per_list(probes, "query_id"), per_list(self._members.read(), "vec_id"), settings.max_hits)
+        found = _best_in_lists(
+            per_list(probes, "query_id"), per_list(self._members.read(), "vec_id"), settings.max_hits
+        )
         once = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("similarity").alias("similarity"))
         answers = _ranked(once, settings.max_hits).join(probes.select("query_id", "_fingerprint"), "query_id")
         return balanced_join(askers, answers.drop("query_id"), ["_fingerprint"], spread_by=["query_id"]).select(
@@ -134,7 +138,9 @@ def _draw(vectors: DataFrame, count: int, seed: int) -> DataFrame:
 
 def _probes_needed(members: DataFrame, pivots: np.ndarray, k: int, recall: float) -> int:
     """How many lists a query must open to meet the share `recall` of its true neighbours, judged on a sample."""
-    sample = materialize(_draw(members, _CALIBRATION_QUERIES, seed=1).select(F.col("vec_id").alias("query_id"), "vector"))
+    sample = materialize(
+        _draw(members, _CALIBRATION_QUERIES, seed=1).select(F.col("vec_id").alias("query_id"), "vector")
+    )
     truth = exact_neighbours(sample, members, k).where(F.col("query_id") != F.col("vec_id"))
     pairs = members.select("vec_id", "lists").join(F.broadcast(truth.join(sample, "query_id")), "vec_id").toArrow()
     if not pairs.num_rows:
@@ -158,7 +164,9 @@ def _hit_schema(queries: DataFrame, vectors: DataFrame) -> StructType:
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    return top_per_group(hits, ["query_id"], [F.rint(F.col("similarity") * 10**_DECIMALS).desc(), "vec_id"], k, "hit_rank")
+    return top_per_group(
+        hits, ["query_id"], [F.rint(F.col("similarity") * 10**_DECIMALS).desc(), "vec_id"], k, "hit_rank"
+    )
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -32,7 +32,9 @@ def stage_raw_volume(
     return volume.inventory()
 
 
-def _ingest(warehouse: Warehouse, table: str, decoded: DataFrame, records: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _ingest(
+    warehouse: Warehouse, table: str, decoded: DataFrame, records: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Store the records of the readable files, and list the others in `<table>_unreadable`."""
     decoded = materialize(decoded)
     return warehouse.replace_all({table: records(decoded), f"{table}_unreadable": fetched.unreadable(decoded)})[table]
@@ -63,7 +65,11 @@ def ingest_shapefiles(spark: SparkSession, data_dir: str, output_dir: str | None
         _stored_shapes(spark, data_dir, output_dir)
         .select(*_RECORD, "epsg", *_ATTRIBUTES, geometry)
         .withColumns(
-            {"n_rings": F.size(geometry), "n_vertices": rings.vertex_count(geometry), **rings.bounds(geometry, "x", "y")}
+            {
+                "n_rings": F.size(geometry),
+                "n_vertices": rings.vertex_count(geometry),
+                **rings.bounds(geometry, "x", "y"),
+            }
         )
         .drop("source_rings")
     )

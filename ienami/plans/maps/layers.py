@@ -28,7 +28,9 @@ def silver_polygons(spark: SparkSession, data_dir: str, output_dir: str | None =
     rejected = failing(read_raw(spark, data_dir, "zone_polygons"), maps.polygon_rules())
     tables = {
         "sl_geo_polygons": maps.with_measures(_zones(spark, data_dir)),
-        "dq_polygons": rejected.groupBy("layer", "failed_rules").agg(F.count_distinct("polygon_id").alias("n_rejected")),
+        "dq_polygons": rejected.groupBy("layer", "failed_rules").agg(
+            F.count_distinct("polygon_id").alias("n_rejected")
+        ),
     }
     return Warehouse(spark, output_dir).replace_all(tables)["sl_geo_polygons"].drop("rings")
 
@@ -56,7 +58,9 @@ def polygon_cells(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def simplify_polygons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the zones thinned out to within five metres, and list per ring which vertices stayed."""
-    thinned = maps.with_simplified(_zones(spark, data_dir)).withColumn("n_before", F.transform("rings", lambda r: F.size(r)))
+    thinned = maps.with_simplified(_zones(spark, data_dir)).withColumn(
+        "n_before", F.transform("rings", lambda r: F.size(r))
+    )
     return (
         Warehouse(spark, output_dir)["sl_geo_simplified"]
         .replace(thinned.drop("rings"))
@@ -99,7 +103,9 @@ def zoning_hazard_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         {
             "zoning": lambda: PolygonIndex(zones.where(layer == "zoning"), "polygon_id", ["class_name"]),
-            "hazard": lambda: PolygonIndex(zones.where(layer.isin("flood", "landslide")), "polygon_id", ["layer", "class_code"]),
+            "hazard": lambda: PolygonIndex(
+                zones.where(layer.isin("flood", "landslide")), "polygon_id", ["layer", "class_code"]
+            ),
         },
     )
     return index["zoning"].intersecting(index["hazard"]).select(
@@ -118,7 +124,9 @@ def flood_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     zones = Datasets(spark, data_dir).zones
     flooded = zones.where((F.col("layer") == "flood") & (F.col("scenario") == GREATEST_FLOOD))
-    fragments = materialize(flooded.select("polygon_id", "class_code", "rings", F.md5(F.to_json("rings")).alias("shape")))
+    fragments = materialize(
+        flooded.select("polygon_id", "class_code", "rings", F.md5(F.to_json("rings")).alias("shape"))
+    )
     shapes = fragments.groupBy("shape").agg(
         F.min("polygon_id").alias("node"),
         F.count("*").alias("n_polygons"),

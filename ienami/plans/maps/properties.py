@@ -105,7 +105,9 @@ def property_admin_area(spark: SparkSession, data_dir: str) -> DataFrame:
     located = locations.with_admin_code(data.properties.drop("municipality"), data.admin_pieces)
     names = data.admin_areas.select("admin_code", "municipality")
     return balanced_join(located, names, ["admin_code"], "left", spread_by=["property_id"]).select(
-        "property_id", "admin_code", "municipality", (F.col("admin_code") == F.col("area_code")).alias("same_as_declared")
+        "property_id", "admin_code", "municipality", (F.col("admin_code") == F.col("area_code")).alias(
+            "same_as_declared"
+        )
     )
 
 

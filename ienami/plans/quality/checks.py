@@ -35,7 +35,7 @@ def expectation_metrics(spark: SparkSession, data_dir: str, output_dir: str | No
         for feed in _VALIDATED
     )
     report = counts.select("table_name", "rule_name", "drop_date", "n_passed", "n_failed", "fail_rate")
-    return Warehouse(spark, output_dir)["dq_expectations"].replace(report)
+    return Warehouse(spark, output_dir)["dq_expectations"].replace(report.dropna(subset=["fail_rate"]))
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -67,18 +67,22 @@ def _contracts_per_home_cell(data: Datasets) -> DataFrame:
 def trade_area_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents now and in 2050 against last year's contracts, in the 19 hexagons around each one with properties."""
     data = Datasets(spark, data_dir)
-    years = {f"population_{year}": year for year in (CURRENT_YEAR, HORIZON_YEAR)}
+    forecast_year, compared = F.col("forecast_year"), (CURRENT_YEAR, HORIZON_YEAR)
+    years = {f"population_{year}": F.when(forecast_year == year, F.col("population")) for year in compared}
     residents = (
         maps.mesh_shapes(data.mesh_cells, MEDIUM)
-        .where(F.col("forecast_year").isin(*years.values()))
+        .where(forecast_year.isin(*compared))
         .groupBy(*CELL)
-        .agg(*(F.sum(F.when(F.col("forecast_year") == year, F.col("population"))).alias(name) for name, year in years.items()))
+        .agg(*(F.sum(population).alias(name) for name, population in years.items()))
     )
     is_centre = F.bool_or((F.col("ring") == 0) & F.col("n_contracts").isNotNull())
     return (
         spread_to_disk(union_all([_contracts_per_home_cell(data), residents]), TRADE_AREA_RINGS)
         .groupBy(*CELL)
-        .agg(is_centre.alias("is_centre"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_contracts", *years)))
+        .agg(
+            is_centre.alias("is_centre"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_contracts", *years)),
+        )
         .where("is_centre")
         .drop("is_centre")
         .withColumn("contracts_per_10000", F.try_divide(10_000.0 * F.col("n_contracts"), f"population_{CURRENT_YEAR}"))

@@ -84,7 +84,7 @@ def recent_flat_discount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_listings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Properties on sale for longer than nine tenths of their peers, with the room for a price cut and recent interest."""
+    """Properties on sale for longer than nine tenths of their peers, with their room for a cut and recent interest."""
     data = Datasets(spark, data_dir)
     on_sale = data.properties.where((F.col("status") == ON_SALE) & F.col("listed_at").isNotNull())
     aged = on_sale.withColumn("days_on_market", days_on_market(as_of))

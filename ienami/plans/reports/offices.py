@@ -23,7 +23,9 @@ ship_with_tasks(__name__)
 SERVED_WITHIN_M = 3000.0
 SITE_REACH_RINGS = 3
 
-_SITE = pa.schema([("site_no", pa.int32()), *((name, pa.int64()) for name in (*CELL, "n_cells", "n_inquiries", "n_served"))])
+_SITE = pa.schema(
+    [("site_no", pa.int32()), *((name, pa.int64()) for name in (*CELL, "n_cells", "n_inquiries", "n_served"))]
+)
 
 
 def office_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,9 @@ def _unserved_cells(data: Datasets) -> DataFrame:
 def office_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hexagons that are more than three kilometres from every office by their number of inquiries."""
     gaps = with_standing(_unserved_cells(Datasets(spark, data_dir)), [], "n_inquiries", CELL)
-    return gaps.select(*CELL, "n_inquiries", "nearest_office_id", "distance_m", (F.col("n_above") + 1).alias("gap_rank"))
+    return gaps.select(
+        *CELL, "n_inquiries", "nearest_office_id", "distance_m", (F.col("n_above") + 1).alias("gap_rank")
+    )
 
 
 def choose_office_sites(spark: SparkSession, data_dir: str, n_sites: int = 10) -> DataFrame:
@@ -116,7 +120,8 @@ def choose_office_sites(spark: SparkSession, data_dir: str, n_sites: int = 10) -
     lowered_per_site = 1 + 3 * overlap_rings * (overlap_rings + 1)
     shortlist = candidates.orderBy(F.desc("score"), *CELL).limit((n_sites - 1) * lowered_per_site + 1).coalesce(1)
     sites = shortlist.mapInArrow(lambda batches: _choose(batches, n_sites), from_arrow_schema(_SITE))
-    return sites.withColumn("served_share", F.col("n_served") / gaps.agg(F.sum("n_inquiries")).scalar()).drop("n_served")
+    all_demand = gaps.agg(F.sum("n_inquiries")).scalar()
+    return sites.withColumn("served_share", F.col("n_served") / all_demand).drop("n_served")
 
 
 def _choose(shortlist: Iterator[pa.RecordBatch], n_sites: int) -> Iterator[pa.RecordBatch]:
@@ -131,7 +136,6 @@ def _choose(shortlist: Iterator[pa.RecordBatch], n_sites: int) -> Iterator[pa.Re
         served = unserved[best]
         n_served += sum(served.values())
         sites.append(dict(zip(_SITE.names, (len(sites) + 1, *best, len(served), sum(served.values()), n_served))))
-        unserved = {
-            site: {cell: demand for cell, demand in reach.items() if cell not in served} for site, reach in unserved.items()
-        }
+        for site, reach in unserved.items():
+            unserved[site] = {cell: demand for cell, demand in reach.items() if cell not in served}
     yield pa.RecordBatch.from_pylist(sites, _SITE)

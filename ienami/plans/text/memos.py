@@ -57,22 +57,30 @@ def summarize_customer_talks(spark: SparkSession, data_dir: str, top: int = 3) -
     data = Datasets(spark, data_dir)
     inquiries = data.inquiries.where(F.col("customer_id").isNotNull())
     context = ["customer_id", "inquiry_date"]
-    recorded = balanced_join(data.recordings, inquiries.select("inquiry_id", *context), ["inquiry_id"], spread_by=["file_path"])
+    recorded = balanced_join(
+        data.recordings, inquiries.select("inquiry_id", *context), ["inquiry_id"], spread_by=["file_path"]
+    )
     texts = union_all(
-        rows.where(has_content(F.col(column))).select(*context, F.lit(column).alias("source"), F.col(column).alias("text"))
+        rows.where(has_content(F.col(column))).select(
+            *context, F.lit(column).alias("source"), F.col(column).alias("text")
+        )
         for rows, column in ((inquiries, "memo"), (recorded, "transcript"))
     )
     said = materialize(texts.withColumn("text", masks.without_phones(masks.without_emails(nfkc(F.col("text"))))))
 
     sentence = F.col("sentence")
-    kind = F.when(sentence.rlike("|".join(CONCERN_CUES)), "concerns").when(sentence.rlike("|".join(WISH_CUES)), "wishes")
+    kind = F.when(sentence.rlike("|".join(CONCERN_CUES)), "concerns").when(
+        sentence.rlike("|".join(WISH_CUES)), "wishes"
+    )
     statements = (
         said.withColumn("sentence", F.explode(F.split("text", "[。!?\n]")))
         .where(kind.isNotNull())
         .groupBy("customer_id", kind.alias("kind"), strip(sentence).alias("sentence"))
         .agg(F.count("*").alias("n_mentions"), F.max("inquiry_date").alias("last_said"))
     )
-    leading = top_per_group(statements, ["customer_id", "kind"], [F.desc("n_mentions"), F.desc("last_said"), sentence], top, "place")
+    leading = top_per_group(
+        statements, ["customer_id", "kind"], [F.desc("n_mentions"), F.desc("last_said"), sentence], top, "place"
+    )
 
     def quotes(of_kind: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("kind") == of_kind, F.struct("place", sentence))))["sentence"]
@@ -91,5 +99,7 @@ def summarize_customer_talks(spark: SparkSession, data_dir: str, top: int = 3) -
         )
         .join(leading.groupBy("customer_id").agg(*(quotes(name).alias(name) for name in kinds)), "customer_id", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in kinds})
-        .withColumn("summary", F.nullif(F.concat_ws("\n", paragraph("希望", "wishes"), paragraph("懸念", "concerns")), F.lit("")))
+        .withColumn(
+            "summary", F.nullif(F.concat_ws("\n", paragraph("希望", "wishes"), paragraph("懸念", "concerns")), F.lit(""))
+        )
     )

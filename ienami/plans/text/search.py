@@ -40,7 +40,8 @@ def search_chunks(
             "doc_kind", "chunk_id", "property_id", *(text.contains(term).alias(flag) for term, flag in flags.items())
         )
     )
-    counts = marked.agg(F.count("*").alias("n_chunks"), *(F.count_if(flag).alias(flag) for flag in flags.values())).first()
+    frequencies = (F.count_if(flag).alias(flag) for flag in flags.values())
+    counts = marked.agg(F.count("*").alias("n_chunks"), *frequencies).first()
     weights = {
         term: F.when(F.col(flag), math.log1p(counts.n_chunks / counts[flag])).otherwise(0.0)
         for term, flag in flags.items()
@@ -74,7 +75,7 @@ def embed_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def search_chunks_by_meaning(
     spark: SparkSession, data_dir: str, questions: Sequence[str] = STANDARD_QUESTIONS, top: int = 10
 ) -> DataFrame:
-    """The chunks whose vectors are nearest to each question's. Uses the vectors of `embed_chunks` if they are stored."""
+    """The chunks whose vectors are nearest to each question's. Reuses what `embed_chunks` has stored."""
     data = Datasets(spark, data_dir)
     model = data.warehouse["idx_doc_chunks_model"]
     if model.version:
@@ -110,13 +111,17 @@ def vector_search(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
         .groupBy("label")
         .agg(F.sort_array(F.collect_list(F.struct("place", "mean")))["mean"].alias("vector"))
     )
-    queries = materialize(means.where(vectors.is_usable(F.col("vector"), DIMENSIONS)).withColumn("query_id", F.col("label")))
+    queries = materialize(
+        means.where(vectors.is_usable(F.col("vector"), DIMENSIONS)).withColumn("query_id", F.col("label"))
+    )
     scopes = {
         "all": vectors.exact_neighbours(queries, searched, top),
         "label": vectors.filtered_neighbours(queries, searched, ["label"], top),
     }
     return union_all(
-        hits.select(F.col("query_id").alias("query_label"), F.lit(scope).alias("scope"), "hit_rank", "vec_id", "similarity")
+        hits.select(
+            F.col("query_id").alias("query_label"), F.lit(scope).alias("scope"), "hit_rank", "vec_id", "similarity"
+        )
         for scope, hits in scopes.items()
     )
 
@@ -142,7 +147,9 @@ def answer_questions(data: Datasets, questions: DataFrame) -> DataFrame:
     shared = F.size(F.filter("terms", lambda term: F.col("passage").contains(term)))
     passages = data.chunks.select("property_id", "chunk_id", F.col("chunk_to_embed").alias("passage"))
     candidates = balanced_join(passages, asked, ["property_id"], spread_by=["chunk_id"]).withColumn("shared", shared)
-    best = top_per_group(candidates.where(F.col("shared") >= _MIN_SHARED_TERMS), question, [F.desc("shared"), "chunk_id"], 1)
+    best = top_per_group(
+        candidates.where(F.col("shared") >= _MIN_SHARED_TERMS), question, [F.desc("shared"), "chunk_id"], 1
+    )
     evidence = best.select(*question, "chunk_id", (F.col("shared") / F.size("terms")).alias("match_share"), "passage")
 
     sales = data.contracts.groupBy("property_id").agg(

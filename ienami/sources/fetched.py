@@ -6,13 +6,14 @@ that made it unreadable. A bad file is thus reported and costs nothing but its o
 """
 
 import gzip
+import json
 import os
 import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import StringType
 
 from ienami.operators.joins import spread
 from ienami.session import ship_with_tasks
@@ -51,9 +52,18 @@ def gunzip(packed: bytes) -> bytes | None:
         return None
 
 
-def _unpack_batch(contents: pa.Array, packed: pa.Array) -> pa.Array:
-    files = zip(contents.to_pylist(), packed.to_pylist(), strict=True)
-    return pa.array([gunzip(content) if is_packed else content for content, is_packed in files], contents.type)
+def _json_text(content: bytes, is_packed: bool) -> str | None:
+    """The text of a file that is complete JSON. Spark's parser would accept a file with anything after its end."""
+    try:
+        text = ((gunzip(content) or b"") if is_packed else content).decode("utf-8-sig")
+        json.loads(text)
+    except (ValueError, RecursionError):
+        return None
+    return text
+
+
+def _json_texts(contents: pa.Array, packed: pa.Array) -> pa.Array:
+    return pa.array(list(map(_json_text, contents.to_pylist(), packed.to_pylist())), pa.string())
 
 
 def json_records(files: DataFrame, member: str) -> DataFrame:
@@ -61,23 +71,13 @@ def json_records(files: DataFrame, member: str) -> DataFrame:
 
     Elements are typed one by one afterwards, so one of an unexpected shape does not spoil its file.
     """
-    content = F.arrow_udf(_unpack_batch, BinaryType())("file_bytes", F.col("file_path").endswith(".gz"))
-    text = F.ltrim(F.try_validate_utf8(content.cast("string")), F.lit("\N{BYTE ORDER MARK}"))
-    # Spark stops after the first JSON value. The member behind the file is reached only if nothing is left over.
-    enclosed = F.concat(F.lit('{"file":'), F.col("_text"), F.lit(',"complete":true}'))
-    schema = f"file struct<{member}: array<string>>, complete boolean, _malformed string"
-    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
-    parsed = F.col("_parsed")
-    problem = (
-        F.when(F.col("_text").isNull(), "cannot be unpacked to UTF-8 text")
-        .when(parsed["complete"].isNull() | parsed["_malformed"].isNotNull(), "is not complete JSON of the expected form")
-        .when(parsed["file"][member].isNull(), f"has no {member} array")
-    )
+    text, records = F.col("text"), F.col("records")
+    problem = F.when(text.isNull(), "is not complete JSON").when(records.isNull(), f"has no {member} array")
     return (
-        files.withColumn("_text", text)
-        .withColumn("_parsed", F.from_json(enclosed, schema, strict))
-        .withColumn("problem", problem)
-        .select("file_path", "modified_at", "problem", F.when(problem.isNull(), parsed["file"][member]).alias("records"))
+        files.withColumn("is_packed", F.col("file_path").endswith(".gz"))
+        .withColumn("text", F.arrow_udf(_json_texts, StringType())("file_bytes", "is_packed"))
+        .withColumn("records", F.from_json(text, f"{member} array<string>")[member])
+        .select("file_path", "modified_at", problem.alias("problem"), records)
     )
 
 

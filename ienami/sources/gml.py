@@ -29,7 +29,9 @@ def decode(files: DataFrame) -> DataFrame:
     worse than none, so each file is parsed as a whole.
     """
     dataset = F.arrow_udf(_read_datasets, from_arrow_type(_DATASET))("file_bytes")
-    return fetched.named(files, "geo", _NAME).withColumn("dataset", dataset).select("file_path", "modified_at", "dataset.*")
+    return fetched.named(files, "geo", _NAME).withColumn("dataset", dataset).select(
+        "file_path", "modified_at", "dataset.*"
+    )
 
 
 def zones(decoded: DataFrame) -> DataFrame:

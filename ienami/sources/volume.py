@@ -77,7 +77,9 @@ class Volume:
         for recursive in (False, False, True):
             entries = entries.mapInArrow(partial(_list, self._uri, recursive), _LISTING).repartition(tasks, "file_path")
         measured = entries.mapInArrow(partial(_measure, self._uri), "file_path string, n_bytes bigint, sha256 string")
-        return measured.select("file_path", F.substring_index("file_path", "/", 1).alias("section"), "n_bytes", "sha256")
+        return measured.select(
+            "file_path", F.substring_index("file_path", "/", 1).alias("section"), "n_bytes", "sha256"
+        )
 
 
 def _place(volume_uri: str, overwrite: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +102,9 @@ def _place(volume_uri: str, overwrite: bool, batches: Iterator[pa.RecordBatch])
         return None
 
     for batch in batches:
-        problems = pa.array([place(path.as_py(), content.as_py()) for path, content in zip(*batch.columns)], pa.string())
+        problems = pa.array(
+            [place(path.as_py(), content.as_py()) for path, content in zip(*batch.columns)], pa.string()
+        )
         yield pa.record_batch({"file_path": batch["file_path"], "problem": problems}).drop_null()
 
 
@@ -114,7 +118,9 @@ def _list(volume_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -
             if not entry["is_folder"]:
                 found.append(entry)
                 continue
-            for info in storage.get_file_info(fs.FileSelector((root + entry["file_path"]).rstrip("/"), recursive=recursive)):
+            for info in storage.get_file_info(
+                fs.FileSelector((root + entry["file_path"]).rstrip("/"), recursive=recursive)
+            ):
                 if info.is_file or not recursive:
                     found.append({"file_path": info.path.removeprefix(root), "is_folder": not info.is_file})
         yield pa.RecordBatch.from_pylist(found, batch.schema)

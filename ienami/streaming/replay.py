@@ -22,7 +22,9 @@ class Replay:
         self.landing = Landing(spark, (warehouse.folder / "_backfill").path)
         due = [feed for feed in feeds if feed.daily or not self.landing.has_export(feed)]
         exports = concurrently(
-            spark, {feed: partial(self.landing.prepare, feed, read_raw(spark, data_dir, feed.raw_table)) for feed in due}
+            spark, {
+                feed: partial(self.landing.prepare, feed, read_raw(spark, data_dir, feed.raw_table)) for feed in due
+            }
         )
         self._drops = []
         for feed, export in exports.items():

@@ -48,7 +48,9 @@ class Workflow:
             {"views": self._views},
         ]
         for tasks in stages:
-            concurrently(self.warehouse.spark, {name: partial(self._attempt, name, task) for name, task in tasks.items()})
+            concurrently(
+                self.warehouse.spark, {name: partial(self._attempt, name, task) for name, task in tasks.items()}
+            )
             if stop_after in tasks:
                 return
 
@@ -99,7 +101,9 @@ class Workflow:
         views.refresh()
 
 
-def full_workflow_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def full_workflow_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Run all five tasks and return the sales metrics of the stored tables per month, municipality and hazard type.
 
     The run pauses once the tables are loaded and enriched, and a second start resumes it with the serving tasks.

@@ -41,7 +41,9 @@ def load_maps(data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
 def _load_bronze(data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     spark = warehouse.spark
     files = read_raw(spark, data_dir, "source_files")
-    decoded = concurrently(spark, {reader: partial(materialize, reader.decode(files)) for reader in (geojson, shapefiles, gml)})
+    decoded = concurrently(
+        spark, {reader: partial(materialize, reader.decode(files)) for reader in (geojson, shapefiles, gml)}
+    )
     tables = {
         name: read_raw(spark, data_dir, table).where(F.col(column) == value)
         for name, (table, column, value) in _BRONZE_SLICES.items()

@@ -11,6 +11,7 @@ are already masked, and storage permissions give each account group its folder:
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,9 @@ _PUBLICATIONS = {
         "Properties and their addresses.", "sl_properties", masking.masked_properties, "property_id", ("lat", "lng")
     ),
     "property_locations": _Publication(
-        "Positions of properties for maps.", "sl_property_positions", masking.masked_locations, "property_id", ("lat", "lng")
+        "Positions of properties for maps.", "sl_property_positions", masking.masked_locations, "property_id", (
+            "lat", "lng"
+        )
     ),
 }
 
@@ -82,7 +85,9 @@ def _documented(rows: DataFrame) -> DataFrame:
     described = []
     for name in rows.columns:
         comment, personal_data = catalog.PUBLISHED_COLUMNS[name]
-        described.append(F.col(name).alias(name, metadata={"comment": comment, "personal_data": personal_data or "none"}))
+        described.append(
+            F.col(name).alias(name, metadata={"comment": comment, "personal_data": personal_data or "none"})
+        )
     return rows.select(*described)
 
 
@@ -115,17 +120,21 @@ def _documentation(
 
 def _leak_audit(spark: SparkSession, stored: Mapping[str, DataFrame], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per role and table, the rows read back from storage and those that still show the sensitive values."""
-    checked = [literal_rows(spark, [(role, name) for name in _PUBLICATIONS for role in ROLES], "role string, table_name string")]
+    checked = [literal_rows(spark, product(ROLES, _PUBLICATIONS), "role string, table_name string")]
     for name, publication in _PUBLICATIONS.items():
         values = F.array(*publication.sensitive)
         shown = union_all(
-            stored[_published_name(role, name)].select(F.lit(role).alias("role"), publication.key, values.alias("shown"))
+            stored[_published_name(role, name)].select(
+                F.lit(role).alias("role"), publication.key, values.alias("shown")
+            )
             for role in ROLES
         )
         secret = tables[publication.source].select(publication.key, values.alias("secret"))
         exposed = F.coalesce(F.array_compact("shown") == F.col("secret"), F.lit(False))
         checked.append(
-            shown.join(secret, publication.key, "left").select("role", F.lit(name).alias("table_name"), exposed.alias("exposed"))
+            shown.join(secret, publication.key, "left").select(
+                "role", F.lit(name).alias("table_name"), exposed.alias("exposed")
+            )
         )
     return (
         union_all(checked)
@@ -144,7 +153,9 @@ def governed_publish_run(spark: SparkSession, data_dir: str, output_dir: str | N
     tables |= {feed.silver_table: data.silver(feed) for feed in (OFFICES, INQUIRIES, CONTRACTS)}
     tables |= Warehouse(spark).replace_all(
         {
-            CUSTOMERS.silver_table: data.customers.select("customer_id", "customer_name", "phone", "registered_office_id"),
+            CUSTOMERS.silver_table: data.customers.select(
+                "customer_id", "customer_name", "phone", "registered_office_id"
+            ),
             PROPERTIES.silver_table: data.properties.select("property_id", "address", "lat", "lng", "office_id"),
             "sl_property_positions": data.coarse_positions,
         }

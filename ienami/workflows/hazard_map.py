@@ -46,7 +46,9 @@ class HazardMap:
         upsert(self._zones, usable, ["polygon_id"], DELIVERY_ORDER)
 
         version = self._zones.version
-        came_or_went = PolygonIndex(self._zones.changes(self._ratings.progress["zones"], version), "polygon_id", [SIGN, *DELIVERY_ORDER])
+        came_or_went = PolygonIndex(
+            self._zones.changes(self._ratings.progress["zones"], version), "polygon_id", [SIGN, *DELIVERY_ORDER]
+        )
         touched = came_or_went.containing(self._homes, ["property_id"]).select("property_id")
         stored = self._ratings.read()
         moved = difference(stored.select(*self._homes.columns), self._homes).select("property_id")
