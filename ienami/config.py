@@ -5,6 +5,9 @@ from datetime import date
 # Reports that speak of "today", "last month" or "last year" count from this day unless given another.
 AS_OF = date(2026, 1, 5)
 
+# The latest year for which land prices, population and a full year of sales are in.
+CURRENT_YEAR = 2025
+
 # Codes of the prefectures the brokerage serves: Saitama, Chiba, Tokyo, Kanagawa, Aichi, Osaka, Fukuoka.
 TARGET_PREFECTURES = ("11", "12", "13", "14", "23", "27", "40")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ienami.config import AS_OF, FLOOD_ZONE, GREATEST_FLOOD, NO_HAZARD, RED_ZONE, YELLOW_ZONE
+from ienami.config import CURRENT_YEAR, FLOOD_ZONE, GREATEST_FLOOD, NO_HAZARD, RED_ZONE, YELLOW_ZONE
 from ienami.functions.business import is_positive
 from ienami.functions.hexgrid import CELL, FINE, MEDIUM, spread_to_disk, with_cell, with_centre
 from ienami.models.maps import ZONE_ATTRIBUTES
@@ -27,8 +27,6 @@ HAZARD_COLUMNS = [
 SPECIAL_WARNING_ZONE = "特別警戒区域"
 WARNING_ZONE = "警戒区域"
 
-# The year whose land prices and population describe the present.
-CURRENT_YEAR = AS_OF.year - 1
 WALK_M_PER_MINUTE = 80
 LAND_PRICE_RADIUS_M = 2000.0
 LAND_PRICE_RINGS = 10

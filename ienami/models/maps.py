@@ -9,7 +9,7 @@ from ienami.functions.arrays import let, total
 from ienami.functions.hexgrid import FINE, MEDIUM, WIDE, with_cell
 from ienami.functions.sphere import has_position
 from ienami.functions.text import nfkc, strip, without_spaces
-from ienami.operators.joins import spread
+from ienami.operators.joins import balanced_join, spread
 from ienami.operators.quality import Rules, passing
 from ienami.operators.ranking import latest_per_key
 
@@ -20,6 +20,7 @@ DELIVERY_ORDER = ["modified_at", "file_path", "record_no"]
 # A polygon with fewer cells than this cannot be found reliably through its cells.
 FALLBACK_BELOW_CELLS = 3
 SIMPLIFY_TOLERANCE_M = 5.0
+MAX_EDGES_IN_A_ROW = 200_000
 
 
 def polygon_rules() -> Rules:
@@ -187,17 +188,16 @@ def admin_areas(pieces: DataFrame) -> DataFrame:
 
 
 def dissolved_admin_areas(pieces: DataFrame, outlines: DataFrame) -> DataFrame:
-    """`admin_areas` with the number of edges of each merged outline."""
-    edge_counts = outlines.groupBy("admin_code").agg(F.count("*").alias("n_edges"))
-    return (
-        admin_areas(pieces)
-        .join(edge_counts, "admin_code", "left")
-        .fillna({"n_edges": 0})
-        .select(
-            *("admin_code", "municipality", "n_pieces", "n_edges", "area_m2"),
-            *("representative_lat", "representative_lng", "cell_q", "cell_r"),
-        )
+    """`admin_areas` with `n_edges` and the merged `outline`. One too long for a row is only in `outlines`."""
+    sizes = outlines.groupBy("admin_code").agg(F.count("*").alias("n_edges"))
+    short = sizes.where(F.col("n_edges") <= MAX_EDGES_IN_A_ROW)
+    inline = (
+        balanced_join(outlines, short, ["admin_code"], "left_semi", spread_by=["from_vertex"])
+        .groupBy("admin_code")
+        .agg(F.sort_array(F.collect_list(F.struct("from_vertex", "to_vertex"))).alias("outline"))
     )
+    areas = admin_areas(pieces).join(sizes, "admin_code", "left").fillna({"n_edges": 0})
+    return areas.join(inline, "admin_code", "left")
 
 
 def _yearly_population(forecasts: Column) -> Column:
@@ -232,6 +232,7 @@ def mesh_cells(area_polygons: DataFrame) -> DataFrame:
         .select(
             *("shape_id", "cell_q", "cell_r", "forecast_year", "mesh_code", "population"),
             *("is_first", "middle_lat", "middle_lng"),
+            F.when(F.col("is_first"), F.col("rings")).alias("rings"),
         )
     )
 

@@ -45,13 +45,15 @@ def balanced_join(
 ) -> DataFrame:
     """Join `facts`, in which a key may be very frequent, to `lookup`, in which it is not.
 
-    If either side is small this is a plain join, which Spark may broadcast. Otherwise the frequent keys are
-    found first; their facts are salted by a hash of the `spread_by` columns and their lookup rows repeated once
-    per salt. Counts and salts depend on the data alone, so a task that is run again repeats itself exactly.
+    A lookup whose whole input is small is broadcast, and facts whose input is small cannot overload a task.
+    Otherwise the frequent keys are found first; their facts are salted by a hash of the `spread_by` columns and
+    their lookup rows repeated once per salt. Salts depend on the data alone, so a retried task repeats itself.
 
     `how` is inner, left, left_semi or left_anti, and `where` is a further condition on a pair of rows.
     """
-    if is_small(lookup) or is_small(facts):
+    if is_small(lookup):
+        return _join(facts, F.broadcast(lookup), on, how, where, nulls_match)
+    if is_small(facts):
         return _join(facts, lookup, on, how, where, nulls_match)
 
     hot_keys = (

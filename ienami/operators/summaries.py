@@ -62,7 +62,7 @@ class Summary:
         return facts.groupBy(*self._groups()).agg(*columns)
 
     def finish(self, partials: DataFrame) -> DataFrame:
-        """Replace the counts and sums of `partials` by the measures."""
+        """Add the measures to the counts and sums of `partials`."""
 
         def value(name: str, measure: Measure) -> Column:
             count = F.coalesce(f"_count_{name}", F.lit(0))
@@ -71,8 +71,7 @@ class Summary:
             total = F.when(count > 0, F.col(f"_sum_{name}"))
             return total if measure.aggregate == "sum" else F.try_divide(total.cast("double"), count)
 
-        values = {name: value(name, measure) for name, measure in self.measures.items()}
-        return partials.withColumns(values).drop(*self.partial_columns)
+        return partials.withColumns({name: value(name, measure) for name, measure in self.measures.items()})
 
     @property
     def partial_columns(self) -> list[str]:

@@ -142,6 +142,7 @@ def _probes_needed(members: DataFrame, pivots: np.ndarray, k: int, recall: float
         _draw(members, _CALIBRATION_QUERIES, seed=1).select(F.col("vec_id").alias("query_id"), "vector")
     )
     truth = exact_neighbours(sample, members, k).where(F.col("query_id") != F.col("vec_id"))
+    # At most k rows for each query of the sample.
     pairs = members.select("vec_id", "lists").join(F.broadcast(truth.join(sample, "query_id")), "vec_id").toArrow()
     if not pairs.num_rows:
         return len(pivots)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ienami.config import GREATEST_FLOOD
+from ienami.config import CURRENT_YEAR, GREATEST_FLOOD
 from ienami.datasets import Datasets
 from ienami.functions.hexgrid import CELL, WIDE
 from ienami.models import maps
-from ienami.models.locations import CURRENT_YEAR
 from ienami.operators.components import connected_components
 from ienami.operators.frames import union_all
 from ienami.operators.joins import balanced_join, spread
@@ -93,7 +92,9 @@ def dissolve_admin_areas(spark: SparkSession, data_dir: str, output_dir: str | N
     warehouse = Warehouse(spark, output_dir)
     pieces = maps.admin_pieces(read_raw(spark, data_dir, "area_polygons"))
     outlines = warehouse["sl_geo_admin_outline"].replace(maps.admin_outlines(pieces))
-    return warehouse["sl_geo_admin"].replace(maps.dissolved_admin_areas(pieces, outlines))
+    areas = warehouse["sl_geo_admin"].replace(maps.dissolved_admin_areas(pieces, outlines))
+    point = ["representative_lat", "representative_lng", *CELL]
+    return areas.select("admin_code", "municipality", "n_pieces", "n_edges", "area_m2", *point)
 
 
 def zoning_hazard_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

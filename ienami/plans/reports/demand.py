@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ienami.config import AS_OF
+from ienami.config import AS_OF, CURRENT_YEAR
 from ienami.datasets import Datasets
 from ienami.functions.business import month_before
 from ienami.functions.hexgrid import CELL, MEDIUM, spread_to_disk, with_cell
 from ienami.models import gold, maps, metrics
-from ienami.models.locations import CURRENT_YEAR
 from ienami.operators.frames import union_all
 from ienami.operators.ranking import top_per_group
 

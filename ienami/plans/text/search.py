@@ -24,8 +24,8 @@ STANDARD_QUESTIONS = ("心理的瑕疵に関する記載", "管理規約のペ
 # Asked about every property on top of those: the flood risk, and the energy and earthquake grades.
 PROPERTY_QUESTIONS = (*STANDARD_QUESTIONS, "ハザード情報と浸水想定区域", "省エネ等級と耐震等級")
 
-# A passage answers a question only if it holds at least this many of the question's character pairs.
-_MIN_SHARED_TERMS = 2
+# A passage answers a question only if it holds this many of the question's character pairs, or all of them.
+_MIN_TERMS = 2
 
 
 def search_chunks(
@@ -143,13 +143,14 @@ def answer_questions(data: Datasets, questions: DataFrame) -> DataFrame:
     and adds what the map and the sales history know. Nothing is generated, so every statement can be traced.
     """
     question = ["property_id", "question_no"]
-    asked = questions.withColumn("terms", F.array_distinct(character_grams(nfkc(F.col("question")), 2)))
+    # Hiragana carries the grammar of a question; its subject is in kanji and katakana.
+    pairs = F.array_distinct(character_grams(nfkc(F.col("question")), 2))
+    asked = questions.withColumn("terms", F.filter(pairs, lambda pair: ~pair.rlike(r"\p{IsHiragana}")))
     shared = F.size(F.filter("terms", lambda term: F.col("passage").contains(term)))
     passages = data.chunks.select("property_id", "chunk_id", F.col("chunk_to_embed").alias("passage"))
     candidates = balanced_join(passages, asked, ["property_id"], spread_by=["chunk_id"]).withColumn("shared", shared)
-    best = top_per_group(
-        candidates.where(F.col("shared") >= _MIN_SHARED_TERMS), question, [F.desc("shared"), "chunk_id"], 1
-    )
+    relevant = candidates.where(F.col("shared") >= F.greatest(F.least(F.size("terms"), F.lit(_MIN_TERMS)), F.lit(1)))
+    best = top_per_group(relevant, question, [F.desc("shared"), "chunk_id"], 1)
     evidence = best.select(*question, "chunk_id", (F.col("shared") / F.size("terms")).alias("match_share"), "passage")
 
     sales = data.contracts.groupBy("property_id").agg(

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ienami.sources.folders import Folder
+from ienami.sources.folders import Folder, materialize
 from ienami.sources.raw import Feed
 
 # Holds the text of a line that does not fit the schema, and is null for all others.
 UNPARSED = "_unparsed"
 
 # A file with quoted line breaks cannot be split among tasks, so files are kept to a size that one task reads quickly.
-_ROWS_PER_FILE = 500_000
+_ROWS_PER_FILE = 200_000
 
 # RFC 4180 quoting. An empty field is null and a quoted empty field is empty text.
 _DIALECT = {
@@ -79,8 +79,8 @@ class PendingExport:
         self._hidden.move_to(self._next_export())
 
     def release_days(self, days: Iterable[str]) -> None:
-        """Make the drops of these days visible as one export."""
-        if due := sorted(days):
+        """Make the drops of these days visible as one export, as far as the feed has any."""
+        if due := sorted(set(days) & set(self.days)):
             export = self._next_export().create()
             for day in due:
                 (self._hidden / f"day={day}").move_to(export / f"day={day}")
@@ -106,18 +106,19 @@ class Landing:
         """Deliver rows. Their days replace earlier drops of those days and leave other days alone."""
         self.prepare(feed, rows).release()
 
-    def has_export(self, feed: Feed) -> bool:
-        """Whether anything of the feed has landed."""
-        return bool(_exports(self.folder / feed.name))
-
-    def drops(self, feed: Feed) -> dict[str, Folder]:
-        """The latest drop of every day that has landed."""
-        return {day: export / f"day={day}" for export in _exports(self.folder / feed.name) for day in _days_in(export)}
+    def not_yet_landed(self, feed: Feed, rows: DataFrame) -> DataFrame | None:
+        """Those rows that no export holds, repeats counting; None if there are exports and they hold all."""
+        exports = _exports(self.folder / feed.name)
+        if not exports:
+            return rows
+        missing = materialize(rows.exceptAll(read_csv(self.spark, exports, feed.schema)))
+        return None if missing.isEmpty() else missing
 
     def read(self, feed: Feed) -> DataFrame:
-        """The latest export of a master, or the latest drop of every day."""
-        folders = list(self.drops(feed).values()) or _exports(self.folder / feed.name)[-1:]
-        return read_csv(self.spark, folders, feed.schema)
+        """The latest drop of every day, or the latest export of a master."""
+        exports = _exports(self.folder / feed.name)
+        drops = {day: export / f"day={day}" for export in exports for day in _days_in(export)}
+        return read_csv(self.spark, list(drops.values()) or exports[-1:], feed.schema)
 
     def stream(self, feed: Feed) -> DataFrame:
         """Every line of every export as it arrives, with `UNPARSED`."""

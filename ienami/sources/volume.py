@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ienami.operators.frames import literal_rows
-from ienami.operators.joins import spread
+from ienami.operators.joins import balanced_join, spread
 from ienami.session import ship_with_tasks
 from ienami.sources.fetched import gunzip
 from ienami.sources.folders import materialize
@@ -61,7 +61,7 @@ class Volume:
             outstanding = sections.join(ledger.read(), sections.columns, "left_anti")
             if outstanding.isEmpty():
                 return
-            files = files.join(outstanding, "section", "left_semi")
+            files = balanced_join(files, outstanding, ["section"], "left_semi", spread_by=["file_path"])
 
         twins = files.where(~path.endswith(".gz")).select(F.concat(path, F.lit(".gz")).alias("file_path"))
         outranked = materialize(twins.join(files, "file_path", "left_semi"))

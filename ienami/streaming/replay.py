@@ -13,31 +13,31 @@ from ienami.sources.warehouse import Warehouse
 class Replay:
     """Renders feeds as CSV, each in one pass. Masters land at once; daily drops wait until they are delivered.
 
-    The landing zone is kept with the warehouse. A backfill that is run again delivers only the masters and days
-    that have not landed yet, so nothing reaches bronze twice.
+    The landing zone is kept with the warehouse. A backfill that is run again delivers only the rows that have been
+    added to the archive since, so nothing reaches bronze twice.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str | os.PathLike, feeds: Sequence[Feed]):
         spark = warehouse.spark
         self.landing = Landing(spark, (warehouse.folder / "_backfill").path)
-        due = [feed for feed in feeds if feed.daily or not self.landing.has_export(feed)]
-        exports = concurrently(
-            spark, {
-                feed: partial(self.landing.prepare, feed, read_raw(spark, data_dir, feed.raw_table)) for feed in due
-            }
-        )
-        self._drops = []
-        for feed, export in exports.items():
+        self._waiting = []
+
+        def render(feed: Feed) -> None:
+            rows = self.landing.not_yet_landed(feed, read_raw(spark, data_dir, feed.raw_table))
+            if rows is None:
+                return
             if feed.daily:
-                self._drops.append((export, set(export.days) - set(self.landing.drops(feed))))
+                self._waiting.append(self.landing.prepare(feed, rows))
             else:
-                export.release()
-        self.days = sorted({day for _, days in self._drops for day in days})
+                self.landing.export(feed, rows)
+
+        concurrently(spark, {feed: partial(render, feed) for feed in feeds})
+        self.days = sorted({day for export in self._waiting for day in export.days})
 
     def deliver(self, days: Sequence[str]) -> None:
         """Let the drops of these days land."""
-        for export, waiting in self._drops:
-            export.release_days(waiting & set(days))
+        for export in self._waiting:
+            export.release_days(days)
 
     def day_by_day(self, load: Callable[[], object]) -> None:
         """Let one day land at a time, in date order, and run `load` after each. It runs once even if none is due."""

@@ -15,7 +15,7 @@ from ienami.sources.warehouse import SIGN, Warehouse
 
 
 class RunningTotals:
-    """The table `name`, which holds the partial counts and sums of a summary of the table `source`."""
+    """The table `name`, which holds a summary of the table `source` with the counts and sums behind it."""
 
     def __init__(self, warehouse: Warehouse, name: str, summary: Summary, source: str):
         self.warehouse = warehouse
@@ -25,7 +25,7 @@ class RunningTotals:
 
     def read(self) -> DataFrame:
         """The summary as of the last refresh."""
-        return self.summary.finish(self.table.read())
+        return self.table.read().drop(*self.summary.partial_columns)
 
     def refresh(self) -> None:
         """Take in whatever has changed since the last refresh, rewriting only the groups that it touches.
@@ -38,7 +38,7 @@ class RunningTotals:
         if seen != current:
             delta = self.summary.partials(self.signed_facts(seen, current), SIGN)
             changes = self._merged(delta) if seen else delta.withColumn(SIGN, F.lit(1))
-            self.table.amend(changes, self.summary.key, current)
+            self.table.amend(self.summary.finish(changes), self.summary.key, current)
 
     @property
     def inputs(self) -> list[str]:

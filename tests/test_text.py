@@ -198,6 +198,19 @@ def test_answers_quote_the_property_own_documents_and_add_its_facts(spark, tmp_p
     }
 
 
+def test_standard_questions_are_answered_from_the_right_sections(spark, medium_dir):
+    topics = {1: "心理的瑕疵", 2: "管理規約", 3: "境界", 4: "ハザード", 5: "住宅性能"}
+    answerable = {
+        (chunk["property_id"], number)
+        for chunk in brute_force.chunks(medium_dir)
+        for number, topic in topics.items()
+        if topic in chunk["heading"] and chunk["property_id"] is not None
+    }
+    answered = search.answer_property_questions(spark, medium_dir).dropna(subset=["passage"]).collect()
+    right = [row for row in answered if topics[row.question_no] in row.passage.partition("\n")[0]]
+    assert len(right) >= 0.95 * max(len(answered), len(answerable))
+
+
 def test_disclosures_against_the_flood_map(spark, rough_dir):
     floods = {r["property_id"]: r["flood_depth_class"] is not None for r in specified("property_hazards", rough_dir)}
     evidence = defaultdict(str)
