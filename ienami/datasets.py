@@ -68,10 +68,7 @@ class Datasets:
 
     @cached_property
     def zones(self) -> DataFrame:
-        layers = [self.warehouse[f"sl_geo_{layer}"] for layer in maps.ZONE_LAYERS]
-        if all(layer.version for layer in layers):
-            return maps.zones_of_cells(union_all(layer.read() for layer in layers))
-        return self._stored_or("sl_geo_polygons", lambda: maps.zones(self.raw("zone_polygons")))
+        return self._zones(maps.zones)
 
     @cached_property
     def land_prices(self) -> DataFrame:
@@ -102,7 +99,9 @@ class Datasets:
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return self._stored_or("sl_property_geo_enriched", lambda: locations.ratings(self.properties, self.zones))
+        return self._stored_or(
+            "sl_property_geo_enriched", lambda: locations.ratings(self.properties, self._zones(maps.usable_zones))
+        )
 
     @cached_property
     def rated_properties(self) -> DataFrame:
@@ -145,7 +144,7 @@ class Datasets:
         """The main analysis table, computed afresh from the properties and the map layers."""
         return locations.geo_enriched(
             self.properties,
-            zones=self.zones,
+            zones=self._zones(maps.usable_zones),
             admin_pieces=self.admin_pieces,
             admin_areas=self.admin_areas,
             stations=self.stations,
@@ -153,6 +152,12 @@ class Datasets:
             mesh_cells=self.mesh_cells,
         )
 
+    def _zones(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        layers = [self.warehouse[f"sl_geo_{layer}"] for layer in maps.ZONE_LAYERS]
+        if all(layer.version for layer in layers):
+            return maps.zones_of_cells(union_all(layer.read() for layer in layers))
+        return self._stored_or("sl_geo_polygons", lambda: derive(self.raw("zone_polygons")))
+
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         table = self.warehouse[name]
         return table.read() if table.version else derive()

@@ -44,7 +44,10 @@ def zone_matches(properties: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def ratings(properties: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per property inside any zone: its zoning district, deepest flood class, gravest landslide grade, hazard type."""
+    """Per property inside any zone: its zoning district, deepest flood class, gravest landslide grade, hazard type.
+
+    Of zones with the same outline only one can win, so copies are settled before any property meets them.
+    """
     layer, code, name = F.col("layer"), F.col("class_code"), F.col("class_name")
     graded = code.isNotNull() & name.isNotNull()
     rated = graded & ((layer == "landslide") | ((layer == "flood") & (F.col("scenario") == GREATEST_FLOOD)))
@@ -53,8 +56,10 @@ def ratings(properties: DataFrame, zones: DataFrame) -> DataFrame:
     def winner(of_layer: str) -> Column:
         return F.min(F.when(layer == of_layer, F.struct(-gravity, "polygon_id", code, name))).alias(of_layer)
 
+    counting = zones.where((layer == "zoning") | rated).withColumn("outline_hash", F.xxhash64("rings"))
+    contenders = top_per_group(counting, ["outline_hash", "layer", "rings"], [-gravity, "polygon_id"], 1)
     winners = (
-        zone_matches(properties, zones.where((layer == "zoning") | rated))
+        zone_matches(properties, contenders)
         .groupBy("property_id")
         .agg(winner("zoning"), winner("flood"), winner("landslide"))
     )

@@ -31,11 +31,15 @@ def polygon_rules() -> Rules:
     }
 
 
+def usable_zones(zone_polygons: DataFrame) -> DataFrame:
+    """The usable zoning and hazard polygons with their `rings`, repeats included."""
+    return passing(zone_polygons, polygon_rules()).select("polygon_id", *ZONE_ATTRIBUTES, "rings")
+
+
 def zones(zone_polygons: DataFrame) -> DataFrame:
-    """One row per usable zoning or hazard polygon, with its `rings`."""
-    usable = passing(zone_polygons, polygon_rules()).select("polygon_id", *ZONE_ATTRIBUTES, "rings")
+    """`usable_zones`, one row each."""
     # Copies are equal throughout. Naming the attributes as keys lets filters on them reach the scan.
-    return usable.dropDuplicates(["polygon_id", *ZONE_ATTRIBUTES])
+    return usable_zones(zone_polygons).dropDuplicates(["polygon_id", *ZONE_ATTRIBUTES])
 
 
 def with_measures(polygons: DataFrame) -> DataFrame:

@@ -53,16 +53,21 @@ def merge_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame, stream_batch:
 def load_silver(stream: DataFrame, warehouse: Warehouse, feed: Feed, followers: Sequence[RunningTotals] = ()) -> None:
     """Merge what is new on a stream of the feed, from the landing zone or from bronze, and stop.
 
-    The `followers` are refreshed after every batch. All tables exist afterwards, even if nothing has arrived yet.
+    The `followers` are refreshed after every batch. Even if nothing has arrived, all tables exist afterwards and
+    the followers have caught up with their other inputs.
     """
 
-    def merge(batch: DataFrame, batch_id: int | None) -> None:
-        merge_rows(warehouse, feed, batch, batch_id)
+    def refresh() -> None:
         concurrently(warehouse.spark, {totals: totals.refresh for totals in followers})
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_rows(warehouse, feed, batch, batch_id)
+        refresh()
+
     drain(stream, warehouse.stream_progress(feed.silver_table), merge)
     if not warehouse[feed.silver_table].version:
-        merge(literal_rows(warehouse.spark, [], feed.schema), None)
+        merge_rows(warehouse, feed, literal_rows(warehouse.spark, [], feed.schema))
+    refresh()
 
 
 def read_silver(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -1,13 +1,21 @@
-"""Writers of small Shapefile and GML deliveries."""
+"""Writers of small Shapefile and GML deliveries, and a naive reader of the usual ones."""
 
 import io
+import math
+import re
 import struct
 import zipfile
+from functools import cache
 from itertools import accumulate
 
+import numpy as np
+
+from tests.support import read_rows
+
 DEGREES = 'GEOGCS["JGD2011",DATUM["JGD2011",AUTHORITY["EPSG","1128"]],AUTHORITY["EPSG","6668"]]'
 
 _FIELDS = {"POLY_ID": 18, "CLASS_CD": 4, "CLASS_NM": 30, "SCENARIO": 14}
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(20)
 
 
 def plane_prj(lat0, lng0, scale=0.9999, easting=0, northing=0):
@@ -52,3 +60,82 @@ def gml(*zones):
 
 def source_files(contents):
     return [{"file_path": path, "file_bytes": content} for path, content in contents.items()]
+
+
+def project(lat, lng, lat0, lng0, scale):
+    """Transverse Mercator by its definition: the meridian arc, continued to complex isometric latitudes."""
+    flattening = 1 / 298.257222101
+    e = math.sqrt(flattening * (2 - flattening))
+
+    def arc(phi):
+        curvature = (1 - (e * np.sin(phi * (_NODES + 1) / 2)) ** 2) ** -1.5
+        return 6378137 * (1 - e * e) * phi / 2 * (_WEIGHTS @ curvature)
+
+    phi = complex(math.radians(lat))
+    isometric = np.arctanh(np.sin(phi)) - e * np.arctanh(e * np.sin(phi)) + 1j * math.radians(lng - lng0)
+    for _ in range(8):
+        phi = np.arcsin(np.tanh(isometric + e * np.arctanh(e * np.sin(phi))))
+    position = scale * (arc(phi) - arc(math.radians(lat0)))
+    return position.imag, position.real
+
+
+def _in_degrees(x, y, prj):
+    if not prj.startswith("PROJCS"):
+        return {"lng": x, "lat": y}
+    zone = [float(value) for value in re.findall(r'PARAMETER\["\w+",([^]]+)', prj)[:3]]
+    lat, lng = zone[:2]
+    for _ in range(6):
+        east, north = project(lat, lng, *zone)
+        lat, lng = lat + (y - north) / 110_950, lng + (x - east) / 111_450 / math.cos(math.radians(lat))
+    return {"lng": float(lng), "lat": float(lat)}
+
+
+def _shapefile_records(content):
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name[-3:]: archive.read(name) for name in archive.namelist()}
+    attributes = struct.iter_unpack("x18s4s30s14s", parts["dbf"][161:-1])
+    for values, (words, _) in zip(attributes, struct.iter_unpack(">ii", parts["shx"][100:]), strict=True):
+        shape, rings = parts["shp"][2 * words + 8 :], []
+        if shape[0]:
+            n_rings, n_vertices = struct.unpack_from("<ii", shape, 36)
+            starts = struct.unpack_from(f"<{n_rings}i", shape, 44)
+            pairs = struct.iter_unpack("<dd", shape[44 + 4 * n_rings :][: 16 * n_vertices])
+            vertices = [_in_degrees(x, y, parts["prj"].decode()) for x, y in pairs]
+            rings = [vertices[start:end] for start, end in zip(starts, [*starts[1:], None])]
+        yield *(value.decode("cp932").strip() or None for value in values), rings
+
+
+def _gml_records(content):
+    for zone_id, zone in re.findall('(?s)<Zone id="(.*?)">(.*?)</Zone>', content.decode()):
+        children = (re.search(f"<{name}>(.*?)<", zone) for name in ("classCode", "className", "scenario"))
+        lists = ([float(word) for word in text.split()] for text in re.findall("<gml:posList>([^<]*)", zone))
+        rings = [[{"lng": lng, "lat": lat} for lat, lng in zip(flat[::2], flat[1::2])] for flat in lists]
+        yield zone_id, *(child and child[1] for child in children), rings
+
+
+@cache
+def read_deliveries(data_dir):
+    """The records of all whole deliveries in degrees, oldest first."""
+    found = []
+    for file in sorted(read_rows(data_dir, "source_files"), key=lambda file: (file["modified_at"], file["file_path"])):
+        path, content = file["file_path"], file["file_bytes"]
+        if path.endswith(".zip") and zipfile.is_zipfile(io.BytesIO(content)):
+            records = _shapefile_records(content)
+        else:
+            records = _gml_records(content) if b"</Dataset>" in content else []
+        for number, (polygon_id, code, name, scenario, rings) in enumerate(records, 1):
+            layer, prefecture = path[:-4].rpartition("/")[2].split("_")
+            found.append(
+                {
+                    "file_path": path,
+                    "record_no": number,
+                    "layer": layer,
+                    "pref_code": prefecture,
+                    "polygon_id": polygon_id and int(polygon_id),
+                    "class_code": code and int(code),
+                    "class_name": name,
+                    "scenario": scenario,
+                    "rings": rings,
+                }
+            )
+    return found

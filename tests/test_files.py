@@ -3,7 +3,6 @@
 import gzip
 import hashlib
 import json
-import math
 from collections import defaultdict
 from datetime import date
 from statistics import fmean
@@ -17,7 +16,7 @@ from ienami.sources.raw import read_raw
 from ienami.sources.volume import Volume
 from ienami.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.deliveries import gml, plane_prj, shapefile, source_files
+from tests.deliveries import gml, plane_prj, project, read_deliveries, shapefile, source_files
 from tests.support import assert_same_rows, column_by, read_rows, specified, write_tables
 
 TRIANGLE = [(139.0, 35.0), (139.5, 35.0), (139.0, 35.25), (139.0, 35.0)]
@@ -134,25 +133,6 @@ def test_shapefile_records_come_back_as_written(spark, tmp_path):
     assert reported(spark, tmp_path / "out", "bz_geo_shapefiles_unreadable") == set(damaged)
 
 
-def project(lat, lng, lat0, lng0, scale):
-    """Transverse Mercator by its definition: the meridian arc, continued to complex isometric latitudes."""
-    flattening = 1 / 298.257222101
-    e = math.sqrt(flattening * (2 - flattening))
-
-    def arc(phi):
-        nodes, weights = np.polynomial.legendre.leggauss(40)
-        return 6378137 * (1 - e * e) * phi / 2 * np.sum(
-            weights * (1 - (e * np.sin(phi * (nodes + 1) / 2)) ** 2) ** -1.5
-        )
-
-    phi = complex(math.radians(lat))
-    isometric = np.arctanh(np.sin(phi)) - e * np.arctanh(e * np.sin(phi)) + 1j * math.radians(lng - lng0)
-    for _ in range(20):
-        phi = np.arcsin(np.tanh(isometric + e * np.arctanh(e * np.sin(phi))))
-    position = scale * (arc(phi) - arc(math.radians(lat0)))
-    return position.imag, position.real
-
-
 @pytest.mark.parametrize("zone", [(36.0, 139 + 5 / 6, 0.9999, 0, 0), (0.0, 135.0, 0.9996, 500_000, -1000)])
 def test_plane_coordinates_return_to_their_degrees_within_a_millimetre(spark, tmp_path, zone):
     lat0, lng0, scale, easting, northing = zone
@@ -177,6 +157,25 @@ def test_gml_zones_with_holes_and_without_geometry(spark, tmp_path):
     assert reported(spark, tmp_path / "out", "bz_geo_gml_unreadable") == {"geo/b2/flood_13.gml"}
 
 
+@pytest.mark.parametrize("job, suffix", [(files.ingest_shapefiles, ".zip"), (files.ingest_gml, ".gml")])
+def test_all_delivered_records_are_read(spark, medium_dir, job, suffix):
+    expected = [dict(record) for record in read_deliveries(medium_dir) if record["file_path"].endswith(suffix)]
+    for record in expected:
+        rings = record.pop("rings")
+        record |= {"n_rings": len(rings), "n_vertices": sum(map(len, rings))}
+    assert_same_rows(job(spark, medium_dir), expected)
+
+
+def test_all_delivered_vertices_are_reprojected(spark, medium_dir):
+    shapes = [record for record in read_deliveries(medium_dir) if record["file_path"].endswith(".zip")]
+    rings = {(record["file_path"], record["record_no"]): record["rings"] for record in shapes}
+    found = files.reproject_deliveries(spark, medium_dir).collect()
+    assert len(found) == sum(len(ring) for polygon in rings.values() for ring in polygon)
+    for row in found:
+        expected = rings[row.file_path, row.record_no][row.ring_no][row.vertex_no]
+        assert {"lng": row.lng, "lat": row.lat} == pytest.approx(expected, abs=1e-8)
+
+
 def test_towns_survive_their_csv_files(spark, rough_dir):
     assert_same_rows(files.ingest_address_reference(spark, rough_dir), brute_force.towns(rough_dir).values())
 

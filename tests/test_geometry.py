@@ -125,6 +125,14 @@ def test_copies_of_one_shape_and_a_long_chain_each_form_a_district(spark, tmp_pa
     ]
 
 
+def test_copies_of_a_zone_do_not_multiply_the_work_of_rating(spark, tmp_path):
+    copies = zones("flood", [[box(139, 35, 140, 36)]] * 30_000)
+    copies[777] |= {"class_code": 4, "class_name": "deepest"}
+    data_dir = write_tables(tmp_path, zone_polygons=copies, raw_properties=[{"property_id": n} for n in range(30_000)])
+    depths = properties.property_hazards(spark, data_dir).groupBy("flood_depth_class").count()
+    assert list(map(tuple, depths.collect())) == [("deepest", 30_000)]
+
+
 def test_components_of_a_random_graph(spark, at_either_size):
     chance = random.Random(2)
     links = [(chance.randrange(-300, 300), chance.randrange(-300, 300)) for _ in range(350)]

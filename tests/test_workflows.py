@@ -20,10 +20,10 @@ from ienami.workflows.dashboards import DashboardViews, dashboard_views_refresh
 from ienami.workflows.enrichment import enrichment_run
 from ienami.workflows.geo import geo_layers_run
 from ienami.workflows.governance import governed_publish_run, read_published
-from ienami.workflows.hazard_map import hazard_map_update
+from ienami.workflows.hazard_map import RATING, hazard_map_update
 from ienami.workflows.structured import structured_medallion_run
 from tests import brute_force
-from tests.deliveries import gml, shapefile, source_files
+from tests.deliveries import gml, read_deliveries, shapefile, source_files
 from tests.support import NOON, assert_same_rows, box, column_by, read_rows, rows_of, specified, write_tables
 
 
@@ -173,6 +173,29 @@ def test_deliveries_move_add_and_outrank_zones_and_count_once(spark, tmp_path):
     assert column_by(stored, "property_id", "flood_rank") == {130: None, 131: 3, 132: 1, 133: None, 134: None}
 
 
+def test_rating_only_the_touched_properties_equals_rating_all_again(spark, rough_dir, tmp_path):
+    delivered = write_tables(tmp_path / "delivered", zone_polygons=read_deliveries(rough_dir))
+    usable = {row["polygon_id"] for row in specified("silver_polygons", delivered)}
+    polygons = {row["polygon_id"]: row for row in read_rows(rough_dir, "zone_polygons")}
+    polygons |= {row["polygon_id"]: row for row in read_deliveries(rough_dir) if row["polygon_id"] in usable}
+    homes = read_rows(rough_dir, "raw_properties")
+    merged = write_tables(tmp_path / "merged", zone_polygons=polygons.values(), raw_properties=homes)
+
+    before = {row["property_id"]: row for row in specified("property_hazards", rough_dir)}
+    expected = [
+        {
+            "property_id": new["property_id"],
+            **{f"old_{n}": old[n] for n in RATING},
+            **{f"new_{n}": new[n] for n in RATING},
+        }
+        for new in specified("property_hazards", merged)
+        for old in [before[new["property_id"]]]
+        if any(old[name] != new[name] for name in RATING)
+    ]
+    assert expected
+    assert_same_rows(hazard_map_update(spark, rough_dir), expected)
+
+
 def test_each_role_sees_positions_at_its_own_precision(spark, rough_dir):
     homes = {row["property_id"]: (row["lat"], row["lng"]) for row in specified("silver_properties", rough_dir)}
     cells = [row for row in specified("property_cells", rough_dir) if row["cell_level"] == 8]
