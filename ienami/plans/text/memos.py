@@ -1,22 +1,11 @@
 """Reading inquiry memos and the transcripts of customer talks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ienami.datasets import Datasets
-from ienami.functions import masks
-from ienami.functions.text import has_content, nfkc, strip
-from ienami.models import talks, topics
-from ienami.operators.frames import union_all
-from ienami.operators.joins import balanced_join
-from ienami.operators.ranking import top_per_group
-from ienami.sources.folders import materialize
+from ienami.models import briefings, talks, topics
 from ienami.sources.warehouse import Warehouse
 
-# Wordings that mark a sentence as a customer's wish or concern. A sentence with both counts as a concern.
-CONCERN_CUES = ("気にされ", "気になる", "心配", "不安", "懸念", "質問", "相談", "どうなりますか", "大丈夫")
-WISH_CUES = ("希望", "ほしい", "欲しい", "したい", "重視", "決め手", "探して")
-
 
 def classify_memo_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every memo a topic learned from the hand-labelled ones, and store the accuracy on held-out memos."""
@@ -49,57 +38,6 @@ def inquiries_enriched(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def summarize_customer_talks(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Brief an agent on each customer: how often they have talked, and their main wishes and concerns.
-
-    The summary quotes rather than paraphrases. Of the sentences in all memos and transcripts that voice a wish or a
-    concern, it keeps those said most often, then most recently, with contact details removed.
-    """
+    """Brief an agent on each customer: how often they have talked, and their main wishes and concerns."""
     data = Datasets(spark, data_dir)
-    inquiries = data.inquiries.where(F.col("customer_id").isNotNull())
-    context = ["customer_id", "inquiry_date"]
-    recorded = balanced_join(
-        data.recordings, inquiries.select("inquiry_id", *context), ["inquiry_id"], spread_by=["file_path"]
-    )
-    texts = union_all(
-        rows.where(has_content(F.col(column))).select(
-            *context, F.lit(column).alias("source"), F.col(column).alias("text")
-        )
-        for rows, column in ((inquiries, "memo"), (recorded, "transcript"))
-    )
-    said = materialize(texts.withColumn("text", masks.without_phones(masks.without_emails(nfkc(F.col("text"))))))
-
-    sentence = F.col("sentence")
-    kind = F.when(sentence.rlike("|".join(CONCERN_CUES)), "concerns").when(
-        sentence.rlike("|".join(WISH_CUES)), "wishes"
-    )
-    statements = (
-        said.withColumn("sentence", F.explode(F.split("text", "[。!?\n]")))
-        .where(kind.isNotNull())
-        .groupBy("customer_id", kind.alias("kind"), strip(sentence).alias("sentence"))
-        .agg(F.count("*").alias("n_mentions"), F.max("inquiry_date").alias("last_said"))
-    )
-    leading = top_per_group(
-        statements, ["customer_id", "kind"], [F.desc("n_mentions"), F.desc("last_said"), sentence], top, "place"
-    )
-
-    def quotes(of_kind: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("kind") == of_kind, F.struct("place", sentence))))["sentence"]
-
-    def paragraph(title: str, column: str) -> Column:
-        return F.when(F.size(column) > 0, F.concat(F.lit(f"{title}: "), F.array_join(column, "。"), F.lit("。")))
-
-    kinds = ("wishes", "concerns")
-    return (
-        said.groupBy("customer_id")
-        .agg(
-            F.count_if(F.col("source") == "memo").alias("n_memos"),
-            F.count_if(F.col("source") == "transcript").alias("n_transcripts"),
-            F.min("inquiry_date").alias("first_talk_date"),
-            F.max("inquiry_date").alias("last_talk_date"),
-        )
-        .join(leading.groupBy("customer_id").agg(*(quotes(name).alias(name) for name in kinds)), "customer_id", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in kinds})
-        .withColumn(
-            "summary", F.nullif(F.concat_ws("\n", paragraph("希望", "wishes"), paragraph("懸念", "concerns")), F.lit(""))
-        )
-    )
+    return briefings.customer_briefings(data.inquiries, data.recordings, top)
