@@ -6,7 +6,8 @@ tiles that its box touches, at a level that suits its own size. Nothing is misse
 matches at any density, and a river of thousands of vertices costs a point only the few chains beside it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from ienami.sources.folders import materialize
 EDGES_PER_CHAIN = 48
 _MAX_TILES_ALONG = 8
 
+_Pairing = Callable[[DataFrame, DataFrame, Sequence[str], Column], DataFrame]
+
 
 class _Edge(NamedTuple):
     """The columns that hold both ends of an edge."""
@@ -75,45 +78,60 @@ class PolygonIndex:
         A point is inside if a ray due east crosses an odd number of edges over all rings. An edge includes only its
         southern end, and one through the point is not crossed, so a border belongs to one of two neighbours.
         """
-        lat, lng = F.col("lat"), F.col("lng")
-        probes = tiles.with_tiles_at(points.select(*carried, lat, lng), self._levels).drop("level")
-        # Rays reach a chain from as far west as its ring extends. From beyond, they cross the ring an even number.
-        shadows = tiles.with_covering_tiles(self._chains.withColumn("min_lng", F.col("ring_west")))
-        in_shadow = _boxes_touch([lng, lat, lng, lat], [F.col(side) for side in BOX])
-        candidates, edge = _edges(balanced_join(probes, shadows, ["tile"], spread_by=carried, where=in_shadow))
-        return (
-            candidates.where(edge.passes_east_of(lng, lat))
-            .groupBy(*carried, *self.columns)
-            .count()
-            .where(F.col("count") % 2 == 1)
-            .drop("count")
-        )
+        return self._around(points, carried, "", _in_same_tile)
 
     def intersecting(self, other: "PolygonIndex") -> DataFrame:
         """One row per pair of polygons that share a point, with `left_` columns from here and `right_` from there."""
         ways = [
-            self._meeting(other, "left_", "right_", F.lit(True)),
-            other._meeting(self, "right_", "left_", F.col("right_level") > F.col("level")),
-            self._lying_in(other, "left_", "right_"),
-            other._lying_in(self, "right_", "left_"),
+            self._meeting(other, "left_", "right_", _in_same_tile, F.lit(True)),
+            other._meeting(self, "right_", "left_", _in_same_tile, F.col("right_level") > F.col("level")),
+            self._lying_in(other, "left_", "right_", _in_same_tile),
+            other._lying_in(self, "right_", "left_", _in_same_tile),
         ]
         return union_all(ways).distinct()
 
-    def touching(self) -> DataFrame:
-        """The pairs `left_`, `right_` of these polygons that share a point, each in at least one order."""
+    def touching(self, differing_in: str | None = None) -> DataFrame:
+        """The pairs `left_`, `right_` of these polygons that share a point, each in at least one order.
+
+        Polygons that agree in the attribute `differing_in` are not even considered as pairs.
+        """
+        pair = partial(_in_same_tile_but_other_group, differing_in) if differing_in else _in_same_tile
         left, right = F.col(f"left_{self.id_column}"), F.col(f"right_{self.id_column}")
         once = F.when(F.col("left_level") == F.col("level"), left < right).otherwise(left != right)
-        ways = [self._meeting(self, "left_", "right_", once), self._lying_in(self, "left_", "right_")]
+        ways = [self._meeting(self, "left_", "right_", pair, once), self._lying_in(self, "left_", "right_", pair)]
         return union_all(ways).where(left != right).distinct()
 
-    def _lying_in(self, hosts: "PolygonIndex", mine: str, theirs: str) -> DataFrame:
+    def hubs(self, crowd: int) -> DataFrame:
+        """The id of the polygon that covers most of each tile with more than `crowd` chains."""
+        west, south, east, north = map(F.col, BOX)
+        largest = F.max_by(self.id_column, F.struct((east - west) * (north - south), self.id_column))
+        per_tile = tiles.with_covering_tiles(self._chains).groupBy("tile")
+        counted = per_tile.agg(F.count("*").alias("n_chains"), largest.alias(self.id_column))
+        return counted.where(F.col("n_chains") > crowd).select(self.id_column)
+
+    def _around(self, points: DataFrame, carried: Sequence[str], prefix: str, pair: _Pairing) -> DataFrame:
+        lat, lng = F.col("lat"), F.col("lng")
+        probes = tiles.with_tiles_at(points.select(*carried, lat, lng), self._levels).drop("level")
+        # Rays reach a chain from as far west as its ring extends. From beyond, they cross the ring an even number.
+        shadows = tiles.with_covering_tiles(self._chains.withColumn("min_lng", F.col("ring_west")))
+        in_shadow = _boxes_touch([lng, lat, lng, lat], [F.col(prefix + side) for side in BOX])
+        candidates, edge = _edges(pair(probes, prefixed(shadows, prefix, keep=["tile"]), carried, in_shadow), prefix)
+        return (
+            candidates.where(edge.passes_east_of(lng, lat))
+            .groupBy(*carried, *(prefix + name for name in self.columns))
+            .count()
+            .where(F.col("count") % 2 == 1)
+            .drop("count")
+        )
+
+    def _lying_in(self, hosts: "PolygonIndex", mine: str, theirs: str, pair: _Pairing) -> DataFrame:
         """A ring that meets no edge of a polygon lies wholly inside or outside it, so one vertex decides."""
         carried = [*(mine + name for name in self.columns), mine + "ring_no"]
         first_chains = prefixed(self._chains.where(F.col("start") == 0), mine)
         vertices = first_chains.withColumns({"lat": F.col(mine + "ys")[0], "lng": F.col(mine + "xs")[0]})
-        return prefixed(hosts.containing(vertices, carried), theirs, keep=carried).drop(mine + "ring_no")
+        return hosts._around(vertices, carried, theirs, pair).drop(mine + "ring_no")
 
-    def _meeting(self, hosts: "PolygonIndex", mine: str, theirs: str, wanted: Column) -> DataFrame:
+    def _meeting(self, hosts: "PolygonIndex", mine: str, theirs: str, pair: _Pairing, wanted: Column) -> DataFrame:
         """Pairs whose edges meet. Each chain here visits the tiles of those of `hosts` that are at least as coarse."""
         visitors = (
             self._chains.select(*BOX, *(F.col(name).alias(mine + name) for name in self._chains.columns))
@@ -124,19 +142,28 @@ class PolygonIndex:
         my_box, their_box = ([F.col(prefix + side) for side in BOX] for prefix in (mine, theirs))
         # Two chains can share several tiles; only the tile with the corner of their common box tests them.
         corner = tiles.tile_of(F.greatest(my_box[1], their_box[1]), F.greatest(my_box[0], their_box[0]), F.col("level"))
-        pairs = balanced_join(
-            tiles.with_covering_tiles(visitors).drop(*BOX),
-            residents,
-            ["tile"],
-            spread_by=[mine + self.id_column, mine + "start"],
-            where=wanted & _boxes_touch(my_box, their_box) & (corner == F.col("tile")),
-        )
-        pairs, a = _edges(pairs, mine)
+        is_candidate = wanted & _boxes_touch(my_box, their_box) & (corner == F.col("tile"))
+        chain_id = [mine + self.id_column, mine + "start"]
+        pairs, a = _edges(pair(tiles.with_covering_tiles(visitors).drop(*BOX), residents, chain_id, is_candidate), mine)
         pairs, b = _edges(pairs.where(_boxes_touch(a.box(), their_box)), theirs)
         met = pairs.where(_boxes_touch(a.box(), b.box()) & a.separates(b) & b.separates(a))
         return met.select(*(mine + name for name in self.columns), *(theirs + name for name in hosts.columns))
 
 
+def _in_same_tile(left: DataFrame, right: DataFrame, left_id: Sequence[str], where: Column) -> DataFrame:
+    return balanced_join(left, right, ["tile"], spread_by=left_id, where=where)
+
+
+def _in_same_tile_but_other_group(
+    attribute: str, left: DataFrame, right: DataFrame, left_id: Sequence[str], where: Column
+) -> DataFrame:
+    """Each left row first picks the other groups of its tile and then meets only their members."""
+    key = ["tile", f"right_{attribute}"]
+    is_other = F.col(f"left_{attribute}") != F.col(f"right_{attribute}")
+    addressed = _in_same_tile(left, right.select(*key).distinct(), left_id, is_other)
+    return balanced_join(addressed, right, key, spread_by=left_id, where=where)
+
+
 def _chains(polygons: DataFrame, columns: Sequence[str]) -> DataFrame:
     start = F.col("start")
     width, height = F.col("max_lng") - F.col("ring_west"), F.col("max_lat") - F.col("min_lat")

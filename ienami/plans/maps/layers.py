@@ -7,13 +7,12 @@ from ienami.config import CURRENT_YEAR, GREATEST_FLOOD
 from ienami.datasets import Datasets
 from ienami.functions.hexgrid import CELL, WIDE
 from ienami.models import maps
-from ienami.operators.components import connected_components
 from ienami.operators.frames import union_all
 from ienami.operators.joins import balanced_join, spread
+from ienami.operators.polygon_groups import with_component
 from ienami.operators.polygon_joins import PolygonIndex
 from ienami.operators.quality import failing
 from ienami.session import concurrently
-from ienami.sources.folders import materialize
 from ienami.sources.raw import read_raw
 from ienami.sources.warehouse import Warehouse
 
@@ -119,33 +118,14 @@ def zoning_hazard_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flood_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the fragments of the flood map into districts: all that are connected through touching polygons.
-
-    Copies of one shape under different ids take part as one, or they would all have to be paired.
-    """
+    """Merge the fragments of the flood map into districts: all that are connected through touching polygons."""
     zones = Datasets(spark, data_dir).zones
     flooded = zones.where((F.col("layer") == "flood") & (F.col("scenario") == GREATEST_FLOOD))
-    fragments = materialize(
-        flooded.select("polygon_id", "class_code", "rings", F.md5(F.to_json("rings")).alias("shape"))
-    )
-    shapes = fragments.groupBy("shape").agg(
-        F.min("polygon_id").alias("node"),
+    fragments = with_component(flooded.select("polygon_id", "class_code", "rings"), "polygon_id")
+    districts = fragments.groupBy("component").agg(
+        F.min("polygon_id").alias("district_id"),
         F.count("*").alias("n_polygons"),
         F.max("class_code").alias("deepest_rank"),
-        F.any_value("rings").alias("rings"),
-    )
-    links = PolygonIndex(shapes, "node").touching().toDF("a", "b")
-    labelled = materialize(
-        shapes.drop("rings")
-        .join(connected_components(links), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    districts = labelled.groupBy("component").agg(
-        F.min("node").alias("district_id"),
-        F.sum("n_polygons").alias("n_polygons"),
-        F.max("deepest_rank").alias("deepest_rank"),
-    )
-    members = balanced_join(fragments, labelled.select("shape", "component"), ["shape"], spread_by=["polygon_id"])
-    return balanced_join(members, districts, ["component"], spread_by=["polygon_id"]).select(
-        "polygon_id", "district_id", "n_polygons", "deepest_rank"
     )
+    members = fragments.select("polygon_id", "component")
+    return balanced_join(members, districts, ["component"], spread_by=["polygon_id"]).drop("component")

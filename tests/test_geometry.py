@@ -125,6 +125,14 @@ def test_copies_of_one_shape_and_a_long_chain_each_form_a_district(spark, tmp_pa
     ]
 
 
+def test_a_pile_of_different_shapes_is_connected_without_pairing_them_all(spark, tmp_path):
+    chance = random.Random(6)
+    pile = [[star(chance, chance.gauss(139, 1e-4), chance.gauss(35, 1e-4), 0.01, 8)] for _ in range(30_000)]
+    tail = [[box(139, 35, 139.02, 35.001)], [box(139.02, 35, 139.03, 35.001)], [box(139.04, 35, 139.05, 35.001)]]
+    districts = layers.flood_districts(spark, write_tables(tmp_path, zone_polygons=zones("flood", pile + tail)))
+    assert sorted(map(tuple, districts.groupBy("district_id").count().collect())) == [(0, 30_002), (30_002, 1)]
+
+
 def test_copies_of_a_zone_do_not_multiply_the_work_of_rating(spark, tmp_path):
     copies = zones("flood", [[box(139, 35, 140, 36)]] * 30_000)
     copies[777] |= {"class_code": 4, "class_name": "deepest"}
