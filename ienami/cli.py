@@ -45,8 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser, known = _parser(), jobs()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in known.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in known.items()))
         return
 
     if arguments.job not in known:

@@ -44,54 +44,67 @@ class Datasets:
 
     @cached_property
     def offices(self) -> DataFrame:
+        """One row per current office."""
         return self.silver(OFFICES)
 
     @cached_property
     def properties(self) -> DataFrame:
+        """One row per current, valid property."""
         return self.silver(PROPERTIES)
 
     @cached_property
     def customers(self) -> DataFrame:
+        """One row per current customer."""
         return self.silver(CUSTOMERS)
 
     @cached_property
     def market_index(self) -> DataFrame:
+        """The latest market indicators per month, municipality and property type."""
         return self.silver(MARKET_INDEX)
 
     @cached_property
     def inquiries(self) -> DataFrame:
+        """Each inquiry in its current state."""
         return self.silver(INQUIRIES)
 
     @cached_property
     def contracts(self) -> DataFrame:
+        """Each closed sale as last corrected."""
         return self.silver(CONTRACTS)
 
     @cached_property
     def zones(self) -> DataFrame:
+        """One row per usable zoning or hazard polygon."""
         return self._zones(maps.zones)
 
     @cached_property
     def land_prices(self) -> DataFrame:
+        """The official land price points of all years."""
         return self._stored_or("sl_geo_landprice", lambda: maps.land_prices(self.raw("land_prices")))
 
     @cached_property
     def stations(self) -> DataFrame:
+        """The stations of the target prefectures."""
         return self._stored_or("sl_geo_stations", lambda: maps.stations(self.raw("map_places")))
 
     @cached_property
     def admin_pieces(self) -> DataFrame:
+        """The polygons that municipalities are made of."""
         return maps.admin_pieces(self._stored_or("bz_geo_admin", lambda: self.raw("area_polygons")))
 
     @cached_property
     def admin_areas(self) -> DataFrame:
+        """One row per municipality, with its representative point."""
         return self._stored_or("sl_geo_admin", lambda: maps.admin_areas(self.admin_pieces))
 
     @cached_property
     def mesh_cells(self) -> DataFrame:
+        """Population forecasts per mesh shape, hexagon and year."""
         return self._stored_or("sl_geo_pop_mesh", lambda: maps.mesh_cells(self.raw("area_polygons")))
 
     @cached_property
     def facilities(self) -> DataFrame:
+        """One row per crowd-sourced shop or school."""
         def decode() -> DataFrame:
             return maps.facilities(materialize(geojson.features(geojson.decode(self.raw("source_files")))))
 
@@ -99,32 +112,38 @@ class Datasets:
 
     @cached_property
     def ratings(self) -> DataFrame:
+        """Zoning and hazards by `property_id`. A property outside all zones may have no row."""
         return self._stored_or(
             "sl_property_geo_enriched", lambda: locations.ratings(self.properties, self._zones(maps.usable_zones))
         )
 
     @cached_property
     def rated_properties(self) -> DataFrame:
+        """Every property with its zoning and hazards."""
         return locations.with_ratings(self.properties, self.ratings)
 
     @cached_property
     def coarse_positions(self) -> DataFrame:
+        """Each property's exact position beside those that analysts and viewers see."""
         return locations.coarse_positions(self.properties, self.admin_pieces, self.admin_areas)
 
     @cached_property
     def customer_segments(self) -> DataFrame:
+        """The recency and money segment of each buying customer."""
         return self._stored_or(
             "gd_customer_rm_segment", lambda: gold.customer_rm_segment(self.customers, self.inquiries, self.contracts)
         )
 
     @cached_property
     def recordings(self) -> DataFrame:
+        """One row per recorded talk, with its transcript."""
         return self._stored_or(
             "bz_audio_transcripts", lambda: talks.recordings(self.raw("source_files"), self.raw("doc_texts"))
         )
 
     @cached_property
     def documents(self) -> DataFrame:
+        """The latest edition of each PDF, parsed into sections."""
         stored = self.warehouse["bz_doc_parsed"]
         if stored.version:
             return documents.from_variant(stored.read())
@@ -132,6 +151,7 @@ class Datasets:
 
     @cached_property
     def chunks(self) -> DataFrame:
+        """The searchable pieces of the documents."""
         return self._stored_or("sl_doc_chunks", lambda: documents.chunks(self.documents))
 
     def sales(self, *property_columns: str) -> DataFrame:

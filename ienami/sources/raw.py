@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ienami.sources.fetched import read_folder
+from ienami.sources.folders import Folder
+
 _RINGS = "array<array<struct<lng: double, lat: double>>>"
 
 SCHEMAS = {
@@ -51,8 +54,14 @@ SCHEMAS = {
 
 
 def read_raw(spark: SparkSession, data_dir: str | os.PathLike, table: str) -> DataFrame:
-    """The Parquet file or folder `<data_dir>/<table>.parquet`."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{os.fspath(data_dir)}/{table}.parquet")
+    """The Parquet file or folder `<data_dir>/<table>.parquet`.
+
+    In place of the table of source files there may be real files below `<data_dir>/files`, as in a staged volume.
+    """
+    folder = Folder(spark, data_dir)
+    if table == "source_files" and f"{table}.parquet" not in folder.names():
+        return read_folder(spark, (folder / "files").path)
+    return spark.read.schema(SCHEMAS[table]).parquet((folder / f"{table}.parquet").path)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 
 from ienami.plans.loading import files
-from ienami.sources import fetched, trades
 from ienami.sources.raw import read_raw
 from ienami.sources.volume import Volume
 from ienami.sources.warehouse import Warehouse
@@ -69,7 +68,7 @@ def test_trades_from_the_table_and_from_a_staged_folder(spark, medium_dir, tmp_p
     assert_same_rows(files.ingest_trade_prices(spark, medium_dir), expected)
 
     Volume(spark, tmp_path).stage(read_raw(spark, medium_dir, "source_files"))
-    from_folder = trades.trades(trades.decode(fetched.read_folder(spark, tmp_path / "files")))
+    from_folder = files.ingest_trade_prices(spark, str(tmp_path))
     assert_same_rows(from_folder, [row | {"file_path": row["file_path"].removesuffix(".gz")} for row in expected])
 
 

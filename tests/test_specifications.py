@@ -1,9 +1,12 @@
 """Every job that has a SQL statement returns what the statement says, and every job survives having no input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ienami import specifications
 from ienami.cli import jobs
+from ienami.sources.folders import materialize
 from tests.support import assert_same_rows, specified, write_tables
 
 JOBS = jobs()
@@ -25,9 +28,26 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """The outcomes of the jobs of the selected tests that use a fixture. Small jobs mostly wait, so they overlap."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda job: materialize(job(spark, data_dir)), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_rough_tables(request, spark, rough_dir):
+    return run_selected_jobs(request, spark, rough_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    return run_selected_jobs(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
+
+
 @pytest.mark.parametrize("name", SPECIFIED_JOBS)
-def test_job_returns_what_its_statement_says(spark, rough_dir, name):
-    result, expected = JOBS[name](spark, rough_dir), specified(name, rough_dir)
+def test_job_returns_what_its_statement_says(on_rough_tables, rough_dir, name):
+    result, expected = on_rough_tables[name].result(), specified(name, rough_dir)
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
 
@@ -52,11 +72,6 @@ def test_paths_for_large_inputs_give_the_same_rows(spark, rough_dir, as_if_large
     assert_same_rows(JOBS[name](spark, rough_dir), specified(name, rough_dir))
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {"load_landing_zone"}))
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_runs_on_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result().count() == ROWS_WITHOUT_INPUT.get(name, 0)
