@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ienami.operators.joins import input_bytes, is_small
 from ienami.operators.ranking import latest_per_key
+from ienami.sources.folders import materialize
 from ienami.sources.warehouse import SIGN, Table
 
+# A second look at a batch pays off once the table is this many times its size.
+PRUNE_FROM_RATIO = 5
+
 
 def signed_rows(pairs: DataFrame, key: Sequence[str], new: Column, old: Column) -> DataFrame:
     """Turn two structs per key into changes: `new` is added and `old` taken back, each unless it is null."""
@@ -32,7 +37,7 @@ def upsert(
 
     values = [field for field in rows.schema if field.name not in key]
     old_values = (F.lit(None).cast(f.dataType).alias(f.name) if f.name in bulky else F.col(f.name) for f in values)
-    stored = table.read().select(*key, F.struct(*old_values).alias("_old"))
+    stored = _within_reach(table.read(), rows, key).select(*key, F.struct(*old_values).alias("_old"))
     old = F.col("_old")
     is_newer = old.isNull() | (F.struct(*version) > F.struct(*(old[column].alias(column) for column in version)))
     winners = newest.join(stored, list(key), "left").where(is_newer)
@@ -40,6 +45,19 @@ def upsert(
     table.amend(changes.select(*rows.columns, SIGN), key)
 
 
+def _within_reach(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep a large table out of the shuffle as far as a batch allows.
+
+    The batch's range of keys lets Parquet skip the files of older history, and its keys filter the rest in place if
+    they are few enough to broadcast.
+    """
+    if input_bytes(stored) < PRUNE_FROM_RATIO * input_bytes(rows) or is_small(stored):
+        return stored
+    keys = materialize(rows.select(*key))
+    in_range = stored.where(F.col(key[0]).between(*keys.agg(F.min(key[0]), F.max(key[0])).first()))
+    return in_range.join(F.broadcast(keys.distinct()), list(key), "left_semi") if is_small(keys) else in_range
+
+
 def difference(before: DataFrame, after: DataFrame) -> DataFrame:
     """Signed rows that turn one set of distinct rows into another; rows in both are left out."""
     both = before.withColumn(SIGN, F.lit(-1)).unionByName(after.withColumn(SIGN, F.lit(1)))

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from ienami.operators import blocks, components, joins, polygon_groups, proximity, vectors
+from ienami.operators import blocks, components, joins, polygon_groups, proximity, upsert, vectors
 from ienami.session import build_session
 from tests.rough_tables import write_rough_tables
 
@@ -47,6 +47,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(vectors, "MAX_BROADCAST_QUERIES", 0)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 20)
     monkeypatch.setattr(polygon_groups, "PILE_SIZE", 4)
+    monkeypatch.setattr(upsert, "PRUNE_FROM_RATIO", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -85,7 +85,7 @@ def test_bronze_keeps_a_broken_line_once_and_silver_rejects_it(spark, tmp_path):
     assert column_by(warehouse["dq_offices"].read(), "rule_name", "n_failed") == {"id_present": 0, "line_ok": 1}
 
 
-def test_batches_in_any_order_give_the_table_and_totals_of_one_go(spark, monkeypatch):
+def test_batches_in_any_order_give_the_table_and_totals_of_one_go(spark, monkeypatch, at_either_size):
     monkeypatch.setattr(storage, "MAX_PARTS", 4)
     rows, warehouse = random_contracts(90), Warehouse(spark)
     totals = RunningTotals(warehouse, "totals", KPI, CONTRACTS.silver_table)
@@ -101,6 +101,13 @@ def test_batches_in_any_order_give_the_table_and_totals_of_one_go(spark, monkeyp
     assert warehouse[CONTRACTS.silver_table].superseded_folders()
 
 
+def test_a_batch_without_a_valid_row_changes_nothing(spark, at_either_size):
+    warehouse = Warehouse(spark)
+    for contract_id in (1, None):
+        merge_rows(warehouse, CONTRACTS, frame(spark, CONTRACTS, [{"contract_id": contract_id}]))
+    assert column_by(read_silver(warehouse, CONTRACTS), "contract_id", "settled_price") == {1: 4000}
+
+
 def test_a_correction_empties_its_old_group_and_rewrites_no_other(spark):
     warehouse = Warehouse(spark)
     totals = RunningTotals(warehouse, "totals", KPI, CONTRACTS.silver_table)
