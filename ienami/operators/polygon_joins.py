@@ -102,7 +102,7 @@ class PolygonIndex:
         return union_all(ways).where(left != right).distinct()
 
     def hubs(self, crowd: int) -> DataFrame:
-        """The id of the polygon that covers most of each tile with more than `crowd` chains."""
+        """For each tile with more than `crowd` chains, the id of the polygon that has the largest of them."""
         west, south, east, north = map(F.col, BOX)
         largest = F.max_by(self.id_column, F.struct((east - west) * (north - south), self.id_column))
         per_tile = tiles.with_covering_tiles(self._chains).groupBy("tile")

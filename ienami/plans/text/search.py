@@ -1,6 +1,7 @@
 """Finding passages by their wording or their meaning, and answering questions from them."""
 
 import math
+import unicodedata
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -32,7 +33,7 @@ def search_chunks(
     spark: SparkSession, data_dir: str, questions: Sequence[str] = STANDARD_QUESTIONS, top: int = 10
 ) -> DataFrame:
     """The chunks of each document kind that share the rarest character pairs with each question."""
-    asked = [list(dict.fromkeys(a + b for a, b in pairwise(question))) for question in questions]
+    asked = [sorted({a + b for a, b in pairwise(unicodedata.normalize("NFKC", question))}) for question in questions]
     flags = {term: f"has_{number}" for number, term in enumerate(sorted({term for terms in asked for term in terms}))}
     text = F.col("chunk_to_embed")
     marked = materialize(

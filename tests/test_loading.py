@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -154,6 +155,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark):
     assert (table.version, table.read().count()) == (1, 3)
 
 
+def test_tasks_that_die_after_writing_leave_no_doubles(spark):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor went away")
+
+    table = Warehouse(spark)["numbers"]
+    table.append(spark.range(100_000, numPartitions=2).mapInArrow(die_once, "id bigint"))
+    assert tuple(table.read().agg(F.count("id"), F.count_distinct("id")).first()) == (100_000, 100_000)
+
+
 def test_a_fatal_rule_is_named_when_it_fails(spark):
     with pytest.raises(RuleViolation, match="rule small failed for 2 rows"):
         require(spark.range(5), {"small": F.col("id") < 3, "present": F.col("id").isNotNull()})

@@ -172,6 +172,11 @@ def test_search_by_wording(spark, rough_dir):
     assert_same_rows(search.search_chunks(spark, rough_dir), expected)
 
 
+def test_a_question_in_half_width_characters_finds_its_chunk(spark, tmp_path):
+    data_dir = write_tables(tmp_path, doc_texts=[{"file_path": "pdf/a.pdf", "page_texts": ["題\nペット可\n■\n庭付き"]}])
+    assert column_by(search.search_chunks(spark, data_dir, ["ﾍﾟｯﾄ"]), "hit_rank", "chunk_id") == {1: "pdf/a.pdf#0#0"}
+
+
 def test_chunk_vectors_find_the_section_that_a_question_is_about(spark, medium_dir, tmp_path):
     headings = {chunk["chunk_id"]: chunk["heading"] for chunk in brute_force.chunks(medium_dir)}
     vectors = column_by(search.embed_chunks(spark, medium_dir, str(tmp_path)), "chunk_id", "embedding")
