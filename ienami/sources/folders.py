@@ -3,6 +3,8 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +95,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache this survives the loss of executors, and it gives the optimizer the true size of the result.
     """
-    spark = rows.sparkSession
-    path = Folder.scratch(spark, "step").path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, Folder.scratch(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the scratch folder made for the rows is given back when the block ends."""
+    folder = Folder.scratch(rows.sparkSession, "step")
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        folder._file_system.delete(folder._hadoop_path, True)
+
+
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
