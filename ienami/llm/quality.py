@@ -10,7 +10,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ienami.llm.linear import (
     FEATURE_PORTION_BYTES,
@@ -82,7 +82,11 @@ class QualityClassifier:
         A null text scores as an empty one, which has a feature of its own. Equal texts get equal scores, all rows
         and other columns stay, and a column already called `score` is replaced.
         """
-        return docs.withColumn("score", per_text(self._probabilities, "double", FEATURE_PORTION_BYTES))
+        return docs.withColumn("score", self.probability())
+
+    def probability(self) -> Column:
+        """The score of the column `text` as an expression, for use in a filter."""
+        return per_text(self._probabilities, "double", FEATURE_PORTION_BYTES)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
         margins = self.machine.margins(ngram_indicators(texts).of_features(self.features))

@@ -1,19 +1,44 @@
 """The operators applied to the corpus tables of a data folder, with production parameters and compact results."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ienami.llm.decontamination import find_contamination
+from ienami.llm.jaccard import near_duplicate_classes
+from ienami.llm.language_id import fit_language_identifier
+from ienami.llm.language_model import fit_trigram_model
+from ienami.llm.packing import pack_documents
 from ienami.llm.pii import find_personal_data
 from ienami.llm.quality import QualityClassifier, fit_quality_classifier
+from ienami.llm.semantic_dedup import find_similar_vectors
 from ienami.llm.sharding import interleave_into_shards
 from ienami.llm.tables import fold, on_all_cores, read_table
+from ienami.llm.toxicity import SEED_WORDS, fit_toxicity_chain
+from ienami.llm.vocabulary import count_vocabulary, encode_texts
 
 MIN_QUALITY = 0.3
 SHARDS = 40
 # What a stored record takes besides its text.
 RECORD_BYTES = 16
 BASE_KINDS = ("email", "ip", "card", "phone")
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, by way of the categories insult and contempt."""
+    docs, labels = read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir)
+    scored = fit_toxicity_chain(docs, labels, seed_words=SEED_WORDS).score(_texts(spark, data_dir))
+    by_category = (F.col("categories")[name].alias(f"{name}_score") for name in SEED_WORDS)
+    return scored.select("doc_id", "score", "toxic", *by_category, _held_out(0))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings whose cosine is at least 0.9, and keep one of each group."""
+    return find_similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +86,42 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(0), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
 
 
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of at least 0.9."""
+    return near_duplicate_classes(_texts(spark, data_dir), width=3, threshold=0.9)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its log10 probability under a trigram model of all documents outside fold 1."""
+    docs = _texts(spark, data_dir)
+    vocabulary = count_vocabulary(docs.where(~_held_out(1)))
+    encoded = encode_texts(docs, vocabulary)
+    model = fit_trigram_model(encoded.where(~_held_out(1)), vocabulary.frequencies)
+    train_tokens = F.lit(vocabulary.frequencies.total).cast("long").alias("train_tokens")
+    return model.score(encoded).select(
+        "doc_id", _held_out(1), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents packed into sequences of 2048 tokens. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
+    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(docs, tokenizer_file, end_id=END_ID, capacity=2048, word_by_word=True)
+
+
+def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences, and say where each piece lies."""
+    return training_pieces(_texts(spark, data_dir), tokenizer_dir).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document and of its spans, learning from those outside fold 0."""
+    identifier = fit_language_identifier(read_table(spark, data_dir, "documents").where(~_held_out(0)))
+    return identifier.label(_texts(spark, data_dir)).select("doc_id", _held_out(0), "lang_pred", "score", "spans")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every document the words and the items that it shares with the benchmark."""
     return find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
@@ -82,4 +143,4 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out(number: int) -> Column:
-    return (fold() == number).alias("held_out")
+    return fold().eqNullSafe(number).alias("held_out")

@@ -43,6 +43,11 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds(lengths), pa.int32()), values)
 
 
+def only_in_row(values: np.ndarray | pa.Array, row: int, n_rows: int) -> pa.Array:
+    """A column of lists that are empty but for one."""
+    return to_lists(values, np.where(np.arange(n_rows) == row % n_rows, len(values), 0))
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and lengths of an Arrow column of lists."""
     return np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_value_length(lists).fill_null(0), np.int64)

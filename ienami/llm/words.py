@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,15 +30,22 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
-def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in order, in even portions with about `max_bytes` of `text` at most."""
+def portions(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in even portions with about `max_bytes` in `column` at most."""
     for batch in batches:
-        edges = bounds(np.asarray(pc.binary_length(batch["text"])) + 1)
+        edges = bounds(np.asarray(pc.binary_length(batch[column])) + 1)
         cuts = np.unique(np.searchsorted(edges, np.linspace(0, edges[-1], -(-edges[-1] // max_bytes) + 1)))
         for start, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(start, end - start)
 
 
+def numbered(parts: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each portion with a number that no other portion of the stage has, as an address for replies."""
+    return enumerate(parts, TaskContext.get().partitionId() << 24)
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = PORTION_BYTES) -> Column:
     """A column that `function` computes from the column `text`, one portion at a time."""
 
