@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ienami.llm.ragged import from_lists, owners, runs, sums, to_lists
+from ienami.llm.ragged import from_lists, owners, sums, to_lists
 from ienami.llm.tables import draw
 from ienami.llm.words import per_text, whole_text
 from ienami.sources.folders import materialize
@@ -22,19 +22,19 @@ FEATURE_PORTION_BYTES = 1 << 20
 
 
 class Indicators(NamedTuple):
-    """A sparse matrix of ones: the features that each text has, out of `width` possible ones."""
+    """A sparse matrix: the features that each text has, out of `width` possible ones. A feature listed twice is 2."""
 
     features: np.ndarray
     lengths: np.ndarray
     width: int = 1 << FEATURE_BITS
 
     @classmethod
-    def of_hashes(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]], n_texts: int) -> "Indicators":
-        """From pairs of arrays that give a text and a 64-bit hash for every occurrence of a feature."""
+    def of_hashes(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]], n_texts: int, up_to: int = 1) -> "Indicators":
+        """From the text and the 64-bit hash of every occurrence of a feature, of which a text counts `up_to` each."""
         shift = np.uint64(64 - FEATURE_BITS)
         keys = np.concatenate([text << FEATURE_BITS | (hashes >> shift).view(np.int64) for text, hashes in parts])
         keys.sort()
-        keys, _ = runs(keys)
+        keys = np.append(keys[:up_to], keys[up_to:][keys[up_to:] != keys[:-up_to]])
         features = (keys & (1 << FEATURE_BITS) - 1).astype(np.int32)
         return cls(features, np.bincount(keys >> FEATURE_BITS, minlength=n_texts))
 
@@ -52,7 +52,7 @@ class Indicators(NamedTuple):
         return self._replace(features=features[kept], lengths=lengths, width=len(chosen))
 
     def frequencies(self) -> np.ndarray:
-        """The number of texts that have each feature."""
+        """How often each feature is listed."""
         counts = np.zeros(self.width, np.int32)
         np.add.at(counts, self.features, np.int32(1))
         return counts

@@ -25,7 +25,7 @@ from ienami.llm.linear import (
     labelled_sample,
     sigmoid,
 )
-from ienami.llm.ragged import from_binary, owners, to_binary
+from ienami.llm.ragged import from_binary, owners, runs, to_binary
 from ienami.llm.words import hash_strings, per_text, split_words
 
 # Common English words of abuse by category. They only sort training texts that are labelled toxic into categories.
@@ -33,7 +33,9 @@ SEED_WORDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
+# The first letters of a word stand in for its stem.
 STEM_LENGTHS = (4, 5, 6, 7)
+MAX_WORDS_PER_STEM = 4
 # A link uses at most so many features, and only those whose G statistic is beyond what chance gives among millions.
 MAX_FEATURES = 4096
 MIN_EVIDENCE = 15.0
@@ -124,19 +126,19 @@ def fit_links(rows: Indicators, memberships: np.ndarray, folds: int, penalty: fl
 
 
 def word_indicators(texts: pa.Array) -> Indicators:
-    """The lower-cased words of each text and their beginnings, which stand in for stems. ASCII signs part words."""
+    """The distinct lower-cased words of each text, and how many of them begin with each stem. ASCII signs part words."""
     without_signs = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8)
-    data, edges = from_binary(texts)
+    data, edges = from_binary(pc.utf8_lower(texts))
     words = split_words(to_binary(without_signs[data], edges).view(pa.string()))
-    text, lowered = owners(words.lengths), pc.utf8_lower(words.vocabulary)
-    parts = [(text, hash_strings(lowered)[words.numbers])]
-    letters = np.asarray(pc.utf8_length(lowered))[words.numbers]
+    word, text = np.divmod(runs(np.sort(words.numbers * len(texts) + owners(words.lengths)))[0], len(texts))
+    parts = [(text, hash_strings(words.vocabulary)[word])]
+    letters = np.asarray(pc.utf8_length(words.vocabulary))[word]
     for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(lowered, 0, length).dictionary_encode()
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
         hashes = ~hash_strings(stems.dictionary)[np.asarray(stems.indices)]
-        long_enough = np.flatnonzero(letters >= length)
-        parts.append((text[long_enough], hashes[words.numbers[long_enough]]))
-    return Indicators.of_hashes(parts, len(texts))
+        longer = np.flatnonzero(letters > length)
+        parts.append((text[longer], hashes[word[longer]]))
+    return Indicators.of_hashes(parts, len(texts), up_to=MAX_WORDS_PER_STEM)
 
 
 def _has_any(words: Sequence[str]) -> Column:
