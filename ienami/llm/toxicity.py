@@ -35,7 +35,7 @@ SEED_WORDS = {
 }
 # The first letters of a word stand in for its stem.
 STEM_LENGTHS = (4, 5, 6, 7)
-MAX_WORDS_PER_STEM = 4
+MAX_WORDS_PER_STEM = 32
 # A link uses at most so many features, and only those whose G statistic is beyond what chance gives among millions.
 MAX_FEATURES = 4096
 MIN_EVIDENCE = 15.0
@@ -94,7 +94,7 @@ def fit_toxicity_chain(
     *,
     seed_words: Mapping[str, Sequence[str]] | None = None,
     folds: int = 4,
-    penalty: float = 0.5,
+    penalty: float = 0.1,
     max_rows: int = SAMPLE_ROWS,
     max_bytes: int = SAMPLE_BYTES,
 ) -> ToxicityChain:
