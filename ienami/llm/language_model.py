@@ -27,13 +27,17 @@ from ienami.llm.ragged import bounds, only_in_row, owners, pack, runs, sums, unp
 from ienami.llm.tables import settle
 from ienami.llm.vocabulary import NUMBERS_PORTION_BYTES, Frequencies
 from ienami.llm.words import extend_hashes, numbered, portions
+from ienami.operators.joins import MAX_HOT_KEYS
 from ienami.sources.folders import Folder
 
 TOKENS_PER_SHARD = 1_000_000
+# A very frequent pair of words crowds its shard. From this many times the usual load, its counts are merged in parts.
+CROWDED_FROM = 4
 # A log10 probability is stored as the number of steps by which it lies above the floor.
 STEPS_PER_DECADE = 32
 FLOOR_DECADES = -32
 
+_COUNTS = "shard bigint, counted binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
 # One request of each portion also takes along, unopened, what is already known of the portion's documents.
 _REQUEST = f"shard bigint, portion bigint, runs binary, trigrams binary, roster array<struct<{_SCORES}>>"
@@ -66,33 +70,37 @@ class TrigramModel:
         """The URI of one shard."""
         return f"{self.folder}/shard-{shard:07d}.arrow"
 
+    def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many tokens of each portion of encoded texts fall to each shard."""
+        for portion in portions(batches, NUMBERS_PORTION_BYTES, "numbers"):
+            _, shard, lengths = self._route(self._trigrams(*unpack(portion["numbers"])))
+            yield pa.record_batch({"shard": shard, "n_tokens": lengths})
+
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The distinct trigrams of each portion of encoded texts with their counts, one row per shard."""
         for portion in portions(batches, NUMBERS_PORTION_BYTES, "numbers"):
             trigrams = self._trigrams(*unpack(portion["numbers"]))
-            _, leaf = self._nodes(trigrams)
-            example = np.empty(leaf.max() + 1, np.int64)
-            example[leaf] = np.arange(len(leaf))
-            counted = np.column_stack([trigrams[example], np.bincount(leaf)])
+            counted = self._merged(np.column_stack([trigrams, np.ones(len(trigrams), np.int64)]))
             order, shard, lengths = self._route(counted)
-            yield pa.record_batch({"shard": shard, "counted": pack(counted[order].ravel(), 4 * lengths)})
+            yield pa.record_batch({"shard": shard, "counted": pack(counted.take(order, 0).ravel(), 4 * lengths)})
 
-    def build_shard(self, shard: int, batches: Iterator[pa.RecordBatch]) -> int:
-        """Merge the counts of one shard as they come, write its trie, and return the number of its trigrams."""
-        counted, merged = np.empty((0, 4), np.int64), 0
+    def build(self, key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Merge the counts of a shard as they come and write its trie; of a salted part of it, pass them on."""
+        shard, salt = (part.as_py() for part in key)
+        counted, n_merged = np.empty((0, 4), np.int64), 0
         for portion in portions(batches, NUMBERS_PORTION_BYTES, "counted"):
             counted = np.concatenate([counted, unpack(portion["counted"])[0].reshape(-1, 4)])
-            if len(counted) > 2 * max(merged, TOKENS_PER_SHARD):
-                _, leaf = self._nodes(counted)
-                counts = np.bincount(leaf, counted[:, 3])
-                counted = counted[np.unique(leaf, return_index=True)[1]]
-                counted[:, 3], merged = counts, len(counts)
+            if len(counted) > 2 * max(n_merged, TOKENS_PER_SHARD):
+                n_merged = len(counted := self._merged(counted))
+        if salt is not None:
+            for part in np.array_split(self._merged(counted), len(counted) // TOKENS_PER_SHARD + 1):
+                yield pa.record_batch({"shard": [shard], "counted": pack(part.ravel(), np.array([part.size]))})
+            return
 
         nodes, leaf = self._nodes(counted)
         codes = self._smooth(nodes, np.bincount(leaf, counted[:, 3]))
         n_parents = [1, *(len(tokens) for _, tokens in nodes)]
         write_trie([Level.of(*level, *rest) for level, *rest in zip(nodes, codes, n_parents)], self.shard_file(shard))
-        return n_parents[-1]
 
     def look_up(self, levels: Sequence[Level], trigrams: np.ndarray) -> np.ndarray:
         """The code of the longest n-gram that the trie has for each token with its context."""
@@ -129,6 +137,12 @@ class TrigramModel:
             levels.append(np.divmod(keys, width))
         return levels, node
 
+    def _merged(self, counted: np.ndarray) -> np.ndarray:
+        """One row per distinct trigram, with the sum of its counts."""
+        ((_, tokens), (head, previous), (pair, earliest)), leaf = self._nodes(counted)
+        counts = np.bincount(leaf, counted[:, 3]).astype(np.int64)
+        return np.column_stack([tokens[head][pair], previous[pair], earliest, counts])
+
     def _smooth(self, nodes: list[tuple[np.ndarray, np.ndarray]], counts: np.ndarray) -> list[np.ndarray]:
         """The codes of each level. Single tokens need none, as their counts are known everywhere."""
         (_, tokens), (head, previous), (pair, earliest) = nodes
@@ -200,13 +214,22 @@ def fit_trigram_model(
     shards = max(-(-frequencies.total // TOKENS_PER_SHARD), spark.sparkContext.defaultParallelism)
     model = TrigramModel(Folder.scratch(spark, "trie").qualified, shards, frequencies, strength, growth)
 
-    def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"n_trigrams": [model.build_shard(key[0].as_py(), batches)]})
+    load = F.sum("n_tokens") / TOKENS_PER_SHARD
+    loads = encoded.select("numbers").mapInArrow(model.loads, "shard bigint, n_tokens bigint").groupBy("shard")
+    crowded = loads.agg(load.alias("load")).where(F.col("load") > CROWDED_FROM).orderBy(F.desc("load"), "shard")
 
     # Every shard gets a file, so that a missing one is an error and never taken for an empty one.
-    counts = encoded.select("numbers").mapInArrow(model.count, "shard bigint, counted binary")
     every_shard = spark.range(shards, numPartitions=1).withColumn("counted", F.lit(b""))
-    settle(counts.union(every_shard).groupBy("shard").applyInArrow(build, "n_trigrams bigint"))
+    counts = encoded.select("numbers").mapInArrow(model.count, _COUNTS).union(every_shard)
+    counts = counts.join(F.broadcast(settle(crowded.limit(MAX_HOT_KEYS))), "shard", "left")
+
+    def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return model.build(key, batches)
+
+    for salts in (F.ceil(F.sqrt("load")), F.lit(None)):
+        salted = counts.select("shard", "counted", F.pmod(F.xxhash64("counted"), salts).alias("salt"))
+        counts = salted.groupBy("shard", "salt").applyInArrow(build, _COUNTS)
+    settle(counts)
     return model
 
 

@@ -82,6 +82,7 @@ def test_the_probabilities_of_every_context_add_up_to_one():
 def test_scores_follow_the_formulas_however_vocabulary_and_trie_are_split(spark, monkeypatch):
     chance = random.Random(10)
     rows = [(number, prose(chance, number % 12, "a B c")) for number in range(1, 300)] + ODD_ROWS
+    rows += [(1000 + n, " ".join(f"w{chance.randrange(500)} hot pair" for _ in range(1000))) for n in range(20)]
     training = rows[::2]
     frames = [with_clashing_columns(documents(spark, each)) for each in (training, rows)]
     found, model = scores(*frames), PlainModel(text for _, text in training)
