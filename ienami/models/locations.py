@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ienami.config import CURRENT_YEAR, FLOOD_ZONE, GREATEST_FLOOD, NO_HAZARD, RED_ZONE, YELLOW_ZONE
+from ienami.functions import sphere
 from ienami.functions.business import is_positive
 from ienami.functions.hexgrid import CELL, FINE, MEDIUM, spread_to_disk, with_cell, with_centre
 from ienami.models.maps import ZONE_ATTRIBUTES
-from ienami.operators.joins import balanced_join
+from ienami.operators.joins import balanced_join, is_small
 from ienami.operators.polygon_joins import PolygonIndex
 from ienami.operators.proximity import nearest
 from ienami.operators.ranking import leaders_per_group, top_per_group
@@ -31,6 +32,8 @@ WALK_M_PER_MINUTE = 80
 LAND_PRICE_RADIUS_M = 2000.0
 LAND_PRICE_RINGS = 10
 LAND_PRICE_POINTS = 3
+# The homes of a cell that is offered more points than this are not joined to them all.
+MAX_POINTS_PER_CELL = 256
 
 _HOME = ["property_id", "lat", "lng"]
 _POINT_ORDER = ["survey", "landprice_id"]
@@ -57,7 +60,7 @@ def ratings(properties: DataFrame, zones: DataFrame) -> DataFrame:
         return F.min(F.when(layer == of_layer, F.struct(-gravity, "polygon_id", code, name))).alias(of_layer)
 
     counting = zones.where((layer == "zoning") | rated).withColumn("outline_hash", F.xxhash64("rings"))
-    contenders = top_per_group(counting, ["outline_hash", "layer", "rings"], [-gravity, "polygon_id"], 1)
+    contenders = _one_per_outline(counting, [-gravity, F.col("polygon_id")])
     winners = (
         zone_matches(properties, contenders)
         .groupBy("property_id")
@@ -81,6 +84,16 @@ def ratings(properties: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _one_per_outline(zones: DataFrame, order: list[Column]) -> DataFrame:
+    """Of a large layer, only the zones whose hash repeats have their geometry shuffled and compared."""
+    same = ["outline_hash", "layer"]
+    if is_small(zones):
+        return top_per_group(zones, [*same, "rings"], order, 1)
+    repeated = materialize(zones.groupBy(*same).count().where(F.col("count") > 1))
+    copies = top_per_group(zones.join(repeated, same, "left_semi"), [*same, "rings"], order, 1)
+    return zones.join(repeated, same, "left_anti").unionByName(copies)
+
+
 def with_ratings(properties: DataFrame, rated: DataFrame) -> DataFrame:
     """Add the `HAZARD_COLUMNS` to every property. One without a rating is free of hazards."""
     joined = properties.join(rated.select("property_id", *HAZARD_COLUMNS), "property_id", "left")
@@ -136,21 +149,21 @@ def land_price_estimates(properties: DataFrame, land_prices: DataFrame) -> DataF
     """
     homes = with_cell(properties.select(*_HOME, "assessment_price", "floor_area"), FINE)
     points = _current(land_prices)
-    reachable = materialize(_rings_to_search(homes.select(*CELL).distinct(), points.select(*CELL).distinct()))
-
-    scope = [*CELL, "ring"]
-    seekers = balanced_join(homes, reachable.select(*scope).distinct(), CELL, "left", spread_by=["property_id"])
+    reachable = _rings_to_search(homes.select(*CELL).distinct(), points.select(*CELL).distinct())
     offered = points.withColumnsRenamed({"cell_q": "from_q", "cell_r": "from_r"})
-    sites = balanced_join(offered, reachable, ["from_q", "from_r"], spread_by=_POINT_ORDER).drop("from_q", "from_r")
-    found = nearest(
-        seekers.fillna({"ring": 0}),
-        sites,
-        ["property_id", "ring"],
-        _POINT_ORDER,
-        LAND_PRICE_POINTS,
-        LAND_PRICE_RADIUS_M,
-        scope,
-    ).withColumn("ring", F.when(F.col("nearness").isNotNull(), F.col("ring")))
+    sites = materialize(
+        balanced_join(offered, reachable, ["from_q", "from_r"], spread_by=_POINT_ORDER).drop("from_q", "from_r")
+    )
+    crowded = sites.groupBy(*CELL).count().where(F.col("count") > MAX_POINTS_PER_CELL)
+    if crowded.isEmpty():
+        found = _nearest_by_join(homes, sites)
+    else:
+        crowded = materialize(crowded)
+
+        def part(how: str) -> list[DataFrame]:
+            return [balanced_join(rows, crowded, CELL, how, spread_by=rows.columns) for rows in (homes, sites)]
+
+        found = _nearest_by_join(*part("left_anti")).unionByName(_nearest_by_region(*part("left_semi")))
 
     weight, price = 1 / (F.col("distance_m") + 1), F.col("price_per_m2")
     used = leaders_per_group(found, ["property_id"], F.asc_nulls_last("ring"))
@@ -168,6 +181,23 @@ def land_price_estimates(properties: DataFrame, land_prices: DataFrame) -> DataF
     )
 
 
+def _nearest_by_join(homes: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each home with its first points by ring and distance, or with nulls: a plain join on the cell."""
+    offered = sites.withColumnsRenamed({"lat": "site_lat", "lng": "site_lng"})
+    distance = sphere.distance_m(*map(F.col, ("lat", "lng", "site_lat", "site_lng")))
+    pairs = balanced_join(homes, offered, CELL, "left", spread_by=["property_id"], where=distance <= LAND_PRICE_RADIUS_M)
+    measured = pairs.withColumn("distance_m", distance).drop("site_lat", "site_lng")
+    return top_per_group(measured, ["property_id"], ["ring", "distance_m", *_POINT_ORDER], LAND_PRICE_POINTS)
+
+
+def _nearest_by_region(homes: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each home with its nearest points of every ring, or with nulls, where a join would make too many pairs."""
+    scope = [*CELL, "ring"]
+    seekers = balanced_join(homes, sites.select(*scope).distinct(), CELL, spread_by=["property_id"])
+    found = nearest(seekers, sites, ["property_id", "ring"], _POINT_ORDER, LAND_PRICE_POINTS, LAND_PRICE_RADIUS_M, scope)
+    return found.withColumn("ring", F.when(F.col("nearness").isNotNull(), F.col("ring"))).drop("nearness")
+
+
 def _current(land_prices: DataFrame) -> DataFrame:
     this_year = land_prices.where(F.col("survey_year") == CURRENT_YEAR)
     return this_year.select("survey", "landprice_id", "price_per_m2", "lat", "lng", *CELL)

@@ -45,18 +45,19 @@ def balanced_join(
 ) -> DataFrame:
     """Join `facts`, in which a key may be very frequent, to `lookup`, in which it is not.
 
-    A lookup whose whole input is small is broadcast, and facts whose input is small cannot overload a task.
-    Otherwise the frequent keys are found first; their facts are salted by a hash of the `spread_by` columns and
-    their lookup rows repeated once per salt. Salts depend on the data alone, so a retried task repeats itself.
+    A lookup whose whole input is small is broadcast, unless it explodes its rows: then adaptive execution decides by
+    its true size. Facts whose input is small cannot overload a task. Otherwise one pass finds the frequent keys; their
+    facts are salted by a hash of the `spread_by` columns and their lookup rows repeated once per salt. Salts depend on
+    the data alone, so a retried task repeats itself.
 
     `how` is inner, left, left_semi or left_anti, and `where` is a further condition on a pair of rows.
     """
-    if is_small(lookup):
+    if is_small(lookup) and not _explodes(lookup):
         return _join(facts, F.broadcast(lookup), on, how, where, nulls_match)
     if is_small(facts):
         return _join(facts, lookup, on, how, where, nulls_match)
 
-    hot_keys = (
+    frequent = (
         facts.where(F.pmod(F.hash(*spread_by, F.lit("observed")), F.lit(ROWS_PER_OBSERVATION)) == 0)
         .groupBy(*on)
         .agg((F.count("*") * ROWS_PER_OBSERVATION).alias("_rows"))
@@ -65,6 +66,10 @@ def balanced_join(
         .limit(MAX_HOT_KEYS)
         .select(*on, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
     )
+    found = frequent.toArrow()
+    if not found.num_rows:
+        return _join(facts, lookup, on, how, where, nulls_match)
+    hot_keys = facts.sparkSession.createDataFrame(found, frequent.schema)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return _join(rows, F.broadcast(hot_keys), on, "left", None, True).withColumn("_salt", salt).drop("_salts")
@@ -75,6 +80,11 @@ def balanced_join(
     return _join(salted_facts, salted_lookup, [*on, "_salt"], how, where, nulls_match).drop("_salt")
 
 
+def _explodes(rows: DataFrame) -> bool:
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return rows._jdf.queryExecution().analyzed().containsPattern(patterns.GENERATE())
+
+
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None, nulls_match: bool
 ) -> DataFrame:

@@ -142,15 +142,23 @@ class MetricView:
         measured = (sql for measure in definition.measures.values() for sql in (measure.of, measure.where))
         mentioned = _words(where, *needed.values(), *measured)
 
-        rows = self._table(definition.table)
+        # A left join is folded into an inner one on the same key, so the facts are read and shuffled once for both.
+        lookups = []
         for join in definition.joins:
             if join.how == "left" and mentioned.isdisjoint(join.columns):
                 continue
             lookup = self._table(join.table).select(join.on, *join.columns)
-            if join.on == definition.row_id:
-                rows = rows.join(lookup, join.on, join.how)
+            if lookups and lookups[-1][1:] == (join.on, "inner"):
+                lookups.append((lookups.pop()[0].join(lookup, join.on, join.how), join.on, "inner"))
+            else:
+                lookups.append((lookup, join.on, join.how))
+
+        rows = self._table(definition.table)
+        for lookup, on, how in lookups:
+            if on == definition.row_id:
+                rows = rows.join(lookup, on, how)
             else:
-                rows = balanced_join(rows, lookup, [join.on], join.how, spread_by=[definition.row_id])
+                rows = balanced_join(rows, lookup, [on], how, spread_by=[definition.row_id])
         rows = rows.withColumns({name: F.lit(value) for name, value in self._parameters.items()})
         return rows.withColumns({name: F.expr(sql) for name, sql in needed.items()}).where(where or "true")
 

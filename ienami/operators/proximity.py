@@ -53,7 +53,8 @@ def nearest(
     """Left-join each point to its `k` nearest sites at most `within_m` away; equal distances are ordered by `ties`.
 
     Adds the site's columns other than its position, `distance_m` and `nearness` from 1, all null for a point
-    without a site. With integer `scope` columns, a point sees only the sites that have the same values in them.
+    without a site. With integer `scope` columns, a point sees only the sites that have the same values in them;
+    such sites are repeated per scope and are never broadcast.
     """
     own, added = points.columns, [name for name in sites.columns if name not in ("lat", "lng", *scope)]
     region = [*scope, "tile"]
@@ -82,7 +83,7 @@ def nearest(
 
     # However many sites share a spot, only the first k of them can be anyone's answer.
     sites = top_per_group(sites, [*scope, "lat", "lng"], ties, k)
-    if (everywhere := _with_broadcast(points, sites, solve, schema)) is not None:
+    if not scope and (everywhere := _with_broadcast(points, sites, solve, schema)) is not None:
         return everywhere
     per_block = apply_to_blocks(*_in_regions(points, sites, within_m, region, thin), region, solve, schema)
     best = top_per_group(per_block, point_id, [F.asc_nulls_last("distance_m"), *ties], k, "nearness")

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from ienami.models import locations
 from ienami.operators import blocks, components, joins, polygon_groups, proximity, upsert, vectors
 from ienami.session import build_session
 from tests.rough_tables import write_rough_tables
@@ -45,9 +46,10 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 150)
     monkeypatch.setattr(proximity, "MAX_BROADCAST_SITES", 0)
-    monkeypatch.setattr(vectors, "MAX_BROADCAST_QUERIES", 0)
+    monkeypatch.setattr(vectors, "MAX_BROADCAST_QUERIES", 150)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 20)
     monkeypatch.setattr(polygon_groups, "PILE_SIZE", 4)
+    monkeypatch.setattr(locations, "MAX_POINTS_PER_CELL", 3)
     monkeypatch.setattr(upsert, "PRUNE_FROM_RATIO", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

@@ -2,14 +2,16 @@
 
 import contextlib
 import io
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from ienami.cli import jobs
 from ienami.datasets import Datasets
+from ienami.operators import proximity
 from ienami.operators.joins import balanced_join
-from ienami.sources.folders import materialize
+from ienami.sources.folders import Folder, materialize, materialized
 from tests.support import assert_same_rows
 
 
@@ -19,6 +21,20 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+def executed_plans(spark, job, data_dir):
+    """Every physical plan that a job runs, those of its intermediate steps included."""
+    label, context = uuid.uuid4().hex, spark.sparkContext
+    context.setJobDescription(label)
+    try:
+        materialize(job(spark, data_dir))
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    each = (executions.apply(place) for place in range(executions.size()))
+    return [execution.physicalPlanDescription() for execution in each if execution.description() == label]
+
+
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 10 != 1, F.col("id") % 500)
     lookup = spark.range(400).select(F.nullif("id", F.lit(0)).alias("key"), F.col("id").alias("found"))
@@ -73,8 +89,34 @@ def test_a_metric_question_without_hazards_does_not_touch_the_map(spark, small_d
     ],
 )
 def test_no_job_pairs_all_rows_or_calls_python_row_by_row(spark, small_dir, as_if_large, name):
-    plan = plan_of(jobs()[name](spark, small_dir))
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    plans = executed_plans(spark, jobs()[name], small_dir)
+    assert plans
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in "".join(plans)]
+
+
+def test_the_sales_metrics_scan_large_contracts_at_most_twice(spark, rough_dir, as_if_large):
+    plans = executed_plans(spark, jobs()["metric_sales_summary"], rough_dir)
+    reading = [plan for plan in plans if "raw_contracts" in plan]
+    assert len(reading) == 2 and "_salt" in reading[-1]
+    assert plan_of(jobs()["metric_sales_summary"](spark, rough_dir)).count("raw_contracts") == 1
+
+
+def test_the_land_price_estimate_is_a_plain_join_that_collects_no_sites(spark, small_dir):
+    plans = "".join(executed_plans(spark, jobs()["land_price_estimate"], small_dir))
+    assert "InArrow" not in plans and str(proximity.MAX_BROADCAST_SITES + 1) not in plans
+
+
+def test_a_lookup_that_explodes_is_not_broadcast_for_the_size_of_its_input(spark):
+    lookup = spark.range(10).select(F.explode(F.sequence("id", F.lit(10**6))).alias("id"))
+    joined = balanced_join(spark.range(10), lookup, ["id"], spread_by=["id"])
+    assert "broadcast" not in joined._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_step_gives_back_its_own_scratch_folder(spark):
+    with materialized(spark.range(3)) as rows:
+        folder = Folder(spark, rows.inputFiles()[0].rpartition("/")[0])
+        assert folder.names()
+    assert not folder.names()
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
