@@ -8,8 +8,9 @@ AS_OF = date(2026, 1, 5)
 # The latest year for which land prices, population and a full year of sales are in.
 CURRENT_YEAR = 2025
 
-# Codes of the prefectures the brokerage serves: Saitama, Chiba, Tokyo, Kanagawa, Aichi, Osaka, Fukuoka.
-TARGET_PREFECTURES = ("11", "12", "13", "14", "23", "27", "40")
+# Codes and names of the prefectures the brokerage serves: Saitama, Chiba, Tokyo, Kanagawa, Aichi, Osaka, Fukuoka.
+PREFECTURE_NAMES = {"11": "埼玉県", "12": "千葉県", "13": "東京都", "14": "神奈川県", "23": "愛知県", "27": "大阪府", "40": "福岡県"}
+TARGET_PREFECTURES = tuple(PREFECTURE_NAMES)
 
 # Property types.
 HOUSE = "戸建"

@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ienami.config import FLAT, HOUSE
+from ienami.config import FLAT, HOUSE, PREFECTURE_NAMES
+from ienami.models.maps import address_key
+from ienami.operators.joins import balanced_join
 
 # The kinds of public trade that correspond to the brokerage's property types.
 TRADE_TYPES = {"中古マンション等": FLAT, "宅地(土地と建物)": HOUSE}
 
+# The number of a town's block (丁目) at the end of its name.
+_BLOCK_NUMBER = r"[0-9一二三四五六七八九十]+丁目\z"
 _NATIONAL_INDICATORS = ["fixed_rate", "variable_rate", "construction_index"]
 
 
@@ -16,6 +20,15 @@ def _index(value: str, series: list[str], period: str) -> Column:
     return 100 * F.col(value) / F.first(value).over(Window.partitionBy(*series).orderBy(period))
 
 
+def _translated(column: str, names: dict[str, str]) -> Column:
+    return F.coalesce(*(F.when(F.col(column) == value, name) for value, name in names.items()))
+
+
+def _priced_homes(trades: DataFrame) -> DataFrame:
+    homes = trades.withColumn("property_type", _translated("trade_type", TRADE_TYPES))
+    return homes.where("property_type IS NOT NULL AND trade_price > 0 AND area_m2 > 0")
+
+
 def land_price_index(land_prices: DataFrame) -> DataFrame:
     """The mean official land price per municipality and year, and its index."""
     return (
@@ -33,11 +46,9 @@ def land_price_index(land_prices: DataFrame) -> DataFrame:
 def market_index(trades: DataFrame, land_prices: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per month, municipality and type: the quarter's price per square metre, land prices and national rates."""
     series = ["area_code", "property_type"]
-    property_type = F.coalesce(*(F.when(F.col("trade_type") == kind, ours) for kind, ours in TRADE_TYPES.items()))
     months = (
-        trades.withColumn("property_type", property_type)
+        _priced_homes(trades)
         .dropna(subset=[*series, "quarter_start"])
-        .where((F.col("trade_price") > 0) & (F.col("area_m2") > 0))
         .groupBy(*series, "quarter_start")
         .agg(F.count("*").alias("n_trades"), F.avg(F.col("trade_price") / F.col("area_m2")).alias("unit_price"))
         .withColumn("price_index", _index("unit_price", series, "quarter_start"))
@@ -50,3 +61,27 @@ def market_index(trades: DataFrame, land_prices: DataFrame, indicators: DataFram
         .join(national, "index_month", "left")
         .select("index_month", *series, "n_trades", "unit_price", "price_index", "land_index", *_NATIONAL_INDICATORS)
     )
+
+
+def seeded_properties(trades: DataFrame, towns: DataFrame) -> DataFrame:
+    """A property record for each traded home of the target prefectures, with the position of its town.
+
+    Trades name no block, so a town also answers to its name without the block number. The smallest id wins.
+    """
+    address = F.concat(_translated("pref_code", PREFECTURE_NAMES), "municipality", "district")
+    homes = _priced_homes(trades).where(F.col("pref_code").isin(*PREFECTURE_NAMES)).withColumn("address", address)
+
+    # A town's own name may end in numerals, so the block number can start at any of them.
+    suffix = F.length(F.regexp_extract("town_key", _BLOCK_NUMBER, 0))
+    cuts = F.filter(F.sequence(F.lit(0), suffix), lambda cut: (cut == 0) | (cut > len("丁目")))
+    places = (
+        towns.withColumn("cut", F.explode(cuts))
+        .groupBy(F.left("town_key", F.length("town_key") - F.col("cut")).alias("key"))
+        .agg(F.min(F.struct("place_id", "lat", "lng")).alias("town"))
+    )
+    keyed = homes.withColumn("key", address_key(F.col("address")))
+    return balanced_join(keyed, places, ["key"], "left", spread_by=["file_path", "trade_no"]).select(
+        *("file_path", "trade_no", "property_type", "area_code", "address", "area_m2", "built_year"),
+        F.col("trade_price").alias("listing_price"),
+        "town.*",
+    )

@@ -7,6 +7,7 @@ from ienami.config import FLAT, HOUSE
 from ienami.functions.business import income_range
 from ienami.functions.text import file_name, first_match, nfkc
 from ienami.models.documents import latest_editions
+from ienami.sources import fetched
 
 # The values that the customer master allows for households and stages of life.
 FAMILY_TYPES = ("単身", "夫婦のみ", "夫婦と子", "二世帯")
@@ -24,7 +25,7 @@ def recordings(files: DataFrame, doc_texts: DataFrame) -> DataFrame:
         path,
         inquiry_id.alias("inquiry_id"),
         F.when(inquiry_id.isNotNull(), F.format_string("IQ%06d", inquiry_id)).alias("inquiry_code"),
-        F.length("file_bytes").cast("bigint").alias("n_bytes"),
+        fetched.size(files).alias("n_bytes"),
     )
     transcripts = latest_editions(doc_texts.where(is_recording)).select(
         path, F.array_join("page_texts", "\n").alias("transcript")

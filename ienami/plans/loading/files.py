@@ -9,7 +9,6 @@ from ienami.datasets import Datasets
 from ienami.functions import rings
 from ienami.models import maps, market, talks
 from ienami.sources import fetched, geojson, gml, shapefiles, trades
-from ienami.sources.folders import materialize
 from ienami.sources.landing import Landing, read_csv, write_csv
 from ienami.sources.raw import SCHEMAS, read_raw
 from ienami.sources.volume import Volume
@@ -36,14 +35,13 @@ def _ingest(
     warehouse: Warehouse, table: str, decoded: DataFrame, records: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Store the records of the readable files, and list the others in `<table>_unreadable`."""
-    decoded = materialize(decoded)
     return warehouse.replace_all({table: records(decoded), f"{table}_unreadable": fetched.unreadable(decoded)})[table]
 
 
 def ingest_trade_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the quarterly files of public trade prices into typed rows, with era quarters turned into dates."""
     decoded = trades.decode(read_raw(spark, data_dir, "source_files"))
-    return _ingest(Warehouse(spark, output_dir), "bz_trades", decoded, trades.trades)
+    return _ingest(Warehouse(spark, output_dir), "bz_trades", decoded, trades.trades).drop("district", "built_year")
 
 
 def ingest_poi_geojson(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,9 +113,20 @@ def ingest_recordings(spark: SparkSession, data_dir: str, output_dir: str | None
 def build_market_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the monthly market index per municipality and type from public data, and write it as a CSV master."""
     data = Datasets(spark, data_dir)
-    deals = materialize(trades.trades(trades.decode(data.raw("source_files"))))
+    deals = trades.trades(trades.decode(data.raw("source_files")))
     index = market.market_index(deals, data.land_prices, data.market_index)
-    builds = Landing(spark, output_dir).folder / "built_market_index"
+    return _write_master(index, Landing(spark, output_dir), "built_market_index")
+
+
+def seed_properties_from_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Derive property records from the public trades, place each at its town, and write them as a CSV master."""
+    deals = trades.trades(trades.decode(read_raw(spark, data_dir, "source_files")))
+    seeded = market.seeded_properties(deals, maps.towns(read_raw(spark, data_dir, "map_places")))
+    return _write_master(seeded, Landing(spark, output_dir), "seeded_properties")
+
+
+def _write_master(rows: DataFrame, landing: Landing, name: str) -> DataFrame:
+    builds = landing.folder / name
     master = builds / f"build-{len(builds.names()) + 1:06}"
-    write_csv(index, master)
-    return read_csv(spark, [master], index.schema)
+    write_csv(rows, master)
+    return read_csv(rows.sparkSession, [master], rows.schema)

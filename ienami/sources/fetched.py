@@ -1,38 +1,83 @@
 """What the readers of fetched files share.
 
-Files are rows of `file_path` (section/batch/name), `modified_at` and `file_bytes`, so they are decoded across the
-cluster like any other data. Each reader first gives one row per file, with its `records` or else the `problem`
-that made it unreadable. A bad file is thus reported and costs nothing but its own records.
+Files are rows of `file_path` (section/batch/name), `modified_at` and either `file_bytes` or, for real files, the
+`file_uri` that a task opens itself. They are decoded across the cluster as streams, one row per record, so no row and
+no task holds all records of a file. A file that turns out to be unreadable is reported and gives no records at all.
 """
 
-import gzip
-import json
+import io
 import os
+import struct
+import zipfile
 import zlib
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import from_arrow_type
 
-from ienami.operators.joins import spread
+from ienami.operators.frames import literal_rows
+from ienami.operators.joins import balanced_join, spread
 from ienami.session import ship_with_tasks
-from ienami.sources.folders import Folder
+from ienami.sources.folders import Folder, materialize
 
 ship_with_tasks(__name__)
 
+RECORDS_PER_BATCH = 1_000
+
+# What decoding raises for a damaged file. Storage that fails raises OSError, and that fails the task instead.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, LookupError, RuntimeError, SyntaxError, ValueError)
+_LISTING = "file_path string, modified_at timestamp, is_folder boolean"
+
 
 def read_folder(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
-    """The non-empty files below a folder as rows, with paths relative to it."""
-    root = Folder(spark, path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
-    return files.select(
-        F.substr("path", F.lit(len(root.qualified) + 2)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
+    """Every file below a folder, with its path relative to it. Tasks do the listing.
+
+    Spark's own binary source would leave out empty files and names that start with an underscore or a dot.
+    """
+    root, tasks = Folder(spark, path).uri, spark.sparkContext.defaultParallelism
+    entries = literal_rows(spark, [("", None, True)], _LISTING)
+    for recursive in (False, False, True):
+        entries = entries.mapInArrow(partial(_list, root, recursive), _LISTING).repartition(tasks, "file_path")
+    escaped = F.replace(F.replace(F.url_encode("file_path"), F.lit("+"), F.lit("%20")), F.lit("%2F"), F.lit("/"))
+    return entries.select(
+        "file_path", F.col("modified_at").cast("timestamp_ntz"), F.concat(F.lit(f"{root}/"), escaped).alias("file_uri")
     )
 
 
+def content(files: DataFrame) -> Column:
+    """The column to hand to `open_content`: the bytes of a file or its URI."""
+    return F.col("file_uri" if "file_uri" in files.columns else "file_bytes").alias("content")
+
+
+def open_content(value: pa.Scalar) -> BinaryIO:
+    """A file as a seekable stream, inside a task."""
+    if isinstance(value, pa.StringScalar):
+        storage, path = fs.FileSystem.from_uri(value.as_py())
+        return io.BufferedReader(storage.open_input_file(path), 1 << 20)
+    return io.BytesIO(value.as_buffer())
+
+
+def size(files: DataFrame) -> Column:
+    """The length of each file's content."""
+    if "file_uri" not in files.columns:
+        return F.length("file_bytes").cast("bigint")
+
+    def length(uri: pa.Scalar) -> int:
+        with open_content(uri) as stream:
+            return stream.seek(0, io.SEEK_END)
+
+    def lengths(uris: pa.Array) -> pa.Array:
+        return pa.array(map(length, uris), pa.int64())
+
+    return F.arrow_udf(lengths, "bigint")("file_uri")
+
+
 def named(files: DataFrame, section: str, name_pattern: str) -> DataFrame:
     """The files of a section whose whole name matches a pattern."""
     path = F.col("file_path")
@@ -44,50 +89,53 @@ def name_part(name_pattern: str, group: int) -> Column:
     return F.regexp_extract("file_path", rf"/{name_pattern}\z", group)
 
 
-def gunzip(packed: bytes) -> bytes | None:
-    """The content of a gzip file, or None if it cannot be unpacked completely."""
-    try:
-        return gzip.decompress(packed) if packed else None
-    except (OSError, EOFError, zlib.error):
-        return None
-
-
-def _json_text(content: bytes, is_packed: bool) -> str | None:
-    """The text of a file that is complete JSON. Spark's parser would accept a file with anything after its end."""
-    try:
-        text = ((gunzip(content) or b"") if is_packed else content).decode("utf-8-sig")
-        json.loads(text)
-    except (ValueError, RecursionError):
-        return None
-    return text
-
+def decode(files: DataFrame, read: Callable[[BinaryIO, str], Iterator], record_type: pa.DataType) -> DataFrame:
+    """Store what `read` makes of each file's stream and path: its records, and a last row if it met a `problem`."""
+    found = pa.schema({"place": pa.int32(), "record": record_type, "problem": pa.string()})
 
-def _json_texts(contents: pa.Array, packed: pa.Array) -> pa.Array:
-    return pa.array(list(map(_json_text, contents.to_pylist(), packed.to_pylist())), pa.string())
+    def outcomes(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for number, (path, value) in enumerate(zip(batch["file_path"], batch["content"])):
+            with open_content(value) as stream:
+                try:
+                    for place, record in enumerate(read(stream, path.as_py())):
+                        yield number, place, record, None
+                except _DAMAGE as damage:
+                    yield number, None, None, str(damage) or type(damage).__name__
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batched(outcomes(batch), RECORDS_PER_BATCH):
+                numbers, *values = zip(*part)
+                sources = batch.drop_columns("content").take(pa.array(numbers))
+                columns = [*sources.columns, *map(pa.array, values, found.types)]
+                yield pa.record_batch(columns, [*sources.column_names, *found.names])
 
-def json_records(files: DataFrame, member: str) -> DataFrame:
-    """Per plain or gzip JSON file, the elements of its top-level array `member`, each still as JSON text.
-
-    Elements are typed one by one afterwards, so one of an unexpected shape does not spoil its file.
-    """
-    text, records = F.col("text"), F.col("records")
-    problem = F.when(text.isNull(), "is not complete JSON").when(records.isNull(), f"has no {member} array")
-    return (
-        files.withColumn("is_packed", F.col("file_path").endswith(".gz"))
-        .withColumn("text", F.arrow_udf(_json_texts, StringType())("file_bytes", "is_packed"))
-        .withColumn("records", F.from_json(text, f"{member} array<string>")[member])
-        .select("file_path", "modified_at", problem.alias("problem"), records)
-    )
+    given = files.select("file_path", "modified_at", content(files))
+    added = {field.name: F.lit(None).cast(from_arrow_type(field.type)) for field in found}
+    return materialize(given.mapInArrow(rows, given.drop("content").withColumns(added).schema))
 
 
 def each_record(decoded: DataFrame) -> DataFrame:
-    """One row per `record` of the readable files, with its `place` in the file from 0."""
-    # After a plain explode Spark would infer a filter on the array and decode every file a second time for it.
-    exploded = decoded.select("*", F.posexplode_outer("records").alias("place", "record"))
-    return exploded.where(F.col("place").isNotNull()).drop("records", "problem")
+    """One row per `record` of the readable files, with its `place` in the file from 0, spread over the tasks."""
+    records, identity = decoded.where(F.col("problem").isNull()).drop("problem"), ["file_path", "place"]
+    return spread(balanced_join(records, unreadable(decoded), ["file_path"], "left_anti", spread_by=identity), identity)
 
 
 def unreadable(decoded: DataFrame) -> DataFrame:
     """`file_path` and `problem` of the files that gave no records because they could not be read."""
     return decoded.where(F.col("problem").isNotNull()).select("file_path", "problem")
+
+
+def _list(root_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files on and replace each folder by its entries, or by all files below it."""
+    storage, root = fs.FileSystem.from_uri(root_uri)
+    for batch in batches:
+        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+        yield batch.filter(~is_folder)
+        for folder in batch["file_path"].filter(is_folder).to_pylist():
+            entries = [
+                {"file_path": info.path[len(root) + 1 :], "modified_at": info.mtime, "is_folder": not info.is_file}
+                for info in storage.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
+                if info.is_file or not recursive
+            ]
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)

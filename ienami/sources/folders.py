@@ -6,9 +6,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+FILE_STREAM_OPTIONS = {
+    # Spark would skip for good a new file that is stamped a week before the newest, as a copy that keeps times is.
+    "maxFileAge": "365000d",
+    # A backlog is worked off in batches of bounded size.
+    "maxBytesPerTrigger": 64 << 30,
+}
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
@@ -33,6 +41,11 @@ class Folder:
         """The path with scheme and authority, which means the same in every process."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def uri(self) -> str:
+        """`qualified`, escaped so that a task can open it with Arrow's file systems."""
+        return quote(self.qualified, safe="/:@")
+
     def create(self) -> "Folder":
         """Make the folder and its parents where they are missing."""
         self._file_system.mkdirs(self._hadoop_path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ienami.functions.text import file_name
-from ienami.sources import fetched
+from ienami.sources import fetched, json_arrays
 
 _NAME = r"[^/]*\.geojson(?:\.gz)?"
 # Coordinates stay text at first because their nesting depends on the type of geometry.
@@ -14,8 +14,8 @@ _FEATURE = """
 
 
 def decode(files: DataFrame) -> DataFrame:
-    """One row per GeoJSON file."""
-    return fetched.json_records(fetched.named(files, "poi", _NAME), "features")
+    """Read the features of every GeoJSON file."""
+    return json_arrays.decode(fetched.named(files, "poi", _NAME), "features")
 
 
 def features(decoded: DataFrame) -> DataFrame:

@@ -1,57 +1,58 @@
-"""Polygon deliveries as GML: a Dataset of Zone elements whose rings are gml:posList texts."""
+"""Point and polygon layers as GML: feature elements whose geometry is gml:pos or gml:posList text."""
 
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from ienami.functions.arrays import let, positions
-from ienami.functions.parsing import integer
 from ienami.session import ship_with_tasks
 from ienami.sources import fetched
+from ienami.sources.shapefiles import with_zone_attributes
 
 ship_with_tasks(__name__)
 
+ZONE_ATTRIBUTES = ("@id", "classCode", "className", "scenario")
+
 _NAME = r"([^/]+)_([0-9]{2})\.gml"
-_CHILDREN = ("classCode", "className", "scenario")
-_ZONE = pa.struct(
-    [*((name, pa.string()) for name in ("id", *_CHILDREN)), ("n_holes", pa.int32()), ("rings", pa.list_(pa.string()))]
-)
-_DATASET = pa.struct([("problem", pa.string()), ("records", pa.list_(_ZONE))])
+_RECORD = pa.struct({"values": pa.list_(pa.string()), "n_holes": pa.int32(), "rings": pa.list_(pa.string())})
 
 
-def decode(files: DataFrame) -> DataFrame:
-    """One row per GML file.
+def decode(
+    files: DataFrame, attributes: Sequence[str] = ZONE_ATTRIBUTES, section: str = "geo", element: str = "Zone"
+) -> DataFrame:
+    """Read every `element` of the files `<section>/…/LAYER_PREF.gml`. An attribute is a child's name, or `@` and a name.
 
-    Spark's XML source would return the zones in front of the break in a file that is cut off. Half a hazard map is
-    worse than none, so each file is parsed as a whole.
+    Spark's XML source would return the features in front of the break in a file that is cut off, and half a hazard
+    map is worse than none.
     """
-    dataset = F.arrow_udf(_read_datasets, from_arrow_type(_DATASET))("file_bytes")
-    return fetched.named(files, "geo", _NAME).withColumn("dataset", dataset).select(
-        "file_path", "modified_at", "dataset.*"
-    )
+    read = partial(_read_features, element=element, attributes=attributes)
+    return fetched.decode(fetched.named(files, section, _NAME), read, _RECORD)
 
 
-def zones(decoded: DataFrame) -> DataFrame:
-    """One row per Zone, with all its pieces and holes in `rings`."""
-    zone = F.col("record")
+def features(decoded: DataFrame) -> DataFrame:
+    """One row per feature: the `values` of its attributes, and its pieces and holes, or its point, in `rings`."""
     return fetched.each_record(decoded).select(
         "file_path",
         "modified_at",
         (F.col("place") + 1).alias("record_no"),
         fetched.name_part(_NAME, 1).alias("layer"),
         fetched.name_part(_NAME, 2).alias("pref_code"),
-        integer(zone["id"], "bigint").alias("polygon_id"),
-        integer(zone["classCode"], "int").alias("class_code"),
-        zone["className"].alias("class_name"),
-        zone["scenario"].alias("scenario"),
-        zone["n_holes"].alias("n_holes"),
-        F.transform(zone["rings"], _vertices).alias("rings"),
+        "record.values",
+        "record.n_holes",
+        F.transform("record.rings", _vertices).alias("rings"),
     )
 
 
+def zones(decoded: DataFrame) -> DataFrame:
+    """The `features` of zoning and hazard deliveries, with their attributes typed."""
+    return with_zone_attributes(features(decoded))
+
+
 def _vertices(pos_list: Column) -> Column:
     def pairs(numbers: Column) -> Column:
         return F.transform(
@@ -63,22 +64,27 @@ def _vertices(pos_list: Column) -> Column:
     return let(F.transform(words, lambda word: word.try_cast("double")), pairs)
 
 
-def _read_datasets(contents: pa.Array) -> pa.Array:
-    return pa.array([_read_dataset(content.as_py()) for content in contents], _DATASET)
-
-
-def _read_dataset(content: bytes) -> dict:
-    try:
-        dataset = ElementTree.fromstring(content)
-    except (ElementTree.ParseError, LookupError, ValueError) as damage:
-        return {"problem": f"is not well-formed XML: {damage}"}
-    return {"records": [_read_zone(zone) for zone in dataset.iterfind(".//{*}Zone")]}
-
-
-def _read_zone(zone: ElementTree.Element) -> dict:
+def _read_features(stream: BinaryIO, path: str, element: str, attributes: Sequence[str]) -> Iterator[dict]:
+    """Each finished part of the tree is let go, so only one feature is in memory at a time."""
+    ancestors, open_features = [], 0
+    for event, node in ElementTree.iterparse(stream, ("start", "end")):
+        is_feature = node.tag.rpartition("}")[2] == element
+        if event == "start":
+            ancestors.append(node)
+            open_features += is_feature
+            continue
+        ancestors.pop()
+        open_features -= is_feature
+        if not open_features:
+            if is_feature:
+                yield from (_record(each, attributes) for each in (node, *node.iterfind(f".//{{*}}{element}")))
+            if ancestors:
+                ancestors[-1].remove(node)
+
+
+def _record(feature: ElementTree.Element, attributes: Sequence[str]) -> dict:
     return {
-        "id": zone.get("id"),
-        **{name: zone.findtext(f"{{*}}{name}") for name in _CHILDREN},
-        "n_holes": len(zone.findall(".//{*}interior//{*}posList")),
-        "rings": [ring.text or "" for ring in zone.iterfind(".//{*}posList")],
+        "values": [feature.get(name[1:]) if name[0] == "@" else feature.findtext(f"{{*}}{name}") for name in attributes],
+        "n_holes": len(feature.findall(".//{*}interior//{*}posList")),
+        "rings": [ring.text or "" for ring in feature.findall(".//{*}posList") or feature.findall(".//{*}Point/{*}pos")],
     }

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ienami.sources.folders import Folder, materialize
+from ienami.sources.folders import FILE_STREAM_OPTIONS, Folder, materialize
 from ienami.sources.raw import Feed
 
 # Holds the text of a line that does not fit the schema, and is null for all others.
@@ -123,7 +123,7 @@ class Landing:
     def stream(self, feed: Feed) -> DataFrame:
         """Every line of every export as it arrives, with `UNPARSED`."""
         reader = self.spark.readStream.schema(f"{feed.schema}, {UNPARSED} string").options(**_READ_OPTIONS)
-        return reader.csv((self.folder / feed.name).create().path)
+        return reader.options(**FILE_STREAM_OPTIONS).csv((self.folder / feed.name).create().path)
 
 
 def _exports(feed_folder: Folder) -> list[Folder]:

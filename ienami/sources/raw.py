@@ -50,7 +50,9 @@ SCHEMAS = {
     "source_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
     "doc_texts": "file_path string, property_id bigint, updated_at timestamp_ntz, page_texts array<string>",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "pdf_files": "file_path string, property_id bigint, modified_at timestamp_ntz, file_bytes binary",
 }
+SCHEMAS["raw_property_changes"] = SCHEMAS["raw_properties"]
 
 
 def read_raw(spark: SparkSession, data_dir: str | os.PathLike, table: str) -> DataFrame:

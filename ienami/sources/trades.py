@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ienami.functions.parsing import era_quarter_start, whole_number
-from ienami.functions.text import nfkc
-from ienami.sources import fetched
+from ienami.functions.text import first_match, nfkc
+from ienami.sources import fetched, json_arrays
 
 _NAME = r"([0-9]{4})_Q([0-9])_([0-9]{2})\.json(?:\.gz)?"
-_TRADE = "Type string, Period string, TradePrice string, MunicipalityCode string, Municipality string, Area string"
+_TRADE = """
+    Type string, Period string, TradePrice string, MunicipalityCode string, Municipality string, Area string,
+    DistrictName string, BuildingYear string"""
 
 
 def decode(files: DataFrame) -> DataFrame:
-    """One row per trade file."""
-    return fetched.json_records(fetched.named(files, "trades", _NAME), "data")
+    """Read the trades of every trade file."""
+    return json_arrays.decode(fetched.named(files, "trades", _NAME), "data")
 
 
 def trades(decoded: DataFrame) -> DataFrame:
@@ -35,5 +37,7 @@ def trades(decoded: DataFrame) -> DataFrame:
             whole_number(trade["TradePrice"]).alias("trade_price"),
             whole_number(trade["Area"]).alias("area_m2"),
             era_quarter_start(F.col("period")).alias("quarter_start"),
+            trade["DistrictName"].alias("district"),
+            first_match(trade["BuildingYear"], r"\A([0-9]{4})年\z").cast("int").alias("built_year"),
         )
     )

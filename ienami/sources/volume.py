@@ -7,30 +7,28 @@
 Tasks write the files themselves, each under a temporary name first, so a task that dies leaves no partial file.
 """
 
+import gzip
 import hashlib
 import os
 import posixpath
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ienami.operators.frames import literal_rows
 from ienami.operators.joins import balanced_join, spread
 from ienami.session import ship_with_tasks
-from ienami.sources.fetched import gunzip
+from ienami.sources.fetched import content, open_content, read_folder
 from ienami.sources.folders import materialize
 from ienami.sources.warehouse import Warehouse
 
 ship_with_tasks(__name__)
 
-_LISTING = "file_path string, is_folder boolean"
-
 
 class Volume:
     """A staging folder together with its bookkeeping."""
@@ -41,7 +39,7 @@ class Volume:
         self.records = Warehouse(spark, path)
         for name in ("files", "_incoming"):
             (self.records.folder / name).create()
-        self._uri = quote(self.records.folder.qualified, safe="/:@")
+        self._uri = self.records.folder.uri
 
     def stage(self, files: DataFrame, force_refresh: bool = False) -> None:
         """Place the files, unpacking those that end in .gz. Of a plain and a packed twin, the plain one wins.
@@ -65,18 +63,18 @@ class Volume:
 
         twins = files.where(~path.endswith(".gz")).select(F.concat(path, F.lit(".gz")).alias("file_path"))
         outranked = materialize(twins.join(files, "file_path", "left_semi"))
-        wanted = spread(files.join(outranked, "file_path", "left_anti").select(path, "file_bytes"), ["file_path"])
+        wanted = spread(files.join(outranked, "file_path", "left_anti").select(path, content(files)), ["file_path"])
         problems = wanted.mapInArrow(partial(_place, self._uri, force_refresh), "file_path string, problem string")
         self.records["unstaged_files"].replace(problems)
         ledger.replace(sections)
 
+    def files(self) -> DataFrame:
+        """The staged files, as the readers take them."""
+        return read_folder(self.spark, (self.records.folder / "files").path)
+
     def inventory(self) -> DataFrame:
         """`file_path`, `section`, `n_bytes` and `sha256` of what is really there, listed and read by tasks."""
-        tasks = self.spark.sparkContext.defaultParallelism
-        entries = literal_rows(self.spark, [("", True)], _LISTING)
-        for recursive in (False, False, True):
-            entries = entries.mapInArrow(partial(_list, self._uri, recursive), _LISTING).repartition(tasks, "file_path")
-        measured = entries.mapInArrow(partial(_measure, self._uri), "file_path string, n_bytes bigint, sha256 string")
+        measured = self.files().mapInArrow(_measure, "file_path string, n_bytes bigint, sha256 string")
         return measured.select(
             "file_path", F.substring_index("file_path", "/", 1).alias("section"), "n_bytes", "sha256"
         )
@@ -85,54 +83,43 @@ class Volume:
 def _place(volume_uri: str, overwrite: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, volume = fs.FileSystem.from_uri(volume_uri)
 
-    def place(source: str, content: bytes) -> str | None:
+    def place(source: str, value: pa.Scalar) -> str | None:
         relative = source.removesuffix(".gz")
         if {"", ".", ".."} & set(relative.split("/")):
             return "is no plain path inside the folder"
         target = f"{volume}/files/{relative}"
         if not overwrite and storage.get_file_info(target).is_file:
             return None
-        if relative != source and (content := gunzip(content)) is None:
+        with open_content(value) as stream:
+            data = stream.read()
+        if relative != source and (data := _gunzip(data)) is None:
             return "cannot be unpacked completely"
         draft = f"{volume}/_incoming/{uuid.uuid4().hex}"
         with storage.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+            stream.write(data)
         storage.create_dir(posixpath.dirname(target))
         storage.move(draft, target)
         return None
 
     for batch in batches:
-        problems = pa.array(
-            [place(path.as_py(), content.as_py()) for path, content in zip(*batch.columns)], pa.string()
-        )
+        problems = pa.array([place(path.as_py(), value) for path, value in zip(*batch.columns)], pa.string())
         yield pa.record_batch({"file_path": batch["file_path"], "problem": problems}).drop_null()
 
 
-def _list(volume_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files on and replace each folder by its entries, or by all files below it."""
-    storage, volume = fs.FileSystem.from_uri(volume_uri)
-    root = f"{volume}/files/"
-    for batch in batches:
-        found = []
-        for entry in batch.to_pylist():
-            if not entry["is_folder"]:
-                found.append(entry)
-                continue
-            for info in storage.get_file_info(
-                fs.FileSelector((root + entry["file_path"]).rstrip("/"), recursive=recursive)
-            ):
-                if info.is_file or not recursive:
-                    found.append({"file_path": info.path.removeprefix(root), "is_folder": not info.is_file})
-        yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-
-def _measure(volume_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, volume = fs.FileSystem.from_uri(volume_uri)
+def _gunzip(packed: bytes) -> bytes | None:
+    """The content of a gzip file, or None if it cannot be unpacked completely."""
+    try:
+        return gzip.decompress(packed) if packed else None
+    except (OSError, EOFError, zlib.error):
+        return None
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests = [], []
-        for path in batch["file_path"].to_pylist():
-            with storage.open_input_file(f"{volume}/files/{path}") as stream:
-                sizes.append(stream.size())
+        for uri in batch["file_uri"]:
+            with open_content(uri) as stream:
                 digests.append(hashlib.file_digest(stream, "sha256").hexdigest())
+                sizes.append(stream.tell())
         columns = {"n_bytes": pa.array(sizes, pa.int64()), "sha256": pa.array(digests, pa.string())}
         yield pa.record_batch({"file_path": batch["file_path"], **columns})

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ienami.session import concurrently
+from ienami.sources.folders import FILE_STREAM_OPTIONS
 from ienami.sources.landing import UNPARSED, Landing
 from ienami.sources.raw import Feed
 from ienami.sources.warehouse import Warehouse
@@ -50,7 +51,8 @@ def read_bronze(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 def stream_bronze(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The rows of a bronze table as they are loaded, without the audit columns."""
-    return warehouse.spark.readStream.schema(_schema(feed)).parquet(_path(warehouse, feed)).drop(*AUDIT_COLUMNS)
+    reader = warehouse.spark.readStream.schema(_schema(feed)).options(**FILE_STREAM_OPTIONS)
+    return reader.parquet(_path(warehouse, feed)).drop(*AUDIT_COLUMNS)
 
 
 def _path(warehouse: Warehouse, feed: Feed) -> str:

@@ -49,6 +49,19 @@ def shapefile(records, prj=DEGREES, without=None, shp_bytes=None):
     return packed.getvalue()
 
 
+def one_archive(**archives):
+    """The members of several zips in one, each set under the name of its keyword, with the sets interleaved."""
+    members = {}
+    for stem, content in archives.items():
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            members |= {f"{stem}.{name[-3:]}": archive.read(name) for name in archive.namelist()}
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for name in sorted(members, key=lambda name: name[-3:]):
+            archive.writestr(name, members[name])
+    return packed.getvalue()
+
+
 def gml(*zones):
     """A Dataset of (id, children as XML, [(exterior or interior, posList text)]) zones."""
     text = '<Dataset xmlns:gml="urn:example:gml">'

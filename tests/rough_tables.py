@@ -11,7 +11,7 @@ from ienami.sources.raw import SCHEMAS
 
 # Columns that identify a row or its version stay as they are.
 _UNTOUCHED = {"updated_at", "drop_date", "layer", "kind", "survey", "survey_year"}
-_HAS_UNIQUE_ROWS = {"area_polygons", "map_places", "source_files", "embeddings"}
+_HAS_UNIQUE_ROWS = {"area_polygons", "map_places", "source_files", "pdf_files", "embeddings"}
 
 _BORDERLINE = {
     "inquiry_date": [
@@ -40,7 +40,7 @@ def write_rough_tables(source_dir: str, folder: Path) -> str:
         table = pq.read_table(f"{source_dir}/{name}.parquet")
         if name == "area_polygons":
             table = table.filter((pc.field("layer") == "admin") | (pc.field("pref_code") == "13"))
-        if name not in ("source_files", "raw_market_index"):
+        if name not in ("source_files", "pdf_files", "raw_market_index"):
             table = _roughened(name, table, random)
         if name not in _HAS_UNIQUE_ROWS:
             table = pa.concat_tables([table, table.filter(random.random(len(table)) < 0.03)])

@@ -26,6 +26,7 @@ _DEFAULTS = {
     "zone_polygons": {"pref_code": "13"},
     "area_polygons": {"pref_code": "13"},
 }
+_DEFAULTS["raw_property_changes"] = _DEFAULTS["raw_properties"]
 
 
 def drop_day(number: int) -> date:

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 import json
 from collections import defaultdict
 from datetime import date
@@ -10,13 +11,16 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from ienami.plans.loading import files
+from ienami.operators.frames import literal_rows
+from ienami.plans.loading import files, map_layers
+from ienami.sources import fetched, json_arrays, shapefiles
+from ienami.sources.layer_writers import layer_files
 from ienami.sources.raw import read_raw
 from ienami.sources.volume import Volume
 from ienami.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.deliveries import gml, plane_prj, project, read_deliveries, shapefile, source_files
-from tests.support import assert_same_rows, column_by, read_rows, specified, write_tables
+from tests.deliveries import gml, one_archive, plane_prj, project, read_deliveries, shapefile, source_files
+from tests.support import assert_same_rows, box, column_by, read_rows, specified, write_tables
 
 TRIANGLE = [(139.0, 35.0), (139.5, 35.0), (139.0, 35.25), (139.0, 35.0)]
 
@@ -217,3 +221,84 @@ def test_market_index_follows_trades_land_prices_and_rates(spark, medium_dir):
         for later in range(3)
     ]
     assert_same_rows(files.build_market_index(spark, medium_dir), expected)
+
+
+def test_every_shapefile_of_an_archive_is_read_with_its_own_attributes_and_projection(spark, tmp_path):
+    plane = [[project(lat, lng, 36.0, 139.0, 0.9999) for lng, lat in TRIANGLE]]
+    both = one_archive(
+        a=shapefile([((n, 1, "", ""), [TRIANGLE]) for n in (1, 2, 3)]),
+        b=shapefile([((4, 1, "", ""), plane)], plane_prj(36.0, 139.0)),
+    )
+    data_dir = write_tables(tmp_path, source_files=source_files({"geo/b1/flood_13.zip": both}))
+    found = files.ingest_shapefiles(spark, data_dir).select("record_no", "polygon_id", "epsg")
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 6668), (2, 2, 6668), (3, 3, 6668), (4, 4, 6677)]
+
+
+def test_a_large_file_is_spread_over_tasks_and_gives_nothing_if_its_end_is_missing(spark, tmp_path):
+    records = [((n, 1, "", ""), [TRIANGLE]) for n in range(3 * fetched.RECORDS_PER_BATCH)]
+    cache = {"geo/whole/flood_13.zip": shapefile(records), "geo/cut/flood_13.zip": shapefile(records, shp_bytes=-12)}
+    decoded = shapefiles.decode(read_raw(spark, write_tables(tmp_path, source_files=source_files(cache)), "source_files"))
+    found = shapefiles.shapes(decoded).selectExpr("file_path", "spark_partition_id() AS task").collect()
+    assert decoded.count() == 2 * len(records) == 2 * len(found)
+    assert {row.file_path for row in found} == {"geo/whole/flood_13.zip"} and len({row.task for row in found}) > 1
+
+
+@pytest.mark.parametrize("window", [1, 7, 1000])
+def test_json_elements_do_not_depend_on_where_the_window_ends(monkeypatch, window):
+    monkeypatch.setattr(json_arrays, "READ_CHARACTERS", window)
+    elements = [1.5e300, -12, 'a"]' * 20, None, {"data": [[], {}]}, "😊", True]
+    content = json.dumps({"before": {"data": [0]}, "data": elements, "after": 1}, indent=1).encode()
+    assert [json.loads(text) for text in json_arrays.elements(io.BytesIO(content), "x.json", "data")] == elements
+    for length in range(len(content)):
+        with pytest.raises(ValueError):
+            list(json_arrays.elements(io.BytesIO(content[:length]), "x.json", "data"))
+
+
+def test_a_folder_gives_the_same_recordings_as_the_table(spark, tmp_path):
+    cache = {"audio/b/recording_1.mp3": b"abc", "audio/b/recording_2.mp3": b"", "audio/_b/_名 +%41#?.mp3": b"x"}
+    data_dir = write_tables(tmp_path / "table", source_files=source_files(cache))
+    Volume(spark, tmp_path / "folder").stage(read_raw(spark, data_dir, "source_files"))
+    (tmp_path / "folder" / "doc_texts.parquet").write_bytes((tmp_path / "table" / "doc_texts.parquet").read_bytes())
+    for source in (data_dir, str(tmp_path / "folder")):
+        sizes = column_by(files.ingest_recordings(spark, source), "file_path", "n_bytes")
+        assert sizes == {path: len(content) for path, content in cache.items()}
+
+
+def test_points_and_polygons_come_back_from_both_formats_with_the_attributes_asked_for(spark):
+    lake = [box(139, 35, 140, 36), box(139.1, 35.1, 139.2, 35.2)[::-1], box(141, 35, 142, 36)]
+    rows = [(1, " 𠮷<&>　 ", [[{"lng": 0.1 + 0.2, "lat": -1e-7}]]), (2, " ", []), (3, None, lake)]
+    schema = "ID bigint, LABEL string, rings array<array<struct<lng: double, lat: double>>>"
+    features = literal_rows(spark, rows, schema).selectExpr("*", "concat('things_0', ID div 3) AS file_name")
+    written = layer_files(features, ["ID", "LABEL"], "layers", "Thing")
+    cut_off = written.selectExpr("replace(file_path, 'part', 'cut')", "substring(file_bytes, 1, 100)", "modified_at")
+    layer = map_layers.Layer("things", "Thing", {"label": "LABEL", "feature_id": "ID", "absent": "NONE"})
+    records, unreadable = map_layers.read_layer(written.union(cut_off), layer)
+    expected = [
+        {"file_format": file_format, "feature_id": number, "label": label, "absent": None, "rings": rings}
+        for file_format in ("shapefile", "gml")
+        for (number, _, rings), label in zip(rows, ["𠮷<&>　", None, None])
+    ]
+    assert_same_rows(records, expected)
+    assert unreadable.count() == cut_off.count()
+
+
+def test_seeded_properties_find_their_town_with_or_without_a_block_number(spark, tmp_path):
+    usual = {"Type": "中古マンション等", "TradePrice": "900", "Area": "50", "Municipality": "市", "BuildingYear": "2001年"}
+    changes = [{"DistrictName": name} for name in ("北 町", "三軒八", "南", None)]
+    changes += [{"DistrictName": "東", "BuildingYear": "２００１年"}, {"Area": "0"}, {"Type": "農地"}]
+    content = json.dumps({"data": [usual | change for change in changes]}).encode()
+    towns = {5: "北町", 4: "北町２丁目", 3: "三軒八十一丁目", 2: "南丁目", 1: "南町一丁目", 6: "東"}
+    place = {"kind": "town", "prefecture": "東京都", "municipality": "市", "lat": 35.0, "lng": 139.0}
+    data_dir = write_tables(
+        tmp_path,
+        source_files=source_files({"trades/b/2020_Q1_13.json": content, "trades/b/2020_Q1_01.json": content}),
+        map_places=[place | {"place_id": number, "place_name": name} for number, name in towns.items()],
+    )
+    found = sorted(files.seed_properties_from_trades(spark, data_dir).collect())
+    assert [(row.address, row.built_year, row.place_id) for row in found] == [
+        ("東京都市北 町", 2001, 4),
+        ("東京都市三軒八", 2001, 3),
+        ("東京都市南", 2001, None),
+        (None, 2001, None),
+        ("東京都市東", None, 6),
+    ]
