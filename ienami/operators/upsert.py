@@ -1,14 +1,16 @@
 """Merging new versions of records into a stored table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ienami.operators.joins import input_bytes, is_small
 from ienami.operators.ranking import latest_per_key
-from ienami.sources.folders import materialize
-from ienami.sources.warehouse import SIGN, Table
+from ienami.sources.folders import materialized
+from ienami.sources.warehouse import SIGN, Table, key_range
 
 # A second look at a batch pays off once the table is this many times its size.
 PRUNE_FROM_RATIO = 5
@@ -23,39 +25,49 @@ def signed_rows(pairs: DataFrame, key: Sequence[str], new: Column, old: Column)
 
 
 def upsert(
-    table: Table, rows: DataFrame, key: Sequence[str], version: Sequence[str], bulky: Sequence[str] = ()
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str],
+    bulky: Sequence[str] = (),
+    wins_ties: bool = False,
 ) -> None:
     """Store each key's greatest version unless the table already holds that one or a greater.
 
-    Arrival order and repeats therefore do not matter, and applying a batch twice changes nothing. Only changed
-    rows are written. The stored values of `bulky` columns are never read; they are null in the rows taken back.
+    Arrival order and repeats therefore do not matter, and applying a batch twice changes nothing. With `wins_ties`, a
+    row also replaces a different one of the same version. Only changed rows are written, partitioned by key range if
+    the key is a number. The stored values of `bulky` columns are never read; they are null in the rows taken back.
     """
-    newest = latest_per_key(rows, key, version)
+    newest, in_ranges = latest_per_key(rows, key, version), isinstance(rows.schema[key[0]].dataType, LongType)
     if not table.version:
-        table.append(newest)
+        table.amend(newest.withColumn(SIGN, F.lit(1)), key, in_ranges=in_ranges)
         return
 
     values = [field for field in rows.schema if field.name not in key]
     old_values = (F.lit(None).cast(f.dataType).alias(f.name) if f.name in bulky else F.col(f.name) for f in values)
-    stored = _within_reach(table.read(), rows, key).select(*key, F.struct(*old_values).alias("_old"))
-    old = F.col("_old")
-    is_newer = old.isNull() | (F.struct(*version) > F.struct(*(old[column].alias(column) for column in version)))
-    winners = newest.join(stored, list(key), "left").where(is_newer)
-    changes = signed_rows(winners, key, F.struct(*(field.name for field in values)), old)
-    table.amend(changes.select(*rows.columns, SIGN), key)
+    new, old = F.struct(*(field.name for field in values)), F.col("_old")
+    new_version, old_version = F.struct(*version), F.struct(*(old[column].alias(column) for column in version))
+    wins = (new_version >= old_version) & (new != old) if wins_ties else new_version > old_version
+    with _within_reach(table, rows, key, in_ranges) as stored:
+        pairs = newest.join(stored.select(*key, F.struct(*old_values).alias("_old")), list(key), "left")
+        changes = signed_rows(pairs.where(old.isNull() | wins), key, new, old)
+        table.amend(changes.select(*rows.columns, SIGN), key, in_ranges=in_ranges)
 
 
-def _within_reach(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep a large table out of the shuffle as far as a batch allows.
+@contextmanager
+def _within_reach(table: Table, rows: DataFrame, key: Sequence[str], in_ranges: bool) -> Iterator[DataFrame]:
+    """The stored rows, keeping a large table out of the scan and the shuffle as far as a batch allows.
 
-    The batch's range of keys lets Parquet skip the files of older history, and its keys filter the rest in place if
-    they are few enough to broadcast.
+    Only the key ranges of the batch are read, and its keys filter those in place if they are few enough to broadcast.
     """
+    stored = table.read()
     if input_bytes(stored) < PRUNE_FROM_RATIO * input_bytes(rows) or is_small(stored):
-        return stored
-    keys = materialize(rows.select(*key))
-    in_range = stored.where(F.col(key[0]).between(*keys.agg(F.min(key[0]), F.max(key[0])).first()))
-    return in_range.join(F.broadcast(keys.distinct()), list(key), "left_semi") if is_small(keys) else in_range
+        yield stored
+        return
+    with materialized(rows.select(*key)) as keys:
+        if in_ranges:
+            stored = table.read(ranges=keys.agg(F.collect_set(key_range(key[0]))).first()[0])
+        yield stored.join(F.broadcast(keys.distinct()), list(key), "left_semi") if is_small(keys) else stored
 
 
 def difference(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from ienami.datasets import Datasets
 from ienami.models import catalog, silver
 from ienami.operators import keys, quality
 from ienami.operators.frames import literal_rows, union_all
+from ienami.sources.folders import Folder
 from ienami.sources.raw import CONTRACTS, FEEDS, INQUIRIES, PROPERTIES, read_raw
 from ienami.sources.warehouse import Warehouse
 
@@ -59,9 +60,11 @@ def expectation_fail_gate(spark: SparkSession, data_dir: str, output_dir: str |
     """Publish the contract drops in date order until one has a row without an id, and report each drop's outcome.
 
     Nothing of the failed drop becomes visible, later drops are blocked, and earlier ones stay readable. After a
-    repair, the next run continues with the drop that failed.
+    repair, the next run continues with the drop that failed. The drops are staged by day, so each reads only its own.
     """
-    contracts = read_raw(spark, data_dir, CONTRACTS.raw_table)
+    staged = Folder.scratch(spark, "drops").path
+    read_raw(spark, data_dir, CONTRACTS.raw_table).write.mode("append").partitionBy("drop_date").parquet(staged)
+    contracts = spark.read.schema(CONTRACTS.schema).parquet(staged)
     fatal = {"id_present": silver.rules(CONTRACTS)["id_present"]}
     target = Warehouse(spark, output_dir)["published_contracts"]
     if not target.version:

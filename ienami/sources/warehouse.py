@@ -10,17 +10,22 @@ every write goes to a folder of its own, and a small commit file then names the
 
 A failed write leaves the table as it was, an amendment costs only the rows it changes, and nothing is deleted.
 Each table expects one writer at a time.
+
+A table with a numeric key can be partitioned by ranges of it, as in `v000002-…/_range=17/_sign=1/`. A batch then
+reads only the ranges of its keys, and only ranges that have gathered many amendments are compacted.
 """
 
 import json
 import os
+import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,9 +34,18 @@ from ienami.sources.folders import Folder
 
 SIGN = "_sign"
 _VERSION = "_version"
+_RANGE = "_range"
 
-# Amendments are folded into a fresh snapshot once a table is spread over more folders than this.
+# Amendments are folded into a fresh snapshot once a table, or one range of it, is spread over more folders than this.
 MAX_PARTS = 60
+# Ranges wrap around, so keys that are scattered over all 64 bits still make a bounded number of folders.
+KEYS_PER_RANGE = 1 << 22
+KEY_RANGES = 1024
+
+
+def key_range(column: str) -> Column:
+    """The partition of a numeric key."""
+    return F.pmod(F.call_function("div", F.col(column), F.lit(KEYS_PER_RANGE)), F.lit(KEY_RANGES)).alias(_RANGE)
 
 
 @dataclass(frozen=True)
@@ -43,6 +57,14 @@ class _Commit:
     changed_parts: list[str] | None = None
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written and can be checked, but that readers see only after `publish`."""
+
+    rows: DataFrame
+    publish: Callable[[], None]
+
+
 class Table:
     """One table of a warehouse. Versions count from 1; a table that was never written has version 0."""
 
@@ -61,34 +83,54 @@ class Table:
         version = self.version
         return self._commit(version).progress if version else {}
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version."""
-        return self._rows(self._commit(self.version if version is None else version))
+    def read(self, version: int | None = None, ranges: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of an earlier version. With `ranges`, other key ranges are left unread."""
+        commit = self._commit(self.version if version is None else version)
+        if ranges is not None:
+            commit = replace(commit, parts=[part for part in commit.parts if _range_of(part) in {None, *ranges}])
+        return self._rows(commit)
+
+    def draft(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> Draft:
+        """Write `rows` as the next whole table."""
+        version = self.version + 1
+        commit = _Commit(rows.schema.jsonValue(), dict(progress or {}), self._write(rows, version))
+        return Draft(self._rows(commit), partial(self._publish, commit, version))
 
     def replace(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        version = self.version + 1
-        commit = _Commit(rows.schema.jsonValue(), dict(progress or {}), [self._write(rows, version)])
-        self._publish(commit, version)
-        return self._rows(commit)
+        draft = self.draft(rows, progress)
+        draft.publish()
+        return draft.rows
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Add rows and take none back."""
         self.amend(rows.withColumn(SIGN, F.lit(1)), progress=progress)
 
-    def amend(self, changes: DataFrame, key: Sequence[str] = (), progress: Mapping[str, int] | None = None) -> None:
+    def amend(
+        self,
+        changes: DataFrame,
+        key: Sequence[str] = (),
+        progress: Mapping[str, int] | None = None,
+        in_ranges: bool = False,
+    ) -> None:
         """Add the rows of sign 1; a row of sign -1 takes back everything stored earlier under its key.
 
         `progress` is committed together with the rows, which lets a consumer of other tables resume exactly.
+        `in_ranges` partitions the rows by the `key_range` of the first key column.
         """
         version = self.version + 1
         before = self._commit(version - 1) if version > 1 else _Commit({}, {}, [])
-        written = self._write(changes.withColumn(_VERSION, F.lit(version)), version, SIGN)
-        changed = [f"{written}/{name}" for name in (self.folder / written).names() if name.startswith(SIGN)]
+        range_key = key[0] if in_ranges else None
+        changed = self._write(changes.withColumn(_VERSION, F.lit(version)), version, range_key, SIGN)
         schema = changes.drop(SIGN).schema.jsonValue()
         commit = _Commit(schema, dict(progress or {}), before.parts + changed, list(key) or before.key, changed)
-        if len(commit.parts) > MAX_PARTS:
-            commit = replace(commit, parts=[self._write(self._rows(commit), version)])
+
+        # A part without a range may hold any key, so with one the table is compacted as a whole.
+        scope = _range_of if None not in map(_range_of, commit.parts) else lambda _: None
+        n_parts = Counter(map(scope, commit.parts))
+        if crowded := [part for part in commit.parts if n_parts[scope(part)] > MAX_PARTS]:
+            folded = self._write(self._rows(replace(commit, parts=crowded)), version, range_key)
+            commit = replace(commit, parts=[*sorted({*commit.parts} - {*crowded}), *folded])
         self._publish(commit, version)
 
     def changes(self, since: int, until: int) -> DataFrame:
@@ -116,10 +158,16 @@ class Table:
     def _publish(self, commit: _Commit, version: int) -> None:
         self._commits.write_text(f"{version:06}.json", json.dumps(asdict(commit)))
 
-    def _write(self, rows: DataFrame, version: int, *split_by: str) -> str:
-        part = f"v{version:06}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*split_by).parquet((self.folder / part).path)
-        return part
+    def _write(self, rows: DataFrame, version: int, range_key: str | None = None, *split_by: str) -> list[str]:
+        """Write into a new folder and return its innermost partitions."""
+        if range_key:
+            split_by = (_RANGE, *split_by)
+            rows = rows.select("*", key_range(range_key)).sortWithinPartitions(*split_by, range_key)
+        parts = [f"v{version:06}-{uuid.uuid4().hex[:12]}"]
+        rows.write.partitionBy(*split_by).parquet((self.folder / parts[0]).path)
+        for column in split_by:
+            parts = [f"{part}/{name}" for part in parts for name in (self.folder / part).names() if column in name]
+        return parts
 
     def _scan(self, commit: _Commit, parts: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(_VERSION, "integer")
@@ -135,6 +183,11 @@ class Table:
         return rows.drop(_VERSION)
 
 
+def _range_of(part: str) -> int | None:
+    found = re.search(rf"/{_RANGE}=([0-9]+)", part)
+    return int(found[1]) if found else None
+
+
 def _by_sign(parts: Iterable[str]) -> tuple[list[str], list[str]]:
     added, taken_back = [], []
     for part in parts:
@@ -142,6 +195,18 @@ def _by_sign(parts: Iterable[str]) -> tuple[list[str], list[str]]:
     return added, taken_back
 
 
+def publish_all(
+    drafts: Mapping[str, Draft], check: Callable[[dict[str, DataFrame]], object] | None = None
+) -> dict[str, DataFrame]:
+    """Publish the drafts unless `check` raises on their rows, and return those rows."""
+    written = {name: draft.rows for name, draft in drafts.items()}
+    if check:
+        check(written)
+    for draft in drafts.values():
+        draft.publish()
+    return written
+
+
 class Warehouse:
     """A folder of tables, together with the progress of the streams that feed them."""
 
@@ -153,9 +218,15 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self.folder / name)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several independent tables side by side and return them as stored."""
-        return concurrently(self.spark, {name: partial(self[name].replace, rows) for name, rows in tables.items()})
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], check: Callable[[dict[str, DataFrame]], object] | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace several independent tables side by side and return them as stored.
+
+        `check` sees the written tables before any is visible, and keeps them all from being published by raising.
+        """
+        drafts = concurrently(self.spark, {name: partial(self[name].draft, rows) for name, rows in tables.items()})
+        return publish_all(drafts, check)
 
     def stream_progress(self, stream: str) -> str:
         """The checkpoint location of a stream. It lives with the tables, so both are kept or moved together."""

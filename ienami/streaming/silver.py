@@ -61,7 +61,11 @@ def load_silver(stream: DataFrame, warehouse: Warehouse, feed: Feed, followers:
         concurrently(warehouse.spark, {totals: totals.refresh for totals in followers})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_rows(warehouse, feed, batch, batch_id)
+        # The counts and the upsert both read the batch; cached, its files are parsed once.
+        try:
+            merge_rows(warehouse, feed, batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
         refresh()
 
     drain(stream, warehouse.stream_progress(feed.silver_table), merge)
