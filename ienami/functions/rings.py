@@ -14,7 +14,6 @@ from ienami.functions.arrays import let, positions, total
 from ienami.functions.hexgrid import METRES_PER_DEGREE_EAST
 from ienami.functions.sphere import METRES_PER_DEGREE, in_japan
 
-_RINGS_TRIED_FOR_INNER_POINT = 4
 _ROW_SLACK = 1e-9
 
 
@@ -113,8 +112,8 @@ def inner_point(rings: Column) -> Column:
     """A point that is certain to lie inside, as a struct with `lat` and `lng`; null if nothing is enclosed.
 
     A centroid can fall into a bay, a lake or the sea between islands. This is the middle of the widest inside
-    stretch of the parallels through the largest rings, each moved to halfway between two vertex latitudes so
-    that it cannot run along a border.
+    stretch of the first parallel that has one: those through the rings from the largest on, then those by every
+    vertex. Each is moved to halfway between two vertex latitudes so that it cannot run along a border.
     """
 
     def halfway(ring: Column) -> Column:
@@ -135,6 +134,9 @@ def inner_point(rings: Column) -> Column:
             ),
         )
 
-    largest = F.slice(F.sort_array(F.transform(rings, halfway), asc=False), 1, _RINGS_TRIED_FOR_INNER_POINT)
-    candidates = F.flatten(F.transform(largest, lambda ring: let(between_vertices(ring["lat"]), middles)))
-    return F.array_max(F.filter(candidates, lambda candidate: candidate["width"] > 0))
+    def found_or_next(found: Column, lat: Column) -> Column:
+        candidates = let(between_vertices(lat), middles)
+        return F.coalesce(found, F.array_max(F.filter(candidates, lambda candidate: candidate["width"] > 0)))
+
+    parallels = F.concat(F.sort_array(F.transform(rings, halfway), asc=False)["lat"], F.flatten(rings)["lat"])
+    return F.aggregate(parallels, F.lit(None).cast("struct<width: double, lat: double, lng: double>"), found_or_next)

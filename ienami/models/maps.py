@@ -9,18 +9,19 @@ from ienami.functions.arrays import let, total
 from ienami.functions.hexgrid import FINE, MEDIUM, WIDE, with_cell
 from ienami.functions.sphere import has_position
 from ienami.functions.text import nfkc, strip, without_spaces
-from ienami.operators.joins import balanced_join, spread
+from ienami.operators.joins import spread
 from ienami.operators.quality import Rules, passing
 from ienami.operators.ranking import latest_per_key
 
 ZONE_LAYERS = ("zoning", "flood", "landslide")
 ZONE_ATTRIBUTES = ["layer", "class_code", "class_name", "scenario"]
 DELIVERY_ORDER = ["modified_at", "file_path", "record_no"]
+# The table of the latest delivery of each polygon id. Any delivery outranks the base map.
+DELIVERED_ZONES = "sl_geo_delivered_zones"
 
 # A polygon with fewer cells than this cannot be found reliably through its cells.
 FALLBACK_BELOW_CELLS = 3
 SIMPLIFY_TOLERANCE_M = 5.0
-MAX_EDGES_IN_A_ROW = 200_000
 
 
 def polygon_rules() -> Rules:
@@ -90,6 +91,16 @@ def zone_cells(polygons: DataFrame) -> DataFrame:
     )
 
 
+def zone_layer(polygons: DataFrame, layer: str) -> DataFrame:
+    """The silver table of one layer: the cells of its zones, with exact and simplified geometry."""
+    return zone_cells(with_simplified(polygons.where(F.col("layer") == layer)))
+
+
+def with_deliveries(polygons: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The zones, with the delivered ones added or put in the place of those with their id."""
+    return polygons.join(delivered, "polygon_id", "left_anti").unionByName(delivered.select(*polygons.columns))
+
+
 def zones_of_cells(cells: DataFrame) -> DataFrame:
     """The polygons that a `zone_cells` table was made from."""
     return cells.where(F.col("rings").isNotNull()).select("polygon_id", *ZONE_ATTRIBUTES, "rings")
@@ -192,16 +203,9 @@ def admin_areas(pieces: DataFrame) -> DataFrame:
 
 
 def dissolved_admin_areas(pieces: DataFrame, outlines: DataFrame) -> DataFrame:
-    """`admin_areas` with `n_edges` and the merged `outline`. One too long for a row is only in `outlines`."""
+    """`admin_areas` with the `n_edges` of their merged geometry, which is stored edge by edge as `outlines`."""
     sizes = outlines.groupBy("admin_code").agg(F.count("*").alias("n_edges"))
-    short = sizes.where(F.col("n_edges") <= MAX_EDGES_IN_A_ROW)
-    inline = (
-        balanced_join(outlines, short, ["admin_code"], "left_semi", spread_by=["from_vertex"])
-        .groupBy("admin_code")
-        .agg(F.sort_array(F.collect_list(F.struct("from_vertex", "to_vertex"))).alias("outline"))
-    )
-    areas = admin_areas(pieces).join(sizes, "admin_code", "left").fillna({"n_edges": 0})
-    return areas.join(inline, "admin_code", "left")
+    return admin_areas(pieces).join(sizes, "admin_code", "left").fillna({"n_edges": 0})
 
 
 def _yearly_population(forecasts: Column) -> Column:

@@ -1,15 +1,13 @@
 """Memo topics, learned from the memos that staff have labelled by hand.
 
 Naive Bayes over runs of characters needs no Japanese word splitter and shrugs off the occasional wrong label.
-Training is one aggregation, and the model's size depends on the number of topics alone.
+Training is one aggregation into a sparse table, which has a row only where a topic's memos hold a run.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from ienami.functions.business import is_held_out
 from ienami.functions.grams import gram_buckets, hashed_grams
@@ -17,12 +15,13 @@ from ienami.functions.text import has_content
 from ienami.operators.joins import spread
 from ienami.sources.folders import materialize
 
-# The model takes half a megabyte per topic. More labels than this mean that the column holds something else.
-MAX_TOPICS = 1_000
+# Topics are scored in as many passes as it takes to broadcast about this many weights in each.
+WEIGHTS_PER_PASS = 2_000_000
 
 _GRAM_LENGTHS = (2, 4, 6)
 _HASH_BITS = 17
 _SMOOTHING = 0.5
+_CHOICE = "struct<cost: double, topic: string>"
 
 
 def with_topic(inquiries: DataFrame) -> DataFrame:
@@ -30,37 +29,48 @@ def with_topic(inquiries: DataFrame) -> DataFrame:
     memo = F.col("memo")
     inquiries = inquiries.withColumn("held_out", is_held_out("inquiry_id"))
     labelled = inquiries.where(~F.col("held_out") & F.col("topic_label").isNotNull() & has_content(memo))
-    topic = _learned_topic(materialize(labelled.select("topic_label", memo)), memo)
-    return inquiries.withColumn("topic", F.when(has_content(memo), topic))
+    training = materialize(labelled.select("topic_label", memo))
+    bucket = F.explode(hashed_grams(memo, _GRAM_LENGTHS, _HASH_BITS)).alias("bucket")
+    counts = materialize(spread(training, ["memo"]).select("topic_label", bucket).groupBy("topic_label", "bucket").count())
 
+    # Runs that no training memo holds say nothing, so they get no weight and no share of the smoothing.
+    per_bucket = counts.groupBy("bucket").count().toArrow()
+    known = np.bincount(per_bucket["bucket"].to_numpy(), minlength=2**_HASH_BITS) > 0
+    passes = int(per_bucket["count"].to_numpy().sum()) // WEIGHTS_PER_PASS + 1
 
-def _learned_topic(training: DataFrame, memo: Column) -> Column:
-    memos_per_topic = dict(sorted(training.groupBy("topic_label").count().take(MAX_TOPICS + 1)))
-    if len(memos_per_topic) > MAX_TOPICS:
-        raise ValueError(f"topic_label has more than {MAX_TOPICS} values")
-    if not memos_per_topic:
-        return F.lit(None).cast("string")
+    inquiries = inquiries.withColumn("_best", F.lit(None).cast(_CHOICE))
+    for number in range(passes):
+        in_pass = F.pmod(F.xxhash64("topic_label"), F.lit(passes)) == number
+        choice = _likeliest(training.where(in_pass), counts.where(in_pass), known, memo)
+        inquiries = (materialize(inquiries) if number else inquiries).withColumn("_best", F.least("_best", choice))
+    return inquiries.withColumn("topic", F.when(has_content(memo), F.col("_best.topic"))).drop("_best")
 
-    topics = list(memos_per_topic)
-    bucket = F.explode(hashed_grams(memo, _GRAM_LENGTHS, _HASH_BITS)).alias("bucket")
-    seen = spread(training, ["memo"]).select("topic_label", bucket).groupBy("topic_label", "bucket").count().toArrow()
-    counts = np.zeros((len(topics), 2**_HASH_BITS), dtype=np.float32)
-    counts[pc.index_in(seen["topic_label"], pa.array(topics)).to_numpy(), seen["bucket"].to_numpy()] = seen["count"]
 
-    # Runs that no training memo holds say nothing, so they get no weight and no share of the smoothing.
-    known = counts.any(axis=0)
-    smoothed = counts[:, known] + _SMOOTHING
-    weights = np.zeros_like(counts)
-    weights[:, known] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    model = training.sparkSession.sparkContext.broadcast((np.log(list(memos_per_topic.values())), weights))
+def _likeliest(training: DataFrame, counts: DataFrame, known: np.ndarray, memo: Column) -> Column:
+    """The likeliest of the topics in `training` with its negated log-probability, the first by name on a tie."""
+    memos_per_topic = sorted(map(tuple, training.groupBy("topic_label").count().collect()))
+    if not memos_per_topic:
+        return F.lit(None).cast(_CHOICE)
+    lists = counts.toArrow().group_by("topic_label").aggregate([("bucket", "list"), ("count", "list")])
+    seen = {topic.as_py(): (buckets.values.to_numpy(), n.values.to_numpy()) for topic, buckets, n in zip(*lists.columns)}
+    shared = training.sparkSession.sparkContext.broadcast(seen)
 
-    def likeliest(memos: pa.Array) -> pa.Array:
+    def choose(memos: pa.Array) -> pa.Array:
         grams = gram_buckets(memos, _GRAM_LENGTHS, _HASH_BITS)
         memo_no, buckets = grams.value_parent_indices().to_numpy(), grams.flatten().to_numpy()
-        scores = [prior + np.bincount(memo_no, row[buckets], len(memos)) for prior, row in zip(*model.value)]
-        return pa.array(np.argmax(scores, axis=0), pa.int32())
+        n_known, smoothing = np.bincount(memo_no, known[buckets], len(memos)), _SMOOTHING * max(known.sum(), 1)
+        least, best = np.full(len(memos), np.inf), np.zeros(len(memos), int)
+        for number, (topic, n_memos) in enumerate(memos_per_topic):
+            own, occurrences = shared.value.get(topic, np.zeros((2, 0), int))
+            gains = np.zeros(len(known))
+            gains[own] = np.log1p(occurrences / _SMOOTHING)
+            cost = n_known * np.log((occurrences.sum() + smoothing) / _SMOOTHING) - np.log(n_memos)
+            cost -= np.bincount(memo_no, gains[buckets], len(memos))
+            best[cost < least], least = number, np.minimum(cost, least)
+        names = pa.array([topic for topic, _ in memos_per_topic]).take(best)
+        return pa.StructArray.from_arrays([least, names], ["cost", "topic"])
 
-    return F.lit(topics)[F.arrow_udf(likeliest, IntegerType())(memo)]
+    return F.arrow_udf(choose, _CHOICE)(memo)
 
 
 def held_out_accuracy(classified: DataFrame) -> DataFrame:

@@ -203,6 +203,8 @@ def test_representative_points_avoid_lakes_bays_and_straits(spark, tmp_path):
         [box(139, 35, 140, 36), box(139.01, 35.01, 139.99, 35.99)[::-1]],
         [ring((130, 30), (133, 30), (133, 31), (131, 31), (131, 32), (130, 32))],
         [box(135, 30, 136, 31), box(135, 34, 136, 35)],
+        [*[box(125, 40, 127, 42), box(125, 40, 127, 42)[::-1]] * 2, box(125, 30, 126, 31)],
+        [box(141, 30, 145, 34), ring((141, 30), (141, 34), (144, 34), (145, 33), (145, 30))],
     ]
     pieces = [{"shape_id": n, "layer": "admin", "area_code": str(n), "rings": rings} for n, rings in enumerate(shapes)]
     data_dir = write_tables(tmp_path, area_polygons=pieces)
