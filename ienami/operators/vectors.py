@@ -16,20 +16,23 @@ from pyspark.sql.types import StructType
 
 from ienami.functions.arrays import total
 from ienami.operators.blocks import apply_to_blocks
-from ienami.operators.frames import literal_rows
+from ienami.operators.frames import literal_rows, union_all
 from ienami.operators.joins import balanced_join, spread
 from ienami.operators.ranking import top_per_group
 from ienami.session import ship_with_tasks
-from ienami.sources.folders import materialize
+from ienami.sources.folders import materialize, materialized
 from ienami.sources.warehouse import Warehouse
 
 ship_with_tasks(__name__)
 
-# Up to this many queries are broadcast to the vectors. Larger batches meet them in shuffled blocks.
-MAX_BROADCAST_QUERIES = 8_192
-MAX_LISTS = 32_768
+# Queries are broadcast to the vectors in blocks of about this many, with one scan of the vectors for each block.
+MAX_BROADCAST_QUERIES = 65_536
+# The pivots are broadcast, so they hold at most this many numbers: enough for four billion vectors of 64 components.
+MAX_PIVOT_VALUES = 1 << 24
 
 _LISTS_PER_VECTOR = 4
+_TRAINING_PASSES = 3
+_TRAINING_VECTORS_PER_LIST = 64
 _CALIBRATION_QUERIES = 256
 _SCORES_AT_ONCE = 2_000_000
 _DECIMALS = 9
@@ -44,18 +47,23 @@ def is_usable(vector: Column, dimensions: int) -> Column:
 def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """`query_id`, `vec_id`, `similarity` and `hit_rank` of the `k` most similar vectors of each query."""
     queries, vectors = queries.select("query_id", "vector"), vectors.select("vec_id", "vector")
-    batch = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
-    if batch.num_rows > MAX_BROADCAST_QUERIES:
-        one_list = {"list_no": F.size("vector")}
-        return _ranked(_best_in_lists(queries.withColumns(one_list), vectors.withColumns(one_list), k), k)
 
-    shared = vectors.sparkSession.sparkContext.broadcast(batch)
+    def scan(block: pa.Table) -> DataFrame:
+        shared = vectors.sparkSession.sparkContext.broadcast(block)
+
+        def best_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for members in batches:
+                yield from _best(shared.value, pa.table(members), k).to_batches()
 
-    def best_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in batches:
-            yield from _best(shared.value, pa.table(members), k).to_batches()
+        return _ranked(vectors.mapInArrow(best_per_batch, _hit_schema(queries, vectors)), k)
 
-    return _ranked(vectors.mapInArrow(best_per_batch, _hit_schema(queries, vectors)), k)
+    batch = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
+    if batch.num_rows <= MAX_BROADCAST_QUERIES:
+        return scan(batch)
+    with materialized(queries) as stored:
+        n_blocks = math.ceil(stored.count() / MAX_BROADCAST_QUERIES)
+        blocks = (stored.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == number) for number in range(n_blocks))
+        return union_all(materialize(scan(block.toArrow())) for block in blocks)
 
 
 def filtered_neighbours(queries: DataFrame, vectors: DataFrame, on: Sequence[str], k: int) -> DataFrame:
@@ -75,7 +83,7 @@ def filtered_neighbours(queries: DataFrame, vectors: DataFrame, on: Sequence[str
 class VectorIndex:
     """An inverted-file index in the tables `<name>_pivots`, `<name>_members` and `<name>_settings`.
 
-    Pivots are drawn from the vectors themselves, so dense regions get more lists. Every vector is filed under its
+    Pivots are the centres of a spherical k-means, so dense regions get more lists. Every vector is filed under its
     few nearest pivots and a query looks into the lists of its own nearest. How many lists it takes to reach the
     wanted recall depends on the data, so that is measured when the index is built.
     """
@@ -90,8 +98,9 @@ class VectorIndex:
         """Index the vectors for searches of up to `max_hits` hits."""
         # Ties go to the smaller id, so further copies of one vector could never be among the hits.
         findable = materialize(top_per_group(vectors.select("vec_id", "vector"), ["vector"], ["vec_id"], max_hits))
-        n_lists = min(math.ceil(4 * math.sqrt(findable.count())), MAX_LISTS)
-        self._pivots.replace(_draw(findable, n_lists, seed=0))
+        n_vectors, dimensions = findable.agg(F.count("*"), F.max(F.size("vector"))).first()
+        n_lists = min(math.ceil(4 * math.sqrt(n_vectors)), MAX_PIVOT_VALUES // (dimensions or 1))
+        self._pivots.replace(_trained_pivots(findable, n_vectors, n_lists))
         pivots = self._read_pivots()
         members = self._members.replace(self._with_lists(findable, pivots, _LISTS_PER_VECTOR))
         n_probes = _probes_needed(members, pivots, max_hits, recall) if n_lists else 0
@@ -117,6 +126,15 @@ class VectorIndex:
             "query_id", "vec_id", "similarity", "hit_rank"
         )
 
+    def scores_per_query(self, queries: DataFrame) -> float:
+        """How many similarities a search computes on average for each of these queries."""
+        probes = self._with_lists(queries, self._read_pivots(), self._settings.read().first().n_probes)
+        opened, held = (
+            rows.select(F.explode("lists").alias("list_no")).groupBy("list_no").agg(F.count("*").alias(name))
+            for rows, name in ((probes, "opened"), (self._members.read(), "held"))
+        )
+        return opened.join(held, "list_no").agg(F.sum(F.col("opened") * F.col("held"))).first()[0] / queries.count()
+
     def _read_pivots(self) -> np.ndarray:
         return _unit_rows(self._pivots.read().toArrow().sort_by("vec_id")["vector"])
 
@@ -136,6 +154,28 @@ def _draw(vectors: DataFrame, count: int, seed: int) -> DataFrame:
     return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(count)
 
 
+def _trained_pivots(vectors: DataFrame, n_vectors: int, n_lists: int) -> DataFrame:
+    """Drawn vectors, moved a few times to the mean direction of the sampled vectors that are nearest to them."""
+    spark, drawn = vectors.sparkSession, _draw(vectors, n_lists, seed=0)
+    if not n_lists:
+        return drawn
+    pivots = _unit_rows(drawn.toArrow()["vector"])
+    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_vectors)) < _TRAINING_VECTORS_PER_LIST * n_lists)
+
+    def sums_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Whole numbers add up alike in any order, so the same input gives the same index.
+        sums = np.zeros(pivots.shape, np.int64)
+        for members in (_unit_rows(batch["vector"]) for batch in batches):
+            np.add.at(sums, _top_columns(members, pivots, 1)[1], (members * 2**20).astype(np.int64))
+        yield pa.record_batch({"slot": np.flatnonzero(sums), "total": sums[sums != 0]})
+
+    for _ in range(_TRAINING_PASSES):
+        slots, totals = sample.mapInArrow(sums_of_task, "slot bigint, total bigint").groupBy("slot").sum("total").toArrow()
+        pivots.flat[slots.to_numpy()] += totals.to_numpy()
+        pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(pivots)), "vector": list(pivots)})).coalesce(1)
+
+
 def _probes_needed(members: DataFrame, pivots: np.ndarray, k: int, recall: float) -> int:
     """How many lists a query must open to meet the share `recall` of its true neighbours, judged on a sample."""
     sample = materialize(

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from ienami.operators import vectors as vector_search
 from ienami.operators.frames import literal_rows
 from ienami.operators.vectors import VectorIndex
 from ienami.plans.reports import prices
@@ -94,3 +95,21 @@ def test_a_stored_index_answers_later_queries(spark, medium_dir, tmp_path):
     )
     hits = VectorIndex(Warehouse(spark, tmp_path), "idx_embeddings").search(query)
     assert column_by(hits, "hit_rank", "vec_id")[1] == known["vec_id"]
+
+
+@pytest.mark.parametrize("count, share", [(2000, 0.42), (8000, 0.33)])
+def test_the_index_scores_a_falling_share_of_all_pairs(spark, count, share):
+    matrix = np.random.default_rng(10).standard_normal((count, 64), np.float32)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    held = literal_rows(spark, enumerate(matrix.tolist()), "vec_id bigint, vector array<float>")
+    queries = held.where("vec_id < 200").withColumnRenamed("vec_id", "query_id")
+    index = VectorIndex(Warehouse(spark), "index").build(held, max_hits=11)
+    found = {(row.query_id, row.vec_id) for row in index.search(queries).collect()}
+    truth = np.argsort(-matrix[:200] @ matrix.T)[:, 1:11]
+    assert np.mean([(query, hit) in found for query, hits in enumerate(truth) for hit in hits]) >= 0.8
+    assert index.scores_per_query(queries) < share * count
+
+
+def test_exact_search_in_blocks_of_queries_equals_that_in_one(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(vector_search, "MAX_BROADCAST_QUERIES", 4)
+    assert_same_rows(search.vector_search(spark, medium_dir), specified("vector_search", medium_dir))
