@@ -12,10 +12,14 @@ from ienami.models import documents, gold, locations, maps, metrics, silver, tal
 from ienami.operators.frames import union_all
 from ienami.operators.metric_views import MetricView
 from ienami.sources import geojson
-from ienami.sources.folders import materialize
 from ienami.sources.raw import CONTRACTS, CUSTOMERS, INQUIRIES, MARKET_INDEX, OFFICES, PROPERTIES, Feed, read_raw
 from ienami.sources.warehouse import Warehouse
 
+ENRICHED = "sl_property_geo_enriched"
+# Stand-ins for the enriched table and the three layer tables, in a warehouse that has had no full load.
+HAZARDS = "sl_property_hazards"
+POLYGONS = "sl_geo_polygons"
+
 
 class Datasets:
     """Reads a dataset from the warehouse if a load has stored it there, and derives it from the raw tables if not.
@@ -105,16 +109,33 @@ class Datasets:
     @cached_property
     def facilities(self) -> DataFrame:
         """One row per crowd-sourced shop or school."""
-        def decode() -> DataFrame:
-            return maps.facilities(materialize(geojson.features(geojson.decode(self.raw("source_files")))))
+        return self._stored_or(
+            "sl_geo_poi", lambda: maps.facilities(geojson.features(geojson.decode(self.raw("source_files"))))
+        )
+
+    @property
+    def zone_tables(self) -> list[str]:
+        """The stored tables that `zones` reads; none if it derives them."""
+        for names in ([f"sl_geo_{layer}" for layer in maps.ZONE_LAYERS], [POLYGONS]):
+            if all(self.warehouse[name].version for name in names):
+                return names
+        return []
 
-        return self._stored_or("sl_geo_poi", decode)
+    @property
+    def rating_table(self) -> str:
+        """The table that `ratings` reads if it is stored."""
+        return ENRICHED if self.warehouse[ENRICHED].version else HAZARDS
+
+    @property
+    def rating_inputs(self) -> dict[str, int]:
+        """The versions of the stored tables that ratings follow from."""
+        return {name: self.warehouse[name].version for name in (PROPERTIES.silver_table, *self.zone_tables)}
 
     @cached_property
     def ratings(self) -> DataFrame:
         """Zoning and hazards by `property_id`. A property outside all zones may have no row."""
         return self._stored_or(
-            "sl_property_geo_enriched", lambda: locations.ratings(self.properties, self._zones(maps.usable_zones))
+            self.rating_table, lambda: locations.ratings(self.properties, self._zones(maps.usable_zones))
         )
 
     @cached_property
@@ -134,6 +155,11 @@ class Datasets:
             "gd_customer_rm_segment", lambda: gold.customer_rm_segment(self.customers, self.inquiries, self.contracts)
         )
 
+    @cached_property
+    def enriched_customers(self) -> DataFrame:
+        """Customer profiles with their gaps filled from memos."""
+        return self._stored_or("sl_customers_enriched", lambda: talks.enriched_customers(self.customers, self.inquiries))
+
     @cached_property
     def recordings(self) -> DataFrame:
         """One row per recorded talk, with its transcript."""
@@ -160,10 +186,10 @@ class Datasets:
         properties = self.rated_properties if needs_ratings else self.properties
         return gold.with_property(self.contracts, properties, *property_columns)
 
-    def geo_enriched(self) -> DataFrame:
-        """The main analysis table, computed afresh from the properties and the map layers."""
+    def geo_enriched(self, properties: DataFrame | None = None) -> DataFrame:
+        """The main analysis table, computed afresh from the map layers, for these properties or for all."""
         return locations.geo_enriched(
-            self.properties,
+            self.properties if properties is None else properties,
             zones=self._zones(maps.usable_zones),
             admin_pieces=self.admin_pieces,
             admin_areas=self.admin_areas,
@@ -173,10 +199,9 @@ class Datasets:
         )
 
     def _zones(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        layers = [self.warehouse[f"sl_geo_{layer}"] for layer in maps.ZONE_LAYERS]
-        if all(layer.version for layer in layers):
-            return maps.zones_of_cells(union_all(layer.read() for layer in layers))
-        return self._stored_or("sl_geo_polygons", lambda: derive(self.raw("zone_polygons")))
+        if names := self.zone_tables:
+            return maps.zones_of_cells(union_all(self.warehouse[name].read() for name in names))
+        return derive(self.raw("zone_polygons"))
 
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         table = self.warehouse[name]

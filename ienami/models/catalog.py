@@ -54,8 +54,8 @@ TABLES = {
     ),
     "gd_customer_rm_segment": TableInfo("Buyers by recency and money.", ("customer_id",), _CUSTOMER),
     "sl_geo_zoning": _logical("Zoning districts by cell.", "polygon_id", "cell_q", "cell_r"),
-    "sl_geo_flood": _logical("Flood zones by cell.", "polygon_id", "cell_q", "cell_r"),
-    "sl_geo_landslide": _logical("Landslide zones by cell.", "polygon_id", "cell_q", "cell_r"),
+    "sl_geo_flood": _logical("Flood zones by cell.", "polygon_id", "cell_q", "cell_r", "class_name"),
+    "sl_geo_landslide": _logical("Landslide zones by cell.", "polygon_id", "cell_q", "cell_r", "class_name"),
     "sl_geo_landprice": _logical("Official land prices.", "landprice_id", "survey_year", "survey"),
     "sl_geo_stations": _logical("Railway stations by line.", "station_id"),
     "sl_geo_admin": _logical("Municipalities with a representative point.", "admin_code"),
@@ -63,6 +63,16 @@ TABLES = {
     "sl_geo_poi": _logical("Shops and schools.", "poi_id"),
 }
 
+# The dashboard views and the vector index, which are kept up to date from the tables above.
+SERVING_TABLES = {
+    "mv_dashboard_kpi": _logical("Sales per month and office.", "report_month", "office_id"),
+    "mv_price_heatmap": _logical("Prices on the map.", "cell_q", "cell_r", "report_month", "property_type"),
+    "mv_hazard_discount": _logical("Discounts by hazard.", "report_month", "hazard_type", "area_code"),
+    "mv_sales_funnel": _logical("Inquiries by stage.", "report_month", "office_id", "funnel_stage"),
+    "idx_property_docs": _logical("The vectors of document chunks.", "chunk_id"),
+}
+AUDITED_TABLES = {name: info for name, info in (TABLES | SERVING_TABLES).items() if not name.startswith("bz_")}
+
 # The columns of the published tables: what each means, and the kind of personal data that it holds, if any.
 PUBLISHED_COLUMNS = {
     "customer_id": ("The customer's number.", None),

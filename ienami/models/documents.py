@@ -14,6 +14,8 @@ from ienami.operators.ranking import latest_per_key
 
 DISCLOSURE = "disclosure"
 BROCHURE = "brochure"
+OTHER = "other"
+DOC_KINDS = (DISCLOSURE, BROCHURE, OTHER)
 # How the file names of each kind of document begin.
 KIND_PREFIXES = {DISCLOSURE: "jyusetsu_", BROCHURE: "pamphlet_"}
 
@@ -43,7 +45,7 @@ def latest_editions(doc_texts: DataFrame) -> DataFrame:
 def parse(editions: DataFrame) -> DataFrame:
     """One row per document with its `sections`: lists of elements that begin with the title or a heading."""
     name = file_name(F.col("file_path"))
-    kind = F.coalesce(*(F.when(name.startswith(start), kind) for kind, start in KIND_PREFIXES.items()), F.lit("other"))
+    kind = F.coalesce(*(F.when(name.startswith(start), kind) for kind, start in KIND_PREFIXES.items()), F.lit(OTHER))
     normalised = spread(editions, ["file_path"]).withColumns(
         {"doc_kind": kind, "pages": nfkc_each(F.col("page_texts"))}
     )

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from ienami.config import ADMIN, ANALYST, ROLE_GROUPS, ROLES
 from ienami.functions import masks
 
+# All but administrators see distances to the station rounded up to this many metres, a walk of five minutes.
+STATION_DISTANCE_STEP_M = 400
+
 _AXES = ("lat", "lng")
+_COARSE_POSITIONS = ("analyst_mask_lat", "analyst_mask_lng", "viewer_mask_lat", "viewer_mask_lng")
 
 
 def role_of(member_of: Iterable[str], role_groups: Mapping[str, str] = ROLE_GROUPS) -> str:
@@ -48,14 +52,25 @@ def masked_properties(properties: DataFrame, roles: Sequence[str] = ROLES) -> Da
 
 def masked_locations(coarse_positions: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
     """Positions at each role's precision: exact, the centre of a hexagon, or one point per municipality."""
-    role = F.col("role")
-    analyst = {axis: F.col(f"analyst_mask_{axis}") for axis in _AXES}
-    viewer = {axis: F.col(f"viewer_mask_{axis}") for axis in _AXES}
-    return _per_role(coarse_positions, roles).select(
-        role,
-        "property_id",
-        "admin_code",
-        *(masks.by_precision(role, F.col(axis), analyst[axis], viewer[axis]).alias(axis) for axis in _AXES),
-        *(masks.visible_to(role, [ADMIN, ANALYST], analyst[axis]).alias(f"analyst_mask_{axis}") for axis in _AXES),
-        *viewer.values(),
+    return _positioned(coarse_positions, roles).select("role", "property_id", "admin_code", *_AXES, *_COARSE_POSITIONS)
+
+
+def masked_geo_enriched(enriched: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
+    """The main analysis table with `masked_locations`. An exact distance to the station would give a position away."""
+    distance = F.col("station_distance_m")
+    rounded = (F.ceil(distance / STATION_DISTANCE_STEP_M) * STATION_DISTANCE_STEP_M).cast("double")
+    return _positioned(enriched, roles).select(
+        *("role", "property_id", *_AXES, "zoning_name", "flood_depth_class", "landslide_hazard_grade", "hazard_type"),
+        *("admin_code", "station_id"),
+        F.when(F.col("role") == ADMIN, distance).otherwise(rounded).alias("station_distance_m"),
+        *("estimated_price", "gap_ratio", "null_reason", "mesh_population", *_COARSE_POSITIONS),
     )
+
+
+def _positioned(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
+    role, shown = F.col("role"), {}
+    for axis in _AXES:
+        for_analyst, for_viewer = F.col(f"analyst_mask_{axis}"), F.col(f"viewer_mask_{axis}")
+        shown[axis] = masks.by_precision(role, F.col(axis), for_analyst, for_viewer)
+        shown[f"analyst_mask_{axis}"] = masks.visible_to(role, [ADMIN, ANALYST], for_analyst)
+    return _per_role(rows, roles).withColumns(shown)

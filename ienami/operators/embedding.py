@@ -52,7 +52,12 @@ class TextEmbedder:
             directions = np.linalg.svd(_covariance_times(bags, rarity, directions), full_matrices=False).U
         directions = directions[:, :DIMENSIONS]
         signs = np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(DIMENSIONS)])
-        return cls(spark, rarity[:, None] * directions * signs)
+        learned = rarity[:, None] * directions * signs
+
+        # A term that only later texts hold gets a direction of its own, so that those texts still match by it.
+        scale = np.median(np.abs(learned[rarity > 0])) if rarity.any() else 1.0
+        unlearned = np.random.default_rng(1).normal(0, scale, learned.shape)
+        return cls(spark, np.where(rarity[:, None] > 0, learned, unlearned))
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> "TextEmbedder":
@@ -65,7 +70,7 @@ class TextEmbedder:
         return self._spark.createDataFrame(pa.table(_numbered(self._term_vectors))).coalesce(1)
 
     def embed(self, text: Column) -> Column:
-        """The unit vector of a text; all zeros if the model knows none of its terms."""
+        """The unit vector of a text; all zeros if it is too short to have a term."""
         shared = self._spark.sparkContext.broadcast(self._term_vectors)
 
         def vectors(texts: pa.Array) -> pa.Array:

@@ -59,6 +59,7 @@ def key_profile(rows: DataFrame, key: Sequence[str], ignored: Sequence[str] = ()
 def key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per table in `keys`: `n_rows`, `n_null_key_rows` and `n_repeated_keys`, in which null equals null.
 
+    `n_repeated_rows` counts the rows of repeated keys, and `n_null_or_repeated_rows` those with either fault.
     Keys are rendered as text so that all tables share one aggregation.
     """
     spark = next(iter(tables.values())).sparkSession
@@ -70,13 +71,16 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[
     )
     counted = rendered.groupBy("table_name", "_key").agg(F.count("*").alias("_rows"))
     empty = literal_rows(spark, [(name, 0) for name in keys], "table_name string, _rows bigint")
+    has_null, repeats = F.exists("_key", lambda part: part.isNull()), F.col("_rows") > 1
     return (
         union_all([counted, empty])
         .groupBy("table_name")
         .agg(
             F.sum("_rows").alias("n_rows"),
-            _rows_where(F.exists("_key", lambda part: part.isNull())).alias("n_null_key_rows"),
-            F.count_if(F.col("_rows") > 1).alias("n_repeated_keys"),
+            _rows_where(has_null).alias("n_null_key_rows"),
+            F.count_if(repeats).alias("n_repeated_keys"),
+            _rows_where(repeats).alias("n_repeated_rows"),
+            _rows_where(has_null | repeats).alias("n_null_or_repeated_rows"),
         )
     )
 

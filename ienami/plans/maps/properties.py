@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ienami.datasets import Datasets
+from ienami.datasets import ENRICHED, Datasets
 from ienami.functions import hexgrid, rings
 from ienami.functions.h3 import h3_cell
 from ienami.functions.hexgrid import CELL, EDGE_M, FINE
@@ -130,12 +130,18 @@ def property_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.nearest_stations(data.properties, data.stations)
 
 
+def store_geo_enriched(data: Datasets, warehouse: Warehouse) -> DataFrame:
+    """Replace the main analysis table and return it, unless its key is broken."""
+
+    def check_key(written: dict[str, DataFrame]) -> None:
+        keys.require_sound_keys(keys.key_violations(written, catalog.keys_of(written)))
+
+    return warehouse.replace_all({ENRICHED: data.geo_enriched()}, check_key)[ENRICHED]
+
+
 def property_geo_enriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the main analysis table: each property with zones, station, land price, population and coarse positions."""
-    name = "sl_property_geo_enriched"
-    stored = Warehouse(spark, output_dir)[name].replace(Datasets(spark, data_dir).geo_enriched())
-    keys.require_sound_keys(keys.key_violations({name: stored}, catalog.keys_of([name])))
-    return stored.select(
+    return store_geo_enriched(Datasets(spark, data_dir), Warehouse(spark, output_dir)).select(
         *("property_id", "lat", "lng", "zoning_name", "flood_depth_class", "landslide_hazard_grade", "hazard_type"),
         *("admin_code", "station_id", "station_distance_m", "estimated_price", "gap_ratio", "null_reason"),
         *("mesh_population", "analyst_mask_lat", "analyst_mask_lng", "viewer_mask_lat", "viewer_mask_lng"),

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from ienami.datasets import Datasets
 from ienami.functions.business import discount_rate
 from ienami.functions.text import character_grams, nfkc
+from ienami.models.documents import DOC_KINDS
 from ienami.operators import vectors
-from ienami.operators.embedding import DIMENSIONS, TextEmbedder
+from ienami.operators.embedding import DIMENSIONS
 from ienami.operators.frames import literal_rows, union_all
 from ienami.operators.joins import balanced_join, spread
 from ienami.operators.ranking import top_per_group
 from ienami.sources.folders import materialize
 from ienami.sources.raw import read_raw
 from ienami.sources.warehouse import Warehouse
+from ienami.streaming.documents import CHUNKS, ChunkVectors, DocumentIndex
 
 # What agents look up most: notes on a stigma, the rules on pets, and whether the boundaries are settled.
 STANDARD_QUESTIONS = ("心理的瑕疵に関する記載", "管理規約のペット飼育条項", "戸建ての境界確定状況")
@@ -58,42 +60,46 @@ def search_chunks(
     return hits.select("question_no", "doc_kind", "hit_rank", "chunk_id", "property_id", "score")
 
 
-def _embedded_chunks(data: Datasets, warehouse: Warehouse) -> tuple[TextEmbedder, DataFrame]:
-    chunks = materialize(data.chunks)
-    embedder = TextEmbedder.fit(chunks, "chunk_to_embed")
-    embedded = chunks.select(
-        "chunk_id", "file_path", "doc_kind", "property_id", embedder.embed(F.col("chunk_to_embed")).alias("embedding")
-    )
-    stored = warehouse.replace_all({"idx_doc_chunks": embedded, "idx_doc_chunks_model": embedder.to_frame()})
-    return embedder, stored["idx_doc_chunks"]
+def _synced_vectors(data: Datasets, warehouse: Warehouse) -> ChunkVectors:
+    if data.warehouse.folder.qualified != warehouse.folder.qualified or not warehouse[CHUNKS].version:
+        warehouse[CHUNKS].replace(data.chunks)
+        DocumentIndex(warehouse).catch_up()
+    index = ChunkVectors(warehouse)
+    index.sync()
+    return index
 
 
 def embed_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a unit vector for the meaning of every chunk, keyed by `chunk_id`, together with the model behind it."""
-    return _embedded_chunks(Datasets(spark, data_dir), Warehouse(spark, output_dir))[1]
+    """Store a unit vector for the meaning of every chunk, keyed by `chunk_id`. Only new texts are embedded."""
+    return _synced_vectors(Datasets(spark, data_dir), Warehouse(spark, output_dir)).read().drop("text_hash")
 
 
 def search_chunks_by_meaning(
-    spark: SparkSession, data_dir: str, questions: Sequence[str] = STANDARD_QUESTIONS, top: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    questions: Sequence[str] = STANDARD_QUESTIONS,
+    top: int = 10,
+    doc_kinds: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The chunks whose vectors are nearest to each question's. Reuses what `embed_chunks` has stored."""
+    """The chunks whose vectors are nearest to each question's, overall or per kind. Uses a stored index if there is one."""
     data = Datasets(spark, data_dir)
-    model = data.warehouse["idx_doc_chunks_model"]
-    if model.version:
-        embedder, chunks = TextEmbedder.from_frame(model.read()), data.warehouse["idx_doc_chunks"].read()
-    else:
-        embedder, chunks = _embedded_chunks(data, Warehouse(spark))
-
-    usable = vectors.is_usable(F.col("vector"), DIMENSIONS)
-    asked = literal_rows(spark, enumerate(questions, 1), "query_id int, question string")
-    queries = asked.withColumn("vector", embedder.embed(F.col("question"))).where(usable)
-    searched = chunks.withColumnsRenamed({"chunk_id": "vec_id", "embedding": "vector"}).where(usable)
-    return (
-        vectors.exact_neighbours(queries, searched, top)
-        .withColumnsRenamed({"query_id": "question_no", "vec_id": "chunk_id"})
-        .join(chunks, "chunk_id")
-        .select("question_no", "hit_rank", "chunk_id", "doc_kind", "property_id", "similarity")
-    )
+    index = ChunkVectors(data.warehouse)
+    if not index.table.version:
+        index = _synced_vectors(data, Warehouse(spark))
+    return index.search(questions, top, doc_kinds)
+
+
+def sync_and_report(
+    warehouse: Warehouse, doc_texts: DataFrame, questions: Sequence[str] = STANDARD_QUESTIONS, top: int = 10
+) -> DataFrame:
+    """Take document texts into an existing vector index; say what became of each chunk and which questions find it."""
+    index = ChunkVectors(warehouse)
+    before = index.table.version
+    DocumentIndex(warehouse).add(doc_texts)
+    hits = index.search(questions, top, DOC_KINDS)
+    found_by = hits.groupBy("chunk_id").agg(F.sort_array(F.collect_set("question_no")).alias("found_by"))
+    changes = index.changes_since(before).join(found_by, "chunk_id", "left")
+    return changes.withColumn("found_by", F.coalesce("found_by", F.array().cast("array<int>")))
 
 
 def _usable_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,11 @@ class DashboardViews:
         )
         self._totals = {name: kind(warehouse, name, summary, feed.silver_table) for kind, name, summary, feed in views}
 
+    @property
+    def are_stored(self) -> bool:
+        """Whether the warehouse has all four views."""
+        return all(totals.table.version for totals in self._totals.values())
+
     def describe_properties(self, rated_properties: DataFrame) -> None:
         """Record the property attributes that the views group by. Only differences reach the next refresh."""
         attributes = with_cell(rated_properties, MEDIUM).select("property_id", *_ATTRIBUTES)
@@ -73,6 +78,11 @@ class DashboardViews:
         views["mv_sales_funnel"] = dashboards.funnel_links(views["mv_sales_funnel"])
         return views
 
+    def read_together(self) -> DataFrame:
+        """The rows of all views with `view_name` and `n_facts`, their contracts or inquiries."""
+        rows = union_all(view.withColumn("view_name", F.lit(name)) for name, view in self.read().items())
+        return rows.withColumn("n_facts", F.coalesce("n_contracts", "n_inquiries"))
+
 
 def dashboard_views_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the four views after each daily drop, and return control totals per view and month."""
@@ -91,8 +101,6 @@ def dashboard_views_refresh(spark: SparkSession, data_dir: str, output_dir: str
     }
     replay.day_by_day(lambda: concurrently(spark, loads))
 
-    rows = union_all(view.withColumn("view_name", F.lit(name)) for name, view in views.read().items())
-    facts = F.coalesce("n_contracts", "n_inquiries")
-    return rows.groupBy("view_name", "report_month").agg(
-        F.count("*").alias("n_rows"), F.sum(facts).alias("n_facts"), F.max(facts).alias("max_facts")
+    return views.read_together().groupBy("view_name", "report_month").agg(
+        F.count("*").alias("n_rows"), F.sum("n_facts").alias("n_facts"), F.max("n_facts").alias("max_facts")
     )

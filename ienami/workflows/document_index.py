@@ -4,47 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ienami.models import documents
-from ienami.operators.frames import literal_rows, union_all
-from ienami.operators.upsert import upsert
-from ienami.sources.folders import Folder
-from ienami.sources.raw import SCHEMAS, read_raw
-from ienami.sources.warehouse import SIGN, Warehouse
-from ienami.streaming.silver import drain
+from ienami.sources.raw import read_raw
+from ienami.sources.warehouse import Warehouse
+from ienami.streaming.documents import DocumentIndex
 
 _BACKFILL_BATCHES = 3
 
 
-class DocumentIndex:
-    """The current edition of every document in `doc_editions`, and its chunks in `doc_index_chunks`."""
-
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._editions = warehouse["doc_editions"]
-        self._chunks = warehouse["doc_index_chunks"]
-
-    def sync(self, inbox: Folder) -> None:
-        """Take in the Parquet files of document texts that are new below `inbox`, and stop."""
-        spark, schema = self._warehouse.spark, SCHEMAS["doc_texts"]
-        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox.create().path)
-        drain(stream, self._warehouse.stream_progress("doc_editions"), lambda batch, _: self.add(batch))
-        if not self._chunks.version:
-            self.add(literal_rows(spark, [], schema))
-
-    def add(self, doc_texts: DataFrame) -> None:
-        """Let newer editions replace all chunks of their file. Older editions and repeats are not even parsed."""
-        upsert(self._editions, documents.pdf_texts(doc_texts), ["file_path"], ["updated_at"], bulky=["page_texts"])
-        version = self._editions.version
-        editions = self._editions.changes(self._chunks.progress.get("doc_editions", 0), version)
-        added = documents.chunks(documents.parse(documents.latest_editions(editions.where(F.col(SIGN) == 1))))
-        replaced = editions.where(F.col(SIGN) == -1).select("file_path", SIGN)
-        changes = union_all([added.withColumn(SIGN, F.lit(1)), replaced])
-        self._chunks.amend(changes, ["file_path"], {"doc_editions": version})
-
-    def chunks(self) -> DataFrame:
-        """One row per `chunk_id` of the current editions."""
-        return self._chunks.read()
-
-
 def document_index_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the chunk index from the archived documents, and return the size of each document in it.
 

@@ -5,24 +5,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ienami.config import AS_OF
-from ienami.datasets import Datasets
+from ienami.datasets import ENRICHED, POLYGONS, Datasets
 from ienami.models import catalog, documents, gold, locations, talks, topics
 from ienami.operators import keys
 from ienami.session import concurrently
 from ienami.sources.raw import CONTRACTS, CUSTOMERS, INQUIRIES, PROPERTIES
-from ienami.sources.warehouse import Warehouse
+from ienami.sources.warehouse import Warehouse, publish_all
+from ienami.streaming.documents import DocumentIndex
+from ienami.workflows.geo import zones_in_force
 
 
 def enrich(data: Datasets, warehouse: Warehouse, as_of: date = AS_OF) -> DataFrame:
-    """Replace the nine enrichment tables from the silver tables in `data`; fail if a primary key is broken.
+    """Replace the nine enrichment tables from the silver tables in `data`, or none if a primary key is broken.
 
-    Returns the key check, which is stored as `dq_enrichment_keys` and has each table's `n_rows`.
+    Document editions that were synced into the warehouse outlast older ones of the archive. Returns the key check,
+    which is stored as `dq_enrichment_keys` and has each table's `n_rows`.
     """
-    stored = {}
+    drafts, report = {}, warehouse["dq_enrichment_keys"]
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        stored[name] = warehouse[name].replace(rows)
-        return stored[name]
+    def store(name: str, rows: DataFrame, progress: dict[str, int] | None = None) -> DataFrame:
+        drafts[name] = warehouse[name].draft(rows, progress)
+        return drafts[name].rows
+
+    def check_keys(written: dict[str, DataFrame]) -> None:
+        keys.require_sound_keys(report.replace(keys.key_violations(written, catalog.keys_of(written))))
 
     def inquiries() -> None:
         recordings = store("bz_audio_transcripts", talks.recordings(data.raw("source_files"), data.raw("doc_texts")))
@@ -33,7 +39,8 @@ def enrich(data: Datasets, warehouse: Warehouse, as_of: date = AS_OF) -> DataFra
         store("gd_customer_rm_segment", gold.customer_rm_segment(data.customers, data.inquiries, data.contracts, as_of))
 
     def properties() -> None:
-        rated = locations.with_ratings(data.properties, store("sl_property_geo_enriched", data.geo_enriched()))
+        inputs = data.rating_inputs if data.warehouse is warehouse else None
+        rated = locations.with_ratings(data.properties, store(ENRICHED, data.geo_enriched(), inputs))
         store("gd_property_hazard_summary", gold.property_hazard_summary(rated, data.contracts, as_of))
 
     def contracts() -> None:
@@ -44,22 +51,22 @@ def enrich(data: Datasets, warehouse: Warehouse, as_of: date = AS_OF) -> DataFra
         store("sl_doc_chunks", documents.chunks(documents.from_variant(parsed)))
 
     concurrently(data.spark, {branch: branch for branch in (inquiries, customers, properties, contracts, texts)})
-    violations = warehouse["dq_enrichment_keys"].replace(keys.key_violations(stored, catalog.keys_of(stored)))
-    keys.require_sound_keys(violations)
-    return violations
+    publish_all(drafts, check_keys)
+    DocumentIndex(warehouse).catch_up()
+    return report.read()
 
 
 def enrichment_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Store the silver tables that enrichment starts from, run it, and count the rows of its nine tables."""
-    derived, silver = Datasets(spark, data_dir), Warehouse(spark)
+    derived, silver, warehouse = Datasets(spark, data_dir), Warehouse(spark), Warehouse(spark, output_dir)
     silver.replace_all(
         {
             **{feed.silver_table: derived.silver(feed) for feed in (PROPERTIES, CUSTOMERS, INQUIRIES, CONTRACTS)},
-            "sl_geo_polygons": derived.zones,
+            POLYGONS: zones_in_force(derived.zones, warehouse),
             "sl_geo_landprice": derived.land_prices,
             "sl_geo_stations": derived.stations,
             "sl_geo_admin": derived.admin_areas,
             "sl_geo_pop_mesh": derived.mesh_cells,
         }
     )
-    return enrich(Datasets(spark, data_dir, silver), Warehouse(spark, output_dir), as_of).select("table_name", "n_rows")
+    return enrich(Datasets(spark, data_dir, silver), warehouse, as_of).select("table_name", "n_rows")

@@ -27,8 +27,9 @@ from ienami.workflows.structured import load_structured
 
 
 class Workflow:
-    """The run of one day. Each task reads what the earlier ones stored and records its outcome in `_runs/<as_of>`.
+    """A run for one day. Each task reads what the earlier ones stored and records its outcome in `_runs/<as_of>/<n>`.
 
+    The day's last run is resumed if it is unfinished; after a finished one a new run starts and takes in new data.
     The business feeds come from `landing` if one is given, and are otherwise backfilled from the raw tables.
     """
 
@@ -37,7 +38,11 @@ class Workflow:
         self.data_dir = data_dir
         self.as_of = as_of
         self.landing = landing
-        self._log = warehouse.folder / "_runs" / as_of.isoformat()
+        runs = warehouse.folder / "_runs" / as_of.isoformat()
+        started = len(runs.names())
+        self._log = runs / f"{started:04}"
+        if not started or self._has_succeeded("views"):
+            self._log = runs / f"{started + 1:04}"
 
     def run(self, stop_after: str | None = None) -> None:
         """Run the tasks that have not succeeded yet. A failure is recorded and raised, and no later task starts."""
@@ -63,10 +68,13 @@ class Workflow:
         """The tables as they are stored now."""
         return Datasets(self.warehouse.spark, self.data_dir, self.warehouse)
 
+    def _has_succeeded(self, task: str) -> bool:
+        return any(attempt["outcome"] == "succeeded" for attempt in self.outcomes(task))
+
     def _attempt(self, name: str, task: Callable[[], None]) -> None:
-        earlier = self.outcomes(name)
-        if earlier and earlier[-1]["outcome"] == "succeeded":
+        if self._has_succeeded(name):
             return
+        earlier = self.outcomes(name)
         record = {"started_at": datetime.now(UTC).isoformat(), "outcome": "failed"}
         try:
             task()

@@ -10,7 +10,6 @@ from ienami.operators import keys
 from ienami.operators.frames import row_counts, union_all
 from ienami.session import concurrently
 from ienami.sources import fetched, geojson, gml, shapefiles
-from ienami.sources.folders import materialize
 from ienami.sources.raw import read_raw
 from ienami.sources.warehouse import Warehouse
 
@@ -27,23 +26,24 @@ _BRONZE_SLICES = {
 
 
 def load_maps(data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the eleven bronze and eight silver map tables and return them; fail if a logical key repeats.
+    """Replace the eleven bronze and eight silver map tables and return them; no silver one if a logical key repeats.
 
     Files that cannot be read are listed in `dq_geo_files`, and the outcome of the key check in `dq_geo_keys`.
     """
     bronze = _load_bronze(data_dir, warehouse)
-    silver = _load_silver(bronze, warehouse)
-    violations = warehouse["dq_geo_keys"].replace(keys.key_violations(silver, catalog.keys_of(silver)))
-    keys.require_sound_keys(violations, nulls_allowed=True)
-    return {**bronze, **silver}
+    return {**bronze, **_load_silver(bronze, warehouse)}
+
+
+def zones_in_force(zones: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The zones of a base map, overlaid with the deliveries that have been applied to the warehouse."""
+    delivered = warehouse[maps.DELIVERED_ZONES]
+    return maps.with_deliveries(zones, delivered.read()) if delivered.version else zones
 
 
 def _load_bronze(data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     spark = warehouse.spark
     files = read_raw(spark, data_dir, "source_files")
-    decoded = concurrently(
-        spark, {reader: partial(materialize, reader.decode(files)) for reader in (geojson, shapefiles, gml)}
-    )
+    decoded = concurrently(spark, {reader: partial(reader.decode, files) for reader in (geojson, shapefiles, gml)})
     tables = {
         name: read_raw(spark, data_dir, table).where(F.col(column) == value)
         for name, (table, column, value) in _BRONZE_SLICES.items()
@@ -56,21 +56,29 @@ def _load_bronze(data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def _load_silver(bronze: dict[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
     pieces = maps.admin_pieces(bronze["bz_geo_admin"])
-    outlines = warehouse["sl_geo_admin_outline"].replace(maps.admin_outlines(pieces))
+    outlines = warehouse["sl_geo_admin_outline"].draft(maps.admin_outlines(pieces))
     zone_layers = {
-        f"sl_geo_{layer}": maps.zone_cells(maps.with_simplified(maps.zones(bronze[f"bz_geo_{layer}"])))
+        f"sl_geo_{layer}": maps.zone_layer(zones_in_force(maps.zones(bronze[f"bz_geo_{layer}"]), warehouse), layer)
         for layer in maps.ZONE_LAYERS
     }
-    return warehouse.replace_all(
+
+    def check_keys(written: dict[str, DataFrame]) -> None:
+        violations = warehouse["dq_geo_keys"].replace(keys.key_violations(written, catalog.keys_of(written)))
+        keys.require_sound_keys(violations, nulls_allowed=True)
+
+    stored = warehouse.replace_all(
         {
             **zone_layers,
             "sl_geo_landprice": maps.land_prices(bronze["bz_geo_landprice_l01"].union(bronze["bz_geo_landprice_l02"])),
             "sl_geo_stations": maps.stations(bronze["bz_geo_stations"]),
-            "sl_geo_admin": maps.dissolved_admin_areas(pieces, outlines),
+            "sl_geo_admin": maps.dissolved_admin_areas(pieces, outlines.rows),
             "sl_geo_pop_mesh": maps.mesh_cells(bronze["bz_geo_pop_mesh"]),
             "sl_geo_poi": maps.facilities(bronze["bz_geo_poi"]),
-        }
+        },
+        check_keys,
     )
+    outlines.publish()
+    return stored
 
 
 def geo_layers_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 Open-source Spark has no column masks that follow the reader, so each role gets a folder of its own with tables that
 are already masked, and storage permissions give each account group its folder:
 
-    published/<role>/{customers, properties, property_locations}
+    published/<role>/{customers, properties, property_locations, property_geo_enriched}
     governance_grants        which group may read which folder
     governance_columns       comments and personal-data tags of the published tables
     governance_tables        comments and declared keys of the warehouse tables
@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ienami.config import ROLE_GROUPS, ROLES
-from ienami.datasets import Datasets
+from ienami.datasets import ENRICHED, Datasets
 from ienami.models import catalog, masking
 from ienami.operators import keys
 from ienami.operators.frames import literal_rows, union_all
+from ienami.plans.maps.properties import store_geo_enriched
 from ienami.sources.raw import CONTRACTS, CUSTOMERS, INQUIRIES, OFFICES, PROPERTIES
 from ienami.sources.warehouse import Warehouse
 
@@ -72,7 +73,8 @@ def publish(
     stored = warehouse.replace_all(
         {
             **masked,
-            **_documentation(warehouse, masked, role_groups),
+            **_documentation(warehouse, masked),
+            "governance_grants": _grants(warehouse, role_groups),
             "dq_primary_keys": keys.key_violations(tables, catalog.keys_of(tables)),
             "dq_foreign_keys": keys.orphan_counts(tables, catalog.foreign_keys_among(tables)),
         }
@@ -91,10 +93,12 @@ def _documented(rows: DataFrame) -> DataFrame:
     return rows.select(*described)
 
 
-def _documentation(
-    warehouse: Warehouse, masked: Mapping[str, DataFrame], role_groups: Mapping[str, str]
-) -> dict[str, DataFrame]:
+def _grants(warehouse: Warehouse, role_groups: Mapping[str, str]) -> DataFrame:
     grants = [(role, role_groups[role], (warehouse.folder / "published" / role).path) for role in ROLES]
+    return literal_rows(warehouse.spark, grants, "role string, account_group string, folder string").coalesce(1)
+
+
+def _documentation(warehouse: Warehouse, masked: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     columns = [
         (name, publication.comment, column, *catalog.PUBLISHED_COLUMNS[column])
         for name, publication in _PUBLICATIONS.items()
@@ -105,7 +109,6 @@ def _documentation(
         for name, info in catalog.TABLES.items()
     ]
     contents = {
-        "governance_grants": (grants, "role string, account_group string, folder string"),
         "governance_columns": (
             columns,
             "table_name string, table_comment string, column_name string, comment string, personal_data string",
@@ -161,3 +164,18 @@ def governed_publish_run(spark: SparkSession, data_dir: str, output_dir: str | N
         }
     )
     return publish(tables, Warehouse(spark, output_dir))
+
+
+def mask_property_geo_enriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the main analysis table to each role, with positions and station distances at the role's precision.
+
+    The stored table is used if `data_dir` or `output_dir` has one, and is otherwise built first.
+    """
+    data, warehouse = Datasets(spark, data_dir), Warehouse(spark, output_dir)
+    stored = [each[ENRICHED] for each in (data.warehouse, warehouse) if each[ENRICHED].version]
+    enriched = stored[0].read() if stored else store_geo_enriched(data, warehouse)
+    masked = {
+        _published_name(role, "property_geo_enriched"): masking.masked_geo_enriched(enriched, [role]) for role in ROLES
+    }
+    published = warehouse.replace_all({**masked, "governance_grants": _grants(warehouse, ROLE_GROUPS)})
+    return union_all(published[name] for name in masked)

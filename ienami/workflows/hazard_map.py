@@ -1,63 +1,131 @@
-"""Taking deliveries of new zone polygons through to the hazard ratings of properties."""
+"""Taking deliveries of zone polygons and changes of the property master through to everything that reports read."""
+
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ienami.datasets import Datasets
-from ienami.models import locations, maps
-from ienami.models.maps import DELIVERY_ORDER
-from ienami.operators.frames import prefixed
+from ienami.config import AS_OF
+from ienami.datasets import ENRICHED, HAZARDS, POLYGONS, Datasets
+from ienami.models import gold, locations, maps, silver
+from ienami.models.maps import DELIVERED_ZONES, DELIVERY_ORDER
+from ienami.operators.frames import prefixed, union_all
 from ienami.operators.polygon_joins import PolygonIndex
 from ienami.operators.quality import passing
 from ienami.operators.upsert import difference, upsert
 from ienami.session import concurrently
 from ienami.sources import gml, shapefiles
 from ienami.sources.folders import materialize
+from ienami.sources.raw import DAILY_FEEDS, PROPERTIES, Feed
 from ienami.sources.warehouse import SIGN, Warehouse
+from ienami.streaming.silver import merge_rows
+from ienami.workflows.dashboards import DashboardViews
 
 RATING = ["zoning_code", "flood_rank", "hazard_type"]
 
-_NOT_DELIVERED = {"modified_at": "timestamp_ntz", "file_path": "string", "record_no": "int"}
-
 
 class HazardMap:
-    """The polygons in force, in `hazard_map_zones`, and the ratings that follow from them, in `hazard_map_ratings`."""
-
-    def __init__(self, warehouse: Warehouse, properties: DataFrame):
-        self._zones = warehouse["hazard_map_zones"]
-        self._ratings = warehouse["hazard_map_ratings"]
-        self._homes = materialize(properties.select("property_id", "lat", "lng"))
-
-    def start_from(self, zones: DataFrame) -> None:
-        """Store the base map and rate all properties, unless that has been done. Any delivery outranks the base."""
-        if not self._zones.version:
-            undelivered = {name: F.lit(None).cast(kind) for name, kind in _NOT_DELIVERED.items()}
-            self._zones.replace(zones.withColumns(undelivered))
-        if not self._ratings.version:
-            self._ratings.replace(self._rated(self._homes), {"zones": self._zones.version})
-
-    def apply(self, deliveries: DataFrame) -> DataFrame:
+    """Updates of a warehouse's polygons and properties, carried on to its ratings, hazard mart and dashboard views.
+
+    Every table commits the versions that it has taken in, so an update that is stopped or repeated does no harm.
+    """
+
+    def __init__(self, warehouse: Warehouse, data_dir: str, as_of: date = AS_OF):
+        self._warehouse, self._data_dir, self._as_of = warehouse, data_dir, as_of
+
+    @property
+    def data(self) -> Datasets:
+        """The tables as they are stored now."""
+        return Datasets(self._warehouse.spark, self._data_dir, self._warehouse)
+
+    def prepare(self, *feeds: Feed) -> None:
+        """Store what the warehouse lacks of the polygons, the properties, their ratings and the further `feeds`."""
+        warehouse, data = self._warehouse, self.data
+
+        def load(feed: Feed) -> None:
+            merge_rows(warehouse, feed, data.raw(feed.raw_table))
+
+        steps = {feed: partial(load, feed) for feed in (PROPERTIES, *feeds) if not warehouse[feed.silver_table].version}
+        if not data.zone_tables:
+            steps[POLYGONS] = lambda: warehouse[POLYGONS].replace(data.zones)
+        concurrently(warehouse.spark, steps)
+        self._rate()
+
+    def read_deliveries(self) -> DataFrame:
+        """The records of the Shapefile and GML deliveries among the source files, in degrees."""
+        files = self.data.raw("source_files")
+        decoded = concurrently(files.sparkSession, {each: partial(each.decode, files) for each in (shapefiles, gml)})
+        return materialize(maps.deliveries(shapefiles.shapes(decoded[shapefiles]), gml.zones(decoded[gml])))
+
+    def apply_deliveries(self, deliveries: DataFrame) -> DataFrame:
         """Merge delivered polygons by id and return the properties whose `RATING` changed, with old and new values.
 
-        Only properties that are new, have moved, or lie in a polygon that came or went are rated again, so a
-        repeated delivery changes nothing.
+        The deliveries in force are also kept by themselves, and a later map load lays them over its layers.
         """
         usable = passing(deliveries.where(F.col("polygon_id").isNotNull()), maps.polygon_rules()).drop("pref_code")
-        upsert(self._zones, usable, ["polygon_id"], DELIVERY_ORDER)
+        upsert(self._warehouse[DELIVERED_ZONES], usable, ["polygon_id"], DELIVERY_ORDER)
+        concurrently(self._warehouse.spark, {name: partial(self._merge_zones, name) for name in self.data.zone_tables})
+        return self._carry_on()
 
-        version = self._zones.version
-        came_or_went = PolygonIndex(
-            self._zones.changes(self._ratings.progress["zones"], version), "polygon_id", [SIGN, *DELIVERY_ORDER]
-        )
-        touched = came_or_went.containing(self._homes, ["property_id"]).select("property_id")
-        stored = self._ratings.read()
-        moved = difference(stored.select(*self._homes.columns), self._homes).select("property_id")
-        affected = materialize(touched.union(moved).distinct())
-        before = stored.join(affected, "property_id", "left_semi")
-        after = self._rated(self._homes.join(affected, "property_id", "left_semi"))
-        self._ratings.amend(difference(before, after), ["property_id"], {"zones": version})
-
-        changes = self._ratings.changes(self._ratings.version - 1, self._ratings.version)
+    def apply_property_changes(self, changes: DataFrame) -> DataFrame:
+        """Merge changed master records, a valid one winning at equal `updated_at`; return the changed ratings."""
+        valid = silver.typed(PROPERTIES, passing(changes, silver.rules(PROPERTIES)))
+        upsert(self._warehouse[PROPERTIES.silver_table], valid, PROPERTIES.key, PROPERTIES.version, wins_ties=True)
+        return self._carry_on()
+
+    def _merge_zones(self, name: str) -> None:
+        table, delivered = self._warehouse[name], self._warehouse[DELIVERED_ZONES]
+        version = delivered.version
+        changed = delivered.changes(table.progress.get(DELIVERED_ZONES, 0), version).select("polygon_id")
+        if changed.isEmpty():
+            return
+        old, new = (rows.join(changed, "polygon_id", "left_semi") for rows in (table.read(), delivered.read()))
+        new = new.drop(*DELIVERY_ORDER)
+        if name != POLYGONS:
+            new = maps.zone_layer(new, name.removeprefix("sl_geo_"))
+        changes = old.withColumn(SIGN, F.lit(-1)).unionByName(new.withColumn(SIGN, F.lit(1)))
+        table.amend(changes, ["polygon_id"], {DELIVERED_ZONES: version})
+
+    def _rate(self) -> None:
+        """Rate again the properties that are new or changed, or lie in a polygon that came or went."""
+        data = self.data
+        table, current = self._warehouse[data.rating_table], data.rating_inputs
+        seen = table.progress
+        if seen == current:
+            return
+
+        def rated(properties: DataFrame) -> DataFrame:
+            if data.rating_table == ENRICHED:
+                return data.geo_enriched(properties)
+            homes = materialize(properties.select("property_id", "lat", "lng"))
+            return locations.with_ratings(homes, locations.ratings(homes, data.zones))
+
+        if seen.keys() != current.keys():
+            table.replace(rated(data.properties), current)
+            return
+        changes = {name: self._warehouse[name].changes(seen[name], current[name]) for name in current}
+        zones = union_all(changes[name] for name in data.zone_tables).dropna(subset="rings")
+        outlines = zones.select(F.xxhash64("rings").alias("outline"), "rings").dropDuplicates(["outline"])
+        touched = PolygonIndex(outlines, "outline", []).containing(data.properties, ["property_id"])
+        affected = materialize(union_all([touched, changes[PROPERTIES.silver_table]]).select("property_id").distinct())
+        before, homes = (rows.join(affected, "property_id", "left_semi") for rows in (table.read(), data.properties))
+        table.amend(difference(before, rated(homes)), ["property_id"], current)
+
+    def _carry_on(self) -> DataFrame:
+        ratings = self._warehouse[self.data.rating_table]
+        before = ratings.version
+        self._rate()
+
+        data, views = self.data, DashboardViews(self._warehouse)
+        if views.are_stored:
+            views.describe_properties(data.rated_properties)
+            views.refresh()
+        mart = self._warehouse["gd_property_hazard_summary"]
+        if mart.version and mart.progress != (rests_on := {HAZARDS: ratings.version}):
+            mart.replace(gold.property_hazard_summary(data.rated_properties, data.contracts, self._as_of), rests_on)
+
+        changes = ratings.changes(before, ratings.version)
         old, new = (
             prefixed(changes.where(F.col(SIGN) == sign), prefix, keep=["property_id"])
             for sign, prefix in ((-1, "old_"), (1, "new_"))
@@ -66,15 +134,39 @@ class HazardMap:
         side_by_side = (prefix + name for name in RATING for prefix in ("old_", "new_"))
         return old.join(new, "property_id").where(differs).select("property_id", *side_by_side)
 
-    def _rated(self, homes: DataFrame) -> DataFrame:
-        return locations.with_ratings(homes, locations.ratings(homes, self._zones.read()))
 
-
-def hazard_map_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hazard_map_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Apply the Shapefile and GML deliveries to the map and list the properties whose rating changes."""
-    data = Datasets(spark, data_dir)
-    files = data.raw("source_files")
-    hazard_map = HazardMap(Warehouse(spark, output_dir), data.properties)
-    deliveries = maps.deliveries(shapefiles.shapes(shapefiles.decode(files)), gml.zones(gml.decode(files)))
-    steps = {"base": lambda: hazard_map.start_from(data.zones), "deliveries": lambda: materialize(deliveries)}
-    return hazard_map.apply(concurrently(spark, steps)["deliveries"])
+    hazard_map = HazardMap(Warehouse(spark, output_dir), data_dir, as_of)
+    steps = concurrently(spark, {"base": hazard_map.prepare, "deliveries": hazard_map.read_deliveries})
+    return hazard_map.apply_deliveries(steps["deliveries"])
+
+
+def dashboard_views_after_map_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Apply the map deliveries and then the property changes to stored dashboard views, and return all their rows.
+
+    Past sales follow their property into its new groups, and only those groups are rewritten.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    hazard_map, views = HazardMap(warehouse, data_dir, as_of), DashboardViews(warehouse)
+
+    def store_views() -> None:
+        hazard_map.prepare(*DAILY_FEEDS)
+        views.describe_properties(hazard_map.data.rated_properties)
+        views.refresh()
+
+    steps = concurrently(spark, {"views": store_views, "deliveries": hazard_map.read_deliveries})
+    hazard_map.apply_deliveries(steps["deliveries"])
+    hazard_map.apply_property_changes(hazard_map.data.raw("raw_property_changes"))
+    return views.read_together().select(
+        *("view_name", "report_month", "office_id", "cell_q", "cell_r", "property_type", "hazard_type", "area_code"),
+        "funnel_stage",
+        "n_facts",
+        F.coalesce("total_settled_price", "total_discount_amount").alias("total_amount"),
+        "avg_settled_price",
+        F.coalesce("avg_commission_rate", "avg_discount_rate", "conversion_rate").alias("rate"),
+    )

@@ -1,9 +1,12 @@
 """The landing zone, stored tables and incremental loads. Odd texts and broken lines are made up for the tests."""
 
+import os
 import random
+import time
 from datetime import date, datetime, timedelta
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -14,10 +17,12 @@ from ienami.models.dashboards import KPI
 from ienami.operators.quality import RuleViolation, require
 from ienami.plans.quality import checks
 from ienami.sources import warehouse as storage
+from ienami.sources.folders import Folder
 from ienami.sources.landing import UNPARSED, Landing
 from ienami.sources.raw import CONTRACTS, INQUIRIES, OFFICES
 from ienami.sources.warehouse import Warehouse
 from ienami.streaming.bronze import load_bronze, read_bronze, stream_bronze
+from ienami.streaming.documents import DocumentIndex
 from ienami.streaming.silver import load_silver, merge_rows, read_silver
 from ienami.streaming.totals import RunningTotals
 from tests.support import NOON, assert_same_rows, column_by, drop_day, raw_table, read_rows, rows_of, write_tables
@@ -192,3 +197,53 @@ def test_a_bad_correction_leaves_the_older_version_standing(spark):
     rows = [{"contract_id": 1}, {"contract_id": 1, "contract_date": "soon", "updated_at": NOON + timedelta(1)}]
     kept = silver.current(CONTRACTS, frame(spark, CONTRACTS, rows))
     assert column_by(kept, "contract_id", "contract_date") == {1: date(2025, 3, 1)}
+
+
+def stamp_a_year_ago(*paths):
+    for path in paths:
+        os.utime(path, (time.time() - 365 * 86400,) * 2)
+
+
+def test_a_csv_file_with_an_old_time_stamp_is_loaded_exactly_once(spark, tmp_path):
+    landing, warehouse = Landing(spark, tmp_path / "landing"), Warehouse(spark)
+    for number in (1, 2, 3):
+        landing.export(OFFICES, frame(spark, OFFICES, [{"office_id": number}]))
+        stamp_a_year_ago(*tmp_path.glob("landing/offices/export-000002/*.csv"))
+        load_bronze(landing, warehouse, [OFFICES])
+    assert sorted(row.office_id for row in read_bronze(warehouse, OFFICES).collect()) == [1, 2, 3]
+
+
+def test_bronze_and_document_files_with_old_time_stamps_are_streamed_too(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for number in (1, 2):
+        edition = {"file_path": f"pdf/{number}.pdf", "page_texts": ["題\n文"]}
+        for folder, table, row in (("bz_offices", "raw_offices", {"office_id": number}), ("inbox", "doc_texts", edition)):
+            (tmp_path / folder).mkdir(exist_ok=True)
+            pq.write_table(raw_table(table, [row]), tmp_path / folder / f"{number}.parquet")
+        stamp_a_year_ago(*tmp_path.glob("*/2.parquet"))
+        load_silver(stream_bronze(warehouse, OFFICES), warehouse, OFFICES)
+        DocumentIndex(warehouse).sync(Folder(spark, tmp_path / "inbox"))
+    assert read_silver(warehouse, OFFICES).count() == DocumentIndex(warehouse).chunks().count() == 2
+
+
+def test_an_old_correction_reads_and_rewrites_only_the_key_ranges_of_its_batch(spark, monkeypatch, as_if_large):
+    def ranges(files):
+        return {file.partition("_range=")[2].partition("/")[0] for file in files}
+
+    monkeypatch.setattr(storage, "KEYS_PER_RANGE", 10)
+    monkeypatch.setattr(storage, "MAX_PARTS", 2)
+    warehouse = Warehouse(spark)
+    table = warehouse[CONTRACTS.silver_table]
+    merge_rows(warehouse, CONTRACTS, frame(spark, CONTRACTS, [{"contract_id": number} for number in range(45)]))
+    before, read, amend = set(table.read().inputFiles()), set(), storage.Table.amend
+
+    def noting_inputs(self, changes, *arguments, **options):
+        read.update(file for file in changes.inputFiles() if "_range=" in file)
+        amend(self, changes, *arguments, **options)
+
+    monkeypatch.setattr(storage.Table, "amend", noting_inputs)
+    batch = [{"contract_id": number, "settled_price": "7", "drop_date": drop_day(2)} for number in (3, 45)]
+    merge_rows(warehouse, CONTRACTS, frame(spark, CONTRACTS, batch))
+    after = set(table.read().inputFiles())
+    assert ranges(read) == ranges(after - before) == {"0", "4"} and ranges(before - after) == {"0"}
+    assert column_by(table.read(), "contract_id", "settled_price") == dict.fromkeys(range(45), 4000) | {3: 7, 45: 7}

@@ -25,6 +25,7 @@ ROWS_WITHOUT_INPUT = {
     "metric_property": 1,
     "metric_sales_summary": 1,
     "structured_medallion_run": 15,
+    "warehouse_key_audit": 49,
 }
 
 

@@ -10,13 +10,18 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ienami.models import topics as topic_model
 from ienami.models.talks import PROFILE_FIELDS
+from ienami.operators.embedding import TextEmbedder
 from ienami.plans.privacy.masks import redact_memo_contacts
+from ienami.plans.reports.proposals import propose_listings
 from ienami.plans.text import documents, memos, search
 from ienami.sources.raw import SCHEMAS
 from ienami.sources.warehouse import Warehouse
-from ienami.workflows.document_index import DocumentIndex, document_index_sync
+from ienami.streaming.documents import ChunkVectors, DocumentIndex
+from ienami.workflows.document_index import document_index_sync
 from tests import brute_force
 from tests.support import NOON, assert_same_rows, column_by, raw_table, rows_of, specified, write_tables
 
@@ -277,3 +282,63 @@ def test_usual_grades_of_the_best_selling_type(spark, medium_dir):
         usual, count = max(Counter(by_document.values()).items(), key=itemgetter(1, 0))
         expected.append((best, name, len(by_document), usual, count))
     assert sorted(map(tuple, documents.brochure_grade_standards(spark, medium_dir).collect())) == sorted(expected)
+
+
+def test_any_number_of_topics_is_learned_in_passes_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic_model, "WEIGHTS_PER_PASS", 1200)
+    rows = [{"inquiry_id": 5 * n + 1, "memo": chr(0x4E00 + n) * 8, "topic_label": f"t{n}"} for n in range(1001)]
+    found = memos.classify_memo_topics(spark, write_tables(tmp_path, raw_inquiries=rows))
+    assert column_by(found, "inquiry_id", "topic") == {row["inquiry_id"]: row["topic_label"] for row in rows}
+
+
+def test_only_new_texts_are_embedded_and_kinds_are_filtered_before_ranking(spark, monkeypatch):
+    def editions(days, texts):
+        rows = [
+            {"file_path": f"pdf/{name}", "property_id": days, "updated_at": NOON + timedelta(days), "page_texts": [text]}
+            for name, text in texts.items()
+        ]
+        return spark.createDataFrame(raw_table("doc_texts", rows), SCHEMAS["doc_texts"])
+
+    warehouse = Warehouse(spark)
+    index, embed = ChunkVectors(warehouse), TextEmbedder.embed
+    DocumentIndex(warehouse).add(editions(1, {"jyusetsu_1": "題\nペット可\n■庭\n広い\n■車\n二台", "pamphlet_1": "題\n駅前"}))
+    index.sync()
+    # Vectors made from here on have length 2, which tells them from those that were kept.
+    monkeypatch.setattr(TextEmbedder, "embed", lambda *arguments: F.transform(embed(*arguments), lambda x: x + x))
+    revised = editions(2, {"jyusetsu_1": "題\nペット可\n■庭\n狭い", "jyusetsu_2": "題\n新築"})
+    report = rows_of(search.sync_and_report(warehouse, revised, ["ペット"], top=1))
+    lengths = [row["embedding"] and round(math.hypot(*row["embedding"])) for row in report]
+    assert {row["chunk_id"]: (row["change_type"], n, row["found_by"]) for row, n in zip(report, lengths)} == {
+        "pdf/jyusetsu_1#0#0": ("kept", 1, [1]),
+        "pdf/jyusetsu_1#1#0": ("changed", 2, []),
+        "pdf/jyusetsu_1#2#0": ("deleted", None, []),
+        "pdf/jyusetsu_2#0#0": ("added", 2, []),
+        "pdf/pamphlet_1#0#0": ("kept", 1, [1]),
+    }
+    assert column_by(index.read(), "chunk_id", "property_id")["pdf/jyusetsu_1#0#0"] == 2
+    before = index.table.version
+    DocumentIndex(warehouse).add(revised)
+    assert index.table.changes(before, index.table.version).isEmpty()
+
+
+def test_proposals_are_the_dearest_unseen_homes_within_the_budget(spark, rough_dir, at_either_size):
+    inquiries = specified("silver_inquiries", rough_dir)
+    in_talks = {row["customer_id"] for row in inquiries if row["status"] == "オープン"}
+    seen = {(row["customer_id"], row["property_id"]) for row in inquiries}
+    areas = {row["customer_id"]: row["residence_area"] for row in specified("silver_customers", rough_dir)}
+    hazards = {row["property_id"]: row["hazard_type"] for row in specified("property_hazards", rough_dir)}
+    markets, expected = defaultdict(list), []
+    for home in specified("silver_properties", rough_dir):
+        if home["status"] == "売出中" and None not in (market := (home["area_code"], home["property_type"])):
+            markets[market].append((-home["listing_price"], home["property_id"]))
+    for wish in rows_of(memos.customers_enriched(spark, rough_dir)):
+        customer = wish["customer_id"]
+        if customer in in_talks and wish["budget_max"] is not None:
+            offers = sorted(markets[areas[customer], wish["desired_type"]])
+            fitting = [home for price, home in offers if -price <= wish["budget_max"] and (customer, home) not in seen]
+            expected += [
+                {"customer_id": customer, "proposal_rank": rank, "property_id": home, "hazard_type": hazards[home]}
+                for rank, home in enumerate(fitting[:3], 1)
+            ]
+    assert expected
+    assert_same_rows(propose_listings(spark, rough_dir), expected)

@@ -1,5 +1,6 @@
 """The multi-table loads, and reports on the warehouse that they leave."""
 
+import math
 from collections import Counter
 from datetime import date, timedelta
 
@@ -9,22 +10,24 @@ from pyspark.sql import functions as F
 from ienami import cli
 from ienami.config import GREATEST_FLOOD, ROLE_GROUPS
 from ienami.datasets import Datasets
-from ienami.models import catalog
+from ienami.models import catalog, locations, maps
 from ienami.operators import keys
 from ienami.operators.frames import literal_rows
 from ienami.operators.quality import RuleViolation
 from ienami.plans.privacy.masks import mask_property_locations
 from ienami.sources.warehouse import Warehouse
 from ienami.workflows import full
+from ienami.workflows.audit import warehouse_key_audit
 from ienami.workflows.dashboards import DashboardViews, dashboard_views_refresh
+from ienami.workflows.document_index import document_index_sync
 from ienami.workflows.enrichment import enrichment_run
 from ienami.workflows.geo import geo_layers_run
-from ienami.workflows.governance import governed_publish_run, read_published
-from ienami.workflows.hazard_map import RATING, hazard_map_update
+from ienami.workflows.governance import governed_publish_run, mask_property_geo_enriched, read_published
+from ienami.workflows.hazard_map import RATING, dashboard_views_after_map_update, hazard_map_update
 from ienami.workflows.structured import structured_medallion_run
 from tests import brute_force
 from tests.deliveries import gml, read_deliveries, shapefile, source_files
-from tests.support import NOON, assert_same_rows, box, column_by, read_rows, rows_of, specified, write_tables
+from tests.support import NOON, assert_same_rows, box, column_by, drop_day, read_rows, rows_of, specified, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -169,17 +172,22 @@ def test_deliveries_move_add_and_outrank_zones_and_count_once(spark, tmp_path):
         (133, None, None, None, None, "ハザードなし", "レッドゾーン"),
     ]
     assert hazard_map_update(spark, data_dir, str(tmp_path / "out")).isEmpty()
-    stored = Warehouse(spark, tmp_path / "out")["hazard_map_ratings"].read()
+    stored = cli.jobs()["property_hazards"](spark, str(tmp_path / "out"))
     assert column_by(stored, "property_id", "flood_rank") == {130: None, 131: 3, 132: 1, 133: None, 134: None}
 
 
-def test_rating_only_the_touched_properties_equals_rating_all_again(spark, rough_dir, tmp_path):
+@pytest.fixture
+def merged_polygons(rough_dir, tmp_path):
     delivered = write_tables(tmp_path / "delivered", zone_polygons=read_deliveries(rough_dir))
     usable = {row["polygon_id"] for row in specified("silver_polygons", delivered)}
     polygons = {row["polygon_id"]: row for row in read_rows(rough_dir, "zone_polygons")}
     polygons |= {row["polygon_id"]: row for row in read_deliveries(rough_dir) if row["polygon_id"] in usable}
+    return polygons.values()
+
+
+def test_rating_only_the_touched_properties_equals_rating_all_again(spark, rough_dir, tmp_path, merged_polygons):
     homes = read_rows(rough_dir, "raw_properties")
-    merged = write_tables(tmp_path / "merged", zone_polygons=polygons.values(), raw_properties=homes)
+    merged = write_tables(tmp_path / "merged", zone_polygons=merged_polygons, raw_properties=homes)
 
     before = {row["property_id"]: row for row in specified("property_hazards", rough_dir)}
     expected = [
@@ -261,3 +269,111 @@ def test_the_command_line_passes_the_day_on_and_saves_the_result(spark, small_di
     later = spark.read.parquet(str(tmp_path / "result")).where("grain = 'total'").first()
     (usual,) = (row for row in specified("metric_property", small_dir) if row["grain"] == "total")
     assert later.avg_days_on_market == pytest.approx(usual["avg_days_on_market"] + 10)
+
+
+def test_views_after_deliveries_and_master_changes_equal_those_computed_afresh(
+    spark, rough_dir, tmp_path, merged_polygons
+):
+    # A moment later, a change wins against the master's version of the same time.
+    changes = read_rows(rough_dir, "raw_property_changes")
+    later = [row | {"updated_at": row["updated_at"] + timedelta(microseconds=1)} for row in changes]
+    merged = write_tables(
+        tmp_path / "merged",
+        zone_polygons=merged_polygons,
+        raw_properties=read_rows(rough_dir, "raw_properties") + later,
+        **{name: read_rows(rough_dir, name) for name in ("raw_contracts", "raw_inquiries")},
+    )
+    found = dashboard_views_after_map_update(spark, rough_dir, str(tmp_path / "out"))
+    views = DashboardViews(Warehouse(spark, tmp_path / "out")).read()
+    for name, view in views.items():
+        assert_same_rows(view, specified(name, merged))
+    assert column_by(found.groupBy("view_name").count(), "view_name", "count") == {
+        name: len(specified(name, merged)) for name in views
+    }
+
+
+def test_a_delivery_a_revised_document_and_a_new_drop_all_reach_the_reports(spark, tmp_path):
+    def statement(days, text):
+        return [{"file_path": "pdf/jyusetsu_1.pdf", "updated_at": NOON + timedelta(days), "page_texts": [f"題\n{text}"]}]
+
+    def assert_reports_show(n_contracts):
+        reports = {name: cli.jobs()[name](spark, out) for name in ("property_hazards", "metric_sales_summary")}
+        assert column_by(reports["property_hazards"], "property_id", "hazard_type") == {1: "レッドゾーン"}
+        by_hazard = [
+            reports["metric_sales_summary"].where("grain = 'hazard'"),
+            DashboardViews(Warehouse(spark, out)).read()["mv_hazard_discount"],
+            Warehouse(spark, out)["gd_property_hazard_summary"].read(),
+        ]
+        assert [column_by(rows, "hazard_type", "n_contracts") for rows in by_hazard] == [{"レッドゾーン": n_contracts}] * 3
+        assert list(column_by(cli.jobs()["search_chunks"](spark, out, ["旧版", "新版"]), "question_no", "chunk_id")) == [2]
+
+    red = "<classCode>2</classCode><className>特別警戒区域</className>"
+    zone = gml((9, red, [("exterior", "35.49 139.49 35.49 139.51 35.51 139.51 35.51 139.49 35.49 139.49")]))
+    sales = [{"contract_id": day, "property_id": 1, "drop_date": drop_day(day)} for day in (1, 2)]
+    tables = {
+        "raw_properties": [{"property_id": 1, "area_code": "13101"}],
+        "source_files": source_files({"geo/b1/landslide_13.gml": zone}),
+        "doc_texts": statement(0, "旧版"),
+    }
+    first, out = write_tables(tmp_path / "first", raw_contracts=sales[:1], **tables), str(tmp_path / "out")
+    assert column_by(full.full_workflow_run(spark, first, out), "hazard_type", "n_contracts") == {"ハザードなし": 1}
+
+    assert hazard_map_update(spark, first, out).count() == 1
+    document_index_sync(spark, write_tables(tmp_path / "revised", doc_texts=statement(1, "新版")), out)
+    assert_reports_show(n_contracts=1)
+
+    # The archive still has the old statement and lacks the zone; loading it again undoes neither.
+    full.full_workflow_run(spark, write_tables(tmp_path / "second", raw_contracts=sales, **tables), out)
+    assert_reports_show(n_contracts=2)
+
+
+@pytest.mark.parametrize(
+    "job, module, step",
+    [
+        ("property_geo_enriched", locations, "nearest_stations"),
+        ("enrichment_run", locations, "nearest_stations"),
+        ("geo_layers_run", maps, "stations"),
+    ],
+)
+def test_no_table_is_published_when_a_key_is_broken(spark, tmp_path, monkeypatch, job, module, step):
+    sound = getattr(module, step)
+    monkeypatch.setattr(module, step, lambda *inputs: sound(*inputs).union(sound(*inputs)))
+    station = {"place_id": 1, "kind": "station", "pref_code": "13", "lat": 35.0, "lng": 139.0}
+    data_dir = write_tables(tmp_path / "raw", raw_properties=[{"property_id": 1}], map_places=[station])
+    with pytest.raises(RuleViolation, match="key_unique"):
+        cli.jobs()[job](spark, data_dir, str(tmp_path / "out"))
+    assert not any(Warehouse(spark, tmp_path / "out")[name].version for name in catalog.TABLES)
+
+
+def test_the_audit_counts_all_49_keys_and_reports_broken_ones(spark, rough_dir, warehouse_dir):
+    def audit():
+        return {tuple(row)[:3]: tuple(row)[3:] for row in warehouse_key_audit(spark, warehouse_dir).collect()}
+
+    found = audit()
+    assert Counter(kind for _, kind, _ in found) == {"primary": 16, "foreign": 20, "logical": 13}
+    assert not any(counts[2] for (_, kind, _), counts in found.items() if kind != "foreign")
+    assert found["mv_sales_funnel", "logical", None][0] == len(specified("mv_sales_funnel", rough_dir))
+    assert found["idx_property_docs", "logical", None][0] == len(list(brute_force.chunks(rough_dir)))
+    for row in specified("foreign_key_audit", rough_dir):
+        key = row["child_table"].replace("silver_", "sl_"), "foreign", row["child_column"]
+        assert found[key] == (row["n_rows"], row["n_null"], row["n_orphans"])
+
+    stock = Warehouse(spark, warehouse_dir)["gd_property_inventory"]
+    sound, broken = stock.read(), [("a", "b"), ("a", "b"), ("a", None), ("a", None), (None, "b"), ("c", "d")]
+    stock.replace(literal_rows(spark, broken, "property_type string, status string"))
+    try:
+        assert audit()["gd_property_inventory", "primary", None] == (6, 3, 5)
+    finally:
+        stock.replace(sound)
+
+
+def test_each_role_gets_the_analysis_table_without_finer_positions_or_distances(spark, warehouse_dir, tmp_path):
+    published = mask_property_geo_enriched(spark, warehouse_dir, str(tmp_path))
+    assert_same_rows(published, mask_property_locations(spark, warehouse_dir))
+    enriched = rows_of(Warehouse(spark, warehouse_dir)["sl_property_geo_enriched"].read())
+    facts = ("property_id", "hazard_type", "station_id", "station_distance_m", "estimated_price", "mesh_population")
+    for role, group in ROLE_GROUPS.items():
+        expected = [{name: row[name] for name in facts} for row in enriched]
+        for row in expected if role != "admin" else ():
+            row["station_distance_m"] = 400.0 * math.ceil(row["station_distance_m"] / 400)
+        assert_same_rows(read_published(Warehouse(spark, tmp_path), "property_geo_enriched", [group]), expected)
