@@ -6,6 +6,7 @@ logarithmically many passes.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ienami.operators.joins import balanced_join
 from ienami.session import ship_with_tasks
-from ienami.sources.folders import materialize
+from ienami.sources.folders import materialize, materialized
 
 ship_with_tasks(__name__)
 
@@ -25,21 +26,23 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component` for every end of the undirected bigint links `a`, `b`.
 
-    The label is one of the component's nodes, the same in every run but not necessarily the smallest.
+    The label is one of the component's nodes, the same in every run but not necessarily the smallest. The result is
+    stored, and the links of each pass are given back once the next has been written.
     """
-    merges = []
-    links = materialize(links.select("a", "b"))
+    merges, held = [], ExitStack()
+    links = held.enter_context(materialized(links.select("a", "b")))
     while links.count() > LINKS_PER_TASK:
         merged = materialize(_choose_leaders(links, seed=len(merges)))
         merges.append(merged)
-        links = materialize(_contract(links, merged))
+        with held.pop_all():
+            links = held.enter_context(materialized(_contract(links, merged)))
 
-    labels = links.coalesce(1).mapInArrow(_label_links, "node bigint, component bigint")
+    with held:
+        labels = materialize(links.coalesce(1).mapInArrow(_label_links, "node bigint, component bigint"))
     for merged in reversed(merges):
-        of_leader = materialize(labels).withColumnRenamed("node", "leader")
-        labels = balanced_join(merged, of_leader, ["leader"], "left", spread_by=["node"]).select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        of_leader = labels.withColumnRenamed("node", "leader")
+        followers = balanced_join(merged, of_leader, ["leader"], "left", spread_by=["node"])
+        labels = materialize(followers.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
