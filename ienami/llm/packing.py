@@ -6,6 +6,7 @@ tokenises and packs its own documents, a bounded pool at a time, so nothing is s
 """
 
 import heapq
+import math
 import os
 from bisect import insort
 from collections.abc import Iterator, Sequence
@@ -33,13 +34,17 @@ def pack_documents(
     *,
     end_id: int,
     capacity: int = 2048,
+    max_padding: float = 0.03,
     word_by_word: bool = False,
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most `capacity` tokens.
 
     A document is its ids by the `tokenizers` file, then `end_id`, and each id lies in exactly one piece. A piece has
     `doc_id`, `start` (the document's ids before it), `length`, `ids` (little-endian unsigned 32-bit), `doc_tokens`,
-    `sequence_id` (unique, with gaps) and `offset` (gapless from 0). A document that fits a sequence is never cut.
+    `sequence_id` (unique, with gaps) and `offset` (gapless from 0).
+
+    Documents are cut only where they overflow a sequence, unless a pool would then need over `max_padding` more
+    sequences than its tokens fill, as when all its documents are just over half a sequence. Its pieces are then halved.
 
     Set `word_by_word` for a tokenizer that splits at white space and drops it: each distinct word is then tokenised
     once, which gives the same ids several times faster.
@@ -47,8 +52,8 @@ def pack_documents(
     A null or empty text is the end id alone. Every row is a document, whether its id is repeated or null. Other
     columns are ignored. Which documents share a sequence depends on how the input is partitioned.
     """
-    if capacity < 1:
-        raise ValueError("a sequence must hold at least one token")
+    if capacity < 1 or max_padding < 0:
+        raise ValueError("a sequence must hold at least one token, and padding cannot be negative")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +62,7 @@ def pack_documents(
         for pool in portions(batches):
             ids, lengths = encoder.encode(pool["text"])
             ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4", copy=False)
-            placed = _place(pool["doc_id"], ids, lengths + 1, capacity, next_sequence)
+            placed = _place(pool["doc_id"], ids, lengths + 1, capacity, max_padding, next_sequence)
             next_sequence = pc.max(placed["sequence_id"]).as_py() + 1
             yield placed
 
@@ -120,15 +125,29 @@ def difference(sizes: Sequence[int], count: int) -> np.ndarray:
     return np.unique(leader, return_inverse=True)[1]
 
 
-def _place(doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, capacity: int, first: int) -> pa.RecordBatch:
+def _cut_and_fit(tokens: np.ndarray, capacity: int, max_padding: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The document, length and sequence of each piece, with the fewest cuts that keep the padding in bounds."""
+    n_full, rest = np.divmod(tokens, capacity)
+    allowed, longest = math.ceil(tokens.sum() / capacity * (1 + max_padding)) + 1, capacity
+    while True:
+        n_pieces = n_full + -(-rest // longest)
+        doc = owners(n_pieces)
+        place_in_rest = places(n_pieces) - n_full[doc]
+        is_full = place_in_rest < 0
+        length = np.where(is_full, capacity, np.minimum(rest[doc] - place_in_rest * longest, longest))
+        sequence = np.cumsum(is_full) - 1
+        sequence[~is_full] = is_full.sum() + fit_windows(length[~is_full].tolist(), capacity)
+        if sequence.max() < allowed:
+            return doc, length, sequence
+        longest //= 2
+
+
+def _place(
+    doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, capacity: int, max_padding: float, first: int
+) -> pa.RecordBatch:
     """Cut one pool of documents into pieces and put them in sequences numbered from `first`."""
-    n_pieces = -(-tokens // capacity)
-    doc, start = owners(n_pieces), places(n_pieces) * capacity
-    length = np.minimum(tokens[doc] - start, capacity)
-    is_full = length == capacity
-    sequence = np.cumsum(is_full) - 1
-    sequence[~is_full] = is_full.sum() + fit_windows(length[~is_full].tolist(), capacity)
-
+    doc, length, sequence = _cut_and_fit(tokens, capacity, max_padding)
+    start = bounds(length)[:-1] - bounds(tokens)[doc]
     order = np.argsort(sequence, kind="stable")
     offset = np.empty_like(length)
     offset[order] = bounds(length[order])[:-1]

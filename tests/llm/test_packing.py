@@ -87,3 +87,16 @@ def test_odd_rows_can_be_read_back_from_the_padded_sequences(spark, tokenizer_fi
         expected[number] += [*ids, 7]
     assert found == expected
     pieces.unpersist()
+
+
+def test_documents_are_cut_further_only_where_they_would_leave_much_padding(spark, tokenizer_file):
+    def packed(n_words):
+        docs = documents(spark, [(number, "a " * n_words) for number in range(300)])
+        return rows_of(packing.pack_documents(docs, tokenizer_file, end_id=1, capacity=100))
+
+    assert len(packed(49)) == 300
+    awkward, filled = packed(54), Counter()
+    for piece in awkward:
+        filled[piece["sequence_id"]] += piece["length"]
+    assert {(piece["start"], piece["length"]) for piece in awkward} == {(0, 50), (50, 5)}
+    assert list(filled.values()) == [100] * 165
