@@ -56,7 +56,8 @@ class EliasFano:
         """The high part at each position, and the first position of each high part. Made on first use, not stored."""
         bits = np.unpackbits(self.high.data, bitorder="little").view(bool)
         ones, zeros = np.flatnonzero(bits), np.flatnonzero(~bits)
-        return (ones - np.arange(len(ones))).astype(np.int32), np.append(0, zeros - np.arange(len(zeros))).astype(np.int32)
+        high_parts, starts = ones - np.arange(len(ones)), np.append(0, zeros - np.arange(len(zeros)))
+        return high_parts.astype(np.int32), starts.astype(np.int32)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         return self._select[0][positions].astype(np.int64) << self.low.width | self.low[positions]
@@ -129,5 +130,6 @@ def open_trie(uri: str) -> list[Level]:
     store, path = fs.FileSystem.from_uri(uri)
     with pa.memory_map(path) if store.type_name == "local" else store.open_input_file(path) as source:
         table = pa.ipc.open_file(source).read_all()
-    parts = (PackedInts(width.as_py(), np.frombuffer(data.as_buffer(), np.uint8)) for width, data in zip(*table.columns))
+    mapped = (np.frombuffer(data.as_buffer(), np.uint8) for data in table["data"])
+    parts = map(PackedInts, table["width"].to_pylist(), mapped)
     return [Level(EliasFano(*five[:2]), EliasFano(*five[2:4]), five[4]) for five in batched(parts, 5)]

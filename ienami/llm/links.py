@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from ienami.operators.components import connected_components
 from ienami.operators.joins import balanced_join
-from ienami.sources.folders import materialize
 
 
 def roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -26,6 +25,6 @@ def roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """`node` and `component_id`, the smallest id that it reaches, for every end of the links `a`, `b`."""
-    labels = materialize(connected_components(links.where(F.col("a") != F.col("b"))))
+    labels = connected_components(links.where(F.col("a") != F.col("b")))
     smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
     return balanced_join(labels, smallest, ["component"], spread_by=["node"]).select("node", "component_id")

@@ -51,7 +51,8 @@ class Recognizer:
 
     def spans(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         """The leftmost matches that do not overlap and are confirmed, each with the number of its text."""
-        pattern, named, harmless = map(regex.compile, (self.pattern, _any_word(self.context), _any_word(HARMLESS_WORDS)))
+        pattern = regex.compile(self.pattern)
+        named, harmless = (regex.compile(_any_word(words)) for words in (self.context, HARMLESS_WORDS))
         for number in np.flatnonzero(pc.match_substring_regex(texts, self.clue)):
             text = texts[number].as_py()
             for match in pattern.finditer(text):

@@ -83,7 +83,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality; `predicted` is 1 for those worth keeping."""
     scored = quality_classifier(spark, data_dir).score(_texts(spark, data_dir))
-    return scored.select("doc_id", _held_out(0), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", _held_out(0), "score", predicted.alias("predicted"))
 
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def find_similar_vectors(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
 
-    found = settle(_compare_within_cells(settle(_assign_cells(distinct, threshold, recall, sample_per_cell)), threshold))
+    assigned = settle(_assign_cells(distinct, threshold, recall, sample_per_cell))
+    found = settle(_compare_within_cells(assigned, threshold))
     degrees = found.groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
     components = smallest_reachable(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     classes = (

@@ -72,9 +72,8 @@ class WordEncoder(TextEncoder):
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def _prepared(self, letter: str) -> str:
-        normalizer = self.tokenizer.normalizer
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)
-        return "".join(piece for piece, _ in pieces)
+        normalised = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalised))
 
 
 def _detach_punctuation(texts: pa.Array) -> pa.Array:

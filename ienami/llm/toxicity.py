@@ -126,7 +126,7 @@ def fit_links(rows: Indicators, memberships: np.ndarray, folds: int, penalty: fl
 
 
 def word_indicators(texts: pa.Array) -> Indicators:
-    """The distinct lower-cased words of each text, and how many of them begin with each stem. ASCII signs part words."""
+    """The distinct lower-cased words of each text, and how many begin with each stem. ASCII signs part words."""
     without_signs = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8)
     data, edges = from_binary(pc.utf8_lower(texts))
     words = split_words(to_binary(without_signs[data], edges).view(pa.string()))

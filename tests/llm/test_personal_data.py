@@ -35,8 +35,9 @@ def test_the_report_agrees_with_the_plain_patterns(spark, medium_dir, tmp_path):
     report = rows_of(queries.personal_data_report(spark, folder))
     assert len(report) == len(texts)
     for row in report:
+        text = texts[row["doc_id"]] or ""
         spans = {
-            kind: [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, texts[row["doc_id"]] or "") if ok(m[0])]
+            kind: [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text) if ok(m[0])]
             for kind, (pattern, ok) in PLAIN.items()
         }
         listed = ",".join(span for found in spans.values() for span in found)
