@@ -158,7 +158,9 @@ class Datasets:
     @cached_property
     def enriched_customers(self) -> DataFrame:
         """Customer profiles with their gaps filled from memos."""
-        return self._stored_or("sl_customers_enriched", lambda: talks.enriched_customers(self.customers, self.inquiries))
+        return self._stored_or(
+            "sl_customers_enriched", lambda: talks.enriched_customers(self.customers, self.inquiries)
+        )
 
     @cached_property
     def recordings(self) -> DataFrame:

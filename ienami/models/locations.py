@@ -185,16 +185,17 @@ def _nearest_by_join(homes: DataFrame, sites: DataFrame) -> DataFrame:
     """Each home with its first points by ring and distance, or with nulls: a plain join on the cell."""
     offered = sites.withColumnsRenamed({"lat": "site_lat", "lng": "site_lng"})
     distance = sphere.distance_m(*map(F.col, ("lat", "lng", "site_lat", "site_lng")))
-    pairs = balanced_join(homes, offered, CELL, "left", spread_by=["property_id"], where=distance <= LAND_PRICE_RADIUS_M)
+    in_reach = distance <= LAND_PRICE_RADIUS_M
+    pairs = balanced_join(homes, offered, CELL, "left", spread_by=["property_id"], where=in_reach)
     measured = pairs.withColumn("distance_m", distance).drop("site_lat", "site_lng")
     return top_per_group(measured, ["property_id"], ["ring", "distance_m", *_POINT_ORDER], LAND_PRICE_POINTS)
 
 
 def _nearest_by_region(homes: DataFrame, sites: DataFrame) -> DataFrame:
     """Each home with its nearest points of every ring, or with nulls, where a join would make too many pairs."""
-    scope = [*CELL, "ring"]
+    scope, seeker = [*CELL, "ring"], ["property_id", "ring"]
     seekers = balanced_join(homes, sites.select(*scope).distinct(), CELL, spread_by=["property_id"])
-    found = nearest(seekers, sites, ["property_id", "ring"], _POINT_ORDER, LAND_PRICE_POINTS, LAND_PRICE_RADIUS_M, scope)
+    found = nearest(seekers, sites, seeker, _POINT_ORDER, LAND_PRICE_POINTS, LAND_PRICE_RADIUS_M, scope)
     return found.withColumn("ring", F.when(F.col("nearness").isNotNull(), F.col("ring"))).drop("nearness")
 
 

@@ -29,7 +29,8 @@ def layout_blocks(marks: DataFrame) -> DataFrame:
     frames = marks.where(F.col("kind") != "text").drop("content", "font_size")
     texts = _with_owner(marks.where(F.col("kind") == "text"), frames)
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("top"), "left", "content")))["content"]
-    owned = texts.groupBy("file_path", F.col("owner_place").alias("place")).agg(F.array_join(in_order, "").alias("content"))
+    by_owner = texts.dropna(subset="owner_place").groupBy("file_path", F.col("owner_place").alias("place"))
+    owned = by_owner.agg(F.array_join(in_order, "").alias("content"))
     filled = frames.join(owned, ["file_path", "place"], "left")
     blocks = union_all(
         [
@@ -114,6 +115,5 @@ def _tables(cells: DataFrame) -> DataFrame:
             cell["content"].alias("content"),
         )
 
-    return tables.withColumns(
-        {"kind": F.lit("table"), "content": F.array_join("cells.content", " | "), "cells": F.transform("cells", described)}
-    )
+    content = F.array_join("cells.content", " | ")
+    return tables.withColumns({"kind": F.lit("table"), "content": content, "cells": F.transform("cells", described)})

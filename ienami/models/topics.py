@@ -31,7 +31,8 @@ def with_topic(inquiries: DataFrame) -> DataFrame:
     labelled = inquiries.where(~F.col("held_out") & F.col("topic_label").isNotNull() & has_content(memo))
     training = materialize(labelled.select("topic_label", memo))
     bucket = F.explode(hashed_grams(memo, _GRAM_LENGTHS, _HASH_BITS)).alias("bucket")
-    counts = materialize(spread(training, ["memo"]).select("topic_label", bucket).groupBy("topic_label", "bucket").count())
+    runs = spread(training, ["memo"]).select("topic_label", bucket)
+    counts = materialize(runs.groupBy("topic_label", "bucket").count())
 
     # Runs that no training memo holds say nothing, so they get no weight and no share of the smoothing.
     per_bucket = counts.groupBy("bucket").count().toArrow()
@@ -52,7 +53,7 @@ def _likeliest(training: DataFrame, counts: DataFrame, known: np.ndarray, memo:
     if not memos_per_topic:
         return F.lit(None).cast(_CHOICE)
     lists = counts.toArrow().group_by("topic_label").aggregate([("bucket", "list"), ("count", "list")])
-    seen = {topic.as_py(): (buckets.values.to_numpy(), n.values.to_numpy()) for topic, buckets, n in zip(*lists.columns)}
+    seen = {topic.as_py(): [each.values.to_numpy() for each in pair] for topic, *pair in zip(*lists.columns)}
     shared = training.sparkSession.sparkContext.broadcast(seen)
 
     def choose(memos: pa.Array) -> pa.Array:

@@ -170,7 +170,8 @@ def _trained_pivots(vectors: DataFrame, n_vectors: int, n_lists: int) -> DataFra
         yield pa.record_batch({"slot": np.flatnonzero(sums), "total": sums[sums != 0]})
 
     for _ in range(_TRAINING_PASSES):
-        slots, totals = sample.mapInArrow(sums_of_task, "slot bigint, total bigint").groupBy("slot").sum("total").toArrow()
+        sums = sample.mapInArrow(sums_of_task, "slot bigint, total bigint").groupBy("slot").sum("total")
+        slots, totals = sums.toArrow().columns
         pivots.flat[slots.to_numpy()] += totals.to_numpy()
         pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     return spark.createDataFrame(pa.table({"vec_id": np.arange(len(pivots)), "vector": list(pivots)})).coalesce(1)

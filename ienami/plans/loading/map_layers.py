@@ -129,9 +129,9 @@ def load_area_layers(
     `population` names the attribute of each year. Unreadable files are listed in `dq_area_files`.
     """
     columns = {f"_population_{place}": name for place, name in enumerate(population.values())}
-    entries = F.array(*(F.struct(F.lit(year), F.col(name).try_cast("bigint")) for year, name in zip(population, columns)))
+    entries = (F.struct(F.lit(year), F.col(name).try_cast("bigint")) for year, name in zip(population, columns))
     forecasts = F.filter(
-        entries.cast("array<struct<forecast_year: int, population: bigint>>"),
+        F.array(*entries).cast("array<struct<forecast_year: int, population: bigint>>"),
         lambda entry: entry["population"].isNotNull(),
     )
     read = {f"bz_layer_{layer.name}": read_layer(files, layer, columns) for layer in (borders, mesh)}

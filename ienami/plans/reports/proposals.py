@@ -24,7 +24,8 @@ def propose_listings(spark: SparkSession, data_dir: str, top: int = 3) -> DataFr
     """
     data = Datasets(spark, data_dir)
     homes = data.rated_properties.where(F.col("status") == ON_SALE).dropna(subset=[*_MARKET, "listing_price"])
-    contacts = data.inquiries.groupBy("customer_id", "property_id").agg(F.bool_or(F.col("status") == OPEN).alias("open"))
+    is_open = F.bool_or(F.col("status") == OPEN).alias("open")
+    contacts = data.inquiries.groupBy("customer_id", "property_id").agg(is_open)
     wishes = data.customers.select("customer_id", F.col("residence_area").alias("area_code")).join(
         data.enriched_customers.selectExpr("customer_id", "desired_type AS property_type", "budget_max AS price"),
         "customer_id",
@@ -51,11 +52,11 @@ def propose_listings(spark: SparkSession, data_dir: str, top: int = 3) -> DataFr
         .select(*level, dearer.alias("n_dearer"))
     )
     at_one_price = F.row_number().over(Window.partitionBy(*level).orderBy("property_id"))
-    numbered = homes.join(levels, level).withColumn("number", F.col("n_dearer") + at_one_price).drop("price", "n_dearer")
+    numbered = homes.join(levels, level).withColumn("number", F.col("n_dearer") + at_one_price)
 
-    in_talks = contacts.groupBy("customer_id").agg(F.bool_or("open").alias("open"), F.count("property_id").alias("seen"))
+    talks = contacts.groupBy("customer_id").agg(F.bool_or("open").alias("open"), F.count("property_id").alias("seen"))
     wanted_numbers = F.sequence(F.col("n_dearer") + 1, F.col("n_dearer") + F.col("seen") + top)
-    shortlist = balanced_join(wishes.join(in_talks.where("open"), "customer_id"), levels, level, spread_by=["customer_id"])
+    shortlist = balanced_join(wishes.join(talks.where("open"), "customer_id"), levels, level, spread_by=["customer_id"])
     candidates = balanced_join(
         shortlist.select("customer_id", *_MARKET, F.explode(wanted_numbers).alias("number")),
         numbered,

@@ -14,7 +14,7 @@ from ienami.functions.text import character_grams, nfkc
 from ienami.models.documents import DOC_KINDS
 from ienami.operators import vectors
 from ienami.operators.embedding import DIMENSIONS
-from ienami.operators.frames import literal_rows, union_all
+from ienami.operators.frames import union_all
 from ienami.operators.joins import balanced_join, spread
 from ienami.operators.ranking import top_per_group
 from ienami.sources.folders import materialize
@@ -81,7 +81,7 @@ def search_chunks_by_meaning(
     top: int = 10,
     doc_kinds: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The chunks whose vectors are nearest to each question's, overall or per kind. Uses a stored index if there is one."""
+    """The chunks whose vectors are nearest to each question's, overall or per kind. Reuses a stored index."""
     data = Datasets(spark, data_dir)
     index = ChunkVectors(data.warehouse)
     if not index.table.version:

@@ -25,8 +25,9 @@ _RECORD = pa.struct({"values": pa.list_(pa.string()), "n_holes": pa.int32(), "ri
 def decode(
     files: DataFrame, attributes: Sequence[str] = ZONE_ATTRIBUTES, section: str = "geo", element: str = "Zone"
 ) -> DataFrame:
-    """Read every `element` of the files `<section>/…/LAYER_PREF.gml`. An attribute is a child's name, or `@` and a name.
+    """Read every `element` of the files `<section>/…/LAYER_PREF.gml`.
 
+    Each of `attributes` is the name of a child element, or `@` and the name of an XML attribute.
     Spark's XML source would return the features in front of the break in a file that is cut off, and half a hazard
     map is worse than none.
     """
@@ -83,8 +84,7 @@ def _read_features(stream: BinaryIO, path: str, element: str, attributes: Sequen
 
 
 def _record(feature: ElementTree.Element, attributes: Sequence[str]) -> dict:
-    return {
-        "values": [feature.get(name[1:]) if name[0] == "@" else feature.findtext(f"{{*}}{name}") for name in attributes],
-        "n_holes": len(feature.findall(".//{*}interior//{*}posList")),
-        "rings": [ring.text or "" for ring in feature.findall(".//{*}posList") or feature.findall(".//{*}Point/{*}pos")],
-    }
+    values = [feature.get(name[1:]) if name[0] == "@" else feature.findtext(f"{{*}}{name}") for name in attributes]
+    rings = feature.findall(".//{*}posList") or feature.findall(".//{*}Point/{*}pos")
+    holes = feature.findall(".//{*}interior//{*}posList")
+    return {"values": values, "n_holes": len(holes), "rings": [ring.text or "" for ring in rings]}

@@ -26,7 +26,7 @@ JGD2011 = (
 )
 MAX_FIELD_BYTES = 254
 
-_NOT_IN_XML = "[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 _Rings = list[np.ndarray]
 
 
@@ -45,8 +45,11 @@ def layer_files(features: DataFrame, attributes: Sequence[str], section: str, el
             folder = f"{section}/part-{TaskContext.get().partitionId()}-{number}"
             for name, group in groupby(batch.sort_by("file_name").to_pylist(), lambda row: row["file_name"]):
                 values, shapes = zip(*((row["values"], _coordinates(row["rings"])) for row in group))
-                contents = [_zipped_shapefile(name, attributes, values, shapes), _gml(element, attributes, values, shapes)]
-                yield pa.record_batch([[f"{folder}/{name}.zip", f"{folder}/{name}.gml"], contents], ["file_path", "file_bytes"])
+                contents = {
+                    f"{folder}/{name}.zip": _zipped_shapefile(name, attributes, values, shapes),
+                    f"{folder}/{name}.gml": _gml(element, attributes, values, shapes),
+                }
+                yield pa.record_batch({"file_path": list(contents), "file_bytes": list(contents.values())})
 
     values = F.array(*(F.col(name).cast("string") for name in attributes))
     written = features.select("file_name", values.alias("values"), "rings").mapInArrow(
@@ -93,7 +96,10 @@ def _zipped_shapefile(name: str, attributes: Sequence[str], values: Sequence[lis
 
 
 def _dbf(attributes: Sequence[str], values: Sequence[list]) -> bytes:
-    rows = [[(text or "").encode()[:MAX_FIELD_BYTES].decode(errors="ignore").encode() for text in row] for row in values]
+    def field(text: str | None) -> bytes:
+        return (text or "").encode()[:MAX_FIELD_BYTES].decode(errors="ignore").encode()
+
+    rows = [list(map(field, row)) for row in values]
     widths = [max(1, *map(len, column)) for column in zip(*rows)]
     header = struct.pack("<B3xIHH20x", 3, len(rows), 33 + 32 * len(widths), 1 + sum(widths))
     fields = (struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name, width in zip(attributes, widths))
@@ -119,7 +125,8 @@ def _gml_geometry(rings: _Rings) -> str:
     for text, direction in zip(texts, clockwise):
         if is_outer := direction == clockwise[0]:
             pieces.append("")
-        pieces[-1] += _tag("gml:exterior" if is_outer else "gml:interior", _tag("gml:LinearRing", _tag("gml:posList", text)))
+        ring = _tag("gml:LinearRing", _tag("gml:posList", text))
+        pieces[-1] += _tag("gml:exterior" if is_outer else "gml:interior", ring)
     return "".join(_tag("gml:Polygon", piece) for piece in pieces)
 
 

@@ -121,12 +121,13 @@ class ChunkVectors:
             .when(F.col("text_hash") != F.col("old.text_hash"), "changed")
             .otherwise("kept")
         )
+        kind = F.coalesce("doc_kind", "old.doc_kind")
         return old.join(self.table.read(), "chunk_id", "full").select(
-            "chunk_id", F.coalesce("doc_kind", "old.doc_kind").alias("doc_kind"), change.alias("change_type"), "embedding"
+            "chunk_id", kind.alias("doc_kind"), change.alias("change_type"), "embedding"
         )
 
     def search(self, questions: Sequence[str], top: int, doc_kinds: Sequence[str] | None = None) -> DataFrame:
-        """The `top` chunks nearest to each question: of all chunks, or of each of `doc_kinds`, filtered before ranking."""
+        """The `top` chunks nearest to each question, overall or for each of `doc_kinds`, filtered before ranking."""
         usable = vectors.is_usable(F.col("vector"), DIMENSIONS)
         chunks = self.read().withColumnsRenamed({"chunk_id": "vec_id", "embedding": "vector"}).where(usable)
         asked = literal_rows(self._spark, enumerate(questions, 1), "query_id int, question string")

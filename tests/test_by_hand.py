@@ -1,4 +1,4 @@
-"""Metric views, marts and masks on a few rows, against figures worked out by hand. All people and places are made up."""
+"""Metric views, marts and masks on a few rows, against figures worked out by hand. People and places are made up."""
 
 from datetime import date
 
@@ -72,7 +72,8 @@ def test_the_gravest_hazard_wins_and_rates_are_means_of_ratios(spark, data_dir):
 
 
 def test_walk_bands_include_their_limit_and_unknown_minutes_count_as_far(spark, data_dir):
-    assert answer(spark, data_dir, "property", "walk_band", "n_properties", "avg_listing_price", "avg_days_on_market") == {
+    measures = ("n_properties", "avg_listing_price", "avg_days_on_market")
+    assert answer(spark, data_dir, "property", "walk_band", *measures) == {
         "5分以内": (1, 1000, 4),
         "10分以内": (2, 2500, 2.5),
         "15分以内": (2, 4500, 0.5),

@@ -237,7 +237,8 @@ def test_every_shapefile_of_an_archive_is_read_with_its_own_attributes_and_proje
 def test_a_large_file_is_spread_over_tasks_and_gives_nothing_if_its_end_is_missing(spark, tmp_path):
     records = [((n, 1, "", ""), [TRIANGLE]) for n in range(3 * fetched.RECORDS_PER_BATCH)]
     cache = {"geo/whole/flood_13.zip": shapefile(records), "geo/cut/flood_13.zip": shapefile(records, shp_bytes=-12)}
-    decoded = shapefiles.decode(read_raw(spark, write_tables(tmp_path, source_files=source_files(cache)), "source_files"))
+    data_dir = write_tables(tmp_path, source_files=source_files(cache))
+    decoded = shapefiles.decode(read_raw(spark, data_dir, "source_files"))
     found = shapefiles.shapes(decoded).selectExpr("file_path", "spark_partition_id() AS task").collect()
     assert decoded.count() == 2 * len(records) == 2 * len(found)
     assert {row.file_path for row in found} == {"geo/whole/flood_13.zip"} and len({row.task for row in found}) > 1

@@ -216,8 +216,8 @@ def test_a_csv_file_with_an_old_time_stamp_is_loaded_exactly_once(spark, tmp_pat
 def test_bronze_and_document_files_with_old_time_stamps_are_streamed_too(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     for number in (1, 2):
-        edition = {"file_path": f"pdf/{number}.pdf", "page_texts": ["題\n文"]}
-        for folder, table, row in (("bz_offices", "raw_offices", {"office_id": number}), ("inbox", "doc_texts", edition)):
+        office, edition = {"office_id": number}, {"file_path": f"pdf/{number}.pdf", "page_texts": ["題\n文"]}
+        for folder, table, row in (("bz_offices", "raw_offices", office), ("inbox", "doc_texts", edition)):
             (tmp_path / folder).mkdir(exist_ok=True)
             pq.write_table(raw_table(table, [row]), tmp_path / folder / f"{number}.parquet")
         stamp_a_year_ago(*tmp_path.glob("*/2.parquet"))

@@ -293,10 +293,8 @@ def test_any_number_of_topics_is_learned_in_passes_of_bounded_size(spark, tmp_pa
 
 def test_only_new_texts_are_embedded_and_kinds_are_filtered_before_ranking(spark, monkeypatch):
     def editions(days, texts):
-        rows = [
-            {"file_path": f"pdf/{name}", "property_id": days, "updated_at": NOON + timedelta(days), "page_texts": [text]}
-            for name, text in texts.items()
-        ]
+        edition = {"property_id": days, "updated_at": NOON + timedelta(days)}
+        rows = [edition | {"file_path": f"pdf/{name}", "page_texts": [text]} for name, text in texts.items()]
         return spark.createDataFrame(raw_table("doc_texts", rows), SCHEMAS["doc_texts"])
 
     warehouse = Warehouse(spark)
