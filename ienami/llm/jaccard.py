@@ -41,28 +41,26 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
     a tie included. No link is missed.
 
     A null or blank text has an empty set and links with nothing; nor does a row without an id, whose component is null.
-    Rows that repeat an id are each returned and have the same component. Other columns are ignored.
+    Repeated rows are each returned, with the same component. Other columns are ignored.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     sets = settle(ordered_shingle_sets(docs, width, ratio).withColumn("twins", _twin_key(ratio)))
-    pairable = sets.dropna(subset="twins")
+    pairable, shared = sets.dropna(subset="twins"), ("n_shingles", "shingles", "n_prefix", "anchor")
     members = settle(
         pairable.groupBy("twins")
-        .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "shingles", "n_prefix", "anchor")))
+        .agg(F.min("doc_id").alias("node"), *(F.first(name).alias(name) for name in shared))
         .withColumn("group", F.xxhash64("n_shingles", _prefix()))
     )
-    twin_links = balanced_join(
-        pairable.select("doc_id", "twins"), members.select("twins", "node"), ["twins"], spread_by=["doc_id"]
-    ).select("doc_id", "node")
-
     anchor_pairs = settle(_anchor_pairs(members, ratio))
     links = _verify_all(_with_clans(members, anchor_pairs, ratio), anchor_pairs, ratio)
-    components = smallest_reachable(links.union(twin_links)).withColumnRenamed("node", "doc_id")
-    return sets.join(components, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+
+    classes = members.join(smallest_reachable(links), "node", "left").select(
+        "twins", F.coalesce("component_id", "node").alias("component_id")
     )
+    classed = balanced_join(pairable.select("doc_id", "n_shingles", "twins"), classes, ["twins"], spread_by=["doc_id"])
+    return classed.drop("twins").union(sets.where(F.col("twins").isNull()).select("doc_id", "n_shingles", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -101,7 +99,9 @@ def _twin_key(threshold: Fraction) -> Column:
 
 def _anchor_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The anchors `a_anchor` <= `b_anchor` with groups that share a prefix shingle early enough for their sizes."""
-    groups = members.select("group", "anchor", "n_shingles", F.size("shingles").alias("listed"), _prefix().alias("prefix"))
+    groups = members.select(
+        "group", "anchor", "n_shingles", F.size("shingles").alias("listed"), _prefix().alias("prefix")
+    )
     remaining = (F.col("listed") - F.col("position")).cast("long")
     # The largest partner, times the threshold's numerator, if this shingle is the first that the two have in common.
     room = remaining * (threshold.numerator + threshold.denominator) - F.col("n_shingles") * threshold.numerator
