@@ -46,7 +46,7 @@ class Indicators(NamedTuple):
         """The listed columns, numbered as they are listed."""
         numbers = np.full(self.width, -1, np.int32)
         numbers[chosen] = np.arange(len(chosen))
-        features = numbers[self.features]
+        features = numbers.take(self.features)
         kept = np.flatnonzero(features >= 0)
         lengths = np.diff(np.searchsorted(kept, np.cumsum(self.lengths)), prepend=0)
         return self._replace(features=features[kept], lengths=lengths, width=len(chosen))
@@ -59,7 +59,7 @@ class Indicators(NamedTuple):
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The sum of the weights of each text's features."""
-        return sums(weights[self.features], self.lengths)
+        return sums(weights.take(self.features), self.lengths)
 
 
 def labelled_sample(

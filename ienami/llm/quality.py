@@ -29,7 +29,7 @@ from ienami.llm.words import hash_strings, ngram_hashes, per_text, split_words
 MIN_TEXTS = 3
 CALIBRATION_FOLDS = 3
 MAX_EPOCHS = 100
-TOLERANCE = 0.05
+TOLERANCE = 0.02
 
 
 @dataclass(frozen=True)
@@ -48,18 +48,19 @@ class SupportVectorMachine:
         weights, bias, duals = np.zeros(rows.width), 0.0, np.zeros(len(signs))
         shuffler = np.random.default_rng(0)
         for _ in range(MAX_EPOCHS):
-            gradients = signs * (rows.dot(ratios * weights) / norms + bias) - 1
-            improvable = ((gradients < -TOLERANCE) & (duals < cost)) | ((gradients > TOLERANCE) & (duals > 0))
-            if not improvable.any():
-                break
-            for row in shuffler.permutation(np.flatnonzero(improvable)):
-                features = rows.features[edges[row] : edges[row + 1]]
+            largest_step = 0.0
+            for row in shuffler.permutation(len(signs)):
+                features = rows.features[edges[row] : edges[row + 1]].astype(np.intp)
                 values = ratios[features] / norms[row]
                 gradient = signs[row] * (weights[features] @ values + bias) - 1
-                dual = min(max(duals[row] - gradient / (values @ values + 1), 0.0), cost)
-                change, duals[row] = (dual - duals[row]) * signs[row], dual
-                weights[features] += change * values
-                bias += change
+                step = min(max(-gradient / (values @ values + 1), -duals[row]), cost - duals[row])
+                if step:
+                    duals[row] += step
+                    weights[features] += step * signs[row] * values
+                    bias += step * signs[row]
+                    largest_step = max(largest_step, abs(step))
+            if largest_step < TOLERANCE:
+                break
         return cls(ratios, weights, bias)
 
     def margins(self, rows: Indicators) -> np.ndarray:
