@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ienami.llm.links import roots, smallest_reachable
+from ienami.llm.links import link_counts, roots, smallest_reachable
 from ienami.llm.ragged import from_lists, owners, places
 from ienami.llm.shingles import ordered_shingle_sets
 from ienami.llm.tables import settle
@@ -30,15 +30,18 @@ BLOCK_SHINGLES = 400_000
 # Fewer connected documents than this under one anchor are not worth blocks of their own.
 MIN_CLAN_ROWS = 16
 
-_MEMBER = ["node", "n_shingles", "shingles", "n_prefix", "group"]
+_MEMBER = ["node", "copies", "n_shingles", "shingles", "n_prefix", "group"]
 
 
-def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, *, count_links: bool = False
+) -> DataFrame:
     """For every row `doc_id`, `n_shingles` and `component_id`, the smallest id that it reaches through links.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text's set holds its distinct runs of `width` words,
     or all its words as one if it has fewer. Two texts link if their sets' Jaccard similarity is at least `threshold`,
-    a tie included. No link is missed.
+    a tie included. No link is missed. `count_links` adds `n_links`, the other rows linked directly; for that, near
+    copies that are already connected must still be compared, block by block.
 
     A null or blank text has an empty set and links with nothing; nor does a row without an id, whose component is null.
     Repeated rows are each returned, with the same component. Other columns are ignored.
@@ -50,17 +53,23 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
     pairable, shared = sets.dropna(subset="twins"), ("n_shingles", "shingles", "n_prefix", "anchor")
     members = settle(
         pairable.groupBy("twins")
-        .agg(F.min("doc_id").alias("node"), *(F.first(name).alias(name) for name in shared))
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in shared))
         .withColumn("group", F.xxhash64("n_shingles", _prefix()))
     )
     anchor_pairs = settle(_anchor_pairs(members, ratio))
-    links = _verify_all(_with_clans(members, anchor_pairs, ratio), anchor_pairs, ratio)
-
-    classes = members.join(smallest_reachable(links), "node", "left").select(
-        "twins", F.coalesce("component_id", "node").alias("component_id")
-    )
+    members = members.withColumn("clan", F.lit(None).cast("long"))
+    links = _verify_all(members if count_links else _with_clans(members, anchor_pairs, ratio), anchor_pairs, ratio)
+
+    added = {"component_id": F.coalesce("component_id", "node")}
+    if count_links:
+        links = settle(links)
+        degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
+        members = members.join(degrees, "node", "left")
+        added["n_links"] = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    classes = members.join(smallest_reachable(links), "node", "left").withColumns(added).select("twins", *added)
     classed = balanced_join(pairable.select("doc_id", "n_shingles", "twins"), classes, ["twins"], spread_by=["doc_id"])
-    return classed.drop("twins").union(sets.where(F.col("twins").isNull()).select("doc_id", "n_shingles", "doc_id"))
+    alone = sets.where(F.col("twins").isNull()).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+    return classed.union(alone.select(*classed.columns)).drop("twins")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -137,16 +146,15 @@ def _each_block(sizes: DataFrame, side: str) -> DataFrame:
 
 
 def _with_clans(members: DataFrame, anchor_pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add `clan`: null, or a label that many members of a crowded anchor share because they are connected.
+    """Fill in `clan`: a label that many members of a crowded anchor share because they are connected.
 
     Each block of such an anchor is compared within itself and with the hubs, the members with the fewest shingles of
     their own, of its anchor and of crowded neighbours.
     """
-    unlabelled = members.withColumn("clan", F.lit(None).cast("long"))
-    blocked, sizes = _in_blocks(unlabelled)
+    blocked, sizes = _in_blocks(members)
     crowded = sizes.where(F.col("parts") > 2)
     if crowded.isEmpty():
-        return unlabelled
+        return members
 
     crowd = balanced_join(blocked, crowded.select("anchor"), ["anchor"], "left_semi", spread_by=["node"])
     centrality = F.struct(F.size("shingles") / F.col("n_shingles"), "n_prefix", "twins")
@@ -159,7 +167,7 @@ def _with_clans(members: DataFrame, anchor_pairs: DataFrame, threshold: Fraction
     labels = settle(members.select("node", "anchor").distinct().join(connected_components(links), "node"))
     large = labels.groupBy("anchor", "component").count().where(F.col("count") >= MIN_CLAN_ROWS)
     clans = balanced_join(labels, large, ["anchor", "component"], "left_semi", spread_by=["node"])
-    return members.join(settle(clans.withColumnRenamed("component", "clan")), ["node", "anchor"], "left")
+    return members.drop("clan").join(settle(clans.withColumnRenamed("component", "clan")), ["node", "anchor"], "left")
 
 
 def _verify_all(members: DataFrame, anchor_pairs: DataFrame, threshold: Fraction) -> DataFrame:
@@ -175,15 +183,15 @@ def _verify_all(members: DataFrame, anchor_pairs: DataFrame, threshold: Fraction
     )
     invitations = meetings.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
     links = _verify(blocked.select("block", *_MEMBER).join(invitations, "block"), threshold)
-    return links.union(members.dropna(subset="clan").select("node", "clan"))
+    return links.union(members.dropna(subset="clan").select("node", "clan", F.lit(0)))
 
 
 def _verify(seats: DataFrame, threshold: Fraction) -> DataFrame:
-    """A spanning forest of the links between the members of each two blocks `a` and `b`."""
+    """For each two blocks, a spanning forest `a`, `b` of their members' links, with the `n_links` of `a` there."""
 
     def link_blocks(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        columns = ("node", "block", "n_shingles", "n_prefix", "group")
-        node, block, size, n_prefix, group = (np.asarray(table[name]) for name in columns)
+        columns = ("node", "copies", "block", "n_shingles", "n_prefix", "group")
+        node, copies, block, size, n_prefix, group = (np.asarray(table[name]) for name in columns)
         shingles, lengths = from_lists(table["shingles"])
 
         _, leaders, group = np.unique(group, return_index=True, return_inverse=True)
@@ -197,10 +205,10 @@ def _verify(seats: DataFrame, threshold: Fraction) -> DataFrame:
         if len(a):
             linked = reaches(_overlaps(_bit_sets(shingles, lengths), a, b), size[a], size[b], threshold)
             a, b = a[linked], b[linked]
-        root = node[roots(a, b, len(node))]
-        return pa.table({"a": node[node != root], "b": root[node != root]})
+        n_links = link_counts(a, b, copies)
+        return pa.table({"a": node, "b": node[roots(a, b, len(node))], "n_links": n_links}).filter(n_links > 0)
 
-    return seats.groupBy("a", "b").applyInArrow(link_blocks, "a bigint, b bigint")
+    return seats.groupBy("a", "b").applyInArrow(link_blocks, "a bigint, b bigint, n_links bigint")
 
 
 def _group_pairs(prefixes: np.ndarray, sizes: np.ndarray, suffixes: np.ndarray, threshold: Fraction) -> np.ndarray:

@@ -23,6 +23,11 @@ def roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     return root
 
 
+def link_counts(a: np.ndarray, b: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """How many rows each node is linked with, where a node stands for so many `copies`."""
+    return (np.bincount(a, copies[b], len(copies)) + np.bincount(b, copies[a], len(copies))).astype(np.int64)
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """`node` and `component_id`, the smallest id that it reaches, for every end of the links `a`, `b`."""
     labels = connected_components(links.where(F.col("a") != F.col("b")))

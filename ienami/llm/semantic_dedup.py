@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ienami.llm.links import roots, smallest_reachable
+from ienami.llm.links import link_counts, roots, smallest_reachable
 from ienami.llm.ragged import from_lists, to_lists
 from ienami.llm.tables import draw, settle
 from ienami.operators.joins import balanced_join
@@ -172,7 +172,7 @@ def _compare_within_cells(assigned: DataFrame, threshold: float) -> DataFrame:
         for own in cells.T:
             counts_here = (own[a] >= cell) | (cells[b] != own[a, None]).all(axis=1)
             a, b = a[counts_here], b[counts_here]
-        n_links = (np.bincount(a, copies[b], len(table)) + np.bincount(b, copies[a], len(table))).astype(np.int64)
+        n_links = link_counts(a, b, copies)
         root = table["node"].take(roots(a, b, len(table)))
         result = {"fingerprint": table["fingerprint"], "node": table["node"], "n_links": n_links, "root": root}
         return pa.table(result).filter(n_links > 0)

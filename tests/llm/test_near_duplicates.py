@@ -22,7 +22,7 @@ from tests.llm.support import (
 from tests.support import assert_same_rows, rows_of
 
 
-def classes_by_all_pairs(texts, width, percent):
+def classes_by_all_pairs(texts, width, percent, count_links=False):
     sets = []
     for words in map(words_of, texts):
         sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()})
@@ -31,8 +31,9 @@ def classes_by_all_pairs(texts, width, percent):
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if x and 100 * len(x & y) >= percent * len(x | y)
     ]
-    component = smallest_reached(range(len(sets)), links)
-    return [{"doc_id": n, "n_shingles": len(each), "component_id": component[n]} for n, each in enumerate(sets)]
+    component, n_links = smallest_reached(range(len(sets)), links), Counter(end for link in links for end in link)
+    rows = [{"doc_id": n, "n_shingles": len(each), "component_id": component[n]} for n, each in enumerate(sets)]
+    return [row | {"n_links": n_links[row["doc_id"]]} for row in rows] if count_links else rows
 
 
 def crowds_and_chains(chance):
@@ -65,6 +66,13 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch, width, percent, bloc
     assert_same_rows(found, classes_by_all_pairs(texts, width, percent))
 
 
+def test_link_counts_are_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 30)
+    texts = crowds_and_chains(random.Random(0))
+    found = jaccard.near_duplicate_classes(documents(spark, enumerate(texts)), 3, 0.8, count_links=True)
+    assert_same_rows(found, classes_by_all_pairs(texts, 3, 80, count_links=True))
+
+
 def test_a_tie_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(100)]
     texts = [" ".join(words), " ".join(words[:90]), " ".join(words[11:])]
