@@ -33,6 +33,11 @@ class Datasets:
         self.data_dir = data_dir
         self.warehouse = warehouse or Warehouse(spark, data_dir)
 
+    @classmethod
+    def for_load(cls, data_dir: str | os.PathLike, target: Warehouse) -> "Datasets":
+        """The inputs of a job that stores ratings in `target`: its own tables once it has had map deliveries."""
+        return cls(target.spark, data_dir, target if target[maps.DELIVERED_ZONES].version else None)
+
     def raw(self, table: str) -> DataFrame:
         """A raw table as delivered."""
         return read_raw(self.spark, self.data_dir, table)

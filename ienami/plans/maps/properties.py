@@ -141,7 +141,8 @@ def store_geo_enriched(data: Datasets, warehouse: Warehouse) -> DataFrame:
 
 def property_geo_enriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the main analysis table: each property with zones, station, land price, population and coarse positions."""
-    return store_geo_enriched(Datasets(spark, data_dir), Warehouse(spark, output_dir)).select(
+    warehouse = Warehouse(spark, output_dir)
+    return store_geo_enriched(Datasets.for_load(data_dir, warehouse), warehouse).select(
         *("property_id", "lat", "lng", "zoning_name", "flood_depth_class", "landslide_hazard_grade", "hazard_type"),
         *("admin_code", "station_id", "station_distance_m", "estimated_price", "gap_ratio", "null_reason"),
         *("mesh_population", "analyst_mask_lat", "analyst_mask_lng", "viewer_mask_lat", "viewer_mask_lng"),

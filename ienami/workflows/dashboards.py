@@ -86,8 +86,8 @@ class DashboardViews:
 
 def dashboard_views_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the four views after each daily drop, and return control totals per view and month."""
-    data, warehouse = Datasets(spark, data_dir), Warehouse(spark, output_dir)
-    views = DashboardViews(warehouse)
+    warehouse = Warehouse(spark, output_dir)
+    data, views = Datasets.for_load(data_dir, warehouse), DashboardViews(warehouse)
     replay = concurrently(
         spark,
         {

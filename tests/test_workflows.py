@@ -174,6 +174,8 @@ def test_deliveries_move_add_and_outrank_zones_and_count_once(spark, tmp_path):
     assert hazard_map_update(spark, data_dir, str(tmp_path / "out")).isEmpty()
     stored = cli.jobs()["property_hazards"](spark, str(tmp_path / "out"))
     assert column_by(stored, "property_id", "flood_rank") == {130: None, 131: 3, 132: 1, 133: None, 134: None}
+    rebuilt = cli.jobs()["property_geo_enriched"](spark, data_dir, str(tmp_path / "out"))
+    assert column_by(rebuilt, "property_id", "hazard_type")[133] == "レッドゾーン"
 
 
 @pytest.fixture
