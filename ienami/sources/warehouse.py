@@ -87,7 +87,8 @@ class Table:
         """The current rows, or those of an earlier version. With `ranges`, other key ranges are left unread."""
         commit = self._commit(self.version if version is None else version)
         if ranges is not None:
-            commit = replace(commit, parts=[part for part in commit.parts if _range_of(part) in {None, *ranges}])
+            wanted = {None, *ranges}
+            commit = replace(commit, parts=[part for part in commit.parts if _range_of(part) in wanted])
         return self._rows(commit)
 
     def draft(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> Draft:
