@@ -77,16 +77,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Texts without words all stay. Of rows that are equal in id and text, one stays.
     """
-    classes = near_duplicate_classes(docs, width, threshold)
-    copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    classes = settle(near_duplicate_classes(docs, width, threshold))
+    copies = settle(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    kept = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id", "left_anti")
+    if classes.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return kept.select("row.*")
     repeats = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy("doc_id")
-    return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(copies, "doc_id", "left_anti")
-        .withColumn("repeat", F.row_number().over(repeats))
-        .where(F.col("repeat") == 1)
-        .select("row.*")
-    )
+    return kept.withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1).select("row.*")
 
 
 def reaches[T: (np.ndarray, Column)](overlap: T, size: T, other_size: T, threshold: Fraction) -> T:
