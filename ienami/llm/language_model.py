@@ -103,18 +103,23 @@ class TrigramModel:
         write_trie([Level.of(*level, *rest) for level, *rest in zip(nodes, codes, n_parents)], self.shard_file(shard))
 
     def look_up(self, levels: Sequence[Level], trigrams: np.ndarray) -> np.ndarray:
-        """The code of the longest n-gram that the trie has for each token with its context."""
-        codes = np.full(len(trigrams), -1)
-        alive, node = np.arange(len(trigrams)), np.zeros(1, np.int64)
-        for depth, level in enumerate(levels):
-            found, node = level.children(node, trigrams[alive, depth])
-            alive = alive[found]
+        """The code of the longest n-gram that the trie has for each token with its context.
+
+        The questions are first made into a trie themselves, so each node is searched once and in ascending order.
+        """
+        asked, leaf = self._nodes(trigrams)
+        (_, tokens), (head, previous), (pair, _) = asked
+        codes = _quantise(self._after_one(0, self.frequencies.of(tokens)[head], self.frequencies.of(previous)))
+        stored = np.zeros(1, np.int64)
+        for depth, (level, (parent, token)) in enumerate(zip(levels, asked)):
+            alive = np.flatnonzero(stored[parent] >= 0)
+            found, node = level.children(stored[parent[alive]], token[alive])
+            stored = np.full(len(parent), -1)
+            stored[alive[found]] = node
             if depth:
-                codes[alive] = level.codes[node]
-        unseen = np.flatnonzero(codes < 0)
-        token, previous = self.frequencies.of(trigrams[unseen, :2]).T
-        codes[unseen] = _quantise(self._after_one(0, token, previous))
-        return codes
+                codes = codes if depth == 1 else codes[pair]
+                codes[alive[found]] = level.codes[node]
+        return codes[leaf]
 
     def _trigrams(self, numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each token, the one before it and the one before that. The end token also stands before a text."""
@@ -181,7 +186,7 @@ class TrigramModel:
                     "shard": shard,
                     "portion": np.full(len(shard), number),
                     "runs": pack(np.column_stack([doc, run_lengths]).ravel(), 2 * np.bincount(request)),
-                    "trigrams": pack(trigrams[order].ravel(), 3 * lengths),
+                    "trigrams": pack(trigrams.take(order, 0).ravel(), 3 * lengths),
                     "roster": only_in_row(pa.record_batch(known).to_struct_array(), len(numbers), len(shard)),
                 }
             )

@@ -73,18 +73,17 @@ def from_binary(cells: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> tu
 
 def pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Lists of integers that are not negative as binary values, seven bits to a byte, to keep a shuffle small."""
-    widths = np.ones(len(values), np.uint8)
-    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
-        widths += values >= 1 << shift
-    edges = bounds(widths)
-    data = np.empty(edges[-1], np.uint8)
-    at, rest = edges[:-1], values
-    while len(rest):
-        data[at] = rest.astype(np.uint8) | 128
-        more = np.flatnonzero(rest > 127)
-        at, rest = at[more] + 1, rest[more] >> 7
-    data[edges[1:] - 1] &= 127
-    return to_binary(data, edges[bounds(lengths)])
+    largest = int(values.max(initial=1))
+    rest, widths = values.astype(np.min_scalar_type(largest)), np.ones(len(values), np.uint8)
+    groups = np.empty((len(values), -(-largest.bit_length() // 7)), np.uint8)
+    for group in groups.T:
+        goes_on = (rest > 127).view(np.uint8)
+        group[:] = rest.astype(np.uint8) | goes_on * 128
+        widths += goes_on
+        rest >>= 7
+    is_used = groups > 0
+    is_used[:, 0] = True
+    return to_binary(np.compress(is_used.ravel(), groups), bounds(sums(widths, lengths)))
 
 
 def unpack(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,14 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ienami.llm.ragged import from_lists, pack, sums, to_lists, unpack
-from ienami.llm.tables import settle
+from ienami.llm.ragged import bounds, from_lists, pack, sums, to_lists, unpack
+from ienami.llm.tables import freeing_shuffles, settle
 from ienami.llm.words import hash_strings, portions, split_words, whole_text
 from ienami.sources.folders import materialize, materialized
 
 HEAD_TOKENS = 1 << 20
-# Equally frequent tokens are numbered in 2 ** BUCKET_BITS ranges of their hash, since half of all occur just once.
-BUCKET_BITS = 12
 NUMBERS_PORTION_BYTES = 1 << 20
 
 _END_HASH = 0
@@ -73,25 +71,21 @@ def count_vocabulary(docs: DataFrame) -> Vocabulary:
             yield pa.record_batch({"token": hashes, "n": np.bincount(occurrences)})
 
     partial = docs.select(whole_text()).mapInArrow(count, "token bigint, n bigint")
-    counts = settle(partial.groupBy("token").agg(F.sum("n").alias("n")))
-    counts = counts.withColumn("bucket", F.shiftright("token", 64 - BUCKET_BITS))
-    before = F.sum("count").over(Window.orderBy(F.desc("n"))) - F.col("count")
-    steps = materialize(counts.groupBy("n").count().withColumn("first", before))
-
-    in_step = F.sum("count").over(Window.partitionBy("n").orderBy("bucket")) - F.col("count")
-    buckets = counts.groupBy("n", "bucket").count().select("n", "bucket", in_step.alias("in_step"))
-    in_bucket = F.row_number().over(Window.partitionBy("n", "bucket").orderBy("token")) - 1
-    table = settle(
-        counts.withColumn("in_bucket", in_bucket)
-        .join(buckets.join(steps, "n"), ["n", "bucket"])
-        .select("token", (F.col("first") + F.col("in_step") + F.col("in_bucket")).alias("number"))
-    )
-
-    found = steps.toArrow().sort_by("first")
-    size = int(np.sum(found["count"]))
+    in_order = partial.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token")
+    serials = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+
+    # Serial numbers are gapless within each sorted partition, so one shift per partition closes the gaps between them.
+    # Stored in that order, the table lets a scan for its head or its tail skip the other.
+    with freeing_shuffles(docs.sparkSession), materialized(in_order.withColumns(serials)) as counts:
+        shift = F.sum("size").over(Window.orderBy("part")) - F.col("size") - F.col("first")
+        parts = counts.groupBy("part").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+        shifted = counts.join(F.broadcast(parts.withColumn("shift", shift)), "part")
+        table = materialize(shifted.select("token", (F.col("serial") + F.col("shift")).alias("number")))
+        steps = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+
+    firsts = bounds(np.asarray(steps["count"]))
     end = table.where(F.col("token") == _END_HASH).select("number").collect()
-    frequencies = Frequencies(np.append(found["first"], size), np.append(found["n"], 0), end[0][0] if end else size)
-    return Vocabulary(table, frequencies)
+    return Vocabulary(table, Frequencies(firsts, np.append(steps["n"], 0), end[0].number if end else 0))
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
