@@ -7,6 +7,7 @@ No step sorts a whole source or the whole corpus in one task: ranks are counted
 the interleaved order is worked out from those counts alone. The rows themselves are shuffled once.
 """
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,13 +34,15 @@ def interleave_into_shards(docs: DataFrame, shards: int, by: str = "source", see
     if shards < 1:
         raise ValueError("there must be at least one shard")
     n_rows = max(docs.count(), 1)
+    n_buckets = -(-n_rows // ROWS_PER_BUCKET)
     shuffled = draw("doc_id", seed=seed)
     keys = {
         "stratum": F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit("")),
-        "bucket": F.coalesce(F.floor(shuffled * -(-n_rows // ROWS_PER_BUCKET)), F.lit(0)),
+        "bucket": F.coalesce(F.floor(shuffled * n_buckets), F.lit(0)),
     }
     key_columns = [key.alias(name) for name, key in keys.items()]
-    positions = _positions(docs.groupBy(*key_columns).agg(F.count("*").alias("size")), seed)
+    bucket_sizes = materialize(docs.groupBy(*key_columns).agg(F.count("*").alias("size")))
+    positions = _positions(materialize(_with_running_sizes(bucket_sizes, n_buckets)), seed)
 
     in_bucket = Window.partitionBy(*keys).orderBy("draw", "row.doc_id", "row.text")
     placed = (
@@ -63,14 +66,26 @@ def write_shards(sharded: DataFrame, path: str | os.PathLike) -> None:
     in_order.write.partitionBy("shard").parquet(os.fspath(path))
 
 
-def _positions(bucket_sizes: DataFrame, seed: int) -> DataFrame:
-    """For each `stratum` and `bucket`, the `positions` of its rows in the interleaved order, ascending."""
-    source = Window.partitionBy("stratum")
-    buckets = materialize(
-        bucket_sizes.withColumns(
-            {"end": F.sum("size").over(source.orderBy("bucket")), "total": F.sum("size").over(source)}
-        )
+def _with_running_sizes(bucket_sizes: DataFrame, n_buckets: int) -> DataFrame:
+    """Add how many rows the `stratum` has up to the `end` of each `bucket`, and in `total`.
+
+    The sums run within sections of buckets and then over the sections, so even of the largest source no window holds
+    more than about the square root of `n_buckets` rows.
+    """
+    buckets = bucket_sizes.withColumn("section", _divide(F.col("bucket"), math.isqrt(n_buckets)))
+    source, section = Window.partitionBy("stratum"), ["stratum", "section"]
+    before = F.sum("size").over(source.orderBy("section")) - F.col("size")
+    sections = (
+        buckets.groupBy(*section)
+        .agg(F.sum("size").alias("size"))
+        .select(*section, before.alias("before"), F.sum("size").over(source).alias("total"))
     )
+    end = F.col("before") + F.sum("size").over(Window.partitionBy(*section).orderBy("bucket"))
+    return buckets.join(sections, section).select("stratum", "bucket", "size", end.alias("end"), "total")
+
+
+def _positions(buckets: DataFrame, seed: int) -> DataFrame:
+    """For each `stratum` and `bucket`, the `positions` of its rows in the interleaved order, ascending."""
     # The phase differs between sources; otherwise all sources of one row would meet in the middle.
     fraction = (F.col("rank") + draw("stratum", seed=seed)) / F.col("total")
     ranks = buckets.withColumn("rank", F.explode(F.sequence(F.col("end") - F.col("size"), F.col("end") - 1))).select(

@@ -2,9 +2,11 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from ienami.llm import queries
+from ienami.llm import queries, sharding
 from ienami.llm.sharding import interleave_into_shards, write_shards
+from ienami.llm.tables import draw
 from ienami.operators.frames import literal_rows
 from tests.llm.support import ODD_ROWS, plan_of, with_clashing_columns, write_corpus
 from tests.support import rows_of
@@ -31,6 +33,20 @@ def test_every_shard_has_the_mixture_whatever_the_partitioning(spark):
     assert rows_of(interleave_into_shards(docs, 7, seed=1).orderBy("doc_id")) != rows
 
 
+def test_the_order_is_that_of_a_plain_sort_however_small_the_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 2)
+    sources = ["hot"] * 1500 + ["warm"] * 310 + ["rare"] * 7
+    docs = literal_rows(spark, [(number, "t", source) for number, source in enumerate(sources)], SCHEMA)
+    drawn = docs.withColumns({"shuffled": draw("doc_id"), "phase": draw(F.concat(F.lit("="), "source"))})
+    rows = rows_of(interleave_into_shards(drawn, 5).orderBy("shard", "slot"))
+    totals, ranks = Counter(sources), Counter()
+    for row in sorted(rows, key=lambda row: row["shuffled"]):
+        row["fraction"] = (ranks[row["source"]] + row["phase"]) / totals[row["source"]]
+        ranks[row["source"]] += 1
+    assert rows == sorted(rows, key=lambda row: row["fraction"])
+    assert_even_and_gapless(rows, 5)
+
+
 def test_odd_rows_come_back_from_the_written_shards_in_slot_order(spark, tmp_path):
     docs = with_clashing_columns(literal_rows(spark, [(*row, None) for row in ODD_ROWS], SCHEMA))
     sharded = interleave_into_shards(docs, 3)
