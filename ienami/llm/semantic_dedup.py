@@ -10,12 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ienami.llm.links import link_counts, roots, smallest_reachable
 from ienami.llm.ragged import from_lists, to_lists
 from ienami.llm.tables import draw, settle
+from ienami.operators.frames import union_all
 from ienami.operators.joins import balanced_join
 from ienami.sources.folders import materialize, materialized
 
@@ -120,27 +121,32 @@ def cells_needed(directions: np.ndarray, centroids: np.ndarray, threshold: float
 
 
 def _assign_cells(distinct: DataFrame, threshold: float, recall: float, sample_per_cell: int) -> DataFrame:
-    """Add `cells`. The k-means covers the commonest length; the vectors of any other length share one cell."""
+    """Add `cells`. Each length of vector gets its own k-means, or a single cell if it has too few vectors for two."""
     length = F.size("embedding")
-    commonest = distinct.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
-    dimensions, n_vectors = commonest or (1, 0)
-    n_cells = min(2 * math.isqrt(n_vectors), n_vectors // MIN_CELL_ROWS, MAX_CENTROID_VALUES // dimensions)
-    by_length = distinct.withColumn("cells", F.array(-length))
-    if n_cells < 2:
-        return by_length
-
-    regular = distinct.where(length == dimensions)
-    centroids = fit_centroids(regular, n_vectors, n_cells, sample_per_cell)
-    trial = draw("fingerprint", seed=1)
-    trials = regular.where(trial * n_vectors < 2 * CALIBRATION_ROWS).orderBy(trial).limit(CALIBRATION_ROWS)
-    count = cells_needed(_directions(trials.select("embedding").toArrow()[0]), centroids, threshold, recall)
+    common = distinct.groupBy(length).count().where(F.col("count") >= 2 * MIN_CELL_ROWS)
+    counts = dict(sorted(common.collect()))
+    parts, first_cell = [distinct.where(~length.isin(list(counts))).withColumn("cells", F.array(-length))], 0
+    for dimensions, n_vectors in counts.items():
+        n_cells = min(2 * math.isqrt(n_vectors), n_vectors // MIN_CELL_ROWS, -(-MAX_CENTROID_VALUES // dimensions))
+        vectors = distinct.where(length == dimensions)
+        centroids = fit_centroids(vectors, n_vectors, n_cells, sample_per_cell)
+        trial = draw("fingerprint", seed=1)
+        trials = vectors.where(trial * n_vectors < 2 * CALIBRATION_ROWS).orderBy(trial).limit(CALIBRATION_ROWS)
+        count = cells_needed(_directions(trials.select("embedding").toArrow()[0]), centroids, threshold, recall)
+        parts.append(vectors.withColumn("cells", _cells(centroids, count, first_cell)))
+        first_cell += len(centroids)
+    return union_all(parts)
+
+
+def _cells(centroids: np.ndarray, count: int, first_cell: int) -> Column:
+    """The `count` nearest cells of each `embedding`, numbered from `first_cell`."""
 
     @F.arrow_udf("array<int>")
     def cells(embeddings: pa.Array) -> pa.Array:
         nearest = nearest_cells(_directions(embeddings), centroids, count)
-        return to_lists(nearest.ravel(), np.full(len(nearest), count))
+        return to_lists(nearest.ravel() + first_cell, np.full(len(nearest), count))
 
-    return regular.withColumn("cells", cells("embedding")).union(by_length.where(length != dimensions))
+    return cells("embedding")
 
 
 def _compare_within_cells(assigned: DataFrame, threshold: float) -> DataFrame:

@@ -142,6 +142,19 @@ def test_a_pair_counts_once_however_many_cells_and_blocks_it_shares(spark, plant
     assert dict(enumerate(component)) == smallest_reached(range(len(chosen)), np.argwhere(close).tolist())
 
 
+def test_vectors_of_a_second_length_get_cells_of_their_own(spark, monkeypatch):
+    chance = np.random.default_rng(3)
+    bases = [chance.normal(size=shape) for shape in ((1500, 64), (1000, 48))]
+    pairs = [vector for base in bases for row in base for vector in (row, row + 0.05 * chance.normal(size=len(row)))]
+    vectors = literal_rows(spark, enumerate(map(list, pairs)), "vec_id bigint, embedding array<double>")
+    seen, compare = [], semantic_dedup._compare_within_cells
+    monkeypatch.setattr(semantic_dedup, "_compare_within_cells", lambda *given: seen.append(given) or compare(*given))
+    found = rows_of(semantic_dedup.find_similar_vectors(vectors))
+    assert all(row["n_links"] == 1 and row["component_id"] == row["vec_id"] // 2 * 2 for row in found)
+    seats = Counter((cell, len(row["embedding"])) for row in rows_of(seen[0][0]) for cell in row["cells"])
+    assert len({cell for cell, _ in seats}) == len(seats) and max(seats.values()) < 1200
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
