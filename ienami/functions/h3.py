@@ -17,7 +17,7 @@ from ienami.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Constants of the H3 standard. Per face: latitude and longitude of its centre and the azimuth of its i axis.
-_FACES = {
+FACES = {
     0: (0.803582649718989942, 1.248397419617396099, 5.619958268523939882),
     1: (1.307747883455638156, 2.536945009877921159, 5.760339081714187279),
     5: (0.172745327415618701, 1.678146885280433686, 2.692877706530642877),
@@ -63,15 +63,24 @@ def h3_cell(lat: Column, lng: Column, resolution: int) -> Column:
     return F.when(covered, F.lower(F.hex(F.arrow_udf(cell_numbers, LongType())(*somewhere))))
 
 
+def lattice_factor(axis: float, resolution: int) -> complex:
+    """What turns a gnomonic projection, north minus i times east, into cells on the face with this i axis."""
+    return complex(np.exp(1j * axis) / _BASE_CELL_SPACING * np.prod(list(_refinements(resolution).values())))
+
+
+def _refinements(resolution: int) -> dict[int, complex]:
+    return {level: 2 - _J if level % 2 else 3 + _J for level in range(resolution, 0, -1)}
+
+
 def _on_nearest_face(lat: np.ndarray, lng: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each position's face, and its gnomonic projection there in units of base cells."""
-    lat0, lng0, axis = np.array(list(_FACES.values())).T[:, :, None]
+    lat0, lng0, axis = np.array(list(FACES.values())).T[:, :, None]
     up = np.sin(lat0) * np.sin(lat) + np.cos(lat0) * np.cos(lat) * np.cos(lng - lng0)
     north = np.cos(lat0) * np.sin(lat) - np.sin(lat0) * np.cos(lat) * np.cos(lng - lng0)
     east = np.cos(lat) * np.sin(lng - lng0)
     nearest = up.argmax(axis=0)
     projected = np.exp(1j * axis) * (north - 1j * east) / up / _BASE_CELL_SPACING
-    return np.array(list(_FACES))[nearest], projected[nearest, np.arange(len(lat))]
+    return np.array(list(FACES))[nearest], projected[nearest, np.arange(len(lat))]
 
 
 def _nearest_lattice_point(z: np.ndarray) -> np.ndarray:
@@ -82,7 +91,7 @@ def _nearest_lattice_point(z: np.ndarray) -> np.ndarray:
 
 def _cell_numbers(lat: np.ndarray, lng: np.ndarray, resolution: int) -> np.ndarray:
     face, projected = _on_nearest_face(lat, lng)
-    factors = {level: 2 - _J if level % 2 else 3 + _J for level in range(resolution, 0, -1)}
+    factors = _refinements(resolution)
     cell = _nearest_lattice_point(projected * np.prod(list(factors.values())))
     directions, leading = {}, np.full(len(lat), -1)
     for level, factor in factors.items():

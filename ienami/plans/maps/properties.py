@@ -9,6 +9,7 @@ from ienami.functions.h3 import h3_cell
 from ienami.functions.hexgrid import CELL, EDGE_M, FINE
 from ienami.models import catalog, locations, maps
 from ienami.operators import keys
+from ienami.operators.h3_fill import fill_with_h3_cells
 from ienami.operators.joins import balanced_join, spread
 from ienami.operators.proximity import nearest, sum_within
 from ienami.operators.ranking import top_per_group
@@ -36,13 +37,25 @@ def property_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_hex_cell_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standard H3 ids at resolutions 6, 8 and 9 for every property, and for a point inside every zone."""
-    data = Datasets(spark, data_dir)
-    homes = data.properties.select(F.lit("property"), "property_id", "lat", "lng")
-    zones = spread(data.zones, ["polygon_id"]).withColumn("point", rings.inner_point(F.col("rings")))
-    features = homes.union(zones.select("layer", "polygon_id", "point.lat", "point.lng"))
-    ids = {f"h3_r{resolution}": h3_cell(F.col("lat"), F.col("lng"), resolution) for resolution in EDGE_M}
-    return features.toDF("feature_kind", "feature_id", "lat", "lng").withColumns(ids)
+    """Standard H3 cells at resolutions 6, 8 and 9: that of every property, and those that every zone covers.
+
+    A zone covers the cells whose centres lie inside it. Where it is too small or thin for any, it gets the cell of one
+    of its inner points, marked `fallback`.
+    """
+    data, feature = Datasets(spark, data_dir), ["feature_kind", "feature_id"]
+    homes = data.properties.select(F.lit("property"), "property_id", "lat", "lng").toDF(*feature, "lat", "lng")
+    zones = spread(data.zones, ["polygon_id"]).select("layer", "polygon_id", "rings").toDF(*feature, "rings")
+    zones = materialize(zones.withColumn("point", rings.inner_point(F.col("rings"))))
+
+    def own_cells(points: DataFrame) -> DataFrame:
+        ids = (part for level in EDGE_M for part in (F.lit(level), h3_cell(F.col("lat"), F.col("lng"), level)))
+        return points.select(*feature, F.explode(F.create_map(*ids)).alias("resolution", "h3_id"))
+
+    covered = materialize(fill_with_h3_cells(zones, feature, EDGE_M))
+    filled = covered.drop("h3_id").distinct()
+    fallbacks = own_cells(zones.select(*feature, "point.lat", "point.lng")).join(filled, filled.columns, "left_anti")
+    regular = own_cells(homes).union(covered)
+    return regular.withColumn("fallback", F.lit(False)).union(fallbacks.withColumn("fallback", F.lit(True)))
 
 
 def property_zone_matches(spark: SparkSession, data_dir: str) -> DataFrame:

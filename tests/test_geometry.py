@@ -2,8 +2,8 @@
 
 import math
 import random
-from collections import defaultdict
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -65,9 +65,36 @@ def test_no_h3_id_spans_more_than_a_cell_even_across_faces(spark, resolution, wi
 
 
 def test_every_property_and_zone_gets_h3_ids(spark, rough_dir):
-    found = rows_of(properties.global_hex_cell_ids(spark, rough_dir))
-    assert len(found) == len(specified("silver_properties", rough_dir)) + len(specified("silver_polygons", rough_dir))
-    assert all(row[f"h3_r{level}"].startswith(f"8{level}") for row in found for level in (6, 8, 9))
+    cells = defaultdict(list)
+    for row in rows_of(properties.global_hex_cell_ids(spark, rough_dir)):
+        assert row["h3_id"].startswith(f"8{row['resolution']}")
+        cells[row["feature_kind"], row["feature_id"], row["resolution"]].append(row)
+    n_features = len(specified("silver_properties", rough_dir)) + len(specified("silver_polygons", rough_dir))
+    assert Counter(resolution for *_, resolution in cells) == {6: n_features, 8: n_features, 9: n_features}
+    several = [row for rows in cells.values() if len(rows) > 1 for row in rows]
+    assert several and not any(row["fallback"] or row["feature_kind"] == "property" for row in several)
+
+
+def test_a_zone_gets_the_h3_cells_whose_centres_it_holds(spark, tmp_path):
+    chance = random.Random(2)
+    # Tokyo, and a spot on the edge between two faces of the H3 icosahedron.
+    spots = [(139.77, 35.68), (135.0, 32.795)]
+    shapes = [[star(chance, *spot, 0.03, 9), star(chance, *spot, 0.005, 5)] for spot in spots]
+    data_dir = write_tables(tmp_path, zone_polygons=zones("flood", shapes))
+    found = rows_of(properties.global_hex_cell_ids(spark, data_dir).where("resolution = 9"))
+    for number, ((lng, lat), shape) in enumerate(zip(spots, shapes, strict=True)):
+        ids = Counter(row["h3_id"] for row in found if row["feature_id"] == number)
+        assert len(ids) > 50 and max(ids.values()) == 1
+        grid = spark.range(800 * 800).select(
+            (lat + (F.floor(F.col("id") / 800) - 400) * 1e-4).alias("lat"),
+            (lng + (F.col("id") % 800 - 400) * 1e-4).alias("lng"),
+        )
+        # The mean of a cell's grid points is its centre to within a few metres.
+        centres = grid.groupBy(h3_cell(F.col("lat"), F.col("lng"), 9)).avg("lat", "lng").collect()
+        assert set(ids) <= {cell for cell, *_ in centres}
+        for cell, y, x in centres:
+            nearby = {brute_force.is_inside(shape, y + dy, x + dx) for dy, dx in product((-3e-5, 3e-5), repeat=2)}
+            assert (cell in ids) in nearby
 
 
 def test_joins_miss_nothing_among_polygons_of_very_different_sizes(spark, tmp_path, at_either_size):
