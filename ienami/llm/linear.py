@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ienami.llm.ragged import from_lists, owners, sums, to_lists
 from ienami.llm.tables import draw
 from ienami.llm.words import per_text, whole_text
+from ienami.operators.frames import literal_rows
 from ienami.sources.folders import materialize
 
 FEATURE_BITS = 22
@@ -67,8 +68,9 @@ def labelled_sample(
 ) -> DataFrame:
     """`text`, a random `draw` and the 0/1 label `columns` of at most `max_rows` documents and `max_bytes` of text.
 
-    The sample depends on the ids alone. Labels with a null or without a document are left out, contradicting labels
-    of one id count as 1, and a text that is over the bound all by itself is passed over. Texts are not shuffled.
+    The ids alone decide the order of drawing. Labels with a null or without a document are left out, contradicting
+    labels of one id count as 1, a repeated id gives only its greatest text, and a text for which there is no room left
+    is passed over. Only drawn texts are shuffled.
     """
     known = materialize(
         labels.select("doc_id", *columns)
@@ -81,11 +83,14 @@ def labelled_sample(
     shortlist = known.where(F.col("draw") * known.count() < 2 * max_rows)
     chosen = F.broadcast(shortlist.orderBy("draw").limit(max_rows))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("draw", whole_text(), *columns)
-    sample = materialize(texts).where(F.octet_length("text") <= max_bytes)
+    sample = materialize(texts.groupBy("draw", *columns).agg(F.max("text").alias("text")))
 
-    sizes = sample.select("draw", F.octet_length("text").alias("size")).orderBy("draw").limit(max_rows + 1).toArrow()
-    fitting = min(int(np.searchsorted(np.cumsum(sizes["size"], dtype=np.int64), max_bytes, "right")), max_rows)
-    return sample if fitting == len(sizes) else sample.where(F.col("draw") < sizes["draw"][fitting].as_py())
+    fitting, room = [], max_bytes
+    for drawn, size in sorted(sample.select("draw", F.octet_length("text")).collect()):
+        if size <= room:
+            fitting.append((drawn,))
+            room -= size
+    return sample.join(F.broadcast(literal_rows(docs.sparkSession, fitting, "draw double")), "draw", "left_semi")
 
 
 def collect_examples(
@@ -93,8 +98,7 @@ def collect_examples(
 ) -> tuple[Indicators, np.ndarray]:
     """Compute the features of a `labelled_sample` on the executors; fetch them and one row of labels per column."""
     features = per_text(lambda texts: to_lists(*indicators_of(texts)[:2]), "array<int>", FEATURE_PORTION_BYTES)
-    table = sample.select("draw", F.xxhash64("text").alias("tie"), features.alias("features"), *columns).toArrow()
-    table = table.sort_by([("draw", "ascending"), ("tie", "ascending")])
+    table = sample.select("draw", features.alias("features"), *columns).toArrow().sort_by("draw")
     return Indicators(*from_lists(table["features"])), np.array([np.asarray(table[name], bool) for name in columns])
 
 

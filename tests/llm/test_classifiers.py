@@ -9,6 +9,7 @@ import pytest
 from ienami.llm import queries, toxicity
 from ienami.llm.linear import Indicators, fit_logistic, labelled_sample, sigmoid
 from ienami.llm.quality import SupportVectorMachine, fit_quality_classifier
+from ienami.llm.tables import draw
 from ienami.llm.toxicity import fit_toxicity_chain
 from ienami.operators.frames import literal_rows
 from tests.llm.support import ODD_ROWS, documents, plan_of, prose, with_clashing_columns, write_corpus
@@ -139,3 +140,12 @@ def test_held_out_labels_and_other_columns_do_not_reach_the_scores(spark, small_
     )
     before, after = (column_by(queries.quality_scores(spark, each), "doc_id", "score") for each in (small_dir, changed))
     assert after == before
+
+
+def test_neither_a_much_repeated_row_nor_long_texts_crowd_out_the_sample(spark):
+    ids = [row.doc_id for row in spark.range(60).toDF("doc_id").orderBy(draw("doc_id")).collect()]
+    crowd = [(ids[0], "again")] * 500 + [(ids[1], "x" * 600), (ids[2], "y" * 600)]
+    docs = documents(spark, crowd + [(number, "short") for number in ids[3:]])
+    labels = literal_rows(spark, [(number, 1) for number in ids], "doc_id bigint, quality int")
+    sample = labelled_sample(docs, labels, ["quality"], max_rows=100, max_bytes=1000)
+    assert sorted(row["text"] for row in rows_of(sample)) == ["again", *["short"] * 57, "x" * 600]
