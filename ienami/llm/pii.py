@@ -21,6 +21,26 @@ CONTEXT_BONUS = 0.35
 CONTEXT_MALUS = 0.2
 HARMLESS_WORDS = ("build", "invoice", "isbn", "order", "release", "serial", "sku", "tracking", "version")
 MIN_SCORE = 0.5
+# Countries by the length of their international bank account numbers (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
@@ -104,6 +124,16 @@ def _digits(match: str) -> list[int]:
     return [int(character) for character in match if character.isdigit()]
 
 
+def _iban_pattern() -> str:
+    """A number of its country's length, so that what follows is left out; failing that, all groups with a digit."""
+    by_country = (
+        f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    any_length = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}){2,7})"
+    return rf"(?a)\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(by_country)}|{any_length})\b"
+
+
 def _any_word(words: Sequence[str]) -> str:
     return f"(?i)(?<![a-z])(?:{'|'.join(map(regex.escape, words)) or '(?!)'})(?![a-z])"
 
@@ -148,7 +178,7 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         clue="[A-Z]{2}[0-9]{2}",
-        pattern=r"(?a)\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}){2,7})\b",
+        pattern=_iban_pattern(),
         confirm=is_iban,
         score=0.9,
         context=("account", "bank", "compte", "cuenta", "iban", "konto", "口座"),

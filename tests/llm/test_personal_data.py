@@ -68,6 +68,19 @@ def test_checksums_confirm_and_context_decides(spark):
     assert [redacted[number] for number in range(len(expected))] == [new or old for old, new in expected.items()]
 
 
+def test_an_account_number_ends_at_the_length_of_its_country(spark):
+    def account(country, body):
+        check = 98 - int("".join(str(int(sign, 36)) for sign in f"{body}{country}00")) % 97
+        return " ".join(re.findall(".{1,4}", f"{country}{check:02}{body}"))
+
+    bodies = {"DE": "123456780012345678", "ES": "12345678901234567890", "MT": "TEST011000012345ABCDEFG001S"}
+    texts = [f"send {account(*each)}{rest}" for each in bodies.items() for rest in ("", " 50 EUR", " 2025")]
+    texts.append(f"send {account('ZZ', '1234567890123')} today")
+    redacted = column_by(pii.redact_personal_data(documents(spark, enumerate(texts))), "doc_id", "text")
+    expected = ["send [IBAN]", "send [IBAN] 50 EUR", "send [IBAN] 2025"] * 3 + ["send [IBAN] today"]
+    assert [redacted[number] for number in range(len(texts))] == expected
+
+
 def test_context_moves_the_score_both_ways(spark):
     docs = documents(spark, enumerate(["version 10.0.0.1", "at 10.0.0.1", "server 10.0.0.1"]))
     spans = column_by(pii.find_personal_data(docs), "doc_id", "spans")
