@@ -17,6 +17,8 @@ from ienami.llm.tables import draw
 from ienami.sources.folders import materialize
 
 ROWS_PER_BUCKET = 256
+# Only a much repeated id fills a bucket to this many times its usual size.
+CROWDED_FROM = 16
 # The order is sorted in so many ranges of the fraction. Their sizes are all that one task sees or that is broadcast.
 BANDS = 16_384
 
@@ -27,28 +29,29 @@ def interleave_into_shards(docs: DataFrame, shards: int, by: str = "source", see
     The row counts of the shards are at most one apart, and every shard has its share of each value of `by` up to
     rounding. Equal texts are not kept together. The result depends on the rows and the seed, not on partitioning.
 
-    A null in `by` is a source of its own, and the text may be anything. Rows with a repeated or null id each get a
-    slot, in the order of their texts. With fewer rows than shards some shards are empty. All other columns stay, and
-    those already called `shard` or `slot` are replaced.
+    A null in `by` is a source of its own, and the text may be anything. With fewer rows than shards some shards are
+    empty. All other columns stay, and those already called `shard` or `slot` are replaced.
+
+    Rows with a repeated or null id each get a slot, in the order of their texts. If thousands of a source share one,
+    all rows are stored with serial numbers and shuffled by those instead; only then does partitioning matter.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     n_rows = max(docs.count(), 1)
     n_buckets = -(-n_rows // ROWS_PER_BUCKET)
-    shuffled = draw("doc_id", seed=seed)
-    keys = {
-        "stratum": F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit("")),
-        "bucket": F.coalesce(F.floor(shuffled * n_buckets), F.lit(0)),
-    }
-    key_columns = [key.alias(name) for name, key in keys.items()]
-    bucket_sizes = materialize(docs.groupBy(*key_columns).agg(F.count("*").alias("size")))
+    stratum = F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), stratum.alias("stratum"), draw("doc_id", seed=seed).alias("draw"))
+    bucketed, bucket_sizes = _in_buckets(rows, n_buckets)
+    if not bucket_sizes.where(F.col("size") > CROWDED_FROM * ROWS_PER_BUCKET).isEmpty():
+        # Stored, so that a retried task finds the draws that were counted.
+        redrawn = materialize(rows.withColumn("draw", draw(F.monotonically_increasing_id(), seed=seed)))
+        bucketed, bucket_sizes = _in_buckets(redrawn, n_buckets)
     positions = _positions(materialize(_with_running_sizes(bucket_sizes, n_buckets)), seed)
 
-    in_bucket = Window.partitionBy(*keys).orderBy("draw", "row.doc_id", "row.text")
+    in_bucket = Window.partitionBy("stratum", "bucket").orderBy("draw", "row.doc_id", "row.text")
     placed = (
-        docs.select(F.struct("*").alias("row"), shuffled.alias("draw"), *key_columns)
-        .withColumn("place", F.row_number().over(in_bucket))
-        .join(positions.hint("merge"), list(keys))
+        bucketed.withColumn("place", F.row_number().over(in_bucket))
+        .join(positions.hint("merge"), ["stratum", "bucket"])
         .select("row", F.element_at("positions", F.col("place")).alias("position"))
     )
     shard = _divide(F.col("position") * shards, n_rows)
@@ -66,6 +69,12 @@ def write_shards(sharded: DataFrame, path: str | os.PathLike) -> None:
     in_order.write.partitionBy("shard").parquet(os.fspath(path))
 
 
+def _in_buckets(rows: DataFrame, n_buckets: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the `bucket` of their `draw`, and the stored `size` of each `stratum` and `bucket`."""
+    bucketed = rows.withColumn("bucket", F.coalesce(F.floor(F.col("draw") * n_buckets), F.lit(0)))
+    return bucketed, materialize(bucketed.groupBy("stratum", "bucket").agg(F.count("*").alias("size")))
+
+
 def _with_running_sizes(bucket_sizes: DataFrame, n_buckets: int) -> DataFrame:
     """Add how many rows the `stratum` has up to the `end` of each `bucket`, and in `total`.
 

@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ienami.llm import queries, sharding
@@ -47,6 +48,20 @@ def test_the_order_is_that_of_a_plain_sort_however_small_the_buckets(spark, monk
     assert_even_and_gapless(rows, 5)
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_an_id_that_a_third_of_the_rows_have_is_spread_over_buckets_and_shards(spark, monkeypatch, hot_id):
+    monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 16)
+    sizes, positions = [], sharding._positions
+    monkeypatch.setattr(sharding, "_positions", lambda *given: sizes.extend(rows_of(given[0])) or positions(*given))
+    given = [(number if number % 3 else hot_id, "t", "web") for number in range(3000)]
+    rows = rows_of(interleave_into_shards(literal_rows(spark, given, SCHEMA), 5))
+    assert_even_and_gapless(rows, 5)
+    assert Counter((row["doc_id"], row["text"], row["source"]) for row in rows) == Counter(given)
+    assert max(bucket["size"] for bucket in sizes) < 64
+    held = Counter(row["shard"] for row in rows if row["doc_id"] == hot_id)
+    assert all(140 < held[shard] < 260 for shard in range(5))
+
+
 def test_odd_rows_come_back_from_the_written_shards_in_slot_order(spark, tmp_path):
     docs = with_clashing_columns(literal_rows(spark, [(*row, None) for row in ODD_ROWS], SCHEMA))
     sharded = interleave_into_shards(docs, 3)
