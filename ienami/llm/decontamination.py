@@ -2,7 +2,7 @@
 
 Texts are normalised to words: A-Z is lower-cased and every other ASCII character but letters and digits separates.
 The windows of the benchmark are broadcast by their hash. Every window of every document probes that set, and a hit
-is verified word for word. Only hits are shuffled, never the texts.
+is verified word for word. Only hits are shuffled, never the texts, and those of a repeated row are merged first.
 """
 
 import string
@@ -55,7 +55,8 @@ def find_contamination(
     starts = F.sort_array(F.collect_list(F.when(opens_span, start)))
     ends = F.array_compact(F.array_append(F.sort_array(F.collect_list(F.when(opens_span, reach))), F.max(end)))
     return (
-        hits.withColumn("reach", F.max(end).over(earlier))
+        hits.distinct()
+        .withColumn("reach", F.max(end).over(earlier))
         .groupBy(*_DOCUMENT)
         .agg(
             F.max("n_words").cast("long").alias("n_words"),

@@ -54,6 +54,13 @@ def test_a_benchmark_over_the_broadcast_bound_gives_the_same_in_slices(spark):
     assert_same_rows(find_contamination(docs, benchmark(spark), 3, max_broadcast_bytes=300), whole)
 
 
+def test_the_hits_of_a_much_repeated_row_are_merged_before_they_are_shuffled(spark):
+    docs = documents(spark, [(1, "one two three four")] * 900 + [(2, "clean")])
+    found = find_contamination(docs, benchmark(spark), 3)
+    assert "HashAggregate" in plan_of(found).rpartition("Exchange hashpartitioning")[2]
+    assert sorted((row["doc_id"], row["n_hit"]) for row in rows_of(found)) == [(1, 4), (2, 0)]
+
+
 def test_spans_or_documents_are_removed_and_odd_rows_stay(spark):
     docs = with_clashing_columns(documents(spark, [*enumerate(LEAKS), (None, "Émile"), (909, "Émile"), *ODD_ROWS]))
 
