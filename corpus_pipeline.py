@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables. All but
 the last return the columns they were given. Null, empty and repeated rows are treated as the operators describe, and
-an empty table gives an empty one.
+an empty table gives an empty one. The stages that run Python limit the session's Arrow batches, and leave them so.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +13,18 @@ from ienami.llm.jaccard import drop_near_duplicates
 from ienami.llm.pii import redact_personal_data
 from ienami.llm.queries import MIN_QUALITY, quality_classifier, training_pieces
 from ienami.llm.tables import on_all_cores, read_table, settle
+from ienami.llm.words import limit_batches
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. It learns from the labelled documents of the folder."""
+    limit_batches(spark)
     return docs.where(quality_classifier(spark, sf_dir).probability() >= MIN_QUALITY)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose five-word shingles are 80% alike, directly or through others, keep the smallest id."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -32,6 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind, and bring `n_chars` up to date where there is such a column."""
+    limit_batches(spark)
     masked = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -40,6 +44,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces, with their ids, in sequences of 2048 tokens."""
+    limit_batches(spark)
     return training_pieces(docs)
 
 

@@ -8,13 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ienami.llm.ragged import bounds
 
 # A task works on this much text at a time. A longer text is never cut; it makes a portion of its own.
 PORTION_BYTES = 4 << 20
+# Two portions, less room for the text that takes a batch over its limit.
+BATCH_BYTES = PORTION_BYTES * 15 // 8
 
 
 class Words(NamedTuple):
@@ -30,6 +32,14 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, have the session hand Python about `BATCH_BYTES` at a time. A longer text still goes whole.
+
+    A batch is held several times outside the executor's heap, so Spark's far larger default costs every core dearly.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def portions(
     batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
@@ -39,6 +49,8 @@ def portions(
         cuts = np.unique(np.searchsorted(edges, np.linspace(0, edges[-1], -(-edges[-1] // max_bytes) + 1)))
         for start, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(start, end - start)
+        # Workers are reused, and would carry what one operator has freed through all later ones.
+        pa.default_memory_pool().release_unused()
 
 
 def numbered(parts: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -3,11 +3,12 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ienami.llm import queries
+from ienami.llm import queries, words
 from ienami.llm.tables import read_table
 from ienami.sources.folders import materialize
 from tests.llm.support import ODD_ROWS, prose, with_clashing_columns, write_corpus
@@ -47,6 +48,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all(np.frombuffer(pieces[n], "<u4").tolist() == [*tokenizer.encode(texts[n]).ids, 1] for n in kept)
 
 
+def test_limited_batches_hold_all_text_in_at_most_two_portions_each(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [sum(map(len, batch["text"].to_pylist()))]}) for batch in batches)
+
+    words.limit_batches(spark)
+    docs = spark.range(300, numPartitions=1).selectExpr("rpad(cast(id AS string), 100000, 'x') AS text")
+    found = [row["size"] for row in rows_of(docs.mapInArrow(sizes, "size bigint"))]
+    assert sum(found) == 30_000_000 and max(found) <= 2 * words.PORTION_BYTES
+
+
 @pytest.mark.parametrize(
     "query",
     [
