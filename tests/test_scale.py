@@ -106,6 +106,12 @@ def test_the_land_price_estimate_is_a_plain_join_that_collects_no_sites(spark, s
     assert "InArrow" not in plans and str(proximity.MAX_BROADCAST_SITES + 1) not in plans
 
 
+def test_counting_facilities_takes_one_python_worker_per_task(spark, small_dir):
+    plans = executed_plans(spark, jobs()["poi_nearby_counts"], small_dir)
+    trees = (plan.partition("\n\n")[0].partition("== Initial Plan ==")[0] for plan in plans)
+    assert max(tree.count("MapInArrow") for tree in trees) == 1
+
+
 def test_a_lookup_that_explodes_is_not_broadcast_for_the_size_of_its_input(spark):
     lookup = spark.range(10).select(F.explode(F.sequence("id", F.lit(10**6))).alias("id"))
     joined = balanced_join(spark.range(10), lookup, ["id"], spread_by=["id"])
