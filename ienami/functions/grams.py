@@ -5,7 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ienami.functions.text import nfkc_batch
+from ienami.functions.batches import in_slices
+from ienami.functions.text import nfkc_list
 from ienami.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -16,9 +17,10 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2^64 over the golden ratio, the usual mu
 def gram_buckets(texts: pa.Array, lengths: tuple[int, ...], bits: int) -> pa.ListArray:
     """Per text, a number below 2**bits for every run of each of the lengths in its NFKC form.
 
-    Hashing the code points of a whole batch at once is many times faster than cutting out every run as a string.
+    Hashing the code points of many texts at once is many times faster than cutting out every run as a string.
+    It also takes many times their memory, so a whole batch goes through `in_slices`.
     """
-    normalised = nfkc_batch(texts).fill_null("").to_pylist()
+    normalised = [text or "" for text in nfkc_list(texts)]
     sizes = np.array([len(text) for text in normalised], dtype=np.int64)
     code_points = np.frombuffer("".join(normalised).encode("utf-32-le"), "<u4").astype(np.uint64)
     left_in_text = np.repeat(sizes.cumsum(), sizes) - np.arange(len(code_points))
@@ -37,6 +39,6 @@ def hashed_grams(text: Column, lengths: tuple[int, ...], bits: int) -> Column:
     """`gram_buckets` as a column."""
 
     def buckets(texts: pa.Array) -> pa.Array:
-        return gram_buckets(texts, lengths, bits)
+        return in_slices(lambda some: gram_buckets(some, lengths, bits), texts)
 
     return F.arrow_udf(buckets, "array<int>")(text)

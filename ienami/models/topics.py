@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ienami.functions.batches import in_slices
 from ienami.functions.business import is_held_out
 from ienami.functions.grams import gram_buckets, hashed_grams
 from ienami.functions.text import has_content
@@ -54,24 +55,28 @@ def _likeliest(training: DataFrame, counts: DataFrame, known: np.ndarray, memo:
         return F.lit(None).cast(_CHOICE)
     lists = counts.toArrow().group_by("topic_label").aggregate([("bucket", "list"), ("count", "list")])
     seen = {topic.as_py(): [each.values.to_numpy() for each in pair] for topic, *pair in zip(*lists.columns)}
-    shared = training.sparkSession.sparkContext.broadcast(seen)
+    weights = {topic: (own, np.log1p(times / _SMOOTHING), times.sum()) for topic, (own, times) in seen.items()}
+    shared, smoothing = training.sparkSession.sparkContext.broadcast(weights), _SMOOTHING * max(known.sum(), 1)
 
     def choose(memos: pa.Array) -> pa.Array:
         grams = gram_buckets(memos, _GRAM_LENGTHS, _HASH_BITS)
         memo_no, buckets = grams.value_parent_indices().to_numpy(), grams.flatten().to_numpy()
-        n_known, smoothing = np.bincount(memo_no, known[buckets], len(memos)), _SMOOTHING * max(known.sum(), 1)
+        n_known, gains = np.bincount(memo_no, known[buckets], len(memos)), np.zeros(len(known))
         least, best = np.full(len(memos), np.inf), np.zeros(len(memos), int)
         for number, (topic, n_memos) in enumerate(memos_per_topic):
-            own, occurrences = shared.value.get(topic, np.zeros((2, 0), int))
-            gains = np.zeros(len(known))
-            gains[own] = np.log1p(occurrences / _SMOOTHING)
-            cost = n_known * np.log((occurrences.sum() + smoothing) / _SMOOTHING) - np.log(n_memos)
+            own, own_gains, n_runs = shared.value.get(topic, ([], [], 0))
+            gains[own] = own_gains
+            cost = n_known * np.log((n_runs + smoothing) / _SMOOTHING) - np.log(n_memos)
             cost -= np.bincount(memo_no, gains[buckets], len(memos))
+            gains[own] = 0
             best[cost < least], least = number, np.minimum(cost, least)
         names = pa.array([topic for topic, _ in memos_per_topic]).take(best)
         return pa.StructArray.from_arrays([least, names], ["cost", "topic"])
 
-    return F.arrow_udf(choose, _CHOICE)(memo)
+    def choose_all(memos: pa.Array) -> pa.Array:
+        return in_slices(choose, memos)
+
+    return F.arrow_udf(choose_all, _CHOICE)(memo)
 
 
 def held_out_accuracy(classified: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ienami.functions.batches import in_slices
 from ienami.functions.grams import gram_buckets, hashed_grams
 from ienami.session import ship_with_tasks
 from ienami.sources.folders import materialize
@@ -74,7 +75,8 @@ class TextEmbedder:
         shared = self._spark.sparkContext.broadcast(self._term_vectors)
 
         def vectors(texts: pa.Array) -> pa.Array:
-            sums = [block @ shared.value for block in _incidence(gram_buckets(texts, _PAIRS, _TERM_BITS))]
+            bags = in_slices(lambda some: gram_buckets(some, _PAIRS, _TERM_BITS), texts)
+            sums = [block @ shared.value for block in _incidence(bags)]
             return _numbered(_normalised(np.vstack([np.empty((0, DIMENSIONS), np.float32), *sums])))["vector"]
 
         return F.arrow_udf(vectors, "array<float>")(text)
