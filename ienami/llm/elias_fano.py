@@ -30,10 +30,18 @@ class PackedInts:
         bits = np.unpackbits(values.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
         return cls(width, np.pad(np.packbits(bits, bitorder="little"), (0, 8)))
 
+    @cached_property
+    def _aligned(self) -> np.ndarray:
+        """The values in the narrowest whole type, made on first use. Every eighth starts at the same bit of a byte."""
+        mask, n_eights = (1 << self.width) - 1, len(self.data) // self.width + 1 if self.width else 1
+        padded, values = np.pad(self.data, (0, self.width + 8)), np.empty((n_eights, 8), np.min_scalar_type(-mask - 1))
+        for place in range(8):
+            byte, bit = divmod(place * self.width, 8)
+            values[:, place] = np.ndarray(n_eights, "<i8", padded, byte, (self.width,)) >> bit & mask
+        return values.ravel()
+
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        from_each_byte = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=1)
-        bit = positions * self.width
-        return from_each_byte[bit >> 3] >> (bit & 7) & (1 << self.width) - 1
+        return self._aligned.take(positions, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -60,22 +68,21 @@ class EliasFano:
         return high_parts.astype(np.int32), starts.astype(np.int32)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return self._select[0][positions].astype(np.int64) << self.low.width | self.low[positions]
+        return self._select[0].take(positions).astype(np.int64) << self.low.width | self.low[positions]
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The position of the first value that is not below each target, or the length if there is none."""
         starts = self._select[1]
         bucket = np.minimum(targets >> self.low.width, len(starts) - 2)
-        found, stop = starts[bucket].astype(np.int64), starts[bucket + 1]
-        pending = np.flatnonzero(found < stop)
-        first, stop, wanted = found[pending], stop[pending], targets[pending] & (1 << self.low.width) - 1
-        while len(pending):
-            middle = first + stop >> 1
-            is_below = self.low[middle] < wanted
-            first, stop = np.where(is_below, middle + 1, first), np.where(is_below, stop, middle)
-            found[pending] = first
-            still = np.flatnonzero(first < stop)
-            pending, first, stop, wanted = pending[still], first[still], stop[still], wanted[still]
+        found, stop = starts.take(bucket).astype(np.int64), starts[1:].take(bucket)
+        # In the order of the halvings that their buckets need, the searches that take part in a step are one slice.
+        halvings = np.frexp(stop - found)[1].astype(np.uint8)
+        order = np.argsort(halvings, kind="stable")
+        below, stop, wanted = found.take(order) - 1, stop.take(order), targets.take(order) & (1 << self.low.width) - 1
+        for power, start in reversed(list(enumerate(np.bincount(halvings).cumsum()[:-1]))):
+            probe = np.minimum(below[start:] + (1 << power), stop[start:] - 1)
+            below[start:] += (probe - below[start:]) * (self.low[probe] < wanted[start:])
+        found[order] = below + 1
         return found
 
 

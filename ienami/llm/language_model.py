@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ienami.llm.elias_fano import Level, open_trie, write_trie
-from ienami.llm.ragged import bounds, only_in_row, owners, pack, runs, sums, unpack
+from ienami.llm.ragged import bounds, lexical_order, only_in_row, owners, pack, runs, sums, unpack
 from ienami.llm.tables import settle
 from ienami.llm.vocabulary import NUMBERS_PORTION_BYTES, Frequencies
 from ienami.llm.words import extend_hashes, numbered, portions
@@ -136,11 +136,17 @@ class TrigramModel:
 
     def _nodes(self, trigrams: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
         """The parent and the token of the nodes of each level, and the leaf of each row."""
-        levels, node, width = [], 0, self.frequencies.unknown + 1
-        for tokens in trigrams.T[:3]:
-            keys, node = np.unique(node * width + tokens, return_inverse=True)
-            levels.append(np.divmod(keys, width))
-        return levels, node
+        columns = np.ascontiguousarray(trigrams.T[:3], np.min_scalar_type(self.frequencies.unknown))
+        order = lexical_order(columns, self.frequencies.unknown.bit_length())
+        levels, is_new = [], np.arange(len(order)) == 0
+        for column in columns:
+            tokens, has_new_parent = column.take(order), is_new.copy()
+            is_new[1:] |= tokens[1:] != tokens[:-1]
+            firsts = np.flatnonzero(is_new)
+            levels.append((has_new_parent.take(firsts).cumsum() - 1, tokens.take(firsts).astype(np.int64)))
+        leaf = np.empty_like(order)
+        leaf[order] = is_new.cumsum() - 1
+        return levels, leaf
 
     def _merged(self, counted: np.ndarray) -> np.ndarray:
         """One row per distinct trigram, with the sum of its counts."""

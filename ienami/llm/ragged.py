@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# So many values, and the arrays made from them, stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 14
 
 
 def bounds(lengths: np.ndarray) -> np.ndarray:
@@ -38,6 +40,28 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.diff(starts, append=len(values))
 
 
+def lexical_order(columns: np.ndarray, bits: int) -> np.ndarray:
+    """The stable order of rows by unsigned columns of `bits` bits each, the first column counting most.
+
+    Sorting values is several times faster than `argsort`. So each pass sorts 64-bit values that hold as many of the
+    columns' bits as fit above the place of their row.
+    """
+    n_rows = columns.shape[1]
+    place_bits, order = n_rows.bit_length(), np.arange(n_rows)
+    for lowest in range(0, bits * len(columns), 64 - place_bits):
+        keys = np.zeros(n_rows, np.uint64)
+        for number, column in enumerate(columns[::-1]):
+            if -bits < (shift := number * bits - lowest) < 64 - place_bits:
+                keys |= column << np.uint64(shift) if shift > 0 else column >> -shift
+        keys = keys.take(order) if lowest else keys
+        keys <<= place_bits
+        keys |= np.arange(n_rows, dtype=np.uint64)
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = order.take(keys.view(np.int64)) if lowest else keys.view(np.int64)
+    return order
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     """The lists as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(bounds(lengths), pa.int32()), values)
@@ -89,12 +113,20 @@ def pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 def unpack(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and lengths that `pack` was given."""
     data, edges = from_binary(cells)
-    last_bytes = np.flatnonzero(data < 128)
-    values = data[last_bytes].astype(np.int64)
-    widths = np.diff(last_bytes, prepend=-1)
-    wider, step = np.flatnonzero(widths > 1), 1
-    while len(wider):
-        values[wider] = values[wider] << 7 | data[last_bytes[wider] - step] & 127
-        step += 1
-        wider = wider[widths[wider] > step]
-    return values, np.diff(np.searchsorted(last_bytes, edges))
+    starts = np.flatnonzero(np.append(True, data < 128))
+    values = np.empty(len(starts) - 1, np.int64)
+    for first in range(0, len(values), _VALUES_AT_ONCE):
+        part = starts[first : first + _VALUES_AT_ONCE + 1]
+        values[first : first + _VALUES_AT_ONCE] = _read_on(data[part[0] : part[-1]]).take(part[:-1] - part[0])
+    return values, np.diff(np.searchsorted(starts, edges))
+
+
+def _read_on(data: np.ndarray) -> np.ndarray:
+    """What each packed byte makes with the rest of its value. Every pass doubles the bytes that are joined."""
+    values, goes_on, joined = data & 127, data > 127, 1
+    while goes_on.any():
+        values = values.astype(f"u{min(2 * joined, 8)}")
+        values[:-joined] |= values[joined:] * goes_on[:-joined] << 7 * joined
+        goes_on[:-joined] = goes_on[:-joined] & goes_on[joined:]
+        joined *= 2
+    return values

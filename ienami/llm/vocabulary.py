@@ -6,6 +6,7 @@ apart by a 64-bit hash. The vocabulary is a table of any size: its head travels
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ HEAD_TOKENS = 1 << 20
 NUMBERS_PORTION_BYTES = 1 << 20
 
 _END_HASH = 0
+_LISTED_COUNTS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -45,9 +47,16 @@ class Frequencies:
         """How many tokens were counted."""
         return int(np.diff(self.firsts) @ self.counts[:-1])
 
+    @cached_property
+    def _head_counts(self) -> np.ndarray:
+        """The counts of the commonest tokens by number, which spares most tokens of a text the search in the steps."""
+        return np.repeat(self.counts, np.diff(np.minimum(np.append(self.firsts, self.unknown + 1), _LISTED_COUNTS)))
+
     def of(self, numbers: np.ndarray) -> np.ndarray:
         """The count of each token."""
-        return self.counts[np.searchsorted(self.firsts, numbers, "right") - 1]
+        counts, rare = self._head_counts.take(numbers, mode="clip"), np.flatnonzero(numbers >= len(self._head_counts))
+        counts[rare] = self.counts[np.searchsorted(self.firsts, numbers[rare], "right") - 1]
+        return counts
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         """The probability of a token with each count, half a count being added to all, the unknown one included."""

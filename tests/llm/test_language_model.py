@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ienami.llm import language_model, queries, vocabulary
+from ienami.llm import language_model, queries, ragged, vocabulary
 from ienami.llm.elias_fano import EliasFano, Level, open_trie, write_trie
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.support import read_rows, rows_of
@@ -62,6 +62,27 @@ def test_elias_fano_reads_back_and_finds_successors(values, targets):
     assert (coded.successor(targets) == np.searchsorted(values, targets)).all()
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 70_000])
+@pytest.mark.parametrize("bits", [0, 3, 23, 40])
+def test_rows_are_ordered_by_all_columns_even_if_they_exceed_one_sort_key(n_rows, bits):
+    chance = np.random.default_rng(bits)
+    columns = chance.choice(chance.integers(0, 2**bits, 30), (3, n_rows)).astype(np.min_scalar_type(2**bits - 1))
+    assert (ragged.lexical_order(columns, bits) == np.lexsort(columns[::-1])).all()
+
+
+@pytest.mark.parametrize("lengths", [[], [0], [3, 0, 40_000, 1]])
+def test_packed_numbers_of_every_width_read_back(lengths):
+    chance = np.random.default_rng(2)
+    values = chance.integers(0, 2**63, sum(lengths)) >> chance.integers(0, 64, sum(lengths))
+    found, found_lengths = ragged.unpack(ragged.pack(values, np.array(lengths, np.int64)))
+    assert (found.tolist(), found_lengths.tolist()) == (values.tolist(), lengths)
+
+
+def test_common_and_rare_tokens_get_their_counts():
+    frequencies = vocabulary.Frequencies(np.array([0, 2, 200_000, 300_000]), np.array([9, 2, 1, 0]), 0)
+    assert frequencies.of(np.array([1, 2, 199_999, 200_000, 300_000])).tolist() == [9, 2, 2, 1, 0]
+
+
 def test_a_stored_level_is_compact_and_finds_exactly_its_nodes(tmp_path):
     chance = np.random.default_rng(9)
     keys = np.unique(chance.integers(0, 500 * 1000, 20_000))
